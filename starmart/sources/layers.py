@@ -1,0 +1,77 @@
+"""The bronze and silver layers: plain Parquet folders that any Spark job can read by path."""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructType
+
+from starmart.functions.dates import label_block
+from starmart.model import schema_with
+from starmart.sources.paths import Location, StoragePath
+from starmart.sources.tables import empty_frame
+
+EXTRACT = "extract_no"
+BLOCK = "label_block"
+
+
+class Layer:
+    """Sales in folders `extract_no=N/label_block=M`, as Snappy Parquet.
+
+    The first level lets a run write, retry and pass on its own rows without touching older
+    ones. The second lets a backfill rewrite a few labels of a very large extract.
+    """
+
+    def __init__(self, spark: SparkSession, path: Location, schema: StructType):
+        self.spark = spark
+        self.folder = StoragePath(spark, path)
+        self.schema = schema
+
+    def extracts(self) -> list[int]:
+        """The numbers of the extracts that have a folder, in ascending order."""
+        names = (name.partition("=") for name in self.folder.child_names())
+        return sorted(int(number) for column, _, number in names if column == EXTRACT)
+
+    def read(self, extracts: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given extracts, or of all."""
+        return self.read_with_partitions(extracts).drop(EXTRACT, BLOCK)
+
+    def read_with_partitions(self, extracts: Collection[int] | None = None) -> DataFrame:
+        """Like `read`, with the two partition columns. Other extracts are not even listed."""
+        schema = schema_with(self.schema, **{EXTRACT: LongType(), BLOCK: LongType()})
+        numbers = self.extracts() if extracts is None else extracts
+        if not numbers:
+            return empty_frame(self.spark, schema)
+        folders = [str(self.folder / f"{EXTRACT}={number}") for number in numbers]
+        return self.spark.read.schema(schema).option("basePath", str(self.folder)).parquet(*folders)
+
+    def write_extract(self, number: int, rows: DataFrame) -> None:
+        """Store one extract without a shuffle, replacing what an earlier attempt left of it."""
+        self._overwrite(rows, self.folder / f"{EXTRACT}={number}", [BLOCK], "static")
+
+    def replace_blocks(self, rows: DataFrame) -> None:
+        """Make `rows`, which carry their `extract_no`, the whole content of their blocks."""
+        self._overwrite(rows, self.folder, [EXTRACT, BLOCK], "dynamic")
+
+    def _overwrite(
+        self, rows: DataFrame, folder: StoragePath, partitions: list[str], scope: str
+    ) -> None:
+        (
+            rows.withColumn(BLOCK, label_block())
+            .select(*self.schema.names, *partitions)
+            .write.option("partitionOverwriteMode", scope)
+            .parquet(str(folder), mode="overwrite", partitionBy=partitions, compression="snappy")
+        )
+
+
+class Progress:
+    """The number of the last extract that a job has finished, kept as marker files."""
+
+    def __init__(self, folder: StoragePath):
+        self.folder = folder
+
+    @property
+    def last(self) -> int:
+        return max((int(name) for name in self.folder.child_names() if name.isdigit()), default=0)
+
+    def record(self, number: int) -> None:
+        (self.folder / f"{number:06d}").touch()

@@ -1,0 +1,64 @@
+"""Paths on any file system that the cluster can reach."""
+
+from __future__ import annotations
+
+import copy
+import os
+
+from pyspark.sql import SparkSession
+
+
+class StoragePath:
+    """A file or folder, accessed through Hadoop so that HDFS and object stores work alike."""
+
+    def __init__(self, spark: SparkSession, path: Location):
+        hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = hadoop_path(str(path))
+        self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = hadoop_path(self._files.makeQualified(given).toString())
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, name: str) -> StoragePath:
+        return self._at(self._path.suffix(f"/{name}"))
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> StoragePath:
+        return self._at(self._path.getParent())
+
+    @property
+    def uri(self) -> str:
+        """The percent-encoded form, which is how Spark's file metadata spells a path."""
+        return self._path.toUri().toString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._path).isFile()
+
+    def child_names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def touch(self) -> None:
+        """Create an empty marker file, unless it is there already."""
+        self._files.createNewFile(self._path)
+
+    def _at(self, hadoop_path) -> StoragePath:
+        other = copy.copy(self)
+        other._path = hadoop_path
+        return other
+
+
+Location = str | os.PathLike | StoragePath

@@ -1,0 +1,66 @@
+"""Intermediate results in the cluster's shared checkpoint folder.
+
+Written there, they outlive any executor. Every folder gets a new random name, and only folders
+made here are ever removed.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.sources.paths import StoragePath
+
+_steps_of_job: ContextVar[list[StoragePath] | None] = ContextVar("steps_of_job", default=None)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    return f"file://{tempfile.gettempdir()}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> StoragePath:
+    """Make a new, empty shared folder that lasts until the application ends."""
+    folder = StoragePath(spark, _shared_folder(spark)) / f"starmart-{purpose}-{uuid.uuid4().hex}"
+    folder.make_folder()
+    folder._files.deleteOnExit(folder._path)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and return them as a Parquet scan.
+
+    This cuts the lineage, fixes values that could differ between evaluations, and tells the
+    planner the true size of the result.
+    """
+    folder = scratch_folder(rows.sparkSession, "step")
+    steps = _steps_of_job.get()
+    if steps is not None:
+        steps.append(folder)
+    rows.write.parquet(str(folder), mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+
+
+@contextmanager
+def discarding_steps() -> Iterator[None]:
+    """Remove what `materialize` writes in this block, or decorated job, as soon as it ends.
+
+    It suits jobs that store their result. A DataFrame built inside must not be used afterwards.
+    """
+    steps: list[StoragePath] = []
+    token = _steps_of_job.set(steps)
+    try:
+        yield
+    finally:
+        _steps_of_job.reset(token)
+        for folder in steps:
+            folder._files.delete(folder._path, True)
+            folder._files.cancelDeleteOnExit(folder._path)

@@ -1,0 +1,258 @@
+"""Parquet tables whose updates can be interrupted and repeated.
+
+Plain Parquet has no MERGE, and overwriting a folder that is also being read loses it. So a
+table that changes is written to a new folder, and its catalog entry is then pointed there. The
+folders are the lasting state: a catalog that is behind or empty catches up at the next read.
+Each table has one writer at a time.
+"""
+
+import re
+import uuid
+from collections.abc import Collection, Iterator
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from starmart.sources.catalog import register_table, sql_text
+from starmart.sources.paths import Location, StoragePath
+
+_COMPLETE = "_COMPLETE"
+_VERSION_FOLDER = re.compile(r"v(\d+)(-partial)?")
+_VERSION_PROPERTY = "starmart.version"
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame without rows, which the optimizer drops from the joins and unions it is in."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(0).select(*nulls).limit(0)
+
+
+def read_folders(spark: SparkSession, schema: StructType, *folders: Location) -> DataFrame:
+    """Read Parquet folders with a declared schema; no folders give no rows."""
+    if not folders:
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(*map(str, folders))
+
+
+class AppendTable:
+    """A table that grows by one subfolder, or part, per load."""
+
+    def __init__(
+        self, spark: SparkSession, path: Location, schema: StructType, name: str | None = None
+    ):
+        self.spark = spark
+        self.folder = StoragePath(spark, path)
+        self.schema = schema
+        self.name = name
+
+    def append(self, rows: DataFrame, part: str | None = None) -> None:
+        """Add rows. Writing a named part again replaces it, which makes a retry harmless.
+
+        Columns beyond the table's own are stored too, and `read_files` can ask for them.
+        """
+        typed = {column.name: F.col(column.name).cast(column.dataType) for column in self.schema}
+        folder = self.folder / (part or f"rows-{uuid.uuid4().hex}")
+        rows.withColumns(typed).write.parquet(str(folder), mode="overwrite")
+        (folder / _COMPLETE).touch()
+        self.register()
+
+    def parts(self) -> list[str]:
+        """The names of the parts that were written to their end."""
+        names = self.folder.child_names()
+        return [name for name in names if (self.folder / name / _COMPLETE).exists()]
+
+    def read(self) -> DataFrame:
+        """All rows, through the catalog if the table has a name."""
+        if self.name is None:
+            return self.read_files()
+        self.register()
+        return self.spark.table(self.name)
+
+    def read_files(
+        self, parts: Collection[str] | None = None, schema: StructType | None = None
+    ) -> DataFrame:
+        """The rows of the given parts, or of all complete ones."""
+        folders = [self.folder / part for part in (self.parts() if parts is None else parts)]
+        return read_folders(self.spark, schema or self.schema, *folders)
+
+    def register(self) -> None:
+        """Create or refresh the catalog entry."""
+        if self.name is not None:
+            self.folder.make_folder()
+            clauses = f"OPTIONS (recursiveFileLookup true) LOCATION {sql_text(self.folder)}"
+            register_table(self.spark, self.name, self.schema, self.folder, clauses)
+
+
+class VersionedTable:
+    """A table that is replaced as a whole, by writing `v000001`, `v000002` and so on."""
+
+    def __init__(
+        self, spark: SparkSession, path: Location, schema: StructType, name: str | None = None
+    ):
+        self.spark = spark
+        self.folder = StoragePath(spark, path)
+        self.schema = schema
+        self.name = name
+
+    @property
+    def version(self) -> int:
+        """The number of the newest complete version; 0 if the table was never written."""
+        return next((number for number, _ in self._complete_versions()), 0)
+
+    def read(self) -> DataFrame:
+        """The current rows, through the catalog if the table has a name; none if it is missing."""
+        newest = next((folder for _, folder in self._complete_versions()), None)
+        if newest is None:
+            return empty_frame(self.spark, self.schema)
+        if self.name is None:
+            return read_folders(self.spark, self.schema, newest)
+        self.register()
+        return self.spark.table(self.name)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows`, which may be derived from this table, its whole content."""
+        self._write(rows, suffix="")
+
+    def commit(self, folder: StoragePath) -> None:
+        """Declare a written version complete. Until then, readers see the one before."""
+        (folder / _COMPLETE).touch()
+        self.register()
+
+    def register(self) -> None:
+        """Create the catalog entry if it is missing and bring it up to the newest version."""
+        if self.name is None:
+            return
+        properties = self._create_entry()
+        unseen = list(self._complete_versions(above=int(properties.get(_VERSION_PROPERTY, 0))))
+        if unseen:
+            self._point_entry_at([folder for _, folder in unseen])
+            self._alter(f"SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = {unseen[0][0]})")
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that no current row lives in, for a retention job to remove."""
+        current = self.version
+        return [str(folder) for number, folder in self._versions() if number < current]
+
+    def _versions(self) -> Iterator[tuple[int, StoragePath]]:
+        """All version folders, complete or not, newest first."""
+        matches = filter(None, map(_VERSION_FOLDER.fullmatch, self.folder.child_names()))
+        for number, name in sorted(((int(match[1]), match[0]) for match in matches), reverse=True):
+            yield number, self.folder / name
+
+    def _complete_versions(self, above: int = 0) -> Iterator[tuple[int, StoragePath]]:
+        """Complete versions, newest first, back to the last one that holds the whole table."""
+        for number, folder in self._versions():
+            if number <= above:
+                return
+            if (folder / _COMPLETE).exists():
+                yield number, folder
+                if not folder.name.endswith("-partial"):
+                    return
+
+    def _write(self, rows: DataFrame, suffix: str) -> None:
+        last_started = next((number for number, _ in self._versions()), 0)
+        folder = self.folder / f"v{last_started + 1:06d}{suffix}"
+        typed = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
+        self._writer(typed).parquet(str(folder))
+        self.commit(folder)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
+    def _create_entry(self):
+        nothing_yet = self.folder / "v000000"
+        if not nothing_yet.exists():
+            nothing_yet.make_folder()
+        clauses = f"LOCATION {sql_text(nothing_yet)}"
+        return register_table(self.spark, self.name, self.schema, self.folder, clauses)
+
+    def _point_entry_at(self, newest_first: list[StoragePath]) -> None:
+        self._alter(f"SET LOCATION {sql_text(newest_first[0])}")
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {change}")
+
+
+class PartitionedTable(VersionedTable):
+    """A versioned table in which an update rewrites only the partitions that it touches.
+
+    `partition_of` computes a row's partition, a non-null whole number, which the catalog table
+    shows as `partition_column`. A partition lives in the newest version that holds it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: Location,
+        schema: StructType,
+        name: str,
+        partition_column: str,
+        partition_of: Column,
+    ):
+        super().__init__(spark, path, schema, name)
+        self.partition_column = partition_column
+        self.partition_of = partition_of.cast("bigint")
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or only those of the given partitions."""
+        rows = super().read()
+        if partitions is not None and self.version:
+            rows = rows.where(F.col(self.partition_column).isin(*partitions))
+        return rows.drop(self.partition_column)
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that `rows` belong in."""
+        return sorted(row[0] for row in rows.select(self.partition_of).distinct().collect())
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the partitions they belong in; keep all others."""
+        self._write(rows, suffix="-partial")
+
+    def superseded_folders(self) -> list[str]:
+        live = self._partition_folders([folder for _, folder in self._complete_versions()])
+        current = self.version
+        return [
+            str(path)
+            for number, folder in self._versions()
+            if number < current
+            for partition, path in self._partition_folders([folder]).items()
+            if str(live.get(partition)) != str(path)
+        ]
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # Rebalancing gives a small partition one file and shares a large one among many tasks.
+        return (
+            rows.withColumn(self.partition_column, self.partition_of)
+            .hint("rebalance", self.partition_column)
+            .write.partitionBy(self.partition_column)
+        )
+
+    def _create_entry(self):
+        schema = StructType([*self.schema, StructField(self.partition_column, LongType())])
+        clauses = f"PARTITIONED BY ({self.partition_column}) LOCATION {sql_text(self.folder)}"
+        return register_table(self.spark, self.name, schema, self.folder, clauses)
+
+    def _partition_folders(self, newest_first: list[StoragePath]) -> dict[str, StoragePath]:
+        """The newest folder of each partition in these versions, by its `column=value` name."""
+        return {
+            name: version / name
+            for version in reversed(newest_first)
+            for name in version.child_names()
+            if "=" in name
+        }
+
+    def _point_entry_at(self, newest_first: list[StoragePath]) -> None:
+        folders = self._partition_folders(newest_first)
+        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        added = [
+            f"PARTITION ({name}) LOCATION {sql_text(folders[name])}"
+            for name in folders.keys() - known
+        ]
+        if added:
+            self._alter(f"ADD {' '.join(added)}")
+        for name in folders.keys() & known:
+            self._alter(f"PARTITION ({name}) SET LOCATION {sql_text(folders[name])}")
+        if not newest_first[-1].name.endswith("-partial"):
+            for name in known - folders.keys():
+                self._alter(f"DROP PARTITION ({name})")

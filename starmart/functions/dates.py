@@ -17,9 +17,10 @@ def has_calendar_month() -> Column:
 
 def sale_date() -> Column:
     """The day of the sale; null unless its parts form a real date in a plausible year."""
-    zero = F.lit(0)
-    midnight = F.try_make_timestamp_ntz(*DATE_PARTS, zero, zero, zero)
-    return F.when(has_calendar_month(), midnight.cast("date"))
+    # The conditions are nested because make_date raises on parts that are out of range.
+    days_in_month = F.dayofmonth(F.last_day(F.make_date("sale_year", "sale_month", F.lit(1))))
+    date = F.when(F.col("sale_day").between(1, days_in_month), F.make_date(*DATE_PARTS))
+    return F.when(has_calendar_month(), date)
 
 
 def month_number() -> Column:

@@ -5,12 +5,16 @@ graph shrinks by a constant factor in each pass, so even one long chain takes a
 number of passes, and all passes together cost a small multiple of the first.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_lookups, lookup_join
 from starmart.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map every `node` of the undirected edges `(a, b)` to the smallest node of its `component`.
@@ -22,6 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         passes.append(materialize(_representatives(edges, seed=len(passes))))
         edges = materialize(_contracted(edges, passes[-1]))
+        log.debug("Finished contraction pass %d", len(passes))
     if not passes:
         return edges.toDF("node", "component")
 

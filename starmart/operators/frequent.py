@@ -18,22 +18,24 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
     A second pass counts the values in those buckets. Null is a value, and counts are exact.
     Returns `column_name`, `value`, `count` and `total_rows`.
     """
-    values = rows.unpivot([], list(columns), "column_name", "value").withColumn(
-        "bucket", F.pmod(F.xxhash64("value"), F.lit(_BUCKETS))
-    )
+    bucket = F.col("column_no") * _BUCKETS + F.pmod(F.xxhash64("value"), F.lit(_BUCKETS))
+    cells = rows.select(F.posexplode(F.array(*columns)).alias("column_no", "value"))
+    values = cells.select(bucket.alias("bucket"), "value")
+    column_no = F.expr(f"CAST(bucket DIV {_BUCKETS} AS INT)")
     is_frequent = F.col("count") >= F.col("total_rows") * min_share
     frequent_buckets = (
-        values.groupBy("column_name", "bucket")
+        values.groupBy("bucket")
         .count()
-        .withColumn("total_rows", F.sum("count").over(Window.partitionBy("column_name")))
+        .withColumn("total_rows", F.sum("count").over(Window.partitionBy(column_no)))
         .where(is_frequent)
         .drop("count")
     )
     # No column has more than _BUCKETS rows to broadcast, whatever the size of the table.
     return (
-        values.join(F.broadcast(frequent_buckets), ["column_name", "bucket"])
-        .groupBy("column_name", "value", "total_rows")
+        values.join(F.broadcast(frequent_buckets), "bucket")
+        .groupBy("bucket", "value", "total_rows")
         .count()
         .where(is_frequent)
+        .withColumn("column_name", F.get(F.lit(list(columns)), column_no))
         .select("column_name", "value", "count", "total_rows")
     )

@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 _SALTED_KEYS = 100
 _SAMPLE_FRACTION = 0.01
 _SALT = "_salt"
+_PUSHED_VALUES = 1000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within `spark.sql.autoBroadcastJoinThreshold`.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of `rows`.
 
-    The estimate of a join or an aggregate is far too high, so materialize those first.
+    It is taken from file sizes. For a join or an aggregate it is far too high, so materialize
+    those first.
     """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` are known to be within `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup_join(
@@ -63,6 +69,20 @@ def join_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "
     return joined
 
 
+def restrict_to(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """Keep the rows that have one of the distinct `values`, a single column; null matches null.
+
+    A short list becomes a filter, with which the scan skips files and row groups, or which a
+    database evaluates itself. A longer one is joined.
+    """
+    (column,) = values.columns
+    listed = [value for (value,) in values.take(_PUSHED_VALUES + 1)]
+    if len(listed) > _PUSHED_VALUES:
+        return lookup_join(rows, values, [column], "left_semi", null_safe=True)
+    wanted = F.col(column).isin([value for value in listed if value is not None])
+    return rows.where(wanted | F.col(column).isNull() if None in listed else wanted)
+
+
 def _frequent_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
     counts = (
         rows.select(F.xxhash64(*keys).alias("key_hash"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.model import LABEL, Dimension
 from starmart.operators.joins import lookup_join
-from starmart.operators.ordering import with_row_number
+from starmart.operators.ordering import greatest_value, with_row_number
 
 LAST_LABEL = "last_date_id"
 
@@ -44,7 +44,7 @@ def keys_by_id(stored: DataFrame, dimension: Dimension) -> DataFrame:
 
 def next_key(stored: DataFrame, dimension: Dimension) -> int:
     """The first free surrogate key: one above the greatest stored, or 1. Gaps are not reused."""
-    greatest = stored.agg(F.max(dimension.key)).first()[0]
+    greatest = greatest_value(stored, dimension.key)
     return 1 if greatest is None else greatest + 1
 
 

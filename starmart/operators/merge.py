@@ -15,15 +15,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def with_keys_of(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key some incoming row has; null matches null."""
+    return lookup_join(stored, incoming.select(*keys).distinct(), keys, "left_semi", null_safe=True)
+
+
+def without_keys_of(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key no incoming row has; null matches null."""
+    return lookup_join(stored, incoming.select(*keys).distinct(), keys, "left_anti", null_safe=True)
+
+
 def replace_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let all incoming rows of a key replace all stored rows of that key; null matches null.
 
     For unique keys this is a MERGE that updates matches and inserts the rest. Unlike MERGE, it
     accepts repeated keys, and applying it twice gives the same rows as applying it once.
     """
-    incoming_keys = incoming.select(*keys).distinct()
-    kept = lookup_join(stored, incoming_keys, keys, "left_anti", null_safe=True)
-    return kept.unionByName(incoming)
+    return without_keys_of(stored, incoming, keys).unionByName(incoming)
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
@@ -41,22 +49,16 @@ def merge_latest(
     *,
     partial_versions: bool = False,
 ) -> DataFrame:
-    """Keep, for every incoming key, the rows with its greatest `version`; null ranks lowest.
+    """Keep, for every incoming key, the rows with its greatest `version`, a 32-bit number.
 
-    Incoming rows replace stored rows of the same version, unless `partial_versions` says that a
-    version may arrive in pieces. Then they are added to them.
+    Null ranks lowest. Incoming rows replace stored rows of the same version, unless
+    `partial_versions` says that a version may arrive in pieces. Then they are added to them.
     """
-    incoming_keys = incoming.select(*keys).distinct()
-    untouched = lookup_join(stored, incoming_keys, keys, "left_anti", null_safe=True)
-    contested = lookup_join(stored, incoming_keys, keys, "left_semi", null_safe=True)
-
-    # Whole-number ranks keep the aggregation below in a hash table; a struct would be sorted.
-    rank = F.coalesce(F.col(version).cast("int").cast("bigint"), F.lit(-(2**32))) * 2
-    contenders = materialize(
-        contested.withColumn("_rank", rank).unionByName(
-            incoming.withColumn("_rank", rank if partial_versions else rank + 1)
-        )
-    )
+    # Doubling the version leaves room for incoming rows to rank just above stored ones.
+    rank = F.coalesce(F.col(version).cast("bigint"), F.lit(-(2**32))) * 2
+    contested = with_keys_of(stored, incoming, keys).withColumn("_rank", rank)
+    challengers = incoming.withColumn("_rank", rank if partial_versions else rank + 1)
+    contenders = materialize(contested.unionByName(challengers))
     best = contenders.groupBy(*keys).agg(F.max("_rank").alias("_rank"))
     winners = lookup_join(contenders, best, [*keys, "_rank"], "left_semi", null_safe=True)
-    return untouched.unionByName(winners.drop("_rank"))
+    return without_keys_of(stored, incoming, keys).unionByName(winners.drop("_rank"))

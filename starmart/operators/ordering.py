@@ -16,6 +16,12 @@ _GROUP = "_group"
 _POSITION = "_position"
 
 
+def greatest_value(rows: DataFrame, column: str):
+    """The greatest non-null value of a column, or None. Each task reports one; none is shuffled."""
+    greatest = rows.select(column).orderBy(F.desc_nulls_last(column)).first()
+    return None if greatest is None else greatest[0]
+
+
 def with_row_number(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows 1, 2, 3 and so on, as a bigint column, with a single sort."""
     placed = materialize(

@@ -32,6 +32,7 @@ def with_keys(sales: DataFrame, dimensions: Dimensions, how: str = "left") -> Da
 def with_members(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add each dimension's id and attributes to the facts; null where a key leads nowhere."""
     lookups = {
-        dimension.key: with_derived(members, dimension) for dimension, members in dimensions.items()
+        dimension.key: with_derived(members, dimension).select(*dimension.schema.names)
+        for dimension, members in dimensions.items()
     }
     return join_lookups(facts, lookups)

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import map_together
 from starmart.functions.dates import LABEL_BLOCKS, label_block
-from starmart.model import DATE, DIMENSIONS, FACT_KEYS, LABEL, Dimension
-from starmart.operators.joins import lookup_join
+from starmart.model import DATE, DIMENSIONS, LABEL, Dimension
+from starmart.operators.joins import lookup_join, restrict_to
 from starmart.plans.extract import TableSource, finished_extracts, greatest_mark
-from starmart.plans.gold import Star, refresh_dimension
+from starmart.plans.gold import Star, refresh_dimension, refresh_facts
 from starmart.plans.refresh import refresh
 from starmart.plans.silver import enrich
-from starmart.plans.upsert import upsert
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.layers import BLOCK, EXTRACT, Layer
 from starmart.sources.scratch import discarding_steps, materialize
@@ -51,8 +50,8 @@ def backfill_layer(upstream: DataFrame, layer: Layer, extracts: Collection[int])
     if touched:
         stored = layer.read_with_partitions(extracts).where(folder_no.isin([n for n, in touched]))
         kept = lookup_join(stored, short.select(LABEL), [LABEL], "left_anti")
-        copied = lookup_join(upstream, short, [LABEL], "inner").withColumn(BLOCK, label_block())
-        layer.replace_blocks(kept.unionByName(copied))
+        copied = lookup_join(restrict_to(upstream, short.select(LABEL)), short, [LABEL], "inner")
+        layer.replace_blocks(kept.drop(BLOCK).unionByName(copied))
         log.info("Rewrote %d blocks of %s", len(touched), layer.folder)
     return compared
 
@@ -60,7 +59,7 @@ def backfill_layer(upstream: DataFrame, layer: Layer, extracts: Collection[int])
 def backfill_bronze(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """Repair bronze up to the mark. Higher labels are left to the next extract."""
     passed = sales.where(F.col(LABEL) <= F.lit(greatest_mark(warehouse.mark.read())))
-    extracts = finished_extracts(warehouse.mark, warehouse.bronze, after=_BEFORE_ALL_EXTRACTS - 1)
+    extracts = finished_extracts(warehouse.mark, warehouse.bronze)
     return backfill_layer(passed, warehouse.bronze, extracts)
 
 
@@ -77,9 +76,9 @@ def backfill_star(star: Star, silver: DataFrame) -> None:
     short = materialize(compared.where(F.zeroifnull("facts") < F.col("count")).select(LABEL))
     if short.isEmpty():
         return
-    replayed = materialize(lookup_join(silver, short, [LABEL], "left_semi"))
+    replayed = materialize(restrict_to(silver, short))
     map_together(star.spark, partial(_refresh_members, star, replayed, silver), DIMENSIONS)
-    upsert(star.facts, star.as_facts(replayed), FACT_KEYS)
+    refresh_facts(star, replayed)
 
 
 @discarding_steps()
@@ -101,7 +100,7 @@ def backfill(warehouse: Warehouse, sales: DataFrame | None = None) -> None:
 def _refresh_members(
     star: Star, replayed: DataFrame, silver: DataFrame, dimension: Dimension
 ) -> None:
-    """Judge names by a member's whole history, so that an old label brings back no old name."""
+    """Take names from a member's whole history, so that an old label brings back no old name."""
     if dimension.reported:
         members = materialize(replayed.select(dimension.id).distinct())
         reports = silver.select(dimension.id, LABEL, *dimension.reported)

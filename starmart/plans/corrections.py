@@ -10,7 +10,6 @@ from starmart.model import DELIVERY_SCHEMA, FACT_KEYS, FACT_SCHEMA, schema_with
 from starmart.operators.merge import merge_latest
 from starmart.operators.star import with_keys
 from starmart.plans.gold import Star
-from starmart.plans.silver import enrich
 from starmart.plans.upsert import merge_into
 from starmart.sources.scratch import discarding_steps, materialize
 
@@ -32,4 +31,4 @@ def apply_corrections(star: Star, deliveries: DataFrame) -> None:
     applies = F.least(*[F.col(key).isNotNull() for key in FACT_KEYS])
     star.table(UNAPPLIED_TABLE, DELIVERY_SCHEMA).replace(keyed.where(~applies))
     latest_wins = partial(merge_latest, keys=FACT_KEYS, version="batch_no")
-    merge_into(star.facts, enrich(keyed.where(applies)), latest_wins)
+    merge_into(star.facts, star.complete(keyed.where(applies)), latest_wins)

@@ -10,8 +10,8 @@ from starmart.concurrency import run_together
 from starmart.functions.dates import label_block
 from starmart.functions.sales import total
 from starmart.model import MEASURES, SALE_IDS, schema_with
-from starmart.operators.joins import lookup_join
-from starmart.operators.merge import replace_by_key, union_all
+from starmart.operators.merge import replace_by_key, union_all, with_keys_of
+from starmart.operators.ordering import greatest_value
 from starmart.plans.gold import Star
 from starmart.sources.layers import BLOCK
 from starmart.sources.scratch import discarding_steps
@@ -33,7 +33,7 @@ class DealerTotals:
 
     def __init__(self, star: Star):
         self.summary = star.table("dealer_totals", _SUMMARY_SCHEMA)
-        self.facts = star.partitioned_table("dealer_sales", _SALE_SCHEMA, BLOCK, label_block())
+        self.facts = star.partitioned_table("dealer_sales", _SALE_SCHEMA, BLOCK, label_block)
 
     def start_from(self, sales: DataFrame) -> None:
         """Store the first facts and their summary."""
@@ -52,15 +52,14 @@ class DealerTotals:
         only replaces the facts again, which is harmless. Batches must not go backwards.
         """
         summary = self.summary.read()
-        last_batch = summary.agg(F.max("last_batch")).first()[0]
+        last_batch = greatest_value(summary, "last_batch")
         if last_batch is not None and batch_no < last_batch:
             raise ValueError(f"Batch {batch_no} cannot follow batch {last_batch}")
 
         incoming = delivery.select(*_SALE_SCHEMA.names)
         stored = self.facts.read(self.facts.partitions_of(incoming))
         if batch_no != last_batch:
-            ids = incoming.select(*SALE_IDS).distinct()
-            replaced = lookup_join(stored, ids, SALE_IDS, "left_semi", null_safe=True)
+            replaced = with_keys_of(stored, incoming, SALE_IDS)
             added, removed = _contributions(incoming, 1, batch_no), _contributions(replaced, -1)
             self.summary.replace(_summed(union_all([summary, added, removed])))
         self.facts.replace_partitions(replace_by_key(stored, incoming, SALE_IDS))

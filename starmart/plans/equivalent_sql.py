@@ -116,6 +116,8 @@ SELECT *, {STORED_MARK} AS old_mark, max(date_id) OVER () AS new_mark
 FROM sales_data WHERE {IS_PENDING}
 """
 
+PENDING_ROWS = f"SELECT * FROM sales_data WHERE {IS_PENDING}"
+
 SILVER_BUILD = f"SELECT *, {_DERIVED} FROM sales_data"
 
 MODEL_CATEGORIES = f"SELECT DISTINCT model_id, {MODEL_CATEGORY} AS model_category FROM sales_data"
@@ -132,6 +134,10 @@ FROM ({ALL_SALES}) LEFT JOIN earlier USING (date_id)
 WHERE date_id IS NOT NULL GROUP BY date_id, n
 """
 
+LATE_ROWS_TO_STAR = refreshed_star(
+    FLAT_COLUMNS, f"FROM ({ALL_SALES}) WHERE date_id IS NOT NULL", False
+)
+
 DIMENSIONS_INITIAL_LOAD = " UNION ALL ".join(
     f"SELECT '{name}' AS dimension, {name}_id AS member_id, {attribute} AS attribute, "
     f"{name}_dim_key AS dim_key FROM ({refreshed_dimension(name, 'sales_data', False)})"
@@ -151,12 +157,15 @@ DIM_DEALER_REFRESH = refreshed_dimension("dealer", "sales_data", True)
 
 DIM_DATE_REFRESH = refreshed_dimension("date", "sales_data", True)
 
-DENSE_SURROGATE_KEYS = " UNION ALL ".join(
-    f"SELECT '{name}' AS dimension, {name}_id AS member_id, {name}_dim_key AS dim_key "
-    f"FROM ({refreshed_dimension(name, 'sales_data', True)}) WHERE stored_key IS NULL"
+MEMBER_KEYS = " UNION ALL ".join(
+    f"SELECT '{name}' AS dimension, {name}_id AS member_id, min({name}_dim_key) AS dim_key, "
+    f"count(stored_key) = 0 AS is_new FROM ({refreshed_dimension(name, 'sales_data', True)}) "
+    f"SEMI JOIN sales_data USING ({name}_id) GROUP BY {name}_id"
     for name in _DIMENSIONS
 )
 
+DENSE_SURROGATE_KEYS = f"SELECT * EXCLUDE (is_new) FROM ({MEMBER_KEYS}) WHERE is_new"
+
 STAR_KEY_LOOKUP = f"SELECT {_IDS}, {_FACT_COLUMNS} FROM ({keyed('sales_data')})"
 
 FACT_INITIAL_LOAD = refreshed_star(f"{_FACT_COLUMNS}, {_IDS}", "FROM sales_data", False)

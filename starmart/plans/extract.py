@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.model import LABEL, SALES_FIELDS
+from starmart.operators.ordering import greatest_value
 from starmart.sources.database import Database
 from starmart.sources.layers import Layer
 from starmart.sources.tables import VersionedTable
@@ -17,7 +18,7 @@ log = logging.getLogger(__name__)
 
 def greatest_mark(marks: DataFrame) -> str | None:
     """The highest label extracted so far; None if the control table holds none."""
-    return marks.agg(F.max("last_load")).first()[0]
+    return greatest_value(marks, "last_load")
 
 
 def is_above(mark: str | None) -> Column:
@@ -86,7 +87,7 @@ def extract(source: Source, mark: VersionedTable, bronze: Layer) -> int | None:
     return number
 
 
-def finished_extracts(mark: VersionedTable, bronze: Layer, after: int = 0) -> list[int]:
+def finished_extracts(mark: VersionedTable, bronze: Layer) -> list[int]:
     """The extracts in bronze whose mark was stored, so that no retry will replace them."""
     last = mark.version
-    return [number for number in bronze.extracts() if after < number <= last]
+    return [number for number in bronze.extracts() if number <= last]

@@ -1,6 +1,7 @@
 """The gold layer: four type 1 dimensions and the fact table."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,26 +11,30 @@ from pyspark.sql.types import StructType
 from starmart.concurrency import map_together, run_together
 from starmart.functions.sales import revenue_per_unit
 from starmart.model import DATE, DIMENSIONS, FACT_KEYS, FACT_SCHEMA, SALE_IDS, Dimension
+from starmart.operators.joins import estimated_bytes
 from starmart.operators.members import latest_members, merge_members, with_derived
 from starmart.operators.merge import require_unique
 from starmart.operators.star import Dimensions, with_keys, with_members
 from starmart.plans.upsert import upsert
 from starmart.sources.catalog import create_schema
+from starmart.sources.layers import Progress
 from starmart.sources.paths import Location, StoragePath
 from starmart.sources.scratch import discarding_steps
 from starmart.sources.tables import PartitionedTable, VersionedTable
 
 log = logging.getLogger(__name__)
 
-LABELS_PER_PARTITION = 128
+_PARTITION_BYTES = 256 * 2**20
+_MAX_LABELS_PER_PARTITION = 256
+_PARTITIONING_MARKER = "_labels_per_partition_"
 
 
 class Star:
     """The five gold tables, stored below `path` and registered in the catalog schema `schema`.
 
-    Facts are partitioned by runs of `labels_per_partition` date keys. New labels get consecutive
-    keys, so a load rewrites the newest partition and not the history. Choose the setting so that
-    a partition is about one load's worth of facts, down to 1; it is fixed once facts are stored.
+    Facts are partitioned by runs of date keys. New labels get consecutive keys, so a load
+    rewrites the newest partition and not the history. The first load fixes the length of a run:
+    hundreds of labels in a small warehouse, and a single one in a large warehouse.
     """
 
     def __init__(
@@ -37,23 +42,19 @@ class Star:
         spark: SparkSession,
         path: Location,
         schema: str = "gold",
-        *,
         fact_schema: StructType = FACT_SCHEMA,
-        labels_per_partition: int = LABELS_PER_PARTITION,
     ):
         self.spark = spark
         self.folder = StoragePath(spark, path)
         self.schema = schema
         self.dimensions = {
-            dimension: self.table(f"dim_{dimension.name}", dimension.schema)
+            dimension: self.table(f"dim_{dimension.name}", self.dimension_schema(dimension))
             for dimension in DIMENSIONS
         }
-        self.facts = self.partitioned_table(
-            "fact_sales",
-            fact_schema,
-            f"date_block_{labels_per_partition}",
-            F.coalesce(F.expr(f"{DATE.key} DIV {labels_per_partition}"), F.lit(-1)),
-        )
+        self.facts = self.partitioned_table("fact_sales", fact_schema, "date_block", self._block)
+
+    def dimension_schema(self, dimension: Dimension) -> StructType:
+        return dimension.schema
 
     def set_up(self) -> None:
         """Create the catalog schema unless it exists. Tables appear with their first write."""
@@ -64,7 +65,7 @@ class Star:
         return VersionedTable(self.spark, self.folder / name, schema, f"{self.schema}.{name}")
 
     def partitioned_table(
-        self, name: str, schema: StructType, column: str, partition_of: Column
+        self, name: str, schema: StructType, column: str, partition_of: Callable[[], Column]
     ) -> PartitionedTable:
         """A table in the gold schema that is replaced partition by partition."""
         folder, qualified_name = self.folder / name, f"{self.schema}.{name}"
@@ -79,9 +80,39 @@ class Star:
 
     def as_facts(self, sales: DataFrame) -> DataFrame:
         """One fact per silver row, with the stored surrogate keys in place of its ids."""
-        carried = [name for name in self.facts.schema.names if name not in FACT_KEYS]
-        keyed = with_keys(sales.select(*SALE_IDS, *carried), self.read_dimensions())
-        return keyed.select(*self.facts.schema.names)
+        carried = [name for name in self.facts.schema.names if name in sales.columns]
+        return self.complete(with_keys(sales.select(*SALE_IDS, *carried), self.read_dimensions()))
+
+    def complete(self, facts: DataFrame) -> DataFrame:
+        """Give keyed rows the columns of the fact table: derived where possible, or else null."""
+        missing = [column for column in self.facts.schema if column.name not in facts.columns]
+        filled = {column.name: F.lit(None).cast(column.dataType) for column in missing}
+        filled["revenue_per_unit"] = revenue_per_unit()
+        return facts.withColumns(filled).select(*self.facts.schema.names)
+
+    @property
+    def labels_per_partition(self) -> int | None:
+        """How many date keys share a fact partition; None until that has been fixed."""
+        for name in self.facts.folder.child_names():
+            if name.startswith(_PARTITIONING_MARKER):
+                return int(name.removeprefix(_PARTITIONING_MARKER))
+        return None
+
+    def fix_partitions(self, labels_per_partition: int) -> None:
+        """Choose the length of the runs by hand. Once fixed, it never changes."""
+        if self.labels_per_partition is None:
+            (self.facts.folder / f"{_PARTITIONING_MARKER}{labels_per_partition}").touch()
+
+    def size_partitions(self, first_load: DataFrame, dates: DataFrame | None = None) -> None:
+        """Fix the length of the runs from the size of a load and its number of labels."""
+        if self.labels_per_partition is None:
+            labels = (self.dimensions[DATE].read() if dates is None else dates).count()
+            fitting = _PARTITION_BYTES * max(labels, 1) // max(estimated_bytes(first_load), 1)
+            self.fix_partitions(min(max(fitting, 1), _MAX_LABELS_PER_PARTITION))
+
+    def _block(self) -> Column:
+        self.fix_partitions(_MAX_LABELS_PER_PARTITION)
+        return F.coalesce(F.expr(f"{DATE.key} DIV {self.labels_per_partition}"), F.lit(-1))
 
 
 def import_dimension(star: Star, dimension: Dimension, members: DataFrame) -> None:
@@ -90,11 +121,10 @@ def import_dimension(star: Star, dimension: Dimension, members: DataFrame) -> No
 
 
 def import_star(star: Star, dimensions: Dimensions, facts: DataFrame) -> None:
-    """Take over a star that was built elsewhere. Fact columns that it lacks are derived or null."""
-    facts = facts.withColumn("revenue_per_unit", revenue_per_unit())
-    missing = {name: F.lit(None) for name in star.facts.schema.names if name not in facts.columns}
+    """Take over a star that was built elsewhere, with its keys as they are."""
+    star.size_partitions(facts, dimensions[DATE])
     jobs = [partial(import_dimension, star, *stored) for stored in dimensions.items()]
-    run_together(star.spark, [partial(star.facts.replace, facts.withColumns(missing)), *jobs])
+    run_together(star.spark, [partial(star.facts.replace, star.complete(facts)), *jobs])
 
 
 @discarding_steps()
@@ -110,15 +140,36 @@ def refresh_dimensions(star: Star, sales: DataFrame) -> None:
     map_together(star.spark, partial(refresh_dimension, star, sales=sales), DIMENSIONS)
 
 
-def refresh_star(star: Star, silver: DataFrame, *, strict: bool = False) -> None:
+def refresh_facts(star: Star, silver: DataFrame) -> None:
+    """Let the silver rows of each combination of four ids replace its stored facts."""
+    star.size_partitions(silver)
+    upsert(star.facts, star.as_facts(silver), FACT_KEYS)
+    log.info("Stored %s", star.facts.name)
+
+
+def refresh_star(
+    star: Star, silver: DataFrame, *, load_no: int | None = None, strict: bool = False
+) -> None:
     """Merge silver rows into the star: the dimensions first, so that every fact finds its keys.
 
-    All rows of a combination of four ids replace its stored facts. Every step gives the same
-    result when repeated, so a run that stopped anywhere is finished by running it again. With
-    `strict`, rows that share their four ids are refused before anything is written.
+    Every step gives the same result when repeated, so a run that stopped anywhere is finished
+    by running it again. If loads are given a rising `load_no`, that run also skips the tables
+    that the load has reached already. With `strict`, rows that share their four ids are refused
+    before anything is written.
     """
+
+    def once(table: VersionedTable, step: Callable[[], None]) -> None:
+        progress = Progress(table.folder)
+        if load_no is None:
+            step()
+        elif progress.pending([load_no]):
+            step()
+            progress.record(load_no)
+
+    def dimension_once(dimension: Dimension) -> None:
+        once(star.dimensions[dimension], partial(refresh_dimension, star, dimension, silver))
+
     if strict:
         require_unique(silver, SALE_IDS)
-    refresh_dimensions(star, silver)
-    upsert(star.facts, star.as_facts(silver), FACT_KEYS)
-    log.info("Stored %s", star.facts.name)
+    map_together(star.spark, dimension_once, DIMENSIONS)
+    once(star.facts, partial(refresh_facts, star, silver))

@@ -35,7 +35,7 @@ def load_lines(
 
     Every stored row keeps its `file_name`. With a `ledger`, the files are recorded there last.
     """
-    headers = csv_files.check_headers(csv_files.first_lines(lines), SALES_FIELDS)
+    headers = csv_files.check_headers(csv_files.first_lines(lines, SALES_FIELDS), SALES_FIELDS)
     parsed = (
         csv_files.parse_lines(lines, headers, SALES_FIELDS)
         .withColumn("line_text", F.when(F.col("outcome") != "valid", F.col("line_text")))

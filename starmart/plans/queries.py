@@ -28,7 +28,7 @@ from starmart.model import (
 from starmart.operators.members import assign_keys
 from starmart.operators.merge import union_all
 from starmart.operators.star import FLAT_COLUMNS, with_keys
-from starmart.plans.backfill import backfill_bronze
+from starmart.plans.backfill import backfill, backfill_bronze
 from starmart.plans.corrections import DELIVERED_FACT_SCHEMA, apply_corrections
 from starmart.plans.dealer_totals import DealerTotals
 from starmart.plans.extract import TableSource, extract, greatest_mark
@@ -76,6 +76,14 @@ def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_mark(bronze, "new_mark", warehouse.mark.read())
 
 
+def pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the next extract would copy. Neither bronze nor the mark is written."""
+    data = Dataset(spark, data_dir)
+    source, low = TableSource(data.sales), greatest_mark(data.marks)
+    high = source.highest_label(above=low)
+    return data.sales.limit(0) if high is None else source.rows_between(low, high)
+
+
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as rebuilt from a bronze folder that holds all sales."""
     silver = trial_warehouse(spark).silver.folder
@@ -118,6 +126,14 @@ def late_rows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_rows_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A star of the sales, flattened, after a backfill has added every delivered row to it."""
+    data, warehouse = Dataset(spark, data_dir), trial_warehouse(spark)
+    refresh(warehouse, TableSource(data.sales))
+    backfill(warehouse, data.all_sales)
+    return warehouse.star.read_joined().select(*FLAT_COLUMNS)
+
+
 def dimensions_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of all four dimensions after their first load, one below the other."""
     star = trial_warehouse(spark).star
@@ -153,18 +169,24 @@ def dim_date_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refreshed_dimension(Dataset(spark, data_dir), DATE)
 
 
-def dense_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gap-free keys that a refresh would give to the members that are not stored yet."""
+def member_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every id in the sales with the key that a refresh would use, and whether that key is new."""
     data = Dataset(spark, data_dir)
 
-    def new_keys(dimension: Dimension) -> DataFrame:
-        ids = data.sales.select(dimension.id).dropna().distinct()
-        new = assign_keys(ids, data.members(dimension), dimension).where("is_new")
-        return new.select(F.lit(dimension.name), dimension.id, dimension.key).toDF(
-            "dimension", "member_id", "dim_key"
+    def keys(dimension: Dimension) -> DataFrame:
+        ids = data.sales.select(dimension.id).where(F.col(dimension.id).isNotNull()).distinct()
+        return (
+            assign_keys(ids, data.members(dimension), dimension)
+            .select(F.lit(dimension.name), dimension.id, dimension.key, "is_new")
+            .toDF("dimension", "member_id", "dim_key", "is_new")
         )
 
-    return union_all(map_together(spark, new_keys, DIMENSIONS))
+    return union_all(map_together(spark, keys, DIMENSIONS))
+
+
+def dense_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap-free keys that a refresh would give to the members that are not stored yet."""
+    return member_keys(spark, data_dir).where("is_new").drop("is_new")
 
 
 def star_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

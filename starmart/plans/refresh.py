@@ -8,26 +8,25 @@ rows rather than the history, and a run without new rows writes nothing.
 from starmart.plans.extract import Source, TableSource, extract, finished_extracts
 from starmart.plans.gold import refresh_star
 from starmart.plans.load import load_new_files
-from starmart.plans.silver import enrich
+from starmart.plans.silver import enrich, rebuild_silver
 from starmart.plans.warehouse import Warehouse
+from starmart.sources.layers import Progress
 from starmart.sources.paths import Location
 
 
 def update_silver(warehouse: Warehouse) -> None:
     """Enrich the extracts that silver lacks, so that it reflects all of bronze."""
-    progress = warehouse.silver_progress
-    for number in finished_extracts(warehouse.mark, warehouse.bronze, after=progress.last):
+    progress = Progress(warehouse.silver.folder)
+    for number in progress.pending(finished_extracts(warehouse.mark, warehouse.bronze)):
         warehouse.silver.write_extract(number, enrich(warehouse.bronze.read([number])))
         progress.record(number)
 
 
-def update_gold(warehouse: Warehouse) -> None:
-    """Merge the extracts that silver has and the star lacks, as one load."""
-    merged, enriched = warehouse.gold_progress.last, warehouse.silver_progress.last
-    pending = [number for number in warehouse.silver.extracts() if merged < number <= enriched]
-    if pending:
-        refresh_star(warehouse.star, warehouse.silver.read(pending))
-        warehouse.gold_progress.record(pending[-1])
+def replace_silver(warehouse: Warehouse) -> None:
+    """Build silver anew from all of bronze, as is needed when a derived column changes."""
+    if warehouse.bronze.extracts():
+        rebuild_silver(warehouse.spark, warehouse.bronze.folder, warehouse.silver.folder)
+        Progress(warehouse.silver.folder).record(warehouse.mark.version)
 
 
 def refresh_silver(warehouse: Warehouse, source: Source | None = None) -> None:
@@ -43,7 +42,10 @@ def refresh_silver(warehouse: Warehouse, source: Source | None = None) -> None:
 def refresh(warehouse: Warehouse, source: Source | None = None) -> None:
     """Bring every layer up to date: bronze, the mark, silver, the dimensions, then the facts."""
     refresh_silver(warehouse, source)
-    update_gold(warehouse)
+    extracts = finished_extracts(warehouse.mark, warehouse.bronze)
+    pending = Progress(warehouse.star.facts.folder).pending(extracts)
+    if pending:
+        refresh_star(warehouse.star, warehouse.silver.read(pending), load_no=pending[-1])
 
 
 def load_and_refresh(warehouse: Warehouse, landing: Location) -> None:

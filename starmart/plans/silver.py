@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.sales import model_category, revenue_per_unit
 from starmart.model import SALES_COLUMNS, SALES_SCHEMA
-from starmart.sources.paths import Location
+from starmart.sources.paths import Location, StoragePath
 from starmart.sources.tables import read_folders
 
 
@@ -17,6 +17,8 @@ def enrich(bronze: DataFrame) -> DataFrame:
 
 def rebuild_silver(spark: SparkSession, bronze: Location, silver: Location) -> None:
     """Replace the whole silver folder with all of the bronze folder, partitioned as bronze is."""
+    if StoragePath(spark, silver).overlaps(StoragePath(spark, bronze)):
+        raise ValueError(f"Silver in {silver} would overwrite or lie inside bronze in {bronze}")
     rows = read_folders(spark, SALES_SCHEMA, bronze)
     partitions = [column for column in rows.columns if column not in SALES_COLUMNS]
     writer = enrich(rows).write.option("partitionOverwriteMode", "static")

@@ -1,11 +1,10 @@
 """Merging rows into a stored table at the cost of the partitions that they touch."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starmart.operators.merge import replace_by_key
+from starmart.operators.merge import without_keys_of
 from starmart.sources.scratch import discarding_steps, materialize
 from starmart.sources.tables import PartitionedTable
 
@@ -29,7 +28,13 @@ def merge_into(
 
 def upsert(table: PartitionedTable, incoming: DataFrame, keys: Sequence[str]) -> None:
     """Let all incoming rows of a key replace its stored rows; create the table if it is missing."""
+
+    def replace(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        # Most rows of a load open new partitions, and their keys need not take part in the join.
+        may_match = rows.where(table.partition_of().isin(table.partitions()))
+        return without_keys_of(stored, may_match, keys).unionByName(rows)
+
     if table.version:
-        merge_into(table, incoming, partial(replace_by_key, keys=keys))
+        merge_into(table, incoming, replace)
     else:
         table.replace(incoming)

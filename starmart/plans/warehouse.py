@@ -7,12 +7,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from starmart.model import FACT_SCHEMA, MARK_SCHEMA, SALES_SCHEMA, SILVER_SCHEMA
-from starmart.plans.gold import LABELS_PER_PARTITION, Star
+from starmart.plans.gold import Star
 from starmart.plans.load import LEDGER_SCHEMA, REJECTED_SCHEMA
 from starmart.sources.catalog import create_schema
-from starmart.sources.layers import Layer, Progress
+from starmart.sources.layers import Layer
 from starmart.sources.paths import Location, StoragePath
-from starmart.sources.scratch import scratch_folder
+from starmart.sources.scratch import ScratchFolder
 from starmart.sources.tables import AppendTable, VersionedTable
 
 Table = TypeVar("Table", AppendTable, VersionedTable)
@@ -22,7 +22,7 @@ class Warehouse:
     """The tables below `path`. The object holds no state; all of it is in those folders.
 
     `prefix` goes before the schema names source, silver and gold, so that several warehouses can
-    share a catalog. The other settings are those of `Star`.
+    share a catalog. `fact_schema` may add columns to the fact table.
     """
 
     def __init__(
@@ -30,9 +30,7 @@ class Warehouse:
         spark: SparkSession,
         path: Location,
         prefix: str = "",
-        *,
         fact_schema: StructType = FACT_SCHEMA,
-        labels_per_partition: int = LABELS_PER_PARTITION,
     ):
         self.spark = spark
         self.folder = StoragePath(spark, path)
@@ -45,16 +43,7 @@ class Warehouse:
 
         self.bronze = Layer(spark, self.folder / "bronze/sales", SALES_SCHEMA)
         self.silver = Layer(spark, self.folder / "silver/sales", SILVER_SCHEMA)
-        self.star = Star(
-            spark,
-            self.folder / "gold",
-            f"{prefix}gold",
-            fact_schema=fact_schema,
-            labels_per_partition=labels_per_partition,
-        )
-        # Silver keeps its progress inside itself, so that a rebuild also resets it.
-        self.silver_progress = Progress(self.silver.folder / "_progress")
-        self.gold_progress = Progress(self.star.folder / "_progress")
+        self.star = Star(spark, self.folder / "gold", f"{prefix}gold", fact_schema)
 
     def table(self, kind: type[Table], layer: str, name: str, schema: StructType) -> Table:
         """A table of the given kind in one of the three schemas."""
@@ -79,7 +68,7 @@ class Warehouse:
 def trial_warehouse(spark: SparkSession, fact_schema: StructType = FACT_SCHEMA) -> Warehouse:
     """An empty warehouse in shared scratch space, with schema names that nothing else uses."""
     prefix = f"trial_{uuid.uuid4().hex[:12]}_"
-    folder = scratch_folder(spark, "warehouse")
+    folder = ScratchFolder(spark, "warehouse")
     warehouse = Warehouse(spark, folder, prefix, fact_schema=fact_schema)
     warehouse.create_schemas()
     return warehouse

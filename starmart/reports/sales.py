@@ -1,5 +1,7 @@
 """Reports by period, branch and product, over silver or any table of sales."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,28 +77,27 @@ def monthly_trend(sales: DataFrame) -> DataFrame:
 def rollup(sales: DataFrame) -> DataFrame:
     """Rows, revenue, units and exact branch counts overall, per year, per month and per product.
 
-    Sales are reduced to one row per finest group and branch before they are copied to each level.
+    Each level has one row per group and branch, and is rolled up from the level below. So the
+    sales are scanned once, and counting a group's rows counts its distinct branches.
     """
-    levels = ("sale_year", "sale_month", "product_name")
-    per_branch = sales.groupBy(*levels, "branch_id").agg(
-        F.count("*").alias("row_count"),
-        F.sum("revenue").alias("total_revenue"),
-        F.sum("units_sold").alias("total_units"),
-    )
-    sums = ("row_count", "total_revenue", "total_units")
-    levels_left_out = F.bit_count(F.grouping_id())
-    grouped = per_branch.rollup(*levels).agg(
-        F.get(F.lit(["product", "month", "year", "total"]), levels_left_out).alias("grain"),
-        *[F.sum(name).alias(name) for name in sums],
-        F.count_distinct("branch_id").alias("branch_count"),
-    )
-    # A rollup of no rows has no total row, so an empty one is added to it.
-    no_sales = sales.sparkSession.range(0, 1, numPartitions=1).select(F.lit("total").alias("grain"))
-    return (
-        grouped.unionByName(no_sales, allowMissingColumns=True)
-        .groupBy("grain", *levels)
-        .agg(*[total(name).alias(name) for name in (*sums, "branch_count")])
-    )
+    grains = {
+        "product": ("sale_year", "sale_month", "product_name"),
+        "month": ("sale_year", "sale_month"),
+        "year": ("sale_year",),
+        "total": (),
+    }
+    amounts = {
+        "row_count": F.lit(1),
+        "total_revenue": F.col("revenue"),
+        "total_units": F.col("units_sold"),
+    }
+    sums = [total(name).alias(name) for name in amounts]
+    per_branch, levels = sales.withColumns(amounts), []
+    for grain, keys in grains.items():
+        per_branch = per_branch.groupBy(*keys, "branch_id").agg(*sums)
+        level = per_branch.groupBy(*keys).agg(*sums, F.count("branch_id").alias("branch_count"))
+        levels.append(level.select(F.lit(grain).alias("grain"), "*"))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), levels)
 
 
 def market_share(sales: DataFrame) -> DataFrame:

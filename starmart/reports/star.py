@@ -67,7 +67,7 @@ def top_models(
     per_key = facts.groupBy(DEALER.key, MODEL.key).agg(*sums)
     best_first = Window.partitionBy(DEALER.id).orderBy(F.desc("revenue"), MODEL.id)
     return (
-        per_key.join(models, MODEL.key)
+        lookup_join(per_key, models, [MODEL.key], "inner", keys_from=facts)
         .join(dealers, DEALER.key)
         .where(F.col(DEALER.id).isNotNull() & F.col(MODEL.id).isNotNull())
         .groupBy(DEALER.id, MODEL.id)

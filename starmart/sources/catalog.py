@@ -1,13 +1,12 @@
 """Statements that register Parquet folders in Spark's catalog."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from starmart.sources.paths import StoragePath
 
 _FOLDER_PROPERTY = "starmart.folder"
+_VERSION_PROPERTY = "starmart.version"
 
 
 def sql_text(value: object) -> str:
@@ -18,24 +17,36 @@ def sql_text(value: object) -> str:
 
 def create_schema(spark: SparkSession, name: str, folder: StoragePath) -> None:
     """Create a schema unless it exists."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {sql_text(folder)}")
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {sql_text(folder)}")
 
 
 def register_table(
-    spark: SparkSession, name: str, schema: StructType, folder: StoragePath, clauses: str
-) -> Mapping[str, str]:
-    """Create an external table for `folder` unless it exists, and return its properties.
-
-    A table of that name that was made for anything else is never taken over.
+    spark: SparkSession,
+    name: str,
+    schema: StructType,
+    folder: StoragePath,
+    clauses: str,
+    version: int = 0,
+) -> int:
+    """Create an external table for a `version` of `folder` unless it exists.
+
+    Returns the version that the catalog's entry shows. A table of that name that was made for
+    anything else is never taken over.
     """
     if not spark.catalog.tableExists(name):
         spark.sql(
-            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {clauses} "
-            f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {sql_text(folder)})"
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {clauses} TBLPROPERTIES "
+            f"('{_FOLDER_PROPERTY}' = {sql_text(folder)}, '{_VERSION_PROPERTY}' = {version})"
         )
-        return {}
+        return version
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
     if properties.get(_FOLDER_PROPERTY) != str(folder):
         raise ValueError(f"The table {name} exists, but it is not stored in {folder}")
     spark.catalog.refreshTable(name)
-    return properties
+    return int(properties[_VERSION_PROPERTY])
+
+
+def record_version(spark: SparkSession, name: str, version: int) -> None:
+    """Note that a table's entry now shows this version."""
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = {version})")

@@ -37,6 +37,18 @@ def read_lines(spark: SparkSession, path: Location, file_names: Sequence[str] =
     return with_position(with_origin(text, folder))
 
 
+def read_records(spark: SparkSession, path: Location, fields: Sequence[Field]) -> DataFrame:
+    """The well-formed records of a file or folder, with every field still as text.
+
+    The header is no record, and neither is a copy of it further down in the file.
+    """
+    lines = read_lines(spark, path)
+    headers = check_headers(first_lines(lines, fields), fields)
+    names = [field.name for field in fields]
+    records = valid_records(split_lines(lines, headers, fields), fields)
+    return records.where(F.array(*names) != F.lit(names))
+
+
 def with_origin(text: DataFrame, folder: StoragePath) -> DataFrame:
     """Tell for each line of a batch or stream which file, and which split of it, it comes from."""
     split_start = F.col("_metadata.file_block_start").alias("split_start")
@@ -48,10 +60,20 @@ def with_position(lines: DataFrame) -> DataFrame:
     return lines.withColumn("position", F.monotonically_increasing_id())
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """The `file_name` and `line_text` of line 1 of each file."""
-    first = F.min_by("line_text", "position").alias("line_text")
-    return lines.where(F.col("split_start") == 0).groupBy("file_name").agg(first)
+def first_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """The `file_name` of each file, with the `line_text` of line 1 if that could be a header.
+
+    Records are counted as one empty candidate per file, so the lines need no sorting.
+    """
+    text = F.col("line_text")
+    candidate = F.when(text.contains(fields[0].name), text).otherwise("").alias("line_text")
+    return (
+        lines.where(F.col("split_start") == 0)
+        .groupBy("file_name", candidate)
+        .agg(F.min("position").alias("position"))
+        .groupBy("file_name")
+        .agg(F.min_by("line_text", "position").alias("line_text"))
+    )
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:

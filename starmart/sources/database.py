@@ -1,6 +1,5 @@
 """Tables of a relational database, read and written in parallel over JDBC."""
 
-import math
 import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import closing
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.fields import Field, IntegerField, TextField
 from starmart.operators.ordering import with_preceding
-from starmart.sources.scratch import discarding_steps, materialize, scratch_folder
+from starmart.sources.scratch import ScratchFolder, discarding_steps, materialize
 
 SETTINGS_PREFIX = "spark.starmart.jdbc."
 
@@ -127,21 +126,20 @@ class Database:
         ]
         properties = {"fetchsize": "10000", **self.options}
         rows = self.spark.read.jdbc(self.url, table, predicates=conditions, properties=properties)
-        return rows.select(*map(_typed, fields)).coalesce(self.connections)
+        return rows.select(*map(_typed, fields))
 
     def _shares(self, table: str, fields: Sequence[Field], split_by: str, where: str) -> list[str]:
         """Conditions of which every row meets exactly one, whatever the database's collation."""
         column = self._quoted(split_by)
-        shares, unclaimed, null_parts = [], [f"{column} IS NOT NULL"], 1
-        for value, parts in self._share_ends(table, split_by, where):
-            if value is None:
-                null_parts = parts
-                continue
-            bound = self._literal(value)
-            shares += self._divided([*unclaimed, f"{column} <= {bound}"], fields, parts)
-            unclaimed.append(f"{column} > {bound}")
-        nulls = self._divided([f"{column} IS NULL"], fields, null_parts)
-        return [*nulls, *shares, " AND ".join(unclaimed)]
+        *ends, (_, last_parts) = self._share_ends(table, split_by, where) or [(None, 1)]
+        shares, unclaimed = [], ["1 = 1"]
+        for value, parts in ends:
+            up_to = f"{column} IS NULL"
+            if value is not None:
+                up_to = f"{up_to} OR {column} <= {self._literal(value)}"
+            shares += self._divided([*unclaimed, f"({up_to})"], fields, parts)
+            unclaimed.append(f"NOT ({up_to})")
+        return shares + self._divided(unclaimed, fields, last_parts)
 
     @discarding_steps()
     def _share_ends(self, table: str, split_by: str, where: str) -> list[tuple[str | None, int]]:
@@ -153,12 +151,17 @@ class Database:
                 f"WHERE {where} GROUP BY {column}"
             ).toDF("value", "rows")
         )
-        share = math.ceil((counts.agg(F.sum("rows")).first()[0] or 1) / self.connections)
+        all_rows = counts.agg(F.sum("rows")).first()[0]
+
+        def shares_in(rows: Column) -> Column:
+            return F.floor(rows * self.connections / F.lit(all_rows))
+
         before, rows = F.col("before"), F.col("rows")
         ends = (
             with_preceding(counts, ["value"], sums={"before": rows})
-            .where(F.floor((before + rows) / share) > F.floor(before / share))
-            .select("before", "value", F.ceil(rows / share))
+            .withColumn("parts", shares_in(before + rows) - shares_in(before))
+            .where(F.col("parts") > 0)
+            .select("before", "value", "parts")
         )
         return [(value, parts) for _, value, parts in sorted(ends.collect())]
 
@@ -212,7 +215,7 @@ def embedded_database(spark: SparkSession) -> Database:
     """A new Apache Derby database inside Spark's own JVM, for trials and tests in local mode."""
     if not spark.sparkContext._jsc.sc().isLocal():
         raise ValueError(f"Executors cannot reach an embedded database; set {SETTINGS_PREFIX}url")
-    folder = urlparse(str(scratch_folder(spark, "database"))).path
+    folder = urlparse(str(ScratchFolder(spark, "database"))).path
     spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
     # Derby ignores trailing spaces and compares UTF-16 units. UTF-8 bytes that end in a zero
     # byte compare by code point.

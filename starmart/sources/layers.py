@@ -1,6 +1,6 @@
 """The bronze and silver layers: plain Parquet folders that any Spark job can read by path."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
@@ -64,14 +64,16 @@ class Layer:
 
 
 class Progress:
-    """The number of the last extract that a job has finished, kept as marker files."""
+    """How far a numbered series of loads has reached a folder, kept as marker files inside it."""
 
     def __init__(self, folder: StoragePath):
-        self.folder = folder
+        self._markers = folder / "_progress"
 
-    @property
-    def last(self) -> int:
-        return max((int(name) for name in self.folder.child_names() if name.isdigit()), default=0)
+    def pending(self, numbers: Iterable[int]) -> list[int]:
+        """Those of the given loads that come after the last one recorded."""
+        last = max(map(int, filter(str.isdigit, self._markers.child_names())), default=-1)
+        return [number for number in numbers if number > last]
 
     def record(self, number: int) -> None:
-        (self.folder / f"{number:06d}").touch()
+        """Note that this load, and every one before it, has been stored."""
+        (self._markers / f"{number:06d}").touch()

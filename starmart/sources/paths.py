@@ -36,6 +36,11 @@ class StoragePath:
         """The percent-encoded form, which is how Spark's file metadata spells a path."""
         return self._path.toUri().toString()
 
+    def overlaps(self, other: StoragePath) -> bool:
+        """Whether the two paths are the same, or one lies inside the other."""
+        shorter, longer = sorted((f"{self}/", f"{other}/"), key=len)
+        return longer.startswith(shorter)
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

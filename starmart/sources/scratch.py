@@ -14,7 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.paths import StoragePath
 
-_steps_of_job: ContextVar[list[StoragePath] | None] = ContextVar("steps_of_job", default=None)
+
+class ScratchFolder(StoragePath):
+    """A new, empty shared folder that lasts until it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, f"{_shared_folder(spark)}/starmart-{purpose}-{uuid.uuid4().hex}")
+        self._made = self._path
+        self.make_folder()
+        self._files.deleteOnExit(self._made)
+
+    def discard(self) -> None:
+        self._files.delete(self._made, True)
+        self._files.cancelDeleteOnExit(self._made)
+
+
+_steps_of_job: ContextVar[list[ScratchFolder] | None] = ContextVar("steps_of_job", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -27,21 +42,13 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> StoragePath:
-    """Make a new, empty shared folder that lasts until the application ends."""
-    folder = StoragePath(spark, _shared_folder(spark)) / f"starmart-{purpose}-{uuid.uuid4().hex}"
-    folder.make_folder()
-    folder._files.deleteOnExit(folder._path)
-    return folder
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as a Parquet scan.
 
     This cuts the lineage, fixes values that could differ between evaluations, and tells the
     planner the true size of the result.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
+    folder = ScratchFolder(rows.sparkSession, "step")
     steps = _steps_of_job.get()
     if steps is not None:
         steps.append(folder)
@@ -55,12 +62,11 @@ def discarding_steps() -> Iterator[None]:
 
     It suits jobs that store their result. A DataFrame built inside must not be used afterwards.
     """
-    steps: list[StoragePath] = []
+    steps: list[ScratchFolder] = []
     token = _steps_of_job.set(steps)
     try:
         yield
     finally:
         _steps_of_job.reset(token)
         for folder in steps:
-            folder._files.delete(folder._path, True)
-            folder._files.cancelDeleteOnExit(folder._path)
+            folder.discard()

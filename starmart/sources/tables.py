@@ -8,18 +8,18 @@ Each table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from starmart.sources.catalog import register_table, sql_text
+from starmart.sources.catalog import record_version, register_table, sql_text
 from starmart.sources.paths import Location, StoragePath
 
 _COMPLETE = "_COMPLETE"
-_VERSION_FOLDER = re.compile(r"v(\d+)(-partial)?")
-_VERSION_PROPERTY = "starmart.version"
+_PARTIAL = "-partial"
+_VERSION_FOLDER = re.compile(rf"v(\d+)({_PARTIAL})?")
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -94,6 +94,7 @@ class VersionedTable:
         self.folder = StoragePath(spark, path)
         self.schema = schema
         self.name = name
+        self._registered_version: int | None = None
 
     @property
     def version(self) -> int:
@@ -121,13 +122,14 @@ class VersionedTable:
 
     def register(self) -> None:
         """Create the catalog entry if it is missing and bring it up to the newest version."""
-        if self.name is None:
+        version = self.version
+        if self.name is None or version == self._registered_version:
             return
-        properties = self._create_entry()
-        unseen = list(self._complete_versions(above=int(properties.get(_VERSION_PROPERTY, 0))))
-        if unseen:
-            self._point_entry_at([folder for _, folder in unseen])
-            self._alter(f"SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = {unseen[0][0]})")
+        known_version = self._create_entry(version)
+        if known_version < version:
+            self._point_entry_at([folder for _, folder in self._complete_versions(known_version)])
+            record_version(self.spark, self.name, version)
+        self._registered_version = version
 
     def superseded_folders(self) -> list[str]:
         """Folders that no current row lives in, for a retention job to remove."""
@@ -147,7 +149,7 @@ class VersionedTable:
                 return
             if (folder / _COMPLETE).exists():
                 yield number, folder
-                if not folder.name.endswith("-partial"):
+                if not folder.name.endswith(_PARTIAL):
                     return
 
     def _write(self, rows: DataFrame, suffix: str) -> None:
@@ -160,12 +162,12 @@ class VersionedTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
 
-    def _create_entry(self):
-        nothing_yet = self.folder / "v000000"
-        if not nothing_yet.exists():
-            nothing_yet.make_folder()
-        clauses = f"LOCATION {sql_text(nothing_yet)}"
-        return register_table(self.spark, self.name, self.schema, self.folder, clauses)
+    def _create_entry(self, version: int) -> int:
+        location = self.folder / f"v{version:06d}"
+        if not version:
+            location.make_folder()
+        clauses = f"LOCATION {sql_text(location)}"
+        return register_table(self.spark, self.name, self.schema, self.folder, clauses, version)
 
     def _point_entry_at(self, newest_first: list[StoragePath]) -> None:
         self._alter(f"SET LOCATION {sql_text(newest_first[0])}")
@@ -177,8 +179,8 @@ class VersionedTable:
 class PartitionedTable(VersionedTable):
     """A versioned table in which an update rewrites only the partitions that it touches.
 
-    `partition_of` computes a row's partition, a non-null whole number, which the catalog table
-    shows as `partition_column`. A partition lives in the newest version that holds it.
+    `partition_of()` is a row's partition, a non-null whole number, which the catalog table shows
+    as `partition_column`. A partition lives in the newest version that holds it.
     """
 
     def __init__(
@@ -188,11 +190,11 @@ class PartitionedTable(VersionedTable):
         schema: StructType,
         name: str,
         partition_column: str,
-        partition_of: Column,
+        partition_of: Callable[[], Column],
     ):
         super().__init__(spark, path, schema, name)
         self.partition_column = partition_column
-        self.partition_of = partition_of.cast("bigint")
+        self.partition_of = partition_of
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, or only those of the given partitions."""
@@ -201,13 +203,18 @@ class PartitionedTable(VersionedTable):
             rows = rows.where(F.col(self.partition_column).isin(*partitions))
         return rows.drop(self.partition_column)
 
+    def partitions(self) -> list[int]:
+        """The partitions that hold rows."""
+        self.register()
+        return sorted(int(name.partition("=")[2]) for name in self._registered_partitions())
+
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that `rows` belong in."""
-        return sorted(row[0] for row in rows.select(self.partition_of).distinct().collect())
+        return sorted(row[0] for row in rows.select(self.partition_of()).distinct().collect())
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the partitions they belong in; keep all others."""
-        self._write(rows, suffix="-partial")
+        self._write(rows, suffix=_PARTIAL)
 
     def superseded_folders(self) -> list[str]:
         live = self._partition_folders([folder for _, folder in self._complete_versions()])
@@ -223,16 +230,19 @@ class PartitionedTable(VersionedTable):
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and shares a large one among many tasks.
         return (
-            rows.withColumn(self.partition_column, self.partition_of)
+            rows.withColumn(self.partition_column, self.partition_of())
             .hint("rebalance", self.partition_column)
             .write.partitionBy(self.partition_column)
         )
 
-    def _create_entry(self):
+    def _create_entry(self, version: int) -> int:
         schema = StructType([*self.schema, StructField(self.partition_column, LongType())])
         clauses = f"PARTITIONED BY ({self.partition_column}) LOCATION {sql_text(self.folder)}"
         return register_table(self.spark, self.name, schema, self.folder, clauses)
 
+    def _registered_partitions(self) -> set[str]:
+        return {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+
     def _partition_folders(self, newest_first: list[StoragePath]) -> dict[str, StoragePath]:
         """The newest folder of each partition in these versions, by its `column=value` name."""
         return {
@@ -244,7 +254,7 @@ class PartitionedTable(VersionedTable):
 
     def _point_entry_at(self, newest_first: list[StoragePath]) -> None:
         folders = self._partition_folders(newest_first)
-        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        known = self._registered_partitions()
         added = [
             f"PARTITION ({name}) LOCATION {sql_text(folders[name])}"
             for name in folders.keys() - known
@@ -253,6 +263,6 @@ class PartitionedTable(VersionedTable):
             self._alter(f"ADD {' '.join(added)}")
         for name in folders.keys() & known:
             self._alter(f"PARTITION ({name}) SET LOCATION {sql_text(folders[name])}")
-        if not newest_first[-1].name.endswith("-partial"):
+        if not newest_first[-1].name.endswith(_PARTIAL):
             for name in known - folders.keys():
                 self._alter(f"DROP PARTITION ({name})")

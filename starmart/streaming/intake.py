@@ -1,11 +1,10 @@
 """Streams that bring arriving rows into the source table and into silver, each exactly once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.model import LABEL, SALES_COLUMNS, SALES_SCHEMA
-from starmart.operators.joins import lookup_join
+from starmart.operators.joins import lookup_join, restrict_to
 from starmart.plans.load import load_lines
 from starmart.plans.silver import enrich
 from starmart.sources import csv_files
@@ -41,11 +40,9 @@ def unseen_rows(arrived: DataFrame, held: DataFrame) -> DataFrame:
     only what really matches is kept for the comparison.
     """
     distinct = materialize(arrived.select(*SALES_COLUMNS).distinct())
-    labels = materialize(distinct.select(LABEL).distinct())
-    same_label = lookup_join(held, labels, [LABEL], "left_semi", null_safe=True)
+    same_label = restrict_to(held, distinct.select(LABEL).distinct())
     repeats = lookup_join(same_label, distinct, SALES_COLUMNS, "left_semi", null_safe=True)
-    repeats = materialize(repeats.distinct())
-    return lookup_join(distinct, repeats, SALES_COLUMNS, "left_anti", null_safe=True)
+    return distinct.subtract(repeats.select(*SALES_COLUMNS).distinct())
 
 
 def filter_repeats(feed: Feed, source: DataFrame, passed: AppendTable) -> StreamingQuery:

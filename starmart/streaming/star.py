@@ -5,14 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from starmart.concurrency import map_together
 from starmart.model import DELIVERY_SCHEMA, FACT_KEYS, SALES_SCHEMA, Dimension, schema_with
 from starmart.operators.members import LAST_LABEL, latest_members, merge_members
 from starmart.operators.merge import merge_latest
 from starmart.plans.corrections import DELIVERED_FACT_SCHEMA
-from starmart.plans.gold import LABELS_PER_PARTITION, Star
+from starmart.plans.gold import Star
 from starmart.plans.silver import enrich
 from starmart.plans.upsert import merge_into
 from starmart.sources.paths import Location
@@ -29,21 +29,12 @@ class StreamedStar(Star):
     micro-batch that stored them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: Location,
-        schema: str = "gold",
-        *,
-        labels_per_partition: int = LABELS_PER_PARTITION,
-    ):
+    def __init__(self, spark: SparkSession, path: Location, schema: str = "gold"):
         fact_schema = schema_with(DELIVERED_FACT_SCHEMA, **{_ARRIVAL: StringType()})
-        super().__init__(
-            spark, path, schema, fact_schema=fact_schema, labels_per_partition=labels_per_partition
-        )
-        for dimension, table in self.dimensions.items():
-            if dimension.reported:
-                table.schema = schema_with(table.schema, **{LAST_LABEL: StringType()})
+        super().__init__(spark, path, schema, fact_schema)
+
+    def dimension_schema(self, dimension: Dimension) -> StructType:
+        return schema_with(dimension.schema, **dict.fromkeys(_dated_by(dimension), StringType()))
 
 
 def track_dimension(feed: Feed, star: StreamedStar, dimension: Dimension) -> StreamingQuery:
@@ -71,11 +62,15 @@ def merge_deliveries(star: StreamedStar, arrived: DataFrame, batch_name: str) ->
         earlier = stored.where(F.col(_ARRIVAL) != batch_name)
         return merge_latest(earlier, incoming, FACT_KEYS, "batch_no", partial_versions=True)
 
+    star.size_partitions(silver)
     merge_into(star.facts, star.as_facts(silver), merge)
 
 
 def _merge_arrived_members(star: StreamedStar, sales: DataFrame, dimension: Dimension) -> None:
     table = star.dimensions[dimension]
-    dated_by = [LAST_LABEL] if dimension.reported else []
     arrived = latest_members(sales, dimension)
-    table.replace(merge_members(table.read(), arrived, dimension, ordered_by=dated_by))
+    table.replace(merge_members(table.read(), arrived, dimension, ordered_by=_dated_by(dimension)))
+
+
+def _dated_by(dimension: Dimension) -> list[str]:
+    return [LAST_LABEL] if dimension.reported else []

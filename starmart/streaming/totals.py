@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, ShortType, StringType
+from pyspark.sql.types import DateType, LongType, ShortType, StringType, StructType
 
 from starmart.functions.dates import FIRST_YEAR, LAST_YEAR, sale_date, week_start
 from starmart.functions.sales import total
@@ -29,15 +29,14 @@ def branch_units_table(star: Star) -> PartitionedTable:
         total_units=LongType(),
         row_count=LongType(),
     )
-    return star.partitioned_table("branch_units", schema, "year_block", _block(F.col("sale_year")))
+    return _yearly_table(star, "branch_units", schema, F.col("sale_year"))
 
 
 def weekly_revenue_table(star: Star) -> PartitionedTable:
     """The gold table of revenue and units per calendar week and product."""
     sums = dict.fromkeys(("row_count", "total_revenue", "total_units"), LongType())
     schema = schema_with(week_start=DateType(), product_name=StringType(), **sums)
-    block = _block(F.year("week_start"))
-    return star.partitioned_table("weekly_revenue", schema, "year_block", block)
+    return _yearly_table(star, "weekly_revenue", schema, F.year("week_start"))
 
 
 def track_branch_units(feed: Feed, report: PartitionedTable) -> StreamingQuery:
@@ -71,6 +70,7 @@ def _keep_current(
     return feed.start(totals, lambda changed, _: upsert(report, changed, keys), mode="update")
 
 
-def _block(year: Column) -> Column:
-    """One partition per plausible year, and one for all the rest."""
-    return F.when(year.between(FIRST_YEAR, LAST_YEAR), year).otherwise(0)
+def _yearly_table(star: Star, name: str, schema: StructType, year: Column) -> PartitionedTable:
+    """A table with one partition per plausible year, and one for all the rest."""
+    block = F.when(year.between(FIRST_YEAR, LAST_YEAR), year).otherwise(0)
+    return star.partitioned_table(name, schema, "year_block", lambda: block)

@@ -21,21 +21,19 @@ def without_carriage_return(line: Column) -> Column:
 
 
 def split_record(record: Column) -> Column:
-    """The fields of a record, with their quotes still on; null if the quoting is wrong."""
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    """The unquoted fields of a record; null if its quoting is wrong.
+
+    Most records hold no quote at all, and take the short way.
+    """
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(_RECORD), quoted_fields
+        record.rlike(_RECORD), F.transform(fields, _unquote)
     )
 
 
-def unquote(field: Column) -> Column:
-    """The value of a field. An empty field is null, whether it is quoted or not."""
+def _unquote(field: Column) -> Column:
     enclosed = F.substring(field, 2, F.length(field) - 2)
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"'), F.regexp_replace(enclosed, _ESCAPE, "$1"))
-        .otherwise(field)
-    )
+    return F.when(field.startswith('"'), F.regexp_replace(enclosed, _ESCAPE, "$1")).otherwise(field)
 
 
 def is_number(text: Column) -> Column:

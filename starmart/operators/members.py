@@ -42,13 +42,15 @@ def keys_by_id(stored: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def next_key(stored: DataFrame, dimension: Dimension) -> int:
-    """The first free surrogate key: one above the greatest stored, or 1. Gaps are not reused."""
-    greatest = greatest_value(stored, dimension.key)
-    return 1 if greatest is None else greatest + 1
+def next_key(stored: DataFrame, dimension: Dimension, reserved: int | None = None) -> int:
+    """The first key above all stored ones and those up to `reserved`, or 1. Gaps are not reused."""
+    taken = {greatest_value(stored, dimension.key), reserved} - {None}
+    return max(taken, default=0) + 1
 
 
-def assign_keys(incoming: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
+def assign_keys(
+    incoming: DataFrame, stored: DataFrame, dimension: Dimension, reserved: int | None = None
+) -> DataFrame:
     """Give each incoming member its surrogate key, and tell in `is_new` whether it had none.
 
     New members get consecutive keys in the order of their ids, so a retry or another cluster
@@ -57,7 +59,7 @@ def assign_keys(incoming: DataFrame, stored: DataFrame, dimension: Dimension) ->
     looked_up = lookup_join(incoming, keys_by_id(stored, dimension), [dimension.id])
     flagged = looked_up.withColumn("is_new", F.col(dimension.key).isNull())
     numbered = with_row_number(flagged, [F.desc("is_new"), dimension.id], "_place")
-    fresh_key = F.col("_place") + (next_key(stored, dimension) - 1)
+    fresh_key = F.col("_place") + (next_key(stored, dimension, reserved) - 1)
     return numbered.withColumn(dimension.key, F.coalesce(dimension.key, fresh_key)).drop("_place")
 
 
@@ -67,14 +69,16 @@ def merge_members(
     dimension: Dimension,
     *,
     ordered_by: Sequence[str] = (),
+    reserved: int | None = None,
 ) -> DataFrame:
     """Merge members, one per id, into a stored dimension and return all its rows.
 
     Every stored row of an incoming id takes the incoming attributes, new ids are added, and all
     other rows stay. For members that arrive out of order, `ordered_by` names columns of both
-    sides that date a report; a stored report is then only replaced by a greater one.
+    sides that date a report; a stored report is then only replaced by a greater one. No new key
+    is at or below `reserved`.
     """
-    keyed = assign_keys(incoming, stored, dimension)
+    keyed = assign_keys(incoming, stored, dimension, reserved)
     added = with_derived(keyed.where("is_new"), dimension).select(*stored.columns)
 
     changing = [*ordered_by, *dimension.reported]

@@ -29,7 +29,8 @@ def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
     # Each text becomes many rows, so it is worth spreading them before that happens.
     spread = numbered.repartition(texts.sparkSession._jconf.numShufflePartitions(), "text_no")
     remainders = _remainders(spread)
-    left = remainders.withColumnRenamed("text_no", "left_no")
+    # The planner does not see how many rows that makes, and would broadcast them.
+    left = remainders.withColumnRenamed("text_no", "left_no").hint("merge")
 
     replaced = left.join(
         remainders.withColumnRenamed("text_no", "right_no"), ["signature", "position"]

@@ -57,12 +57,13 @@ class DealerTotals:
             raise ValueError(f"Batch {batch_no} cannot follow batch {last_batch}")
 
         incoming = delivery.select(*_SALE_SCHEMA.names)
-        stored = self.facts.read(self.facts.partitions_of(incoming))
+        partitions = self.facts.partitions_of(incoming)
+        stored = self.facts.read(partitions)
         if batch_no != last_batch:
             replaced = with_keys_of(stored, incoming, SALE_IDS)
             added, removed = _contributions(incoming, 1, batch_no), _contributions(replaced, -1)
             self.summary.replace(_summed(union_all([summary, added, removed])))
-        self.facts.replace_partitions(replace_by_key(stored, incoming, SALE_IDS))
+        self.facts.replace_partitions(partitions, replace_by_key(stored, incoming, SALE_IDS))
 
 
 def _contributions(facts: DataFrame, sign: int, batch_no: int | None = None) -> DataFrame:

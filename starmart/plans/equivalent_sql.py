@@ -24,9 +24,10 @@ STORED_MARK = "(SELECT max(last_load) FROM water_mark)"
 IS_PENDING = f"date_id IS NOT NULL AND coalesce(date_id > {STORED_MARK}, true)"
 
 
-def refreshed_dimension(name: str, silver: str, from_stored: bool) -> str:
+def refreshed_dimension(name: str, silver: str, from_stored: bool, with_facts: bool = False) -> str:
     """A dimension after the table `silver` was merged into the stored one, or into none."""
     stored = f"(SELECT * FROM stored_dim_{name} WHERE {from_stored})"
+    key_holders = f"({stored} UNION ALL BY NAME FROM stored_fact_sales WHERE {with_facts})"
     own_name = f"{name}_name," if name in _NAMED else ""
     merged_name = f"""
         CASE WHEN i.{name}_id IS NULL THEN s.{name}_name ELSE i.{name}_name END AS {name}_name,
@@ -43,7 +44,7 @@ def refreshed_dimension(name: str, silver: str, from_stored: bool) -> str:
     FROM {stored} s LEFT JOIN i ON s.{name}_id = i.{name}_id
     UNION ALL
     SELECT {name}_id, {own_name}
-           (SELECT coalesce(max({name}_dim_key), 0) FROM {stored})
+           (SELECT coalesce(max({name}_dim_key), 0) FROM {key_holders})
                + row_number() OVER (ORDER BY {name}_id),
            NULL
     FROM i ANTI JOIN {stored} s USING ({name}_id)
@@ -69,7 +70,7 @@ def joined(facts: str, prefix: str = "stored_dim") -> str:
 def refreshed_star(columns: str, silver: str, from_stored: bool) -> str:
     """Columns of the joined star after the query `silver` was merged into it."""
     dimensions = ", ".join(
-        f"dim_{name} AS MATERIALIZED ({refreshed_dimension(name, 'silver', from_stored)})"
+        f"dim_{name} AS ({refreshed_dimension(name, 'silver', from_stored, from_stored)})"
         for name in _DIMENSIONS
     )
     same_keys = " AND ".join(

@@ -6,27 +6,34 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from starmart.concurrency import map_together, run_together
 from starmart.functions.sales import revenue_per_unit
-from starmart.model import DATE, DIMENSIONS, FACT_KEYS, FACT_SCHEMA, SALE_IDS, Dimension
+from starmart.model import (
+    DATE,
+    DIMENSIONS,
+    FACT_KEYS,
+    FACT_SCHEMA,
+    SALE_IDS,
+    Dimension,
+    schema_with,
+)
 from starmart.operators.joins import estimated_bytes
 from starmart.operators.members import latest_members, merge_members, with_derived
 from starmart.operators.merge import require_unique
 from starmart.operators.star import Dimensions, with_keys, with_members
 from starmart.plans.upsert import upsert
 from starmart.sources.catalog import create_schema
-from starmart.sources.layers import Progress
+from starmart.sources.markers import Marker, Progress
 from starmart.sources.paths import Location, StoragePath
 from starmart.sources.scratch import discarding_steps
 from starmart.sources.tables import PartitionedTable, VersionedTable
 
 log = logging.getLogger(__name__)
 
-_PARTITION_BYTES = 256 * 2**20
-_MAX_LABELS_PER_PARTITION = 256
-_PARTITIONING_MARKER = "_labels_per_partition_"
+_PARTITION_BYTES = 128 * 2**20
+_MAX_LABELS_PER_PARTITION = 128
 
 
 class Star:
@@ -34,7 +41,7 @@ class Star:
 
     Facts are partitioned by runs of date keys. New labels get consecutive keys, so a load
     rewrites the newest partition and not the history. The first load fixes the length of a run:
-    hundreds of labels in a small warehouse, and a single one in a large warehouse.
+    over a hundred labels in a small warehouse, and a single one in a large warehouse.
     """
 
     def __init__(
@@ -47,14 +54,9 @@ class Star:
         self.spark = spark
         self.folder = StoragePath(spark, path)
         self.schema = schema
-        self.dimensions = {
-            dimension: self.table(f"dim_{dimension.name}", self.dimension_schema(dimension))
-            for dimension in DIMENSIONS
-        }
+        self.dimensions = {dimension: self._dimension_table(dimension) for dimension in DIMENSIONS}
         self.facts = self.partitioned_table("fact_sales", fact_schema, "date_block", self._block)
-
-    def dimension_schema(self, dimension: Dimension) -> StructType:
-        return dimension.schema
+        self._run_length = Marker(self.facts.folder, "labels_per_partition")
 
     def set_up(self) -> None:
         """Create the catalog schema unless it exists. Tables appear with their first write."""
@@ -71,6 +73,17 @@ class Star:
         folder, qualified_name = self.folder / name, f"{self.schema}.{name}"
         return PartitionedTable(self.spark, folder, schema, qualified_name, column, partition_of)
 
+    def reports_dated_by(self, dimension: Dimension) -> list[str]:
+        """Extra columns that tell how recent a member's attributes are.
+
+        Batch loads come in the order of their labels, so they need none.
+        """
+        return []
+
+    def reserved_keys(self, dimension: Dimension) -> Marker:
+        """The greatest key of an imported fact, whether or not a member has it."""
+        return Marker(self.dimensions[dimension].folder, "reserved_keys")
+
     def read_dimensions(self) -> Dimensions:
         return {dimension: table.read() for dimension, table in self.dimensions.items()}
 
@@ -93,15 +106,12 @@ class Star:
     @property
     def labels_per_partition(self) -> int | None:
         """How many date keys share a fact partition; None until that has been fixed."""
-        for name in self.facts.folder.child_names():
-            if name.startswith(_PARTITIONING_MARKER):
-                return int(name.removeprefix(_PARTITIONING_MARKER))
-        return None
+        return self._run_length.value
 
     def fix_partitions(self, labels_per_partition: int) -> None:
         """Choose the length of the runs by hand. Once fixed, it never changes."""
         if self.labels_per_partition is None:
-            (self.facts.folder / f"{_PARTITIONING_MARKER}{labels_per_partition}").touch()
+            self._run_length.record(labels_per_partition)
 
     def size_partitions(self, first_load: DataFrame, dates: DataFrame | None = None) -> None:
         """Fix the length of the runs from the size of a load and its number of labels."""
@@ -110,6 +120,10 @@ class Star:
             fitting = _PARTITION_BYTES * max(labels, 1) // max(estimated_bytes(first_load), 1)
             self.fix_partitions(min(max(fitting, 1), _MAX_LABELS_PER_PARTITION))
 
+    def _dimension_table(self, dimension: Dimension) -> VersionedTable:
+        dates = dict.fromkeys(self.reports_dated_by(dimension), StringType())
+        return self.table(f"dim_{dimension.name}", schema_with(dimension.schema, **dates))
+
     def _block(self) -> Column:
         self.fix_partitions(_MAX_LABELS_PER_PARTITION)
         return F.coalesce(F.expr(f"{DATE.key} DIV {self.labels_per_partition}"), F.lit(-1))
@@ -121,17 +135,38 @@ def import_dimension(star: Star, dimension: Dimension, members: DataFrame) -> No
 
 
 def import_star(star: Star, dimensions: Dimensions, facts: DataFrame) -> None:
-    """Take over a star that was built elsewhere, with its keys as they are."""
-    star.size_partitions(facts, dimensions[DATE])
-    jobs = [partial(import_dimension, star, *stored) for stored in dimensions.items()]
-    run_together(star.spark, [partial(star.facts.replace, star.complete(facts)), *jobs])
+    """Take over a star that was built elsewhere, with its keys as they are.
+
+    Its facts may hold keys that no member has. Those are reserved, so that a new member never
+    inherits someone else's facts.
+    """
+
+    def reserve_keys() -> None:
+        greatest = facts.agg(*map(F.max, FACT_KEYS)).first()
+        for dimension, key in zip(DIMENSIONS, greatest, strict=True):
+            if key is not None:
+                star.reserved_keys(dimension).record(key)
+
+    def import_facts() -> None:
+        star.size_partitions(facts, dimensions[DATE])
+        star.facts.replace(star.complete(facts))
+
+    members = [partial(import_dimension, star, *stored) for stored in dimensions.items()]
+    run_together(star.spark, [import_facts, reserve_keys, *members])
 
 
 @discarding_steps()
 def refresh_dimension(star: Star, dimension: Dimension, sales: DataFrame) -> None:
     """Add the new members of `sales` and overwrite changed names; keep keys and absent members."""
     table = star.dimensions[dimension]
-    table.replace(merge_members(table.read(), latest_members(sales, dimension), dimension))
+    merged = merge_members(
+        table.read(),
+        latest_members(sales, dimension),
+        dimension,
+        ordered_by=star.reports_dated_by(dimension),
+        reserved=star.reserved_keys(dimension).value,
+    )
+    table.replace(merged)
     log.info("Stored %s", table.name)
 
 

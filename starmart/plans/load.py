@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 
+from starmart.concurrency import run_together
 from starmart.model import SALES_FIELDS, SALES_SCHEMA, schema_with
 from starmart.sources import csv_files
 from starmart.sources.paths import Location
@@ -34,18 +35,18 @@ def load_lines(
     """Append the valid records of whole files to `target`, and set the others aside.
 
     Every stored row keeps its `file_name`. With a `ledger`, the files are recorded there last.
+    The lines are parsed once for each table, which costs less than caching them would.
     """
     headers = csv_files.check_headers(csv_files.first_lines(lines, SALES_FIELDS), SALES_FIELDS)
-    parsed = (
-        csv_files.parse_lines(lines, headers, SALES_FIELDS)
-        .withColumn("line_text", F.when(F.col("outcome") != "valid", F.col("line_text")))
-        .persist()
-    )
-    try:
+    parsed = csv_files.parse_lines(lines, headers, SALES_FIELDS)
+
+    def store_valid() -> None:
         target.append(csv_files.valid_records(parsed, SALES_FIELDS), part)
-        rejected.append(csv_files.rejected_lines(csv_files.with_line_numbers(parsed)), part)
-    finally:
-        parsed.unpersist()
+
+    def store_rejected() -> None:
+        rejected.append(csv_files.rejected_lines(csv_files.number_faulty_lines(parsed)), part)
+
+    run_together(target.spark, [store_valid, store_rejected])
     if ledger is not None:
         ledger.append(headers.select(*LEDGER_SCHEMA.names), part)
 

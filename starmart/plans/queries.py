@@ -41,7 +41,7 @@ from starmart.plans.gold import (
 )
 from starmart.plans.refresh import refresh, refresh_silver
 from starmart.plans.repair import REPAIRED_FACT_SCHEMA, repair_duplicate_members
-from starmart.plans.silver import enrich, query_silver, rebuild_silver
+from starmart.plans.silver import enrich, query_silver, read_silver, rebuild_silver
 from starmart.plans.warehouse import Warehouse, trial_warehouse
 from starmart.quality.profile import describe_table
 from starmart.sources.datasets import Dataset
@@ -137,7 +137,7 @@ def late_rows_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimensions_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of all four dimensions after their first load, one below the other."""
     star = trial_warehouse(spark).star
-    refresh_dimensions(star, Dataset(spark, data_dir).sales)
+    refresh_dimensions(star, as_silver(Dataset(spark, data_dir)))
     return union_all(
         members.select(
             F.lit(dimension.name).alias("dimension"),
@@ -200,7 +200,7 @@ def star_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of a star that is built from nothing, with the ids that their keys lead to."""
     star = trial_warehouse(spark).star
-    refresh_star(star, enrich(Dataset(spark, data_dir).sales))
+    refresh_star(star, as_silver(Dataset(spark, data_dir)))
     return star.read_joined().select(*FACT_SCHEMA.names, *SALE_IDS)
 
 
@@ -255,6 +255,11 @@ def end_to_end_successive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.star.read_joined().select(*FLAT_COLUMNS)
 
 
+def as_silver(data: Dataset) -> DataFrame:
+    """The folder of all sales, read as silver."""
+    return read_silver(data.spark, data.path("sales_data"))
+
+
 def growing_source(data: Dataset) -> Iterator[TableSource]:
     """The source as it stands at first, and then after each delivery has been appended to it."""
     yield TableSource(data.sales)
@@ -272,7 +277,7 @@ def _refreshed_dimension(data: Dataset, dimension: Dimension) -> DataFrame:
     """A stored dimension after a refresh, with the `stored_key` that each row had before it."""
     star, before = trial_warehouse(data.spark).star, data.members(dimension)
     import_dimension(star, dimension, before)
-    refresh_dimension(star, dimension, data.sales)
+    refresh_dimension(star, dimension, as_silver(data))
     stored_keys = before.select(F.col(dimension.key).alias("stored_key"))
     after = star.dimensions[dimension].read()
     return after.join(stored_keys, F.col(dimension.key) == F.col("stored_key"), "left")

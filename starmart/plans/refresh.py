@@ -10,7 +10,7 @@ from starmart.plans.gold import refresh_star
 from starmart.plans.load import load_new_files
 from starmart.plans.silver import enrich, rebuild_silver
 from starmart.plans.warehouse import Warehouse
-from starmart.sources.layers import Progress
+from starmart.sources.markers import Progress
 from starmart.sources.paths import Location
 
 

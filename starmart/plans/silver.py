@@ -25,6 +25,11 @@ def rebuild_silver(spark: SparkSession, bronze: Location, silver: Location) -> N
     writer.parquet(str(silver), mode="overwrite", partitionBy=partitions)
 
 
+def read_silver(spark: SparkSession, folder: Location) -> DataFrame:
+    """Read silver by path. Derived columns are computed, so a folder of plain sales will do."""
+    return enrich(read_folders(spark, SALES_SCHEMA, folder).select(*SALES_COLUMNS))
+
+
 def query_silver(spark: SparkSession, silver: Location, statement: str) -> DataFrame:
     """Answer SQL in which `{silver}` stands for the silver folder, without registering a table."""
     path = str(silver).replace("`", "``")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.fields import Field, IntegerField
-from starmart.functions.delimited import is_number, split_record, unquote, without_carriage_return
+from starmart.functions.delimited import is_number, split_record, without_carriage_return
 from starmart.operators.joins import lookup_join
 from starmart.sources.paths import Location, StoragePath
 from starmart.sources.scratch import materialize
@@ -76,19 +76,6 @@ def first_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
 
-def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Add `line_no`, from 1 in each file. `lines` is read twice, so it must be persisted."""
-    split = ["file_name", "split_start"]
-    so_far = Window.partitionBy("file_name").orderBy("split_start")
-    shifts = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-        .select(*split, (F.sum("lines").over(so_far) - F.col("last_position")).alias("shift"))
-    )
-    line_no = F.col("position") + F.col("shift")
-    return lines.join(shifts, split).withColumn("line_no", line_no).drop("shift")
-
-
 def check_headers(headers: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Turn each file's first line into `header_ok` and the `places` of the fields in a record.
 
@@ -106,23 +93,23 @@ def split_lines(lines: DataFrame, headers: DataFrame, fields: Sequence[Field]) -
     """Add one text column per field, matched by name, to lines with checked `headers`.
 
     `outcome` is "empty" for an empty line, "header" if its file has no valid header, "fields"
-    for wrong quoting or a wrong number of fields, and otherwise "valid".
+    for wrong quoting or a wrong number of fields, and otherwise "valid". Empty fields are null.
     """
     outcome = (
         F.when(F.col("line_text").isin("", "\r"), "empty")
         .when(~F.coalesce("header_ok", F.lit(False)), "header")
-        .when(~F.array_size("raw").eqNullSafe(len(fields)), "fields")
+        .when(~F.array_size("values").eqNullSafe(len(fields)), "fields")
         .otherwise("valid")
     )
-    raw_fields = [
-        F.get("raw", F.col("places")[index]).alias(field.name) for index, field in enumerate(fields)
+    values = [
+        F.nullif(F.get("values", F.col("places")[index]), F.lit("")).alias(field.name)
+        for index, field in enumerate(fields)
     ]
     return (
         lookup_join(lines, headers, ["file_name"])
         .withColumn("record", without_carriage_return(F.col("line_text")))
-        .withColumn("raw", split_record(F.col("record")))
-        .select(*lines.columns, outcome.alias("outcome"), *raw_fields)
-        .withColumns({field.name: unquote(F.col(field.name)) for field in fields})
+        .withColumn("values", split_record(F.col("record")))
+        .select(*lines.columns, outcome.alias("outcome"), *values)
     )
 
 
@@ -158,14 +145,39 @@ def valid_records(parsed: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return parsed.where(F.col("outcome") == "valid").select("file_name", *names)
 
 
+def number_faulty_lines(parsed: DataFrame) -> DataFrame:
+    """The lines of files that are neither valid nor empty, with their `line_no` from 1.
+
+    One scan reduces every split to its faulty lines and a count of the others. The counts of a
+    file's earlier splits then tell where each split starts.
+    """
+    split = ["file_name", "split_start"]
+    fault = F.when(_is_faulty(), F.struct("position", "line_text", "outcome")).alias("fault")
+    tallies = materialize(
+        parsed.groupBy(*split, fault).agg(
+            F.count("*").alias("lines"), F.max("position").alias("last_position")
+        )
+    )
+    so_far = Window.partitionBy("file_name").orderBy("split_start")
+    shift = F.sum(F.sum("lines")).over(so_far) - F.max("last_position")
+    return (
+        tallies.where(F.col("fault").isNotNull())
+        .join(tallies.groupBy(*split).agg(shift.alias("shift")), split)
+        .select("file_name", "fault.*", (F.col("fault.position") + F.col("shift")).alias("line_no"))
+    )
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The numbered lines after the header that are neither valid nor empty, with their `reason`."""
-    is_rejected = ~F.col("outcome").isin("valid", "empty") & (F.col("line_no") != 1)
-    return parsed.where(is_rejected).select(
+    return parsed.where(_is_faulty() & (F.col("line_no") != 1)).select(
         "file_name", "line_no", "line_text", F.col("outcome").alias("reason")
     )
 
 
+def _is_faulty() -> Column:
+    return ~F.col("outcome").isin("valid", "empty")
+
+
 def _file_name(folder: StoragePath) -> Column:
     """The path of a row's file below `folder`, without percent-encoding."""
     encoded = F.substr(F.col("_metadata.file_path"), F.lit(len(folder.uri.rstrip("/")) + 2))

@@ -17,8 +17,8 @@ from starmart.sources.scratch import ScratchFolder, discarding_steps, materializ
 
 SETTINGS_PREFIX = "spark.starmart.jdbc."
 
-# Amounts tend to be multiples of 100. Their remainders by a prime are spread evenly.
-_SCATTER_PRIME = 10007
+# Amounts tend to be multiples of 100. Their remainders by a small prime are spread evenly.
+_SCATTER_PRIME = 251
 _ROW_NO = "row_no"
 
 

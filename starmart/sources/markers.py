@@ -1,0 +1,36 @@
+"""Whole numbers that are remembered beside a table, as empty files named after them.
+
+Creating a file is atomic on every file system, and neither that nor reading one takes a Spark job.
+"""
+
+from collections.abc import Iterable
+
+from starmart.sources.paths import StoragePath
+
+
+class Marker:
+    """A number that only ever rises."""
+
+    def __init__(self, folder: StoragePath, name: str):
+        self._files = folder / f"_{name}"
+
+    @property
+    def value(self) -> int | None:
+        """The greatest number recorded, or None."""
+        names = self._files.child_names()
+        return max((int(name) for name in names if name.lstrip("-").isdigit()), default=None)
+
+    def record(self, number: int) -> None:
+        (self._files / f"{number:06d}").touch()
+
+
+class Progress(Marker):
+    """The last of a numbered series of loads that has reached a folder."""
+
+    def __init__(self, folder: StoragePath):
+        super().__init__(folder, "progress")
+
+    def pending(self, numbers: Iterable[int]) -> list[int]:
+        """Those of the given loads that are still to come."""
+        last = self.value
+        return [number for number in numbers if last is None or number > last]

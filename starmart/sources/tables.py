@@ -17,6 +17,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from starmart.sources.catalog import record_version, register_table, sql_text
 from starmart.sources.paths import Location, StoragePath
 
+_FILES_PER_TASK = 8
+_LANES = 4
 _COMPLETE = "_COMPLETE"
 _PARTIAL = "-partial"
 _VERSION_FOLDER = re.compile(rf"v(\d+)({_PARTIAL})?")
@@ -113,7 +115,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which may be derived from this table, its whole content."""
-        self._write(rows, suffix="")
+        self._store(self._typed(rows).write)
 
     def commit(self, folder: StoragePath) -> None:
         """Declare a written version complete. Until then, readers see the one before."""
@@ -152,16 +154,15 @@ class VersionedTable:
                 if not folder.name.endswith(_PARTIAL):
                     return
 
-    def _write(self, rows: DataFrame, suffix: str) -> None:
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names).to(self.schema)
+
+    def _store(self, writer: DataFrameWriter, suffix: str = "") -> None:
         last_started = next((number for number, _ in self._versions()), 0)
         folder = self.folder / f"v{last_started + 1:06d}{suffix}"
-        typed = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
-        self._writer(typed).parquet(str(folder))
+        writer.parquet(str(folder))
         self.commit(folder)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write
-
     def _create_entry(self, version: int) -> int:
         location = self.folder / f"v{version:06d}"
         if not version:
@@ -212,9 +213,12 @@ class PartitionedTable(VersionedTable):
         """The partitions that `rows` belong in."""
         return sorted(row[0] for row in rows.select(self.partition_of()).distinct().collect())
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the partitions they belong in; keep all others."""
-        self._write(rows, suffix=_PARTIAL)
+    def replace(self, rows: DataFrame) -> None:
+        self._store(self._writer(rows, gather=True))
+
+    def replace_partitions(self, partitions: Collection[int], rows: DataFrame) -> None:
+        """Make `rows`, which fill exactly these partitions, their content; keep all others."""
+        self._store(self._writer(rows, gather=len(partitions) > _FILES_PER_TASK), _PARTIAL)
 
     def superseded_folders(self) -> list[str]:
         live = self._partition_folders([folder for _, folder in self._complete_versions()])
@@ -227,13 +231,16 @@ class PartitionedTable(VersionedTable):
             if str(live.get(partition)) != str(path)
         ]
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small partition one file and shares a large one among many tasks.
-        return (
-            rows.withColumn(self.partition_column, self.partition_of())
-            .hint("rebalance", self.partition_column)
-            .write.partitionBy(self.partition_column)
-        )
+    def _writer(self, rows: DataFrame, gather: bool) -> DataFrameWriter:
+        """With `gather`, rows are shuffled so that not every task writes to every partition.
+
+        A partition is gathered in a few lanes, and Spark divides any lane that is still large.
+        """
+        placed = self._typed(rows).withColumn(self.partition_column, self.partition_of())
+        if gather:
+            laned = placed.withColumn("_lane", F.spark_partition_id() % _LANES)
+            placed = laned.hint("rebalance", self.partition_column, "_lane").drop("_lane")
+        return placed.write.partitionBy(self.partition_column)
 
     def _create_entry(self, version: int) -> int:
         schema = StructType([*self.schema, StructField(self.partition_column, LongType())])

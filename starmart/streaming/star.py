@@ -5,14 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
-from starmart.concurrency import map_together
 from starmart.model import DELIVERY_SCHEMA, FACT_KEYS, SALES_SCHEMA, Dimension, schema_with
-from starmart.operators.members import LAST_LABEL, latest_members, merge_members
+from starmart.operators.members import LAST_LABEL
 from starmart.operators.merge import merge_latest
 from starmart.plans.corrections import DELIVERED_FACT_SCHEMA
-from starmart.plans.gold import Star
+from starmart.plans.gold import Star, refresh_dimension, refresh_dimensions
 from starmart.plans.silver import enrich
 from starmart.plans.upsert import merge_into
 from starmart.sources.paths import Location
@@ -33,14 +32,14 @@ class StreamedStar(Star):
         fact_schema = schema_with(DELIVERED_FACT_SCHEMA, **{_ARRIVAL: StringType()})
         super().__init__(spark, path, schema, fact_schema)
 
-    def dimension_schema(self, dimension: Dimension) -> StructType:
-        return schema_with(dimension.schema, **dict.fromkeys(_dated_by(dimension), StringType()))
+    def reports_dated_by(self, dimension: Dimension) -> list[str]:
+        return [LAST_LABEL] if dimension.reported else []
 
 
 def track_dimension(feed: Feed, star: StreamedStar, dimension: Dimension) -> StreamingQuery:
     """Keep one dimension current. A late row with an older label brings back no old name."""
     return feed.start(
-        feed.rows(SALES_SCHEMA), lambda sales, _: _merge_arrived_members(star, sales, dimension)
+        feed.rows(SALES_SCHEMA), lambda sales, _: refresh_dimension(star, dimension, sales)
     )
 
 
@@ -56,7 +55,7 @@ def track_deliveries(feed: Feed, star: StreamedStar) -> StreamingQuery:
 def merge_deliveries(star: StreamedStar, arrived: DataFrame, batch_name: str) -> None:
     """Merge one micro-batch. Doing so again first takes back what the earlier attempt added."""
     silver = materialize(enrich(arrived).withColumn(_ARRIVAL, F.lit(batch_name)))
-    map_together(star.spark, partial(_merge_arrived_members, star, silver), star.dimensions)
+    refresh_dimensions(star, silver)
 
     def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         earlier = stored.where(F.col(_ARRIVAL) != batch_name)
@@ -64,13 +63,3 @@ def merge_deliveries(star: StreamedStar, arrived: DataFrame, batch_name: str) ->
 
     star.size_partitions(silver)
     merge_into(star.facts, star.as_facts(silver), merge)
-
-
-def _merge_arrived_members(star: StreamedStar, sales: DataFrame, dimension: Dimension) -> None:
-    table = star.dimensions[dimension]
-    arrived = latest_members(sales, dimension)
-    table.replace(merge_members(table.read(), arrived, dimension, ordered_by=_dated_by(dimension)))
-
-
-def _dated_by(dimension: Dimension) -> list[str]:
-    return [LAST_LABEL] if dimension.reported else []

@@ -145,5 +145,5 @@ def write_odd_tables(folder):
         write_parquet(folder / f"stored_dim_{dimension.name}.parquet", members, stored)
         for fact in facts:
             own_keys = [key for member, key in zip(ids, keys) if member == fact[dimension.id]]
-            fact[dimension.key] = rng.choice(own_keys or [None, 999])
+            fact[dimension.key] = rng.choice(own_keys or [None, 999, max(keys) + 1])
     write_parquet(folder / "stored_fact_sales.parquet", facts, STORED_FACT_SCHEMA)

@@ -36,7 +36,7 @@ def like_for_like_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_price_model(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """The priced sales of a year, each with the price that the years before it lead to expect."""
-    sales = Dataset(spark, data_dir).sales
+    sales = Dataset(spark, data_dir).sales.drop("branch_name", "dealer_name")
     model = fit_unit_prices(sales, before_year=year)
     scored = model.predict(sales.where(has_price() & (F.col("sale_year") == year)))
     price = revenue_per_unit().alias("revenue_per_unit")

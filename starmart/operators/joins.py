@@ -2,15 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Beyond the 100 most frequent keys, none holds more than 1% of the rows.
 _SALTED_KEYS = 100
 _SAMPLE_FRACTION = 0.01
-_SALT = "_salt"
+_SALTS_PER_PARTITION = 8
 _PUSHED_VALUES = 1000
 
+_SALT = "_salt"
+_TICKET = "_ticket"
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate of the size of `rows`.
@@ -26,6 +29,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return spark._jconf.numShufflePartitions()
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -38,35 +46,22 @@ def lookup_join(
     """Join `rows` to a table with at most one row per key, as a left, inner, semi or anti join.
 
     A lookup that is known to be small is broadcast. Otherwise both sides are shuffled, and the
-    rows of the most frequent keys are spread over all tasks. Those keys are found in a sample
-    of `rows`, or of `keys_from` if that has the same keys and is cheaper to scan. The sample
-    decides only where a row is joined, never whether it is.
+    rows of hot keys are spread over all tasks. Those keys are found in a sample of `rows`, or of
+    `keys_from` if that has the same keys and is cheaper to scan. The sample decides only where a
+    row is joined, never whether it is.
 
     With `null_safe`, a null key matches a null key.
     """
-    keys = list(on)
-    if fits_broadcast(lookup):
-        lookup = F.broadcast(lookup)
-    else:
-        frequent = _frequent_key_hashes(rows if keys_from is None else keys_from, keys)
-        rows, lookup = _salted(rows, lookup, keys, frequent)
-        keys.append(_SALT)
-
-    theirs = {key: f"_lookup_{key}" for key in keys}
-    condition = [
-        F.col(key).eqNullSafe(F.col(other)) if null_safe else F.col(key) == F.col(other)
-        for key, other in theirs.items()
-    ]
-    joined = rows.join(lookup.withColumnsRenamed(theirs), condition, how)
-    return joined.drop(_SALT, *theirs.values())
+    keys_from = rows if keys_from is None else keys_from
+    return _join(rows, lookup, list(on), how, null_safe, keys_from).drop(_TICKET)
 
 
 def join_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
     """Join `rows` to several lookup tables, each on the column that it is listed under."""
     joined = rows
     for column, lookup in lookups.items():
-        joined = lookup_join(joined, lookup, [column], how, keys_from=rows)
-    return joined
+        joined = _join(joined, lookup, [column], how, null_safe=False, keys_from=rows)
+    return joined.drop(_TICKET)
 
 
 def restrict_to(rows: DataFrame, values: DataFrame) -> DataFrame:
@@ -83,30 +78,50 @@ def restrict_to(rows: DataFrame, values: DataFrame) -> DataFrame:
     return rows.where(wanted | F.col(column).isNull() if None in listed else wanted)
 
 
-def _frequent_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
-    counts = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(_SAMPLE_FRACTION, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .where(F.col("count") > 1)
-    )
-    return [row.key_hash for row in counts.orderBy(F.desc("count")).take(_SALTED_KEYS)]
+def _join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str,
+    null_safe: bool,
+    keys_from: DataFrame,
+) -> DataFrame:
+    if fits_broadcast(lookup):
+        lookup = F.broadcast(lookup)
+    elif hot_hashes := _hot_key_hashes(keys_from, keys):
+        # A row of a hot key gets one of many salts, and its lookup row gets all of them.
+        salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        own_salts = F.when(F.xxhash64(*keys).isin(hot_hashes), salts).otherwise(1)
+        rows = _with_tickets(rows).withColumn(_SALT, F.pmod(_TICKET, own_salts))
+        lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), own_salts - 1)))
+        keys = [*keys, _SALT]
+
+    theirs = {key: f"_lookup_{key}" for key in keys}
+    condition = [
+        F.col(key).eqNullSafe(F.col(other)) if null_safe else F.col(key) == F.col(other)
+        for key, other in theirs.items()
+    ]
+    joined = rows.join(lookup.withColumnsRenamed(theirs), condition, how)
+    return joined.drop(_SALT, *theirs.values())
+
+
+def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
+    """The hashes of the keys that would fill more than a quarter of a partition on their own."""
+    sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_SAMPLE_FRACTION, seed=0)
+    largest = sample.rollup("key_hash").count().orderBy(F.desc("count")).take(_SALTED_KEYS + 1)
+    counts = dict(largest)
+    fair_share = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    return [key_hash for key_hash, count in counts.items() if count > max(1, fair_share / 4)]
 
 
-def _salted(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], frequent: list[int]
-) -> tuple[DataFrame, DataFrame]:
-    """Give each row of a frequent key one of many salts, and its lookup row all of them.
+def _with_tickets(rows: DataFrame) -> DataFrame:
+    """Give every row a number to salt it by, which differs even between exact copies.
 
-    The salt comes from a row's content and input partition. So exact copies are spread as well,
-    and a task that is run again salts its rows as it did before.
+    Rows may reach a repeated task in another order. If they were then salted differently, some
+    would be joined twice and others never, so each partition is put in a fixed order first.
     """
-    salts = 4 * rows.sparkSession._jconf.numShufflePartitions()
-    is_frequent = F.xxhash64(*keys).isin(frequent)
-    one_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    last_salt = F.when(is_frequent, salts - 1).otherwise(0)
-    return (
-        rows.withColumn(_SALT, F.when(is_frequent, one_salt).otherwise(0)),
-        lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt))),
-    )
+    if _TICKET in rows.columns:
+        return rows
+    # A hash skips nulls, so it is also told where they are.
+    ordered = rows.sortWithinPartitions(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)))
+    return ordered.withColumn(_TICKET, F.hash(F.monotonically_increasing_id()))

@@ -8,7 +8,7 @@ joined on hashes of those remainders, and nothing but true pairs and hash collis
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_lookups
+from starmart.operators.joins import join_lookups, shuffle_partitions
 from starmart.sources.scratch import materialize
 
 # The text around a block is hashed once for all its positions, which keeps long texts cheap.
@@ -27,7 +27,7 @@ def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
         .withColumn("text_no", F.monotonically_increasing_id())
     )
     # Each text becomes many rows, so it is worth spreading them before that happens.
-    spread = numbered.repartition(texts.sparkSession._jconf.numShufflePartitions(), "text_no")
+    spread = numbered.repartition(shuffle_partitions(texts.sparkSession), "text_no")
     remainders = _remainders(spread)
     # The planner does not see how many rows that makes, and would broadcast them.
     left = remainders.withColumnRenamed("text_no", "left_no").hint("merge")

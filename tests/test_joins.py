@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup_join, restrict_to
+from starmart.operators.joins import join_lookups, lookup_join, restrict_to
 from starmart.sources.scratch import materialize
 from tests.helpers import bag, frame, plan_of
 
@@ -39,12 +39,27 @@ def test_salting_does_not_change_the_result(like_a_cluster, skewed, lookup, how,
     assert bag(salted) == bag(plain)
 
 
-def test_a_hot_key_is_shared_among_tasks(like_a_cluster, skewed, lookup):
-    joined = lookup_join(skewed, lookup, ["key"]).withColumn("task", F.spark_partition_id())
-    rows = bag(joined, "found", "task")
-    hot_rows_per_task = [count for (found, _), count in rows.items() if found == "hot"]
-    assert sum(hot_rows_per_task) == 20_000
-    assert max(hot_rows_per_task) < 20_000 / 2
+@pytest.mark.parametrize("input_partitions", [1, 32])
+def test_copies_of_a_hot_key_are_shared_among_tasks(
+    like_a_cluster, skewed, lookup, input_partitions
+):
+    rows = skewed.coalesce(input_partitions).withColumn("second_key", F.col("key"))
+    joined = join_lookups(rows, {"key": lookup, "second_key": lookup.toDF("second_key", "again")})
+    per_task = bag(joined.withColumn("task", F.spark_partition_id()), "found", "again", "task")
+    hot_rows = [count for (*found, _), count in per_task.items() if found == ["hot", "hot"]]
+    assert sum(hot_rows) == 20_000
+    assert max(hot_rows) < 20_000 / 4
+
+
+def test_rows_go_to_the_same_tasks_in_whatever_order_they_come(spark, like_a_cluster, lookup):
+    def routes(values):
+        rows = frame(spark, [(0, *pair) for pair in values], "key bigint, a int, b int").coalesce(1)
+        return bag(lookup_join(rows, lookup, ["key"]).withColumn("task", F.spark_partition_id()))
+
+    values = [pair for n in range(1500) for pair in ((n, None), (None, n), (7, 7))]
+    first_attempt = routes(values)
+    assert len({row[-1] for row in first_attempt}) > 1
+    assert routes(reversed(values)) == first_attempt
 
 
 def test_a_short_list_of_values_reaches_the_scan(spark, skewed):

@@ -16,8 +16,6 @@ def forecast_demand(sales: DataFrame, year: int, history_years: int = 4) -> Data
     if history_years < 2:
         raise ValueError("A trend needs at least two years of history")
     years = range(year - history_years, year)
-    middle_year = sum(years) / history_years
-    spread = 12 * sum((each - middle_year) ** 2 for each in years)
 
     units, month = F.col("units_sold"), F.col("sale_month")
     # Twice the distance from the middle year is a whole number, which keeps the sum exact.
@@ -28,11 +26,14 @@ def forecast_demand(sales: DataFrame, year: int, history_years: int = 4) -> Data
         .groupBy("product_name")
         .agg(
             F.array(*[total(F.when(month == each, units)) for each in range(1, 13)]).alias("sums"),
-            (total(doubled_distance * units) / (2 * spread)).alias("slope"),
+            total(doubled_distance * units).alias("moment"),
             total(units).alias("history_units"),
         )
     )
-    forecast = F.col("month_sum") / history_years + F.col("slope") * (year - middle_year)
+    # With n years, the yearly slope is moment / (2n(n² - 1)), and `year` lies (n + 1) / 2 years
+    # after the middle. Over one denominator with the level, only the last step is inexact.
+    scale = 4 * (history_years - 1)
+    forecast = (scale * F.col("month_sum") + F.col("moment")) / (scale * history_years)
     return fitted.select("*", F.posexplode("sums").alias("month_index", "month_sum")).select(
         "product_name",
         F.lit(year).cast("smallint").alias("sale_year"),

@@ -10,6 +10,7 @@ HEAVY_KEYS = " UNION ALL ".join(
     for name in ("branch_id", "dealer_id", "model_id", "date_id")
 )
 
+# A fit to four years of whole units is a whole number of 48ths.
 PRODUCT_DEMAND_FORECAST = """
 WITH history AS (
     SELECT product_name, sale_year, sale_month, sum(units_sold) AS units FROM sales_data
@@ -28,7 +29,7 @@ months AS (
 )
 SELECT product_name, CAST(2025 AS SMALLINT) AS sale_year,
        CAST(sale_month AS SMALLINT) AS sale_month,
-       month_sum / 4 + 2.5 * avg(slope) OVER w AS forecast_units,
+       CAST(48 * (month_sum / 4 + 2.5 * avg(slope) OVER w) AS BIGINT) / 48 AS forecast_units,
        CAST(sum(month_sum) OVER w AS BIGINT) AS history_units
 FROM months WINDOW w AS (PARTITION BY product_name)
 """

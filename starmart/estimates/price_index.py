@@ -8,13 +8,12 @@ months, so solving them is a small step of fixed size.
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import has_calendar_month, month_number
 from starmart.functions.sales import has_price, revenue_per_unit
-from starmart.sources.scratch import materialize
+from starmart.lake.scratch import materialize
 
 
 def like_for_like_index(sales: DataFrame) -> DataFrame:
@@ -38,10 +37,9 @@ def like_for_like_index(sales: DataFrame) -> DataFrame:
     numbers, rows, excess = (totals[name].to_numpy() for name in ("month", "row_count", "excess"))
 
     effects = _month_effects(rows, excess, _month_overlap(cells, numbers))
-    index = totals.select(["sale_year", "sale_month", "row_count"]).append_column(
-        "price_index", pa.array(100 * np.exp(effects), mask=np.isnan(effects))
-    )
-    return sales.sparkSession.createDataFrame(index)
+    by_month = F.map_from_arrays(F.lit(numbers), F.lit(100 * np.exp(effects)))
+    index = F.nanvl(by_month[F.col("month")], F.lit(None)).alias("price_index")
+    return months.select("sale_year", "sale_month", "row_count", index)
 
 
 def _month_overlap(cells: DataFrame, months: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import map_together
 from starmart.functions.sales import has_price
-from starmart.sources.scratch import materialize
+from starmart.lake.scratch import materialize
 
 _TRAITS = ("row_count", "unit_price", "units_per_row")
 # A trait that varies less than this on the log scale is constant but for floating-point noise.

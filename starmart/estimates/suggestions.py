@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.sales import model_category
+from starmart.lake.scratch import materialize
 from starmart.operators.joins import lookup_join
 from starmart.operators.ordering import with_row_number
-from starmart.sources.scratch import materialize
 
 # The market's mix weighs as much as this many of the dealer's own sales.
 _PRIOR_SALES = 5

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import has_calendar_month, month_number
 from starmart.functions.sales import has_price, revenue_per_unit
+from starmart.lake.scratch import materialize
 from starmart.operators.joins import join_lookups, lookup_join
 from starmart.operators.quantiles import middle_buckets
-from starmart.sources.scratch import materialize
 
 _BUCKETS_PER_LOG_UNIT = 200
 _MAX_LOG_DEVIATION = 0.4

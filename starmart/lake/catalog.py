@@ -1,9 +1,10 @@
-"""Statements that register Parquet folders in Spark's catalog."""
+"""Registering Parquet folders in Spark's catalog, and describing what it holds."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.sources.paths import StoragePath
+from starmart.lake.paths import StoragePath
 
 _FOLDER_PROPERTY = "starmart.folder"
 _VERSION_PROPERTY = "starmart.version"
@@ -50,3 +51,20 @@ def register_table(
 def record_version(spark: SparkSession, name: str, version: int) -> None:
     """Note that a table's entry now shows this version."""
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = {version})")
+
+
+def describe_table(spark: SparkSession, name: str) -> DataFrame:
+    """One row per column of a catalog table: its place, its type and how many rows fill it."""
+    table = spark.table(name)
+    columns = [
+        F.struct(
+            F.lit(name.rpartition(".")[2]).alias("table_name"),
+            F.lit(column.lower()).alias("column_name"),
+            F.lit(number).alias("column_no"),
+            F.lit(data_type).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count(column).alias("filled_count"),
+        )
+        for number, (column, data_type) in enumerate(table.dtypes, start=1)
+    ]
+    return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
 
 from starmart.functions.dates import label_block
+from starmart.lake.paths import Location, StoragePath
+from starmart.lake.tables import empty_frame
 from starmart.model import schema_with
-from starmart.sources.paths import Location, StoragePath
-from starmart.sources.tables import empty_frame
 
 EXTRACT = "extract_no"
 BLOCK = "label_block"

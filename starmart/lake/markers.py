@@ -5,7 +5,7 @@ Creating a file is atomic on every file system, and neither that nor reading one
 
 from collections.abc import Iterable
 
-from starmart.sources.paths import StoragePath
+from starmart.lake.paths import StoragePath
 
 
 class Marker:

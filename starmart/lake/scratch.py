@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.sources.paths import StoragePath
+from starmart.lake.paths import StoragePath
 
 
 class ScratchFolder(StoragePath):

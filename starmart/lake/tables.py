@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from starmart.sources.catalog import record_version, register_table, sql_text
-from starmart.sources.paths import Location, StoragePath
+from starmart.lake.catalog import record_version, register_table, sql_text
+from starmart.lake.paths import Location, StoragePath
 
 _FILES_PER_TASK = 8
 _LANES = 4

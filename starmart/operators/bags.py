@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.lake.scratch import materialize
 from starmart.operators.joins import lookup_join
 from starmart.operators.merge import union_all
-from starmart.sources.scratch import materialize
 
 
 def first_equal_bags(

@@ -10,8 +10,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.lake.scratch import materialize
 from starmart.operators.joins import join_lookups, lookup_join
-from starmart.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

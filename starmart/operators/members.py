@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.lake.scratch import materialize
 from starmart.model import LABEL, Dimension
-from starmart.operators.joins import lookup_join
+from starmart.operators.joins import fits_broadcast, lookup_join
 from starmart.operators.ordering import greatest_value, with_row_number
 
 LAST_LABEL = "last_date_id"
@@ -42,6 +43,18 @@ def keys_by_id(stored: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
+def keys_for(rows: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
+    """Like `keys_by_id`, for looking up the ids of `rows`.
+
+    For a small load, a large dimension is filtered as it is scanned instead of being shuffled.
+    """
+    all_keys, wanted = keys_by_id(stored, dimension), rows.select(dimension.id).distinct()
+    if fits_broadcast(all_keys) or not fits_broadcast(wanted):
+        return all_keys
+    relevant = lookup_join(stored, wanted, [dimension.id], "left_semi")
+    return materialize(keys_by_id(relevant, dimension))
+
+
 def next_key(stored: DataFrame, dimension: Dimension, reserved: int | None = None) -> int:
     """The first key above all stored ones and those up to `reserved`, or 1. Gaps are not reused."""
     taken = {greatest_value(stored, dimension.key), reserved} - {None}
@@ -56,7 +69,7 @@ def assign_keys(
     New members get consecutive keys in the order of their ids, so a retry or another cluster
     assigns the same keys however the rows are partitioned.
     """
-    looked_up = lookup_join(incoming, keys_by_id(stored, dimension), [dimension.id])
+    looked_up = incoming.join(keys_for(incoming, stored, dimension), dimension.id, "left")
     flagged = looked_up.withColumn("is_new", F.col(dimension.key).isNull())
     numbered = with_row_number(flagged, [F.desc("is_new"), dimension.id], "_place")
     fresh_key = F.col("_place") + (next_key(stored, dimension, reserved) - 1)

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.sources.scratch import materialize
+from starmart.lake.scratch import materialize
 
 _RANGE = "_range"
 _GROUP = "_group"

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.lake.scratch import materialize
 from starmart.operators.joins import lookup_join
 from starmart.operators.ordering import with_preceding
-from starmart.sources.scratch import materialize
 
 # Buckets are about 1.6% wide, so all doubles together fall into fewer than 100,000 of them.
 _BUCKETS_PER_LOG_UNIT = 64

@@ -8,8 +8,8 @@ joined on hashes of those remainders, and nothing but true pairs and hash collis
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.lake.scratch import materialize
 from starmart.operators.joins import join_lookups, shuffle_partitions
-from starmart.sources.scratch import materialize
 
 # The text around a block is hashed once for all its positions, which keeps long texts cheap.
 _BLOCK = 64

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from starmart.model import DIMENSIONS, MEASURES, Dimension
 from starmart.operators.joins import join_lookups
-from starmart.operators.members import keys_by_id, with_derived
+from starmart.operators.members import keys_for, with_derived
 
 Dimensions = Mapping[Dimension, DataFrame]
 
@@ -24,7 +24,8 @@ def with_keys(sales: DataFrame, dimensions: Dimensions, how: str = "left") -> Da
     An id that is null or not stored gives a null key, or drops its row if `how` is "inner".
     """
     lookups = {
-        dimension.id: keys_by_id(members, dimension) for dimension, members in dimensions.items()
+        dimension.id: keys_for(sales, members, dimension)
+        for dimension, members in dimensions.items()
     }
     return join_lookups(sales, lookups, how)
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import map_together
 from starmart.functions.dates import LABEL_BLOCKS, label_block
+from starmart.lake.layers import BLOCK, EXTRACT, Layer
+from starmart.lake.scratch import discarding_steps, materialize
 from starmart.model import DATE, DIMENSIONS, LABEL, Dimension
 from starmart.operators.joins import lookup_join, restrict_to
 from starmart.plans.extract import TableSource, finished_extracts, greatest_mark
@@ -16,8 +18,6 @@ from starmart.plans.gold import Star, refresh_dimension, refresh_facts
 from starmart.plans.refresh import refresh
 from starmart.plans.silver import enrich
 from starmart.plans.warehouse import Warehouse
-from starmart.sources.layers import BLOCK, EXTRACT, Layer
-from starmart.sources.scratch import discarding_steps, materialize
 
 log = logging.getLogger(__name__)
 

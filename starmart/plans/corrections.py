@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from starmart.lake.scratch import discarding_steps, materialize
 from starmart.model import DELIVERY_SCHEMA, FACT_KEYS, FACT_SCHEMA, schema_with
 from starmart.operators.merge import merge_latest
 from starmart.operators.star import with_keys
 from starmart.plans.gold import Star
 from starmart.plans.upsert import merge_into
-from starmart.sources.scratch import discarding_steps, materialize
 
 DELIVERED_FACT_SCHEMA = schema_with(FACT_SCHEMA, batch_no=IntegerType())
 UNAPPLIED_TABLE = "unapplied_corrections"

@@ -2,19 +2,20 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from starmart.concurrency import run_together
 from starmart.functions.dates import label_block
 from starmart.functions.sales import total
+from starmart.lake.layers import BLOCK
+from starmart.lake.markers import Progress
+from starmart.lake.scratch import discarding_steps
 from starmart.model import MEASURES, SALE_IDS, schema_with
 from starmart.operators.merge import replace_by_key, union_all, with_keys_of
 from starmart.operators.ordering import greatest_value
 from starmart.plans.gold import Star
-from starmart.sources.layers import BLOCK
-from starmart.sources.scratch import discarding_steps
 
 _FIGURES = ("fact_count", "total_revenue", "total_units")
 _SALE_SCHEMA = schema_with(
@@ -48,27 +49,33 @@ class DealerTotals:
         """Let a delivery's rows replace the facts with the same four ids, and adjust the summary.
 
         Only the fact partitions of the delivery's labels are read. The summary is stored first
-        and remembers the batch. So a repeat, or a restart after a stop, leaves it alone and
-        only replaces the facts again, which is harmless. Batches must not go backwards.
+        and remembers the batch, so a restart after a stop leaves it alone and only replaces the
+        facts. Batches must not go backwards, and one that stopped must be finished first.
         """
-        summary = self.summary.read()
-        last_batch = greatest_value(summary, "last_batch")
-        if last_batch is not None and batch_no < last_batch:
-            raise ValueError(f"Batch {batch_no} cannot follow batch {last_batch}")
+        summary, progress = self.summary.read(), Progress(self.facts.folder)
+        summed_batch = greatest_value(summary, "last_batch")
+        if summed_batch is not None and batch_no != summed_batch:
+            if batch_no < summed_batch:
+                raise ValueError(f"Batch {batch_no} cannot follow batch {summed_batch}")
+            if progress.pending([summed_batch]):
+                raise ValueError(f"Batch {summed_batch} stopped halfway and must be applied again")
+        if not progress.pending([batch_no]):
+            return
 
         incoming = delivery.select(*_SALE_SCHEMA.names)
         partitions = self.facts.partitions_of(incoming)
         stored = self.facts.read(partitions)
-        if batch_no != last_batch:
+        if batch_no != summed_batch:
             replaced = with_keys_of(stored, incoming, SALE_IDS)
             added, removed = _contributions(incoming, 1, batch_no), _contributions(replaced, -1)
             self.summary.replace(_summed(union_all([summary, added, removed])))
         self.facts.replace_partitions(partitions, replace_by_key(stored, incoming, SALE_IDS))
+        progress.record(batch_no)
 
 
 def _contributions(facts: DataFrame, sign: int, batch_no: int | None = None) -> DataFrame:
     """What each fact adds to its dealer's summary row, or takes from it."""
-    amounts: list[Column] = [F.lit(1).cast("bigint"), F.col("revenue"), F.col("units_sold")]
+    amounts = [F.lit(1).cast("bigint"), F.col("revenue"), F.col("units_sold")]
     return facts.select(
         "dealer_id",
         *[(amount * sign).alias(name) for amount, name in zip(amounts, _FIGURES, strict=True)],

@@ -7,11 +7,11 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.lake.layers import Layer
+from starmart.lake.tables import VersionedTable
 from starmart.model import LABEL, SALES_FIELDS
 from starmart.operators.ordering import greatest_value
 from starmart.sources.database import Database
-from starmart.sources.layers import Layer
-from starmart.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
 

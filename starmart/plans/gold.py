@@ -10,6 +10,11 @@ from pyspark.sql.types import StringType, StructType
 
 from starmart.concurrency import map_together, run_together
 from starmart.functions.sales import revenue_per_unit
+from starmart.lake.catalog import create_schema
+from starmart.lake.markers import Marker, Progress
+from starmart.lake.paths import Location, StoragePath
+from starmart.lake.scratch import discarding_steps
+from starmart.lake.tables import PartitionedTable, VersionedTable
 from starmart.model import (
     DATE,
     DIMENSIONS,
@@ -24,11 +29,6 @@ from starmart.operators.members import latest_members, merge_members, with_deriv
 from starmart.operators.merge import require_unique
 from starmart.operators.star import Dimensions, with_keys, with_members
 from starmart.plans.upsert import upsert
-from starmart.sources.catalog import create_schema
-from starmart.sources.markers import Marker, Progress
-from starmart.sources.paths import Location, StoragePath
-from starmart.sources.scratch import discarding_steps
-from starmart.sources.tables import PartitionedTable, VersionedTable
 
 log = logging.getLogger(__name__)
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 
 from starmart.concurrency import run_together
+from starmart.lake.paths import Location
+from starmart.lake.scratch import discarding_steps
+from starmart.lake.tables import AppendTable
 from starmart.model import SALES_FIELDS, SALES_SCHEMA, schema_with
 from starmart.sources import csv_files
-from starmart.sources.paths import Location
-from starmart.sources.scratch import discarding_steps
-from starmart.sources.tables import AppendTable
 
 log = logging.getLogger(__name__)
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import map_together
 from starmart.functions.sales import revenue_per_unit, total
+from starmart.lake.catalog import describe_table
+from starmart.lake.tables import read_folders
 from starmart.model import (
     BRANCH,
     DATE,
@@ -43,9 +45,7 @@ from starmart.plans.refresh import refresh, refresh_silver
 from starmart.plans.repair import REPAIRED_FACT_SCHEMA, repair_duplicate_members
 from starmart.plans.silver import enrich, query_silver, read_silver, rebuild_silver
 from starmart.plans.warehouse import Warehouse, trial_warehouse
-from starmart.quality.profile import describe_table
 from starmart.sources.datasets import Dataset
-from starmart.sources.tables import read_folders
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,13 @@ there. So the same call serves a first run, a later run and a restart, its cost
 rows rather than the history, and a run without new rows writes nothing.
 """
 
+from starmart.lake.markers import Progress
+from starmart.lake.paths import Location
 from starmart.plans.extract import Source, TableSource, extract, finished_extracts
 from starmart.plans.gold import refresh_star
 from starmart.plans.load import load_new_files
 from starmart.plans.silver import enrich, rebuild_silver
 from starmart.plans.warehouse import Warehouse
-from starmart.sources.markers import Progress
-from starmart.sources.paths import Location
 
 
 def update_silver(warehouse: Warehouse) -> None:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from starmart.concurrency import map_together
+from starmart.lake.scratch import discarding_steps, materialize
 from starmart.model import FACT_SCHEMA, Dimension, schema_with
 from starmart.operators.joins import join_lookups, lookup_join
 from starmart.operators.members import keys_by_id
 from starmart.operators.star import Dimensions
 from starmart.plans.gold import Star
-from starmart.sources.scratch import discarding_steps, materialize
 
 # A fact table with this schema also records which facts the last repair changed.
 REPAIRED_FACT_SCHEMA = schema_with(FACT_SCHEMA, rekeyed=BooleanType())

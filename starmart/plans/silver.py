@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.sales import model_category, revenue_per_unit
+from starmart.lake.paths import Location, StoragePath
+from starmart.lake.tables import read_folders
 from starmart.model import SALES_COLUMNS, SALES_SCHEMA
-from starmart.sources.paths import Location, StoragePath
-from starmart.sources.tables import read_folders
 
 
 def enrich(bronze: DataFrame) -> DataFrame:

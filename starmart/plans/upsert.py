@@ -4,9 +4,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from starmart.lake.scratch import discarding_steps, materialize
+from starmart.lake.tables import PartitionedTable
 from starmart.operators.merge import without_keys_of
-from starmart.sources.scratch import discarding_steps, materialize
-from starmart.sources.tables import PartitionedTable
 
 
 @discarding_steps()

@@ -6,14 +6,14 @@ from typing import TypeVar
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from starmart.lake.catalog import create_schema
+from starmart.lake.layers import Layer
+from starmart.lake.paths import Location, StoragePath
+from starmart.lake.scratch import ScratchFolder
+from starmart.lake.tables import AppendTable, VersionedTable
 from starmart.model import FACT_SCHEMA, MARK_SCHEMA, SALES_SCHEMA, SILVER_SCHEMA
 from starmart.plans.gold import Star
 from starmart.plans.load import LEDGER_SCHEMA, REJECTED_SCHEMA
-from starmart.sources.catalog import create_schema
-from starmart.sources.layers import Layer
-from starmart.sources.paths import Location, StoragePath
-from starmart.sources.scratch import ScratchFolder
-from starmart.sources.tables import AppendTable, VersionedTable
 
 Table = TypeVar("Table", AppendTable, VersionedTable)
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.sales import total
+from starmart.lake.scratch import materialize
 from starmart.model import DATE, FACT_KEYS, LABEL, MEASURES, SALE_IDS, Dimension
 from starmart.operators.joins import lookup_join
 from starmart.operators.members import latest_members
 from starmart.operators.star import Dimensions, with_keys
-from starmart.sources.scratch import materialize
 
 
 def member_changes(sales: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:

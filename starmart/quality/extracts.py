@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.sales import total
+from starmart.lake.scratch import materialize
 from starmart.model import LABEL
 from starmart.operators.joins import lookup_join
 from starmart.operators.ordering import with_preceding
 from starmart.plans.extract import is_above
-from starmart.sources.scratch import materialize
 
 
 def backlog(sales: DataFrame, mark: str | None) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import comparable_name
+from starmart.lake.scratch import materialize
 from starmart.model import LABEL, Dimension
 from starmart.operators.components import linked_groups
 from starmart.operators.joins import join_lookups, lookup_join
 from starmart.operators.spelling import one_edit_pairs
-from starmart.sources.scratch import materialize
 
 
 def name_variants(sales: DataFrame, dimension: Dimension) -> DataFrame:

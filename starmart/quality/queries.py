@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.concurrency import map_together
+from starmart.lake.tables import VersionedTable
 from starmart.model import BRANCH, DATE, DEALER, DIMENSIONS, NAMED_DIMENSIONS, Dimension
 from starmart.operators.merge import union_all
 from starmart.plans.extract import TableSource, greatest_mark
 from starmart.plans.warehouse import trial_warehouse
 from starmart.quality import change_sets, extracts, files, names, profile, rows, star
 from starmart.sources.datasets import Dataset
-from starmart.sources.tables import VersionedTable
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

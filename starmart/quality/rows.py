@@ -7,8 +7,8 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType
 from starmart.concurrency import run_together
 from starmart.functions.dates import sale_date
 from starmart.functions.text import is_blank
+from starmart.lake.tables import VersionedTable
 from starmart.model import MEASURES, SALE_IDS, SALES_COLUMNS, SALES_SCHEMA, schema_with
-from starmart.sources.tables import VersionedTable
 
 FAULTS = ("missing_id", "missing_measure", "zero_units", "bad_date")
 QUARANTINE_SCHEMA = schema_with(SALES_SCHEMA, **dict.fromkeys(FAULTS, BooleanType()))

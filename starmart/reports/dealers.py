@@ -11,9 +11,9 @@ from starmart.functions.dates import (
     sale_date,
 )
 from starmart.functions.sales import total
+from starmart.lake.scratch import materialize
 from starmart.operators.components import linked_groups
 from starmart.operators.joins import lookup_join
-from starmart.sources.scratch import materialize
 
 
 def rolling_revenue(sales: DataFrame, days: int = 28) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.sales import has_price, revenue_per_unit
+from starmart.lake.scratch import materialize
 from starmart.model import MEASURES, SALE_IDS
 from starmart.operators.joins import lookup_join
 from starmart.operators.quantiles import exact_median
-from starmart.sources.scratch import materialize
 
 
 def outlying_prices(sales: DataFrame, factor: float = 5) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import DATE_PARTS, has_calendar_month, month_number, sale_date
 from starmart.functions.sales import model_category, total
 from starmart.functions.text import ascii_lower
+from starmart.lake.scratch import materialize
 from starmart.model import LABEL
 from starmart.operators.joins import lookup_join
-from starmart.sources.scratch import materialize
 
 
 def units_by_year_and_branch(sales: DataFrame) -> DataFrame:

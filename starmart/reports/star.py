@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.sales import model_category, revenue_per_unit, total
+from starmart.lake.scratch import materialize
 from starmart.model import DEALER, MEASURES, MODEL, Dimension
 from starmart.operators.joins import lookup_join
 from starmart.operators.ordering import with_preceding
 from starmart.operators.star import FLAT_COLUMNS, Dimensions, with_members
-from starmart.sources.scratch import materialize
 
 
 def flatten(facts: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -1 +1 @@
-"""Where rows come from and go to: CSV files, databases, Parquet folders and catalog tables."""
+"""Where rows come from: delivered CSV files, relational databases and snapshots."""

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from starmart.fields import Field, IntegerField
 from starmart.functions.delimited import is_number, split_record, without_carriage_return
+from starmart.lake.paths import Location, StoragePath
+from starmart.lake.scratch import materialize
 from starmart.operators.joins import lookup_join
-from starmart.sources.paths import Location, StoragePath
-from starmart.sources.scratch import materialize
 
 LINE_SCHEMA = "line_text STRING"
 # Only a line feed ends a line; a carriage return anywhere but before it is data.

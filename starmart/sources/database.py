@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.fields import Field, IntegerField, TextField
+from starmart.lake.scratch import ScratchFolder, discarding_steps, materialize
 from starmart.operators.ordering import with_preceding
-from starmart.sources.scratch import ScratchFolder, discarding_steps, materialize
 
 SETTINGS_PREFIX = "spark.starmart.jdbc."
 
@@ -52,7 +52,8 @@ class Database:
         """Insert all of `rows` or none, each exactly once. Repeated rows are kept.
 
         A task that is run again inserts its rows again. So tasks fill a staging table with
-        numbered rows, and one statement then moves one copy of each into the table.
+        numbered rows, and one statement then moves one copy of each into the table. Text that
+        is longer than its column is cut.
         """
         self.create_table(table, fields)
         numbered = materialize(

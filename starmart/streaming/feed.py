@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from starmart.sources.paths import Location
-from starmart.sources.scratch import discarding_steps
+from starmart.lake.paths import Location
+from starmart.lake.scratch import discarding_steps
 
 
 @dataclass(frozen=True)
@@ -27,8 +27,9 @@ class Feed:
 
     def reader(self, schema: StructType | str) -> DataStreamReader:
         """A reader with a declared schema, for the caller to give a format."""
+        # By default, a file that was last changed a week before the newest is silently skipped.
         return self.spark.readStream.schema(schema).options(
-            recursiveFileLookup=True, maxFilesPerTrigger=self.files_per_batch
+            recursiveFileLookup=True, maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d"
         )
 
     def rows(self, schema: StructType) -> DataFrame:

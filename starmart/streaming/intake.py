@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.lake.paths import Location, StoragePath
+from starmart.lake.scratch import materialize
+from starmart.lake.tables import AppendTable
 from starmart.model import LABEL, SALES_COLUMNS, SALES_SCHEMA
 from starmart.operators.joins import lookup_join, restrict_to
 from starmart.plans.load import load_lines
 from starmart.plans.silver import enrich
 from starmart.sources import csv_files
-from starmart.sources.paths import Location, StoragePath
-from starmart.sources.scratch import materialize
-from starmart.sources.tables import AppendTable
 from starmart.streaming.feed import Feed
 
 

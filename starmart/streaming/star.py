@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType
 
+from starmart.lake.paths import Location
+from starmart.lake.scratch import materialize
 from starmart.model import DELIVERY_SCHEMA, FACT_KEYS, SALES_SCHEMA, Dimension, schema_with
 from starmart.operators.members import LAST_LABEL
 from starmart.operators.merge import merge_latest
@@ -14,8 +16,6 @@ from starmart.plans.corrections import DELIVERED_FACT_SCHEMA
 from starmart.plans.gold import Star, refresh_dimension, refresh_dimensions
 from starmart.plans.silver import enrich
 from starmart.plans.upsert import merge_into
-from starmart.sources.paths import Location
-from starmart.sources.scratch import materialize
 from starmart.streaming.feed import Feed
 
 _ARRIVAL = "micro_batch"

@@ -14,10 +14,10 @@ from pyspark.sql.types import DateType, LongType, ShortType, StringType, StructT
 
 from starmart.functions.dates import FIRST_YEAR, LAST_YEAR, sale_date, week_start
 from starmart.functions.sales import total
+from starmart.lake.tables import PartitionedTable
 from starmart.model import SALES_SCHEMA, schema_with
 from starmart.plans.gold import Star
 from starmart.plans.upsert import upsert
-from starmart.sources.tables import PartitionedTable
 from starmart.streaming.feed import Feed
 
 

@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from starmart.plans.warehouse import Warehouse
+from tests.helpers import LIKE_A_CLUSTER
 from tests.odd_tables import write_odd_tables
 
 # Every example runs Spark jobs, so there are few, the same ones each time, and no shrinking.
@@ -78,12 +79,7 @@ def spark_settings(spark, changes):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Treat small tables as large ones: broadcast nothing, and keep all shuffle partitions."""
-    changes = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with spark_settings(spark, changes):
+    with spark_settings(spark, LIKE_A_CLUSTER):
         yield
 
 

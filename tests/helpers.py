@@ -16,6 +16,12 @@ from starmart.plans.warehouse import Warehouse
 
 HEADER = ",".join(SALES_COLUMNS)
 
+# Treat small tables as large ones: broadcast nothing, and keep all shuffle partitions.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def sale(**changes):
     """An ordinary sale, with any of its values changed."""

@@ -3,7 +3,7 @@ from unittest.mock import patch
 import pytest
 
 from starmart.model import DATE, DEALER, DELIVERY_SCHEMA, DIMENSIONS, FACT_KEYS, LABEL, MODEL
-from starmart.operators.members import latest_members, merge_members, next_key
+from starmart.operators.members import keys_for, latest_members, merge_members, next_key
 from starmart.plans import gold
 from starmart.plans.corrections import DELIVERED_FACT_SCHEMA, UNAPPLIED_TABLE, apply_corrections
 from starmart.plans.dealer_totals import DealerTotals
@@ -35,6 +35,12 @@ def test_a_member_is_named_by_its_latest_label_then_its_greatest_name(spark):
     assert members == {("A", "b"): 1, ("B", None): 1, ("C", "only"): 1}
 
 
+def test_a_small_load_takes_only_its_own_keys_from_a_large_dimension(spark):
+    stored = spark.range(2_000_000).selectExpr("CAST(id DIV 2 AS STRING)", "id")
+    sales = frame(spark, [sale(date_id=label) for label in ("21", "21", "unknown", None)])
+    assert bag(keys_for(sales, stored.toDF(DATE.id, DATE.key), DATE).limit(2)) == {("21", 42): 1}
+
+
 def test_a_merge_renames_adds_and_keeps_members(spark):
     stored = [("A", "absent", 1), ("B", "old", 2), ("B", "older", 2**33), (None, "no id", 5)]
     incoming = [("B", None), ("D", "second"), ("C", "first")]
@@ -63,6 +69,13 @@ def test_replaying_repeated_rows_and_null_ids_changes_nothing(spark, warehouse):
         assert bag(star.dimensions[MODEL].read()) == {("Cat-M1", "Cat", 1): 1}
 
 
+def test_a_new_member_does_not_inherit_orphaned_facts(spark, warehouse):
+    import_small_star(warehouse.star, [("D1", "Acme", 1)], [1, 2])
+    refresh_star(warehouse.star, frame(spark, [sale(dealer_id="D2")]))
+    facts = bag(warehouse.star.read_joined(), DEALER.id, DEALER.key)
+    assert facts == {("D1", 1): 1, (None, 2): 1, ("D2", 3): 1}
+
+
 def test_strict_mode_refuses_repeated_ids_before_writing(spark, warehouse):
     with pytest.raises(ValueError, match="share a key"):
         refresh_star(warehouse.star, frame(spark, [sale(), sale(revenue=1)]), strict=True)
@@ -114,7 +127,10 @@ def test_dealer_totals_survive_a_stop_and_a_repeated_batch(spark, warehouse):
         totals.apply(4, delivery)
 
     totals = DealerTotals(restarted(warehouse).star)
-    totals.apply(4, delivery)
+    with pytest.raises(ValueError, match="stopped halfway"):
+        totals.apply(5, delivery)
+    for _ in range(2):
+        totals.apply(4, delivery)
     expected = {("D1", 2, 107, 1, 4): 1, ("D2", 1, 100, 1, 4): 1, (None, 1, 100, 1, None): 1}
     assert bag(totals.summary.read()) == expected
     totals.apply(5, frame(spark, [sale(revenue=8)]))

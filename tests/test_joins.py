@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.lake.scratch import materialize
 from starmart.operators.joins import join_lookups, lookup_join, restrict_to
-from starmart.sources.scratch import materialize
 from tests.helpers import bag, frame, plan_of
 
 

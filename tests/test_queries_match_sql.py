@@ -1,4 +1,9 @@
-"""Each query against its equivalent in DuckDB, on the sample tables and on odd ones."""
+"""Each query against its equivalent in DuckDB, on the sample tables and on odd ones.
+
+The odd tables are run without broadcasts, so both ways of joining are covered.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -13,6 +18,7 @@ from starmart.reports import queries as reports
 from starmart.sources import equivalent_sql as sources_sql
 from starmart.sources import queries as sources
 from tests.comparison import assert_matches_sql
+from tests.helpers import LIKE_A_CLUSTER
 
 EQUIVALENTS = {
     estimates.approx_heavy_keys: estimates_sql.HEAVY_KEYS,
@@ -74,14 +80,28 @@ EQUIVALENTS = {
     sources.database_append: sources_sql.ALL_SALES,
     sources.units_as_text: sources_sql.UNITS_AS_TEXT,
 }
-each_query = pytest.mark.parametrize("query", EQUIVALENTS, ids=lambda query: query.__name__)
 
 
-@each_query
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), EQUIVALENTS[query], sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir):
+    """Start the selected comparisons a few at a time, because each alone leaves most cores idle."""
+    cluster_like = spark.newSession()
+    for key, value in LIKE_A_CLUSTER.items():
+        cluster_like.conf.set(key, value)
+    inputs = {"sample": (spark, sample_dir), "odd": (cluster_like, odd_dir)}
+
+    def compare(query, tables):
+        session, data_dir = inputs[tables]
+        assert_matches_sql(query(session, data_dir), EQUIVALENTS[query], data_dir)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["query"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_odd_tables_without_broadcasts(spark, odd_dir, like_a_cluster, query):
-    assert_matches_sql(query(spark, odd_dir), EQUIVALENTS[query], odd_dir)
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+@pytest.mark.parametrize("query", EQUIVALENTS, ids=lambda query: query.__name__)
+def test_query_matches_sql(comparisons, query, tables):
+    comparisons[query, tables].result()

@@ -1,11 +1,12 @@
 """The streams, with late rows, and with a stop after a micro-batch was stored but not recorded."""
 
 import datetime
+import os
 
 import pytest
 
+from starmart.lake.tables import AppendTable
 from starmart.model import DEALER, DELIVERY_SCHEMA, SALES_SCHEMA
-from starmart.sources.tables import AppendTable
 from starmart.streaming import intake, totals
 from starmart.streaming.feed import Feed
 from starmart.streaming.star import StreamedStar, track_deliveries, track_dimension
@@ -68,6 +69,15 @@ def test_silver_is_appended_to_exactly_once(spark, feed, tmp_path):
     assert bag(rows, "model_category", "revenue_per_unit") == {("Cat", 100.0): 3}
 
 
+def test_a_file_with_an_old_timestamp_is_not_skipped(spark, feed, tmp_path):
+    write_parquet(feed.path / "new.parquet", [sale()])
+    intake.append_to_silver(feed, tmp_path / "silver").awaitTermination()
+    write_parquet(feed.path / "old.parquet", [sale()])
+    os.utime(feed.path / "old.parquet", (10**9, 10**9))
+    intake.append_to_silver(feed, tmp_path / "silver").awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "silver")).count() == 2
+
+
 def test_a_repeat_is_dropped_even_after_a_restart(spark, feed, warehouse):
     passed = warehouse.table(AppendTable, "source", "passed", SALES_SCHEMA)
     held, new, late = (sale(revenue=revenue, date_id=None) for revenue in (None, 2, 3))

@@ -3,11 +3,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from starmart.lake.paths import StoragePath
+from starmart.lake.scratch import discarding_steps, materialize
+from starmart.lake.tables import AppendTable
 from starmart.model import schema_with
 from starmart.plans.upsert import upsert
-from starmart.sources.paths import StoragePath
-from starmart.sources.scratch import discarding_steps, materialize
-from starmart.sources.tables import AppendTable
 from tests.helpers import bag, frame, restarted, stopped_at
 
 SCHEMA = schema_with(key=LongType(), value=LongType())

@@ -6,7 +6,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.model import LABEL, SALES_FIELDS
+from starmart.estimates.price_index import like_for_like_index
+from starmart.estimates.segments import segment_dealers
+from starmart.model import DATE, LABEL, SALES_FIELDS
+from starmart.operators.merge import union_all
 from starmart.plans.backfill import backfill
 from starmart.plans.extract import DatabaseSource, greatest_mark
 from starmart.plans.load import account_for_files, load_files, load_new_files
@@ -15,9 +18,12 @@ from starmart.plans.repair import repair_duplicate_members
 from starmart.plans.silver import query_silver
 from starmart.plans.warehouse import Warehouse
 from starmart.quality.extracts import backlog
+from starmart.quality.profile import profile_columns
+from starmart.quality.rows import key_conflicts
+from starmart.quality.star import integrity, reconcile
 from starmart.reports import dealers, prices, sales
 from starmart.session import start_session
-from starmart.sources.database import SETTINGS_PREFIX, Database, configured_database
+from starmart.sources.database import SETTINGS_PREFIX, configured_database
 
 SILVER_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "branch-units": sales.units_by_year_and_branch,
@@ -30,6 +36,10 @@ SILVER_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "retention": dealers.cohort_retention,
     "networks": dealers.distribution_networks,
     "price-outliers": prices.outlying_prices,
+    "price-index": like_for_like_index,
+    "segments": segment_dealers,
+    "profile": profile_columns,
+    "key-conflicts": key_conflicts,
 }
 
 
@@ -40,20 +50,19 @@ def _setup(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load the CSV files of a folder that are not loaded yet into the source table."""
-    tables = warehouse.source, warehouse.rejected_lines
+    rejected = warehouse.rejected_lines
     if options.untracked:
-        load_files(options.path, *tables)
+        load_files(options.path, _database_source(warehouse, options) or warehouse.source, rejected)
+    elif options.database_table:
+        raise SystemExit("Files that go into a database are not tracked; add --untracked")
     else:
-        load_new_files(options.path, *tables, warehouse.loaded_files)
+        load_new_files(options.path, warehouse.source, rejected, warehouse.loaded_files)
 
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Take the source rows above the mark through bronze and silver into the star."""
-    source = None
-    if options.database_table:
-        source = DatabaseSource(_database(warehouse), options.database_table)
     job = refresh_silver if options.silver_only else refresh
-    job(warehouse, source)
+    job(warehouse, _database_source(warehouse, options))
 
 
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -81,6 +90,19 @@ def _backlog(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return backlog(_source_rows(warehouse, options), greatest_mark(warehouse.mark.read()))
 
 
+def _integrity(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Check the star for orphaned facts and for repeated or unused members."""
+    facts, dimensions = warehouse.star.facts.read(), warehouse.star.read_dimensions()
+    return union_all(integrity(facts, members, each) for each, members in dimensions.items())
+
+
+def _reconcile(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Show the labels on which silver and the facts disagree."""
+    star = warehouse.star
+    compared = reconcile(warehouse.silver.read(), star.facts.read(), star.dimensions[DATE].read())
+    return compared.where("status != 'equal'")
+
+
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Run a report on silver."""
     return SILVER_REPORTS[options.name](warehouse.silver.read())
@@ -91,17 +113,20 @@ def _sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return query_silver(warehouse.spark, warehouse.silver.folder, options.statement)
 
 
-def _database(warehouse: Warehouse) -> Database:
+def _database_source(warehouse: Warehouse, options: argparse.Namespace) -> DatabaseSource | None:
+    if not options.database_table:
+        return None
     database = configured_database(warehouse.spark)
     if database is None:
         raise SystemExit(f"--database-table needs the Spark setting {SETTINGS_PREFIX}url")
-    return database
+    return DatabaseSource(database, options.database_table)
 
 
 def _source_rows(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    if options.database_table:
-        return _database(warehouse).read(options.database_table, SALES_FIELDS, split_by=LABEL)
-    return warehouse.source.read()
+    source = _database_source(warehouse, options)
+    if source is None:
+        return warehouse.source.read()
+    return source.database.read(source.table, SALES_FIELDS, split_by=LABEL)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -127,10 +152,11 @@ def _parser() -> argparse.ArgumentParser:
     files, report, sql = command("files", _files), command("report", _report), command("sql", _sql)
     report.add_argument("name", choices=SILVER_REPORTS)
     sql.add_argument("statement")
+    audits = command("integrity", _integrity), command("reconcile", _reconcile)
 
-    for reads_source in (update, late, pending):
-        reads_source.add_argument("--database-table", help="read the source over JDBC")
-    for has_result in (pending, files, report, sql):
+    for uses_source in (load, update, late, pending):
+        uses_source.add_argument("--database-table", help="this table, over JDBC, is the source")
+    for has_result in (pending, files, report, sql, *audits):
         has_result.add_argument("--output", help="write all rows to this new Parquet folder")
         has_result.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
     return parser

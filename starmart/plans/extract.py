@@ -56,6 +56,10 @@ class DatabaseSource:
     database: Database
     table: str
 
+    def append(self, sales: DataFrame) -> None:
+        """Insert sales, creating the table if it is missing."""
+        self.database.append(sales, self.table, SALES_FIELDS)
+
     def highest_label(self, above: str | None) -> str | None:
         highest = self.database.greatest(self.table, LABEL)
         return highest if above is None or (highest is not None and highest > above) else None

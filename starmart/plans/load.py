@@ -1,6 +1,8 @@
 """Loading delivered CSV files into the source table."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +10,10 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 
 from starmart.concurrency import run_together
 from starmart.lake.paths import Location
-from starmart.lake.scratch import discarding_steps
+from starmart.lake.scratch import discarding_steps, materialize
 from starmart.lake.tables import AppendTable
 from starmart.model import SALES_FIELDS, SALES_SCHEMA, schema_with
+from starmart.plans.extract import DatabaseSource
 from starmart.sources import csv_files
 
 log = logging.getLogger(__name__)
@@ -23,37 +26,33 @@ REJECTED_SCHEMA = schema_with(
 )
 
 
-@discarding_steps()
 def load_lines(
-    lines: DataFrame,
-    target: AppendTable,
-    rejected: AppendTable,
-    *,
-    part: str | None = None,
-    ledger: AppendTable | None = None,
-) -> None:
-    """Append the valid records of whole files to `target`, and set the others aside.
-
-    Every stored row keeps its `file_name`. With a `ledger`, the files are recorded there last.
-    The lines are parsed once for each table, which costs less than caching them would.
+    lines: DataFrame, append: Callable[[DataFrame], None], set_aside: Callable[[DataFrame], None]
+) -> DataFrame:
+    """Hand the valid records of whole files to `append`, and the rejected lines to `set_aside`.
+
+    Both keep their `file_name`. The lines are parsed once for each, which costs less than
+    caching them would. Returns the checked headers.
     """
     headers = csv_files.check_headers(csv_files.first_lines(lines, SALES_FIELDS), SALES_FIELDS)
     parsed = csv_files.parse_lines(lines, headers, SALES_FIELDS)
+    jobs = [
+        lambda: append(csv_files.valid_records(parsed, SALES_FIELDS)),
+        lambda: set_aside(csv_files.rejected_lines(csv_files.number_faulty_lines(parsed))),
+    ]
+    run_together(lines.sparkSession, jobs)
+    return headers
 
-    def store_valid() -> None:
-        target.append(csv_files.valid_records(parsed, SALES_FIELDS), part)
 
-    def store_rejected() -> None:
-        rejected.append(csv_files.rejected_lines(csv_files.number_faulty_lines(parsed)), part)
+def load_part(lines: DataFrame, target: AppendTable, rejected: AppendTable, part: str) -> DataFrame:
+    """Load lines as a named part of both tables, so that a retry replaces them."""
+    return load_lines(lines, partial(target.append, part=part), partial(rejected.append, part=part))
 
-    run_together(target.spark, [store_valid, store_rejected])
-    if ledger is not None:
-        ledger.append(headers.select(*LEDGER_SCHEMA.names), part)
 
-
-def load_files(path: Location, target: AppendTable, rejected: AppendTable) -> None:
+@discarding_steps()
+def load_files(path: Location, target: AppendTable | DatabaseSource, rejected: AppendTable) -> None:
     """Load one CSV file, or all below a folder. Loading a file again appends its rows again."""
-    load_lines(csv_files.read_lines(target.spark, path), target, rejected)
+    load_lines(csv_files.read_lines(rejected.spark, path), target.append, rejected.append)
 
 
 def load_new_files(
@@ -68,21 +67,26 @@ def load_new_files(
     A load's part is named by the number of loads that the ledger holds. One that stopped before
     its files were recorded therefore has its rows replaced by the next, not added to.
     """
-    spark = target.spark
-    files = csv_files.list_files(spark, landing)
-    loaded = 0
-    while True:
+    files = csv_files.list_files(target.spark, landing)
+
+    @discarding_steps()
+    def load_next() -> int:
         recorded = ledger.parts()
         pending = files.join(ledger.read_files(recorded), "file_name", "left_anti")
-        names = [row.file_name for row in pending.orderBy("file_name").take(files_per_load)]
+        chosen = materialize(pending.orderBy("file_name").limit(files_per_load))
+        names = [row.file_name for row in chosen.collect()]
         if names:
             part = f"files-{len(recorded) + 1:06d}"
-            lines = csv_files.read_lines(spark, landing, names)
-            load_lines(lines, target, rejected, part=part, ledger=ledger)
+            lines = csv_files.read_lines(target.spark, landing, names)
+            headers = load_part(lines, target, rejected, part).select(*LEDGER_SCHEMA.names)
+            ledger.append(chosen.join(headers, "file_name", "left").fillna(False), part)
             log.info("Loaded %d files as %s", len(names), part)
-            loaded += len(names)
-        if len(names) < files_per_load:
-            return loaded
+        return len(names)
+
+    loads = [load_next()]
+    while loads[-1] == files_per_load:
+        loads.append(load_next())
+    return sum(loads)
 
 
 def account_for_files(target: AppendTable, rejected: AppendTable, ledger: AppendTable) -> DataFrame:

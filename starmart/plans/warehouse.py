@@ -57,11 +57,14 @@ class Warehouse:
     def set_up(self) -> None:
         """Create the schemas and the two typed source tables; whatever exists is kept.
 
-        Gold tables that earlier runs stored are registered too, in case the catalog is new.
+        The other tables that earlier runs stored are registered too, in case the catalog is new.
         """
         self.create_schemas()
-        gold = [*self.star.dimensions.values(), self.star.facts]
-        for table in (self.source, self.mark, *(table for table in gold if table.version)):
+        intake = (self.rejected_lines, self.loaded_files)
+        gold = (*self.star.dimensions.values(), self.star.facts)
+        stored = [table for table in intake if table.folder.exists()]
+        stored += [table for table in gold if table.version]
+        for table in (self.source, self.mark, *stored):
             table.register()
 
 

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.concurrency import map_together
-from starmart.model import DEALER, DIMENSIONS, MODEL
+from starmart.lake.paths import StoragePath
+from starmart.model import DEALER, MODEL
 from starmart.operators.merge import union_all
-from starmart.plans.gold import import_dimension
 from starmart.plans.warehouse import trial_warehouse
 from starmart.reports import dealers, prices, sales, star
 from starmart.sources.datasets import Dataset
@@ -62,13 +61,14 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Any 100 rows of each stored dimension, read by its name in the gold schema."""
+    """Any 100 rows of each stored dimension, registered where it lies and read by its gold name."""
     data, gold = Dataset(spark, data_dir), trial_warehouse(spark).star
-    map_together(spark, lambda each: import_dimension(gold, each, data.members(each)), DIMENSIONS)
-    return union_all(
-        star.preview(spark.table(table.name), dimension)
-        for dimension, table in gold.dimensions.items()
-    )
+    previews = []
+    for dimension, table in gold.dimensions.items():
+        path, schema = data.path(f"stored_dim_{dimension.name}"), data.members(dimension).schema
+        spark.catalog.createTable(table.name, str(StoragePath(spark, path)), "parquet", schema)
+        previews.append(star.preview(spark.table(table.name), dimension))
+    return union_all(previews)
 
 
 def star_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:

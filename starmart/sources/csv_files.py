@@ -40,13 +40,11 @@ def read_lines(spark: SparkSession, path: Location, file_names: Sequence[str] =
 def read_records(spark: SparkSession, path: Location, fields: Sequence[Field]) -> DataFrame:
     """The well-formed records of a file or folder, with every field still as text.
 
-    The header is no record, and neither is a copy of it further down in the file.
+    A header is no record, even if it stands further down in a file.
     """
     lines = read_lines(spark, path)
     headers = check_headers(first_lines(lines, fields), fields)
-    names = [field.name for field in fields]
-    records = valid_records(split_lines(lines, headers, fields), fields)
-    return records.where(F.array(*names) != F.lit(names))
+    return valid_records(split_lines(lines.where(~_is_header(fields)), headers, fields), fields)
 
 
 def with_origin(text: DataFrame, folder: StoragePath) -> DataFrame:
@@ -61,12 +59,11 @@ def with_position(lines: DataFrame) -> DataFrame:
 
 
 def first_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """The `file_name` of each file, with the `line_text` of line 1 if that could be a header.
+    """The `file_name` of each file, with the `line_text` of line 1 if that is a header.
 
-    Records are counted as one empty candidate per file, so the lines need no sorting.
+    All other lines are counted as one empty candidate per file, so they need no sorting.
     """
-    text = F.col("line_text")
-    candidate = F.when(text.contains(fields[0].name), text).otherwise("").alias("line_text")
+    candidate = F.when(_is_header(fields), F.col("line_text")).otherwise("").alias("line_text")
     return (
         lines.where(F.col("split_start") == 0)
         .groupBy("file_name", candidate)
@@ -77,15 +74,11 @@ def first_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def check_headers(headers: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Turn each file's first line into `header_ok` and the `places` of the fields in a record.
-
-    A header must name exactly the declared fields, unquoted, in any order.
-    """
-    names = F.split(without_carriage_return(F.col("line_text")), ",")
+    """Turn each file's first line into `header_ok` and the `places` of the fields in a record."""
+    names = _header_names()
     places = F.array(*[F.array_position(names, field.name).cast("int") - 1 for field in fields])
-    header_ok = (F.size(names) == len(fields)) & ~F.array_contains(places, -1)
     return materialize(
-        headers.select("file_name", header_ok.alias("header_ok"), places.alias("places"))
+        headers.select("file_name", _is_header(fields).alias("header_ok"), places.alias("places"))
     )
 
 
@@ -174,6 +167,18 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _header_names() -> Column:
+    return F.split(without_carriage_return(F.col("line_text")), ",")
+
+
+def _is_header(fields: Sequence[Field]) -> Column:
+    """A header names exactly the declared fields, unquoted, in any order."""
+    expected = sorted(field.name for field in fields)
+    worth_splitting = F.col("line_text").contains(expected[0])
+    matches = F.array_join(F.sort_array(_header_names()), ",") == ",".join(expected)
+    return F.when(worth_splitting, matches).otherwise(False)
+
+
 def _is_faulty() -> Column:
     return ~F.col("outcome").isin("valid", "empty")
 

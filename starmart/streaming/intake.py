@@ -8,7 +8,7 @@ from starmart.lake.scratch import materialize
 from starmart.lake.tables import AppendTable
 from starmart.model import LABEL, SALES_COLUMNS, SALES_SCHEMA
 from starmart.operators.joins import lookup_join, restrict_to
-from starmart.plans.load import load_lines
+from starmart.plans.load import load_part
 from starmart.plans.silver import enrich
 from starmart.sources import csv_files
 from starmart.streaming.feed import Feed
@@ -20,7 +20,7 @@ def load_arriving_files(feed: Feed, target: AppendTable, rejected: AppendTable)
     lines = csv_files.with_origin(reader.text(str(feed.path)), StoragePath(feed.spark, feed.path))
 
     def store(batch: DataFrame, batch_name: str) -> None:
-        load_lines(csv_files.with_position(batch), target, rejected, part=batch_name)
+        load_part(csv_files.with_position(batch), target, rejected, batch_name)
 
     return feed.start(lines, store)
 

@@ -24,6 +24,12 @@ def test_files_are_loaded_refreshed_and_reported(spark, warehouse, run, tmp_path
     assert bag(spark.read.parquet(str(tmp_path / "report"))) == {(2024, "North", 5): 1}
     run("sql", f"SELECT sum(revenue) FROM {warehouse.prefix}gold.fact_sales")
     assert "|200 " in capsys.readouterr().out
+    run("sql", f"SELECT line_text FROM {warehouse.prefix}source.rejected_lines")
+    assert "|broken " in capsys.readouterr().out
+    run("integrity")
+    assert "|dealer|1|0|0|0|0|0|2|" in capsys.readouterr().out.replace(" ", "")
+    run("reconcile")
+    assert "DT001" not in capsys.readouterr().out
     run("files")
     assert "|a.csv|true|2|1|" in capsys.readouterr().out.replace(" ", "")
 

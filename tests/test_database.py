@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.model import LABEL, SALES_FIELDS
 from starmart.plans.extract import DatabaseSource, greatest_mark
+from starmart.plans.load import load_files
 from starmart.plans.refresh import refresh_silver
 from starmart.sources.database import (
     Database,
@@ -14,7 +15,7 @@ from starmart.sources.database import (
     embedded_database,
     unused_table_name,
 )
-from tests.helpers import bag, frame, sale, stopped_at
+from tests.helpers import HEADER, bag, csv_line, frame, sale, stopped_at, write_lines
 from tests.odd_tables import labels
 
 
@@ -71,10 +72,11 @@ def test_the_database_compares_labels_by_code_point(spark, database, table):
         assert sorted(found) == known[place + 1 : -1]
 
 
-def test_a_database_table_can_be_the_source_of_the_warehouse(spark, database, table, warehouse):
+def test_files_go_through_a_database_table_into_silver(database, table, warehouse, tmp_path):
     source = DatabaseSource(database, table)
-    for load in (["D1", "D2"], ["D1", "D2", "D2 ", None]):
-        database.append(frame(spark, [sale(date_id=label) for label in load]), table, SALES_FIELDS)
+    for load in (["D1", "D2"], ["D1", "D2", "D2 ", ""]):
+        write_lines(tmp_path / "sales.csv", [HEADER, *[csv_line(date_id=label) for label in load]])
+        load_files(tmp_path / "sales.csv", source, warehouse.rejected_lines)
         refresh_silver(warehouse, source)
     refresh_silver(warehouse, source)
     assert bag(warehouse.silver.read(), LABEL) == {"D1": 1, "D2": 1, "D2 ": 1}

@@ -11,6 +11,7 @@ from starmart.estimates.segments import segment_dealers
 from starmart.model import DATE, LABEL, SALES_FIELDS
 from starmart.operators.merge import union_all
 from starmart.plans.backfill import backfill
+from starmart.plans.corrections import apply_corrections
 from starmart.plans.extract import DatabaseSource, greatest_mark
 from starmart.plans.load import account_for_files, load_files, load_new_files
 from starmart.plans.refresh import refresh, refresh_silver, replace_silver
@@ -70,6 +71,11 @@ def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
     backfill(warehouse, _source_rows(warehouse, options))
 
 
+def _correct(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Apply numbered deliveries of corrected sales to the facts; the latest wins."""
+    apply_corrections(warehouse.star, warehouse.spark.read.parquet(options.path))
+
+
 def _rebuild_silver(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Build silver anew from all of bronze."""
     replace_silver(warehouse)
@@ -147,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     update = command("refresh", _refresh)
     update.add_argument("--silver-only", action="store_true", help="stop before the star")
     late, pending = command("backfill", _backfill), command("backlog", _backlog)
+    command("correct", _correct).add_argument("path", help="Parquet: batch_no and a sale's columns")
     command("rebuild-silver", _rebuild_silver)
     command("repair-members", _repair_members)
     files, report, sql = command("files", _files), command("report", _report), command("sql", _sql)

@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from starmart.lake.catalog import record_version, register_table, sql_text
 from starmart.lake.paths import Location, StoragePath
+from starmart.sizing import is_fragmented
 
 _FILES_PER_TASK = 8
 _LANES = 4
@@ -115,7 +116,9 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which may be derived from this table, its whole content."""
-        self._store(self._typed(rows).write)
+        typed = self._typed(rows)
+        # Rows that are added to the stored ones add files, so now and then they are compacted.
+        self._store((typed.hint("rebalance") if is_fragmented(self.read()) else typed).write)
 
     def commit(self, folder: StoragePath) -> None:
         """Declare a written version complete. Until then, readers see the one before."""
@@ -218,7 +221,8 @@ class PartitionedTable(VersionedTable):
 
     def replace_partitions(self, partitions: Collection[int], rows: DataFrame) -> None:
         """Make `rows`, which fill exactly these partitions, their content; keep all others."""
-        self._store(self._writer(rows, gather=len(partitions) > _FILES_PER_TASK), _PARTIAL)
+        gather = len(partitions) > _FILES_PER_TASK or is_fragmented(self.read(partitions))
+        self._store(self._writer(rows, gather), _PARTIAL)
 
     def superseded_folders(self) -> list[str]:
         live = self._partition_folders([folder for _, folder in self._complete_versions()])
@@ -232,7 +236,7 @@ class PartitionedTable(VersionedTable):
         ]
 
     def _writer(self, rows: DataFrame, gather: bool) -> DataFrameWriter:
-        """With `gather`, rows are shuffled so that not every task writes to every partition.
+        """With `gather`, rows are shuffled so that they end up in few files.
 
         A partition is gathered in a few lanes, and Spark divides any lane that is still large.
         """

@@ -101,9 +101,12 @@ DIMENSIONS = (MODEL, BRANCH, DEALER, DATE)
 NAMED_DIMENSIONS = (BRANCH, DEALER)
 
 FACT_KEYS = tuple(dimension.key for dimension in DIMENSIONS)
+FACT_COLUMNS = (*MEASURES, "revenue_per_unit", *FACT_KEYS)
+# A fact that came with a numbered delivery remembers it, so that an older one cannot replace it.
 FACT_SCHEMA = schema_with(
     revenue=LongType(),
     units_sold=LongType(),
     revenue_per_unit=DoubleType(),
     **dict.fromkeys(FACT_KEYS, LongType()),
+    batch_no=IntegerType(),
 )

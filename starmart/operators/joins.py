@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.sizing import fits_broadcast, shuffle_partitions
+
 # Beyond the 100 most frequent keys, none holds more than 1% of the rows.
 _SALTED_KEYS = 100
 _SAMPLE_FRACTION = 0.01
@@ -15,25 +17,6 @@ _SALT = "_salt"
 _TICKET = "_ticket"
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of the size of `rows`.
-
-    It is taken from file sizes. For a join or an aggregate it is far too high, so materialize
-    those first.
-    """
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` are known to be within `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle starts with."""
-    return spark._jconf.numShufflePartitions()
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from starmart.lake.scratch import materialize
 from starmart.model import LABEL, Dimension
-from starmart.operators.joins import fits_broadcast, lookup_join
+from starmart.operators.joins import lookup_join
 from starmart.operators.ordering import greatest_value, with_row_number
+from starmart.sizing import fits_broadcast
 
 LAST_LABEL = "last_date_id"
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.lake.scratch import materialize
-from starmart.operators.joins import join_lookups, shuffle_partitions
+from starmart.operators.joins import join_lookups
+from starmart.sizing import shuffle_partitions
 
 # The text around a block is hashed once for all its positions, which keeps long texts cheap.
 _BLOCK = 64

@@ -6,15 +6,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from starmart.concurrency import map_together
 from starmart.functions.dates import LABEL_BLOCKS, label_block
 from starmart.lake.layers import BLOCK, EXTRACT, Layer
 from starmart.lake.scratch import discarding_steps, materialize
-from starmart.model import DATE, DIMENSIONS, LABEL, Dimension
+from starmart.lake.tables import VersionedTable
+from starmart.model import DIMENSIONS, LABEL, Dimension, schema_with
 from starmart.operators.joins import lookup_join, restrict_to
+from starmart.plans.corrections import merge_by_delivery
 from starmart.plans.extract import TableSource, finished_extracts, greatest_mark
-from starmart.plans.gold import Star, refresh_dimension, refresh_facts
+from starmart.plans.gold import Star, refresh_dimension
 from starmart.plans.refresh import refresh
 from starmart.plans.silver import enrich
 from starmart.plans.warehouse import Warehouse
@@ -23,10 +26,49 @@ log = logging.getLogger(__name__)
 
 # Labels of which no extract copied a single row are filed under this number.
 _BEFORE_ALL_EXTRACTS = 0
+_LABEL_SCHEMA = schema_with(date_id=StringType())
 
 
-def compare_labels(upstream: DataFrame, layer: Layer, extracts: Collection[int]) -> DataFrame:
-    """Count each label's `upstream_rows` and `stored_rows`, and tell which extract holds it."""
+@discarding_steps()
+def backfill(warehouse: Warehouse, sales: DataFrame | None = None) -> None:
+    """Refresh the warehouse, then carry skipped late rows through bronze and silver to the star.
+
+    Bronze and silver are each compared with the layer before, which reads one column in full.
+    The labels that the star needs again are noted before silver changes and cleared at the end.
+    So a backfill that stopped halfway is finished by running it again.
+    """
+    warehouse.create_schemas()
+    sales = warehouse.source.read() if sales is None else sales
+    refresh(warehouse, TableSource(sales))
+    backfill_bronze(warehouse, sales)
+
+    enriched, silver = enrich(warehouse.bronze.read()), warehouse.silver
+    to_replay = warehouse.table(VersionedTable, "silver", "labels_to_replay", _LABEL_SCHEMA)
+    short = _short_labels(_compare_labels(enriched, silver, silver.extracts()))
+    if not short.isEmpty():
+        to_replay.replace(to_replay.read().unionByName(short.select(LABEL)).distinct())
+        _copy_again(short, enriched, silver, silver.extracts())
+
+    labels = to_replay.read()
+    if not labels.isEmpty():
+        _replay(warehouse.star, silver.read(), labels)
+        to_replay.replace(labels.limit(0))
+
+
+def backfill_bronze(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+    """Copy again every label up to the mark of which bronze holds fewer rows than `sales`.
+
+    Returns each label's `upstream_rows` and `stored_rows` as they were beforehand. Labels above
+    the mark are left to the next extract.
+    """
+    passed = sales.where(F.col(LABEL) <= F.lit(greatest_mark(warehouse.mark.read())))
+    extracts = finished_extracts(warehouse.mark, warehouse.bronze)
+    compared = _compare_labels(passed, warehouse.bronze, extracts)
+    _copy_again(_short_labels(compared), passed, warehouse.bronze, extracts)
+    return compared
+
+
+def _compare_labels(upstream: DataFrame, layer: Layer, extracts: Collection[int]) -> DataFrame:
     wanted = upstream.groupBy(LABEL).agg(F.count("*").alias("upstream_rows"))
     stored = (
         layer.read_with_partitions(extracts)
@@ -37,66 +79,33 @@ def compare_labels(upstream: DataFrame, layer: Layer, extracts: Collection[int])
     return materialize(compared.fillna({"stored_rows": 0, EXTRACT: _BEFORE_ALL_EXTRACTS}))
 
 
-def backfill_layer(upstream: DataFrame, layer: Layer, extracts: Collection[int]) -> DataFrame:
-    """Copy again every label of which the layer holds fewer rows than `upstream`.
+def _short_labels(compared: DataFrame) -> DataFrame:
+    """The labels that lack rows, each with the one extract that holds it."""
+    return compared.where(F.col("stored_rows") < F.col("upstream_rows")).select(LABEL, EXTRACT)
 
-    Only the blocks with such labels are rewritten, and their other labels are kept as they are.
-    Returns the comparison that was made beforehand.
-    """
-    compared = compare_labels(upstream, layer, extracts)
-    short = compared.where(F.col("stored_rows") < F.col("upstream_rows")).select(LABEL, EXTRACT)
+
+def _copy_again(
+    short: DataFrame, upstream: DataFrame, layer: Layer, extracts: Collection[int]
+) -> None:
+    """Rewrite only the blocks with short labels, keeping their other labels as they are."""
     folder_no = F.col(EXTRACT) * LABEL_BLOCKS + F.col(BLOCK)
-    touched = short.withColumn(BLOCK, label_block()).select(folder_no).distinct().collect()
+    folders = short.withColumn(BLOCK, label_block()).select(folder_no).distinct()
+    touched = [number for (number,) in folders.collect()]
     if touched:
-        stored = layer.read_with_partitions(extracts).where(folder_no.isin([n for n, in touched]))
+        stored = layer.read_with_partitions(extracts).where(folder_no.isin(touched))
         kept = lookup_join(stored, short.select(LABEL), [LABEL], "left_anti")
         copied = lookup_join(restrict_to(upstream, short.select(LABEL)), short, [LABEL], "inner")
         layer.replace_blocks(kept.drop(BLOCK).unionByName(copied))
         log.info("Rewrote %d blocks of %s", len(touched), layer.folder)
-    return compared
-
-
-def backfill_bronze(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
-    """Repair bronze up to the mark. Higher labels are left to the next extract."""
-    passed = sales.where(F.col(LABEL) <= F.lit(greatest_mark(warehouse.mark.read())))
-    extracts = finished_extracts(warehouse.mark, warehouse.bronze)
-    return backfill_layer(passed, warehouse.bronze, extracts)
 
 
-@discarding_steps()
-def backfill_star(star: Star, silver: DataFrame) -> None:
-    """Merge again every label of which the star holds fewer facts than silver has rows."""
-    per_key = star.facts.read().groupBy(DATE.key).count()
-    stored = (
-        per_key.join(star.dimensions[DATE].read(), DATE.key)
-        .groupBy(LABEL)
-        .agg(F.sum("count").alias("facts"))
-    )
-    compared = silver.groupBy(LABEL).count().join(stored, LABEL, "left")
-    short = materialize(compared.where(F.zeroifnull("facts") < F.col("count")).select(LABEL))
-    if short.isEmpty():
-        return
-    replayed = materialize(restrict_to(silver, short))
+def _replay(star: Star, silver: DataFrame, labels: DataFrame) -> None:
+    """Merge whole labels into the star again. Facts that a delivery has corrected stay."""
+    replayed = materialize(restrict_to(silver, labels))
     map_together(star.spark, partial(_refresh_members, star, replayed, silver), DIMENSIONS)
-    refresh_facts(star, replayed)
+    merge_by_delivery(star, star.as_facts(replayed))
 
 
-@discarding_steps()
-def backfill(warehouse: Warehouse, sales: DataFrame | None = None) -> None:
-    """Refresh the warehouse, then carry skipped late rows through bronze and silver to the star.
-
-    Every layer is compared with the one before it, so a backfill that stopped halfway is
-    finished by running it again. The comparisons read one column of each layer in full.
-    """
-    warehouse.create_schemas()
-    sales = warehouse.source.read() if sales is None else sales
-    refresh(warehouse, TableSource(sales))
-    backfill_bronze(warehouse, sales)
-    backfill_layer(enrich(warehouse.bronze.read()), warehouse.silver, warehouse.silver.extracts())
-    backfill_star(warehouse.star, warehouse.silver.read())
-
-
-@discarding_steps()
 def _refresh_members(
     star: Star, replayed: DataFrame, silver: DataFrame, dimension: Dimension
 ) -> None:

@@ -4,22 +4,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from starmart.lake.scratch import discarding_steps, materialize
-from starmart.model import DELIVERY_SCHEMA, FACT_KEYS, FACT_SCHEMA, schema_with
+from starmart.model import DELIVERY_SCHEMA, FACT_KEYS
 from starmart.operators.merge import merge_latest
 from starmart.operators.star import with_keys
 from starmart.plans.gold import Star
 from starmart.plans.upsert import merge_into
 
-DELIVERED_FACT_SCHEMA = schema_with(FACT_SCHEMA, batch_no=IntegerType())
 UNAPPLIED_TABLE = "unapplied_corrections"
 
 
 @discarding_steps()
 def apply_corrections(star: Star, deliveries: DataFrame) -> None:
-    """Merge whole deliveries into a star whose facts have `DELIVERED_FACT_SCHEMA`.
+    """Merge whole deliveries, numbered in `batch_no`, into the stored facts.
 
     A row applies if all four of its members are stored; the dimensions do not change. For each
     combination of keys, the rows of the greatest `batch_no` replace the facts. That is what
@@ -30,5 +28,9 @@ def apply_corrections(star: Star, deliveries: DataFrame) -> None:
     keyed = materialize(with_keys(deliveries, star.read_dimensions()))
     applies = F.least(*[F.col(key).isNotNull() for key in FACT_KEYS])
     star.table(UNAPPLIED_TABLE, DELIVERY_SCHEMA).replace(keyed.where(~applies))
-    latest_wins = partial(merge_latest, keys=FACT_KEYS, version="batch_no")
-    merge_into(star.facts, star.complete(keyed.where(applies)), latest_wins)
+    merge_by_delivery(star, star.complete(keyed.where(applies)))
+
+
+def merge_by_delivery(star: Star, facts: DataFrame) -> None:
+    """Let facts replace those with the same keys, unless these come from a later delivery."""
+    merge_into(star.facts, facts, partial(merge_latest, keys=FACT_KEYS, version="batch_no"))

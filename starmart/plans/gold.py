@@ -24,11 +24,11 @@ from starmart.model import (
     Dimension,
     schema_with,
 )
-from starmart.operators.joins import estimated_bytes
 from starmart.operators.members import latest_members, merge_members, with_derived
 from starmart.operators.merge import require_unique
 from starmart.operators.star import Dimensions, with_keys, with_members
 from starmart.plans.upsert import upsert
+from starmart.sizing import estimated_bytes
 
 log = logging.getLogger(__name__)
 
@@ -175,6 +175,7 @@ def refresh_dimensions(star: Star, sales: DataFrame) -> None:
     map_together(star.spark, partial(refresh_dimension, star, sales=sales), DIMENSIONS)
 
 
+@discarding_steps()
 def refresh_facts(star: Star, silver: DataFrame) -> None:
     """Let the silver rows of each combination of four ids replace its stored facts."""
     star.size_partitions(silver)

@@ -18,8 +18,7 @@ from starmart.model import (
     DATE,
     DEALER,
     DIMENSIONS,
-    FACT_KEYS,
-    FACT_SCHEMA,
+    FACT_COLUMNS,
     LABEL,
     MEASURES,
     MODEL,
@@ -31,7 +30,7 @@ from starmart.operators.members import assign_keys
 from starmart.operators.merge import union_all
 from starmart.operators.star import FLAT_COLUMNS, with_keys
 from starmart.plans.backfill import backfill, backfill_bronze
-from starmart.plans.corrections import DELIVERED_FACT_SCHEMA, apply_corrections
+from starmart.plans.corrections import apply_corrections
 from starmart.plans.dealer_totals import DealerTotals
 from starmart.plans.extract import TableSource, extract, greatest_mark
 from starmart.plans.gold import (
@@ -193,15 +192,14 @@ def star_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with the keys that the stored dimensions have for it, null where they lack one."""
     data = Dataset(spark, data_dir)
     keyed = with_keys(data.sales.select(*SALE_IDS, *MEASURES), data.dimensions)
-    price = revenue_per_unit().alias("revenue_per_unit")
-    return keyed.select(*SALE_IDS, *MEASURES, price, *FACT_KEYS)
+    return keyed.withColumn("revenue_per_unit", revenue_per_unit()).select(*SALE_IDS, *FACT_COLUMNS)
 
 
 def fact_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of a star that is built from nothing, with the ids that their keys lead to."""
     star = trial_warehouse(spark).star
     refresh_star(star, as_silver(Dataset(spark, data_dir)))
-    return star.read_joined().select(*FACT_SCHEMA.names, *SALE_IDS)
+    return star.read_joined().select(*FACT_COLUMNS, *SALE_IDS)
 
 
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,12 +207,12 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     data, star = Dataset(spark, data_dir), trial_warehouse(spark).star
     import_star(star, data.dimensions, data.facts)
     refresh_star(star, enrich(data.deliveries))
-    return star.read_joined().select(*FACT_SCHEMA.names, *SALE_IDS)
+    return star.read_joined().select(*FACT_COLUMNS, *SALE_IDS)
 
 
 def fact_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after the deliveries corrected them, each with the batch it came from."""
-    data, star = Dataset(spark, data_dir), trial_warehouse(spark, DELIVERED_FACT_SCHEMA).star
+    data, star = Dataset(spark, data_dir), trial_warehouse(spark).star
     import_star(star, data.dimensions, data.facts)
     apply_corrections(star, data.deliveries)
     return star.facts.read()

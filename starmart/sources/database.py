@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import pairwise
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
@@ -171,8 +172,13 @@ class Database:
         numbers = [column.name for column in fields if isinstance(column, IntegerField)]
         if parts == 1 or not numbers:
             return [condition]
-        scattered = f"ABS({_remainder(f'COALESCE({self._quoted(numbers[0])}, 0)', _SCATTER_PRIME)})"
-        return [f"{condition} AND {_remainder(scattered, parts)} = {part}" for part in range(parts)]
+        # The remainder is spelt with a division, because databases disagree on MOD and %.
+        number, prime = f"COALESCE({self._quoted(numbers[0])}, 0)", _SCATTER_PRIME
+        remainder = f"ABS({number} - {number} / {prime} * {prime})"
+        return [
+            f"{condition} AND {remainder} >= {low} AND {remainder} < {high}"
+            for low, high in pairwise(prime * part // parts for part in range(parts + 1))
+        ]
 
     def _insert(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.option("numPartitions", self.connections)
@@ -246,8 +252,3 @@ def unused_table_name(stem: str) -> str:
 
 def _typed(column: Field) -> Column:
     return F.col(column.name).cast(column.data_type).alias(column.name)
-
-
-def _remainder(dividend: str, divisor: int) -> str:
-    """Spelt with integer division, because databases disagree on MOD and %."""
-    return f"({dividend} - {dividend} / {divisor} * {divisor})"

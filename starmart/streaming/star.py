@@ -9,10 +9,16 @@ from pyspark.sql.types import StringType
 
 from starmart.lake.paths import Location
 from starmart.lake.scratch import materialize
-from starmart.model import DELIVERY_SCHEMA, FACT_KEYS, SALES_SCHEMA, Dimension, schema_with
+from starmart.model import (
+    DELIVERY_SCHEMA,
+    FACT_KEYS,
+    FACT_SCHEMA,
+    SALES_SCHEMA,
+    Dimension,
+    schema_with,
+)
 from starmart.operators.members import LAST_LABEL
 from starmart.operators.merge import merge_latest
-from starmart.plans.corrections import DELIVERED_FACT_SCHEMA
 from starmart.plans.gold import Star, refresh_dimension, refresh_dimensions
 from starmart.plans.silver import enrich
 from starmart.plans.upsert import merge_into
@@ -24,12 +30,12 @@ _ARRIVAL = "micro_batch"
 class StreamedStar(Star):
     """A star that remembers enough to merge rows that arrive late or are presented again.
 
-    Members keep the label of the report that named them. Facts keep their delivery and the
-    micro-batch that stored them.
+    Members keep the label of the report that named them. Facts keep the micro-batch that stored
+    them. So it needs a folder of its own, apart from any star that batch jobs maintain.
     """
 
     def __init__(self, spark: SparkSession, path: Location, schema: str = "gold"):
-        fact_schema = schema_with(DELIVERED_FACT_SCHEMA, **{_ARRIVAL: StringType()})
+        fact_schema = schema_with(FACT_SCHEMA, **{_ARRIVAL: StringType()})
         super().__init__(spark, path, schema, fact_schema)
 
     def reports_dated_by(self, dimension: Dimension) -> list[str]:

@@ -1,7 +1,8 @@
 import pytest
 
 from starmart.cli import main
-from tests.helpers import HEADER, bag, csv_line, restarted, write_lines
+from starmart.model import DELIVERY_SCHEMA
+from tests.helpers import HEADER, bag, csv_line, restarted, sale, write_lines, write_parquet
 
 
 @pytest.fixture
@@ -22,7 +23,8 @@ def test_files_are_loaded_refreshed_and_reported(spark, warehouse, run, tmp_path
 
     run("report", "branch-units", "--output", tmp_path / "report")
     assert bag(spark.read.parquet(str(tmp_path / "report"))) == {(2024, "North", 5): 1}
-    run("sql", f"SELECT sum(revenue) FROM {warehouse.prefix}gold.fact_sales")
+    total_revenue = f"SELECT sum(revenue) FROM {warehouse.prefix}gold.fact_sales"
+    run("sql", total_revenue)
     assert "|200 " in capsys.readouterr().out
     run("sql", f"SELECT line_text FROM {warehouse.prefix}source.rejected_lines")
     assert "|broken " in capsys.readouterr().out
@@ -33,6 +35,11 @@ def test_files_are_loaded_refreshed_and_reported(spark, warehouse, run, tmp_path
     run("files")
     assert "|a.csv|true|2|1|" in capsys.readouterr().out.replace(" ", "")
 
+    write_parquet(tmp_path / "fix.parquet", [sale(batch_no=1, revenue=70)], DELIVERY_SCHEMA)
+    run("correct", tmp_path / "fix.parquet")
+    run("sql", total_revenue)
+    assert "|70 " in capsys.readouterr().out
+
 
 def test_a_database_source_needs_its_address(run):
     with pytest.raises(SystemExit, match="spark.starmart.jdbc.url"):

@@ -5,7 +5,7 @@ import pytest
 from starmart.model import DATE, DEALER, DELIVERY_SCHEMA, DIMENSIONS, FACT_KEYS, LABEL, MODEL
 from starmart.operators.members import keys_for, latest_members, merge_members, next_key
 from starmart.plans import gold
-from starmart.plans.corrections import DELIVERED_FACT_SCHEMA, UNAPPLIED_TABLE, apply_corrections
+from starmart.plans.corrections import UNAPPLIED_TABLE, apply_corrections
 from starmart.plans.dealer_totals import DealerTotals
 from starmart.plans.gold import Star, import_star, refresh_star
 from starmart.plans.repair import repair_duplicate_members
@@ -92,8 +92,9 @@ def test_a_large_first_load_gives_each_label_its_own_partition_for_good(spark, w
     assert bag(star.read_joined(), LABEL, "revenue") == {("1", 100): 1, ("2", 7): 1}
 
 
-def test_an_old_delivery_applied_again_undoes_no_correction(spark, warehouse):
-    star = Star(spark, warehouse.star.folder, warehouse.star.schema, DELIVERED_FACT_SCHEMA)
+def test_an_old_delivery_applied_again_undoes_no_correction(spark, tmp_path):
+    star = Star(spark, tmp_path, "corrected_gold")
+    star.set_up()
     import_small_star(star, [("D1", "Acme", 1)], [1, 1, None])
     first = [sale(batch_no=1, revenue=1), sale(batch_no=1, dealer_id="unknown")]
     second = [sale(batch_no=2, revenue=None)] * 2

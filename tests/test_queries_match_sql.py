@@ -3,6 +3,7 @@
 The odd tables are run without broadcasts, so both ways of joining are covered.
 """
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -18,7 +19,9 @@ from starmart.reports import queries as reports
 from starmart.sources import equivalent_sql as sources_sql
 from starmart.sources import queries as sources
 from tests.comparison import assert_matches_sql
-from tests.helpers import LIKE_A_CLUSTER
+from tests.helpers import LIKE_A_CLUSTER, plan_of
+
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 EQUIVALENTS = {
     estimates.approx_heavy_keys: estimates_sql.HEAVY_KEYS,
@@ -92,7 +95,9 @@ def comparisons(request, spark, sample_dir, odd_dir):
 
     def compare(query, tables):
         session, data_dir = inputs[tables]
-        assert_matches_sql(query(session, data_dir), EQUIVALENTS[query], data_dir)
+        result = query(session, data_dir)
+        assert not UNSCALABLE.search(plan_of(result))
+        assert_matches_sql(result, EQUIVALENTS[query], data_dir)
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["query"], item.callspec.params["tables"]) for item in selected]

@@ -1,7 +1,8 @@
 """The whole refresh and the backfill, undisturbed and with a stop at every write."""
 
-from starmart.model import DATE, DEALER, LABEL
+from starmart.model import DATE, DEALER, DELIVERY_SCHEMA, LABEL
 from starmart.plans.backfill import backfill
+from starmart.plans.corrections import apply_corrections
 from starmart.plans.refresh import refresh
 from tests.helpers import bag, files_in, frame, restarted, sale, stopped_at
 
@@ -76,3 +77,13 @@ def test_a_backfill_brings_late_rows_into_the_star_without_old_names(spark, ware
     finished = files_in(warehouse.folder)
     backfill(warehouse)
     assert files_in(warehouse.folder) == finished
+
+
+def test_a_backfill_undoes_no_correction(spark, warehouse):
+    warehouse.source.append(frame(spark, [sale(), sale()]))
+    refresh(warehouse)
+    apply_corrections(warehouse.star, frame(spark, [sale(batch_no=1, revenue=7)], DELIVERY_SCHEMA))
+    warehouse.source.append(frame(spark, [sale(dealer_id="late")]))
+    backfill(warehouse)
+    facts = bag(warehouse.star.read_joined(), DEALER.id, "revenue")
+    assert facts == {("D1", 7): 1, ("late", 100): 1}

@@ -58,7 +58,7 @@ def test_a_failed_or_stopped_write_leaves_the_earlier_rows(spark, warehouse, ope
 def test_a_catalog_that_missed_a_commit_catches_up(spark, warehouse, open_table):
     reader, writer = open_table(warehouse), open_table(warehouse)
     reader.replace(frame(spark, [(1, 1)], SCHEMA))
-    with stopped_at(writer, "register"):
+    with stopped_at(writer, "_point_entry_at"):
         writer.replace(frame(spark, [(2, 2)], SCHEMA))
     assert bag(reader.read()) == {(2, 2): 1}
 
@@ -83,6 +83,22 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse
     assert table.superseded_folders() == [f"{table.folder}/v000001/tens=1"]
 
 
+def test_a_table_of_many_small_files_is_compacted_by_its_next_write(spark, warehouse):
+    table = whole_table(warehouse)
+    table.replace(spark.range(0, 40, numPartitions=40).selectExpr("id AS key", "id AS value"))
+    table.replace(table.read())
+    assert (len(table.read().inputFiles()), table.read().count()) == (1, 40)
+
+
+def test_a_partition_of_many_small_files_is_compacted_by_its_next_merge(spark, warehouse):
+    table = table_by_tens(warehouse)
+    scattered = spark.range(0, 40, numPartitions=40).selectExpr("1 AS key", "id AS value")
+    table.replace_partitions([0], scattered)
+    upsert(table, frame(spark, [(2, 0)], SCHEMA), ["key"])
+    assert len(table.read().inputFiles()) <= 4
+    assert table.read().count() == 41
+
+
 def test_older_versions_of_a_whole_table_are_listed_as_superseded(spark, warehouse):
     table = whole_table(warehouse)
     for value in (1, 2):

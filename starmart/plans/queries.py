@@ -19,6 +19,7 @@ from starmart.model import (
     DEALER,
     DIMENSIONS,
     FACT_COLUMNS,
+    FACT_KEYS,
     LABEL,
     MEASURES,
     MODEL,
@@ -223,7 +224,7 @@ def duplicate_member_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     data, star = Dataset(spark, data_dir), trial_warehouse(spark, REPAIRED_FACT_SCHEMA).star
     import_star(star, data.dimensions, data.facts.withColumn("rekeyed", F.lit(False)))
     repair_duplicate_members(star)
-    return star.facts.read().drop("revenue_per_unit")
+    return star.facts.read().select(*MEASURES, *FACT_KEYS, "rekeyed")
 
 
 def dealer_totals_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,7 @@ def _month_overlap(cells: DataFrame, months: np.ndarray) -> np.ndarray:
         first, second = np.nonzero(overlap)
         yield pd.DataFrame({"first": first, "second": second, "weight": overlap[first, second]})
 
+    # A model has at most one cell per month, which bounds its list.
     entries = (
         cells.groupBy("model_id")
         .agg(F.collect_list(F.struct("month", "rows")).alias("cells"))

@@ -7,7 +7,7 @@ number of passes, and all passes together cost a small multiple of the first.
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.lake.scratch import materialize
@@ -70,7 +70,7 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     Looking two steps ahead makes a hub and all its leaves agree on one target at once.
     """
 
-    def draw(node: str):
+    def draw(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("lot"), F.col(node).alias("node"))
 
     both_ways = edges.toDF("node", "neighbour").unionByName(edges.toDF("neighbour", "node"))

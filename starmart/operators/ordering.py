@@ -5,8 +5,9 @@ ranges instead, work inside each range, and add what the ranges before it contri
 """
 
 from collections.abc import Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.lake.scratch import materialize
@@ -16,7 +17,7 @@ _GROUP = "_group"
 _POSITION = "_position"
 
 
-def greatest_value(rows: DataFrame, column: str):
+def greatest_value(rows: DataFrame, column: str) -> Any:
     """The greatest non-null value of a column, or None. Each task reports one; none is shuffled."""
     greatest = rows.select(column).orderBy(F.desc_nulls_last(column)).first()
     return None if greatest is None else greatest[0]
@@ -29,6 +30,7 @@ def with_row_number(rows: DataFrame, order_by: Sequence[Column | str], name: str
             {_RANGE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
         )
     )
+    # This collects one row per shuffle partition, however many rows there are.
     ranges = sorted(placed.groupBy(_RANGE).agg(F.min(_POSITION), F.count("*")).collect())
 
     shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
@@ -63,7 +65,7 @@ def with_preceding(
         .withColumn(_GROUP, F.struct(*group_by) if group_by else F.lit(0))
     )
 
-    def before(partition_by: Sequence[str], order: Sequence[Column | str]):
+    def before(partition_by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
         window = Window.partitionBy(*partition_by).orderBy(*order)
         return window.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -1,7 +1,7 @@
 """The warehouse jobs, run on the tables of a data folder.
 
-Each function takes `(spark, data_dir)`, runs one job in a trial warehouse in shared scratch
-space, and returns what the job stored. The data folder is only read.
+Each function takes `(spark, data_dir)`, runs one job and returns its outcome. The data folder is
+only read; whatever the job stores goes to shared scratch space.
 """
 
 from collections.abc import Iterator
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starmart.concurrency import map_together
 from starmart.functions.sales import revenue_per_unit, total
 from starmart.lake.catalog import describe_table
+from starmart.lake.scratch import ScratchFolder
 from starmart.lake.tables import read_folders
 from starmart.model import (
     BRANCH,
@@ -86,7 +87,7 @@ def pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as rebuilt from a bronze folder that holds all sales."""
-    silver = trial_warehouse(spark).silver.folder
+    silver = ScratchFolder(spark, "silver") / "sales"
     rebuild_silver(spark, Dataset(spark, data_dir).path("sales_data"), silver)
     return read_folders(spark, SILVER_SCHEMA, silver)
 
@@ -97,7 +98,7 @@ def silver_path_sql(
     statement: str = "SELECT DISTINCT model_id, model_category FROM {silver}",
 ) -> DataFrame:
     """Build silver and answer a statement on its folder; by default, the models and categories."""
-    silver = trial_warehouse(spark).silver.folder
+    silver = ScratchFolder(spark, "silver") / "sales"
     rebuild_silver(spark, Dataset(spark, data_dir).path("sales_data"), silver)
     return query_silver(spark, silver, statement)
 

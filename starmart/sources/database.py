@@ -6,7 +6,6 @@ from contextlib import closing
 from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import pairwise
-from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -222,7 +221,9 @@ def embedded_database(spark: SparkSession) -> Database:
     """A new Apache Derby database inside Spark's own JVM, for trials and tests in local mode."""
     if not spark.sparkContext._jsc.sc().isLocal():
         raise ValueError(f"Executors cannot reach an embedded database; set {SETTINGS_PREFIX}url")
-    folder = urlparse(str(ScratchFolder(spark, "database"))).path
+    scheme, _, folder = str(ScratchFolder(spark, "database")).partition(":")
+    if scheme != "file":
+        raise ValueError(f"An embedded database needs a local folder; set {SETTINGS_PREFIX}url")
     spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
     # Derby ignores trailing spaces and compares UTF-16 units. UTF-8 bytes that end in a zero
     # byte compare by code point.

@@ -93,3 +93,10 @@ def test_the_database_is_taken_from_the_session_settings(spark, database):
     assert (configured.url, configured.connections) == (database.url, 3)
     assert configured.options == {"password": "made-up"}
     assert "made-up" not in repr(configured)
+
+
+def test_an_embedded_database_does_not_mistake_a_remote_folder_for_a_local_one(spark, tmp_path):
+    remote = patch("starmart.sources.database.ScratchFolder", return_value=f"hdfs://a{tmp_path}")
+    with remote, pytest.raises(ValueError, match="local folder"):
+        embedded_database(spark)
+    assert not list(tmp_path.iterdir())

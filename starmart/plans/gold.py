@@ -81,7 +81,7 @@ class Star:
         return []
 
     def reserved_keys(self, dimension: Dimension) -> Marker:
-        """The greatest key of an imported fact, whether or not a member has it."""
+        """The greatest key that no new member may take, even if no stored member has it."""
         return Marker(self.dimensions[dimension].folder, "reserved_keys")
 
     def read_dimensions(self) -> Dimensions:
@@ -131,7 +131,8 @@ class Star:
 
 def import_dimension(star: Star, dimension: Dimension, members: DataFrame) -> None:
     """Take over a dimension that was built elsewhere, with its keys as they are."""
-    star.dimensions[dimension].replace(with_derived(members, dimension))
+    undated = dict.fromkeys(star.reports_dated_by(dimension), F.lit(None).cast("string"))
+    star.dimensions[dimension].replace(with_derived(members, dimension).withColumns(undated))
 
 
 def import_star(star: Star, dimensions: Dimensions, facts: DataFrame) -> None:

@@ -9,6 +9,7 @@ from starmart.lake.scratch import discarding_steps, materialize
 from starmart.model import FACT_SCHEMA, Dimension, schema_with
 from starmart.operators.joins import join_lookups, lookup_join
 from starmart.operators.members import keys_by_id
+from starmart.operators.ordering import greatest_value
 from starmart.operators.star import Dimensions
 from starmart.plans.gold import Star
 
@@ -50,14 +51,16 @@ def repair_duplicate_members(star: Star) -> None:
     """Keep one row per id in each dimension, and point all facts at the rows that are kept.
 
     The facts are stored first, so a stop at any point leaves none pointing at a dropped row. A
-    star that needs no repair is not written.
+    dropped key is never given out again, and a star that needs no repair is not written.
     """
     members = star.read_dimensions()
     dropped = {}
 
     def find_surplus(dimension: Dimension) -> None:
         keys = materialize(dropped_keys(members[dimension], dimension))
-        if not keys.isEmpty():
+        greatest = greatest_value(keys, dimension.key)
+        if greatest is not None:
+            star.reserved_keys(dimension).record(greatest)
             dropped[dimension] = keys
 
     def drop_surplus(dimension: Dimension) -> None:

@@ -31,7 +31,7 @@ class StreamedStar(Star):
     """A star that remembers enough to merge rows that arrive late or are presented again.
 
     Members keep the label of the report that named them. Facts keep the micro-batch that stored
-    them. So it needs a folder of its own, apart from any star that batch jobs maintain.
+    them. So it needs a folder of its own; `import_star` can fill that from another star.
     """
 
     def __init__(self, spark: SparkSession, path: Location, schema: str = "gold"):
@@ -64,7 +64,7 @@ def merge_deliveries(star: StreamedStar, arrived: DataFrame, batch_name: str) ->
     refresh_dimensions(star, silver)
 
     def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        earlier = stored.where(F.col(_ARRIVAL) != batch_name)
+        earlier = stored.where(~F.col(_ARRIVAL).eqNullSafe(batch_name))
         return merge_latest(earlier, incoming, FACT_KEYS, "batch_no", partial_versions=True)
 
     star.size_partitions(silver)

@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starmart.model import SALES_COLUMNS, SALES_SCHEMA
+from starmart.model import DEALER, DIMENSIONS, FACT_KEYS, SALES_COLUMNS, SALES_SCHEMA
+from starmart.plans.gold import import_star
 from starmart.plans.warehouse import Warehouse
+from starmart.sources.datasets import STORED_FACT_SCHEMA
 
 HEADER = ",".join(SALES_COLUMNS)
 
@@ -55,6 +57,15 @@ def write_lines(path, lines):
     path.write_bytes("".join(f"{line}\n" for line in lines).encode())
 
 
+def import_small_star(star, dealers, dealer_keys):
+    """A star with the members of `sale()` under key 1, and one fact per given dealer key."""
+    member = sale() | dict.fromkeys(FACT_KEYS, 1)
+    dimensions = {each: frame(star.spark, [member], each.schema) for each in DIMENSIONS}
+    dimensions[DEALER] = frame(star.spark, dealers, DEALER.schema)
+    facts = [member | {DEALER.key: key} for key in dealer_keys]
+    import_star(star, dimensions, frame(star.spark, facts, STORED_FACT_SCHEMA))
+
+
 def bag(rows, *columns):
     """The rows of a DataFrame with their repeats: tuples, or plain values for one column."""
     collected = (rows.select(*columns) if columns else rows).collect()

@@ -2,24 +2,14 @@ from unittest.mock import patch
 
 import pytest
 
-from starmart.model import DATE, DEALER, DELIVERY_SCHEMA, DIMENSIONS, FACT_KEYS, LABEL, MODEL
+from starmart.model import DATE, DEALER, DELIVERY_SCHEMA, FACT_KEYS, LABEL, MODEL
 from starmart.operators.members import keys_for, latest_members, merge_members, next_key
 from starmart.plans import gold
 from starmart.plans.corrections import UNAPPLIED_TABLE, apply_corrections
 from starmart.plans.dealer_totals import DealerTotals
-from starmart.plans.gold import Star, import_star, refresh_star
+from starmart.plans.gold import Star, refresh_dimension, refresh_star
 from starmart.plans.repair import repair_duplicate_members
-from starmart.sources.datasets import STORED_FACT_SCHEMA
-from tests.helpers import bag, files_in, frame, restarted, sale, stopped_at
-
-
-def import_small_star(star, dealers, dealer_keys):
-    """A star with the members of `sale()` under key 1, and one fact per given dealer key."""
-    member = sale() | dict.fromkeys(FACT_KEYS, 1)
-    dimensions = {each: frame(star.spark, [member], each.schema) for each in DIMENSIONS}
-    dimensions[DEALER] = frame(star.spark, dealers, DEALER.schema)
-    facts = [member | {DEALER.key: key} for key in dealer_keys]
-    import_star(star, dimensions, frame(star.spark, facts, STORED_FACT_SCHEMA))
+from tests.helpers import bag, files_in, frame, import_small_star, restarted, sale, stopped_at
 
 
 @pytest.mark.parametrize(("keys", "first_free"), [([], 1), ([1, 9], 10), ([-4], -3)])
@@ -120,6 +110,14 @@ def test_a_stopped_repair_leaves_no_fact_without_its_member(warehouse):
     assert files_in(star.folder) == repaired
 
 
+def test_a_key_that_a_repair_dropped_is_not_given_out_again(spark, warehouse):
+    star = warehouse.star
+    import_small_star(star, [("D1", "a", 3), ("D1", "b", 4)], [3])
+    repair_duplicate_members(star)
+    refresh_dimension(star, DEALER, frame(spark, [sale(dealer_id="D2")]))
+    assert bag(star.dimensions[DEALER].read()) == {("D1", "a", 3): 1, ("D2", "Acme", 5): 1}
+
+
 def test_dealer_totals_survive_a_stop_and_a_repeated_batch(spark, warehouse):
     totals = DealerTotals(warehouse.star)
     totals.start_from(frame(spark, [sale(), sale(), sale(date_id="XY999"), sale(dealer_id=None)]))

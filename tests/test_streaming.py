@@ -10,7 +10,16 @@ from starmart.model import DEALER, DELIVERY_SCHEMA, SALES_SCHEMA
 from starmart.streaming import intake, totals
 from starmart.streaming.feed import Feed
 from starmart.streaming.star import StreamedStar, track_deliveries, track_dimension
-from tests.helpers import HEADER, bag, csv_line, frame, sale, write_lines, write_parquet
+from tests.helpers import (
+    HEADER,
+    bag,
+    csv_line,
+    frame,
+    import_small_star,
+    sale,
+    write_lines,
+    write_parquet,
+)
 
 
 @pytest.fixture
@@ -136,3 +145,10 @@ def test_the_latest_delivery_wins_although_it_is_split_or_overtaken(feed, star):
     follow(feed, lambda: track_deliveries(feed, star), arrivals, DELIVERY_SCHEMA)
     expected = {("split", 2): 2, ("overtaken", 3): 1, (None, 2): 1, ("alone", 1): 1}
     assert bag(star.read_joined(), DEALER.id, "batch_no") == expected
+
+
+def test_a_stream_can_carry_on_from_an_imported_star(feed, star):
+    import_small_star(star, [("D1", "stale", 1), ("D2", "kept", 2)], [1, 2])
+    write_parquet(feed.path / "1.parquet", [sale(batch_no=1, revenue=7)], DELIVERY_SCHEMA)
+    track_deliveries(feed, star).awaitTermination()
+    assert bag(star.read_joined(), "dealer_name", "revenue") == {("Acme", 7): 1, ("kept", 100): 1}

@@ -1,20 +1,18 @@
 """Joins of many rows to a lookup table, whatever its size and however skewed the keys."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.sizing import fits_broadcast, shuffle_partitions
 
-# Beyond the 100 most frequent keys, none holds more than 1% of the rows.
-_SALTED_KEYS = 100
 _SAMPLE_FRACTION = 0.01
-_SALTS_PER_PARTITION = 8
-_PUSHED_VALUES = 1000
-
-_SALT = "_salt"
-_TICKET = "_ticket"
+# A key is hot if it fills more than a quarter of a partition, so there are at most four for each.
+_HOT_KEYS_PER_PARTITION = 4
+_PUSHED_RANGES = 64
 
 
 def lookup_join(
@@ -28,83 +26,99 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows` to a table with at most one row per key, as a left, inner, semi or anti join.
 
-    A lookup that is known to be small is broadcast. Otherwise both sides are shuffled, and the
-    rows of hot keys are spread over all tasks. Those keys are found in a sample of `rows`, or of
-    `keys_from` if that has the same keys and is cheaper to scan. The sample decides only where a
-    row is joined, never whether it is.
+    A lookup that is known to be small is broadcast. Of a larger one, only the rows of hot keys
+    are, so the many rows that have those keys are joined where they lie, and only the others are
+    shuffled. Hot keys are found in a sample of `rows`, or of `keys_from` if that has the same keys
+    and is cheaper to scan. The sample decides only where a row is joined, never whether it is.
 
-    With `null_safe`, a null key matches a null key.
+    Both sides may be evaluated more than once. With `null_safe`, a null key matches a null key.
     """
-    keys_from = rows if keys_from is None else keys_from
-    return _join(rows, lookup, list(on), how, null_safe, keys_from).drop(_TICKET)
+    if fits_broadcast(lookup):
+        return _join(rows, F.broadcast(lookup), on, how, null_safe)
+    (hot_hashes,) = _hot_key_hashes(rows if keys_from is None else keys_from, [on])
+    return _split_join(rows, lookup, on, how, null_safe, hot_hashes)
 
 
 def join_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
-    """Join `rows` to several lookup tables, each on the column that it is listed under."""
-    joined = rows
+    """Join `rows` to several lookup tables, each on the column that it is listed under.
+
+    One pass over `rows` finds the hot keys of all the lookups that are too large to broadcast.
+    """
+    large = [column for column, lookup in lookups.items() if not fits_broadcast(lookup)]
+    hot_hashes = dict(zip(large, _hot_key_hashes(rows, [[column] for column in large])))
     for column, lookup in lookups.items():
-        joined = _join(joined, lookup, [column], how, null_safe=False, keys_from=rows)
-    return joined.drop(_TICKET)
+        if column in large:
+            rows = _split_join(rows, lookup, [column], how, False, hot_hashes[column])
+        else:
+            rows = _join(rows, F.broadcast(lookup), [column], how, False)
+    return rows
 
 
 def restrict_to(rows: DataFrame, values: DataFrame) -> DataFrame:
     """Keep the rows that have one of the distinct `values`, a single column; null matches null.
 
-    A short list becomes a filter, with which the scan skips files and row groups, or which a
-    database evaluates itself. A longer one is joined.
+    However many values there are, a few ranges that cover them become a filter, with which the
+    scan skips files and row groups, or which a database evaluates itself. A join does the rest.
     """
-    (column,) = values.columns
-    listed = [value for (value,) in values.take(_PUSHED_VALUES + 1)]
-    if len(listed) > _PUSHED_VALUES:
-        return lookup_join(rows, values, [column], "left_semi", null_safe=True)
-    wanted = F.col(column).isin([value for value in listed if value is not None])
-    return rows.where(wanted | F.col(column).isNull() if None in listed else wanted)
-
-
-def _join(
+    (name,) = values.columns
+    column = F.col(name)
+    ranges = (
+        values.repartitionByRange(_PUSHED_RANGES, column)
+        .groupBy(F.spark_partition_id(), column.isNull())
+        .agg(F.min(column).alias("low"), F.max(column).alias("high"))
+        .select("low", "high")
+        .collect()
+    )
+    spans = sorted((low, high) for low, high in ranges if low is not None)
+    conditions = [column.isin([low for low, high in spans if low == high])]
+    conditions += [column.between(low, high) for low, high in spans if low != high]
+    if len(spans) < len(ranges):
+        conditions.append(column.isNull())
+    covered = rows.where(reduce(or_, conditions))
+    return lookup_join(covered, values, [name], "left_semi", null_safe=True)
+
+
+def _split_join(
     rows: DataFrame,
     lookup: DataFrame,
-    keys: list[str],
+    keys: Sequence[str],
     how: str,
     null_safe: bool,
-    keys_from: DataFrame,
+    hot_hashes: list[int],
 ) -> DataFrame:
-    if fits_broadcast(lookup):
-        lookup = F.broadcast(lookup)
-    elif hot_hashes := _hot_key_hashes(keys_from, keys):
-        # A row of a hot key gets one of many salts, and its lookup row gets all of them.
-        salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        own_salts = F.when(F.xxhash64(*keys).isin(hot_hashes), salts).otherwise(1)
-        rows = _with_tickets(rows).withColumn(_SALT, F.pmod(_TICKET, own_salts))
-        lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), own_salts - 1)))
-        keys = [*keys, _SALT]
+    if not hot_hashes:
+        return _join(rows, lookup, keys, how, null_safe)
+    # Equal keys have equal hashes only if they have the same types.
+    is_hot = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    is_hot = is_hot.isin(hot_hashes)
+    cold = _join(rows.where(~is_hot), lookup, keys, how, null_safe)
+    hot = _join(rows.where(is_hot), F.broadcast(lookup.where(is_hot)), keys, how, null_safe)
+    return cold.union(hot)
+
 
+def _join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, null_safe: bool
+) -> DataFrame:
     theirs = {key: f"_lookup_{key}" for key in keys}
     condition = [
         F.col(key).eqNullSafe(F.col(other)) if null_safe else F.col(key) == F.col(other)
         for key, other in theirs.items()
     ]
-    joined = rows.join(lookup.withColumnsRenamed(theirs), condition, how)
-    return joined.drop(_SALT, *theirs.values())
-
-
-def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
-    """The hashes of the keys that would fill more than a quarter of a partition on their own."""
-    sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_SAMPLE_FRACTION, seed=0)
-    largest = sample.rollup("key_hash").count().orderBy(F.desc("count")).take(_SALTED_KEYS + 1)
-    counts = dict(largest)
-    fair_share = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    return [key_hash for key_hash, count in counts.items() if count > max(1, fair_share / 4)]
-
-
-def _with_tickets(rows: DataFrame) -> DataFrame:
-    """Give every row a number to salt it by, which differs even between exact copies.
-
-    Rows may reach a repeated task in another order. If they were then salted differently, some
-    would be joined twice and others never, so each partition is put in a fixed order first.
-    """
-    if _TICKET in rows.columns:
-        return rows
-    # A hash skips nulls, so it is also told where they are.
-    ordered = rows.sortWithinPartitions(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)))
-    return ordered.withColumn(_TICKET, F.hash(F.monotonically_increasing_id()))
+    return rows.join(lookup.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]:
+    """For each key, the hashes of all its values that are hot."""
+    if not keys:
+        return []
+    most = _HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    hashes = F.array(*[F.xxhash64(*columns) for columns in keys]).alias("hashes")
+    sample = rows.select(hashes).sample(_SAMPLE_FRACTION, seed=0)
+    cells = sample.select(F.posexplode("hashes").alias("key_no", "key_hash"))
+    counted = cells.groupingSets([["key_no", "key_hash"], []], "key_no", "key_hash").count()
+    largest = counted.orderBy(F.desc("count")).take(most * len(keys) + 1)
+
+    counts = {(key_no, key_hash): count for key_no, key_hash, count in largest}
+    least = max(1, counts.pop((None, None), 0) / len(keys) / most)
+    hot = [cell for cell, count in counts.items() if count > least]
+    return [[key_hash for no, key_hash in hot if no == key_no] for key_no in range(len(keys))]

@@ -1,8 +1,11 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.lake.scratch import materialize
 from starmart.operators.joins import join_lookups, lookup_join, restrict_to
+from tests.conftest import spark_settings
 from tests.helpers import bag, frame, plan_of
 
 
@@ -24,42 +27,57 @@ def test_a_small_lookup_is_broadcast(skewed, lookup):
     assert "BroadcastHashJoin" in plan_of(lookup_join(skewed, lookup, ["key"]))
 
 
-def test_a_large_lookup_is_not_broadcast(spark, skewed):
-    large = spark.range(10**9).toDF("key")
-    assert "Broadcast" not in plan_of(lookup_join(skewed, large, ["key"], "left_semi"))
+def test_a_large_lookup_is_not_broadcast(spark):
+    even, large = spark.range(60_000).toDF("key"), spark.range(10**9).toDF("key")
+    assert "Broadcast" not in plan_of(lookup_join(even, large, ["key"], "left_semi"))
+
+
+def test_only_the_hot_rows_of_a_large_lookup_are_broadcast(spark, skewed):
+    plan = plan_of(lookup_join(skewed, spark.range(10**9).toDF("key"), ["key"], "left_semi"))
+    _, broadcast = plan.split("BroadcastExchange")
+    assert re.search(r"Filter xxhash64\(id#\d+L, 42\) IN \(-?\d+,-?\d+\)", broadcast)
 
 
 @pytest.mark.parametrize("null_safe", [False, True])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salting_does_not_change_the_result(like_a_cluster, skewed, lookup, how, null_safe):
+def test_splitting_does_not_change_the_result(like_a_cluster, skewed, lookup, how, null_safe):
     theirs = lookup.withColumnRenamed("key", "other")
     equal = skewed.key.eqNullSafe(theirs.other) if null_safe else skewed.key == theirs.other
     plain = skewed.join(F.broadcast(theirs), equal, how).drop("other")
-    salted = lookup_join(skewed, lookup, ["key"], how, null_safe=null_safe)
-    assert bag(salted) == bag(plain)
+    split = lookup_join(skewed, lookup, ["key"], how, null_safe=null_safe)
+    assert bag(split) == bag(plain)
 
 
-@pytest.mark.parametrize("input_partitions", [1, 32])
-def test_copies_of_a_hot_key_are_shared_among_tasks(
-    like_a_cluster, skewed, lookup, input_partitions
-):
-    rows = skewed.coalesce(input_partitions).withColumn("second_key", F.col("key"))
+def test_copies_of_a_hot_key_stay_spread_over_the_tasks(like_a_cluster, skewed, lookup):
+    rows = skewed.withColumn("second_key", F.col("key"))
     joined = join_lookups(rows, {"key": lookup, "second_key": lookup.toDF("second_key", "again")})
     per_task = bag(joined.withColumn("task", F.spark_partition_id()), "found", "again", "task")
     hot_rows = [count for (*found, _), count in per_task.items() if found == ["hot", "hot"]]
     assert sum(hot_rows) == 20_000
-    assert max(hot_rows) < 20_000 / 4
+    assert max(hot_rows) == 20_000 / 32
+
 
+def test_every_one_of_many_hot_keys_stays_spread(spark, like_a_cluster):
+    rows = spark.range(0, 600_000, numPartitions=8).select((F.col("id") % 200).alias("key"))
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        joined = lookup_join(rows, spark.range(200).toDF("key"), ["key"], "inner")
+        placed = joined.select("key", F.spark_partition_id().alias("task"))
+        tasks = placed.groupBy("key").agg(F.size(F.collect_set("task")).alias("tasks"))
+        assert bag(tasks, "tasks") == {8: 200}
 
-def test_rows_go_to_the_same_tasks_in_whatever_order_they_come(spark, like_a_cluster, lookup):
-    def routes(values):
-        rows = frame(spark, [(0, *pair) for pair in values], "key bigint, a int, b int").coalesce(1)
-        return bag(lookup_join(rows, lookup, ["key"]).withColumn("task", F.spark_partition_id()))
 
-    values = [pair for n in range(1500) for pair in ((n, None), (None, n), (7, 7))]
-    first_attempt = routes(values)
-    assert len({row[-1] for row in first_attempt}) > 1
-    assert routes(reversed(values)) == first_attempt
+def test_a_hot_key_matches_a_key_of_another_width(spark, like_a_cluster, skewed):
+    narrow = frame(spark, [(0,)], "key int")
+    assert lookup_join(skewed, narrow, ["key"], "left_semi").count() == 20_000
+
+
+def test_a_filter_on_a_large_join_reaches_every_scan(like_a_cluster, skewed, lookup):
+    rows = materialize(skewed.withColumns({"amount": F.hash("key"), "unused": F.lit("text")}))
+    joined = lookup_join(rows, lookup, ["key"]).where("amount > 5").select("found")
+    with spark_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(joined)
+    assert plan.count("GreaterThan(amount,5)") == plan.count("FileScan") == 2
+    assert "Sort [xxhash64" not in plan and "unused" not in plan
 
 
 def test_a_short_list_of_values_reaches_the_scan(spark, skewed):
@@ -71,3 +89,10 @@ def test_a_short_list_of_values_reaches_the_scan(spark, skewed):
 def test_a_long_list_of_values_is_not_cut_short(spark):
     kept = restrict_to(spark.range(10_000), spark.range(0, 10_000, 2))
     assert bag(kept) == dict.fromkeys(range(0, 10_000, 2), 1)
+
+
+def test_a_long_list_of_values_reaches_the_scan_as_ranges(spark):
+    kept = restrict_to(materialize(spark.range(10_000)), spark.range(3_000, 5_000))
+    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        assert "GreaterThanOrEqual(id,3000)" in plan_of(kept)
+    assert kept.count() == 2_000

@@ -42,7 +42,7 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once and return them as a Parquet scan.
 
     This cuts the lineage, fixes values that could differ between evaluations, and tells the
@@ -52,7 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     steps = _steps_of_job.get()
     if steps is not None:
         steps.append(folder)
-    rows.write.parquet(str(folder), mode="append")
+    rows.write.parquet(str(folder), mode="append", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 
@@ -70,3 +70,14 @@ def discarding_steps() -> Iterator[None]:
         _steps_of_job.reset(token)
         for folder in steps:
             folder.discard()
+
+
+@contextmanager
+def keeping_last_step() -> Iterator[None]:
+    """Like `discarding_steps`, for a block whose last materialized step is its result."""
+    outer = _steps_of_job.get()
+    with discarding_steps():
+        yield
+        result = _steps_of_job.get().pop()
+    if outer is not None:
+        outer.append(result)

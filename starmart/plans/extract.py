@@ -4,11 +4,10 @@ import logging
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.lake.layers import Layer
-from starmart.lake.tables import VersionedTable
 from starmart.model import LABEL, SALES_FIELDS
 from starmart.operators.ordering import greatest_value
 from starmart.sources.database import Database
@@ -69,7 +68,47 @@ class DatabaseSource:
         return self.database.read(self.table, SALES_FIELDS, LABEL, in_range)
 
 
-def extract(source: Source, mark: VersionedTable, bronze: Layer) -> int | None:
+class Mark(Protocol):
+    """Where the extract keeps its high-water mark: a `VersionedTable`, or a `DatabaseMark`."""
+
+    @property
+    def version(self) -> int:
+        """The number of the last extract whose mark was stored, or any number up to the next."""
+
+    def read(self) -> DataFrame:
+        """Rows of `last_load`, of which the greatest counts."""
+
+    def replace(self, rows: DataFrame) -> None:
+        """Store a new mark."""
+
+
+@dataclass(frozen=True)
+class DatabaseMark:
+    """A mark that is kept in a control table of the source database, for extracts to `bronze`."""
+
+    database: Database
+    table: str
+    bronze: Layer
+
+    @property
+    def version(self) -> int:
+        """An extract lies wholly above the mark until it is finished, so any of its rows tells."""
+        last = max(self.bronze.extracts(), default=0)
+        row, mark = self.bronze.read([last]).select(LABEL).first(), self._label()
+        is_finished = row is not None and mark is not None and row[LABEL] <= mark
+        return last if is_finished else max(last - 1, 0)
+
+    def read(self) -> DataFrame:
+        return _as_marks(self.database.spark, self._label())
+
+    def replace(self, rows: DataFrame) -> None:
+        self.database.set_everywhere(self.table, "last_load", greatest_mark(rows))
+
+    def _label(self) -> str | None:
+        return self.database.greatest(self.table, "last_load")
+
+
+def extract(source: Source, mark: Mark, bronze: Layer) -> int | None:
     """Copy the rows above the mark to bronze, then raise the mark to the highest label copied.
 
     Returns the number of the extract, or None if there was nothing new and nothing was written.
@@ -86,12 +125,16 @@ def extract(source: Source, mark: VersionedTable, bronze: Layer) -> int | None:
         log.info("No rows above the mark %r", low)
         return None
     bronze.write_extract(number, source.rows_between(low, high))
-    mark.replace(mark.spark.range(0, 1, numPartitions=1).select(F.lit(high).alias("last_load")))
+    mark.replace(_as_marks(bronze.spark, high))
     log.info("Extract %d copied the labels above %r up to %r", number, low, high)
     return number
 
 
-def finished_extracts(mark: VersionedTable, bronze: Layer) -> list[int]:
+def finished_extracts(mark: Mark, bronze: Layer) -> list[int]:
     """The extracts in bronze whose mark was stored, so that no retry will replace them."""
     last = mark.version
     return [number for number in bronze.extracts() if number <= last]
+
+
+def _as_marks(spark: SparkSession, label: str | None) -> DataFrame:
+    return spark.range(0, 1, numPartitions=1).select(F.lit(label).cast("string").alias("last_load"))

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import pairwise
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,10 @@ SETTINGS_PREFIX = "spark.starmart.jdbc."
 # Amounts tend to be multiples of 100. Their remainders by a small prime are spread evenly.
 _SCATTER_PRIME = 251
 _ROW_NO = "row_no"
+# Databases whose VARCHAR is limited to a code page, by their name in a JDBC address.
+_UNICODE_TEXT_TYPES = {"sqlserver": "NVARCHAR({length})", "sap": "NVARCHAR({length})"}
+# The SQL states with which the common databases answer a query on a table that does not exist.
+_NO_SUCH_TABLE = {"42S02", "42P01", "42X05", "42704", "S0002"}
 
 
 @dataclass(frozen=True)
@@ -28,22 +33,25 @@ class Database:
 
     `options` are JDBC connection properties, such as user and password. At most `connections`
     tasks use the database at a time. `text_type` declares a text column for `{length}` UTF-16
-    units. `exact_order` turns `{text}` into an expression that compares by code point, trailing
-    spaces included; the default suits a binary collation that does not pad.
+    units; by default it is the type that holds all of Unicode in that kind of database.
+    `exact_order` turns `{text}` into an expression that compares by code point, trailing spaces
+    included; the default suits a binary collation that does not pad.
     """
 
     spark: SparkSession
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
-    text_type: str = "VARCHAR({length})"
+    text_type: str | None = None
     exact_order: str = "{text}"
 
     def create_table(self, table: str, fields: Sequence[Field]) -> None:
         """Create a table without key or constraints, unless it exists."""
         try:
             self.execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
-        except Py4JJavaError:
+        except Py4JJavaError as error:
+            if not self._is_missing_table(error.java_exception):
+                raise
             columns = [f"{self._quoted(column.name)} {self._sql_type(column)}" for column in fields]
             self.execute(f"CREATE TABLE {table} ({', '.join(columns)})")
 
@@ -89,6 +97,14 @@ class Database:
         with closing(self._dialect.createConnectionFactory(options).apply(-1)) as connection:
             connection.createStatement().execute(statement)
 
+    def set_everywhere(self, table: str, column: str, text: str) -> None:
+        """Set a text column in every row of a control table, adding a row if there is none."""
+        quoted, value = self._quoted(column), self._literal(text)
+        if self.query(f"SELECT COUNT(*) AS row_count FROM {table}").first()[0]:
+            self.execute(f"UPDATE {table} SET {quoted} = {value}")
+        else:
+            self.execute(f"INSERT INTO {table} ({quoted}) VALUES ({value})")
+
     def query(self, statement: str) -> DataFrame:
         """Have the database answer a statement with a small result, and read it in one task."""
         reader = self.spark.read.format("jdbc").options(**self.options)
@@ -179,13 +195,21 @@ class Database:
             for low, high in pairwise(prime * part // parts for part in range(parts + 1))
         ]
 
+    def _is_missing_table(self, error) -> bool:
+        from_database = is_instance_of(
+            self.spark.sparkContext._gateway, error, "java.sql.SQLException"
+        )
+        return from_database and error.getSQLState() in _NO_SUCH_TABLE
+
     def _insert(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.option("numPartitions", self.connections)
         writer.jdbc(self.url, table, mode=mode, properties=dict(self.options))
 
     def _sql_type(self, column: Field) -> str:
         if isinstance(column, TextField):
-            return self.text_type.format(length=2 * column.max_length)
+            vendor = self.url.split(":")[1]
+            text_type = self.text_type or _UNICODE_TEXT_TYPES.get(vendor, "VARCHAR({length})")
+            return text_type.format(length=2 * column.max_length)
         return column.data_type.simpleString()
 
     def _quoted(self, column: str) -> str:

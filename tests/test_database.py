@@ -2,11 +2,12 @@ from collections import Counter
 from unittest.mock import patch
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from starmart.model import LABEL, SALES_FIELDS
-from starmart.plans.extract import DatabaseSource, greatest_mark
+from starmart.model import LABEL, MARK_FIELDS, MARK_SCHEMA, SALES_FIELDS
+from starmart.plans.extract import DatabaseMark, DatabaseSource, greatest_mark
 from starmart.plans.load import load_files
 from starmart.plans.refresh import refresh_silver
 from starmart.sources.database import (
@@ -83,6 +84,36 @@ def test_files_go_through_a_database_table_into_silver(database, table, warehous
     assert greatest_mark(warehouse.mark.read()) == "D2 "
 
 
+@pytest.mark.parametrize("marks", [[], [("A",), (None,)]], ids=["no row", "two rows"])
+def test_a_mark_in_the_database_survives_a_stop_after_the_copy(
+    spark, database, table, warehouse, marks
+):
+    source, mark_table = DatabaseSource(database, table), f"{table}_mark"
+    database.append(frame(spark, marks, MARK_SCHEMA), mark_table, MARK_FIELDS)
+    warehouse.mark = DatabaseMark(database, mark_table, warehouse.bronze)
+    for first, second in (("B", "C"), ("D", "O'Neil")):
+        source.append(frame(spark, [sale(date_id=first)]))
+        with stopped_at(Database, "set_everywhere"):
+            refresh_silver(warehouse, source)
+        source.append(frame(spark, [sale(date_id=second)]))
+        refresh_silver(warehouse, source)
+    assert bag(warehouse.silver.read(), LABEL) == dict.fromkeys(["B", "C", "D", "O'Neil"], 1)
+    assert bag(database.query(f"SELECT * FROM {mark_table}")) == {"O'Neil": max(len(marks), 1)}
+
+
+def test_only_a_missing_table_is_created(database):
+    executed = patch.object(Database, "execute", autospec=True, side_effect=Database.execute)
+    with executed as statements, pytest.raises(Py4JJavaError):
+        database.create_table("no valid name", SALES_FIELDS)
+    assert statements.call_count == 1
+
+
+def test_text_columns_hold_unicode_where_varchar_does_not(spark):
+    # The address is made up for the test, and nothing connects to it.
+    server = Database(spark, "jdbc:sqlserver://db.example")
+    assert server._sql_type(SALES_FIELDS[0]) == "NVARCHAR(400)"
+
+
 def test_the_database_is_taken_from_the_session_settings(spark, database):
     session = spark.newSession()
     assert configured_database(session) is None

@@ -41,7 +41,8 @@ def contamination(documents, benchmark, size=10):
                 if window in owners:
                     hit.update(range(start, start + length))
                     items |= owners[window] - {None}
-        yield doc_id, len(words), len(hit), len(items), digest(sorted(map(str, items)), ","), bool(hit)
+        items_digest = digest(sorted(map(str, items)), ",")
+        yield doc_id, len(words), len(hit), len(items), items_digest, bool(hit)
 
 
 def strong_secrets(documents):

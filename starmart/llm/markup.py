@@ -34,8 +34,9 @@ _CONTENT_TAGS = frozenset(["article", "main"])
 
 _ATTRIBUTES = r"""(?:[^<>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
-    rf"<(?:!--.*?(?:-->|\Z)|(?P<unread>{_UNREAD})(?![\w-]){_ATTRIBUTES}(?<!/)>"
-    rf".*?(?:</(?P=unread)\s*>|\Z)|(?P<slash>/?)(?P<tag>[a-z][\w:-]*+)(?P<attributes>{_ATTRIBUTES})>"
+    r"<(?:!--.*?(?:-->|\Z)"
+    rf"|(?P<unread>{_UNREAD})(?![\w-]){_ATTRIBUTES}(?<!/)>.*?(?:</(?P=unread)\s*>|\Z)"
+    rf"|(?P<slash>/?)(?P<tag>[a-z][\w:-]*+)(?P<attributes>{_ATTRIBUTES})>"
     r"|[!?][^<>]*+>)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
@@ -51,9 +52,9 @@ class Element:
 
     node: int
     parent: "Element | None" = None
-    tag: str = ""
     depth: int = 0
     is_furniture: bool = False
+    in_furniture: bool = False
     in_content: bool = False
     children: Counter = field(default_factory=Counter)
 
@@ -149,16 +150,16 @@ class _OpenPage:
             return parent
         style = " ".join([tag, *names])
         parent.children[style] += 1
-        is_content = tag in _CONTENT_TAGS
-        is_site_header = not parent.in_content and "header" in (tag, *names)
-        is_furniture = is_site_header or "hidden" in names or not _FURNITURE.isdisjoint([tag, *names])
+        words = {tag, *names}
+        is_site_header = "header" in words and not parent.in_content
+        is_furniture = is_site_header or "hidden" in words or not words.isdisjoint(_FURNITURE)
         return Element(
             node=signed_hash(f"{parent.node} {style} {parent.children[style]}"),
             parent=parent,
-            tag=tag,
             depth=parent.depth + 1,
-            is_furniture=tag != "main" and (is_furniture or parent.is_furniture),
-            in_content=is_content or parent.in_content,
+            is_furniture=is_furniture,
+            in_furniture=tag != "main" and (is_furniture or parent.in_furniture),
+            in_content=tag in _CONTENT_TAGS or parent.in_content,
         )
 
 

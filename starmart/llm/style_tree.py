@@ -131,49 +131,59 @@ def _kept_leaves(described: DataFrame, noisy: DataFrame) -> DataFrame:
     return by_layout.select("layout", kept.leaf.alias("kept_leaves"))
 
 
-def _describe(html: str, host: str) -> tuple:
-    """A page as the tree needs it. Its leaves come in the order of their credit, most first."""
+def _describe(html: str, host: str) -> dict:
+    """A page as the tree needs it. A leaf stands for the text directly inside a container.
+
+    Pages with the same `layout` have the same leaves, in the order of their credit, most first.
+    """
     blocks = read_blocks(html, host or html, _MAX_DEPTH)
-    marks_content = any(block.element.in_content and not block.element.is_furniture for block in blocks)
     by_leaf: dict[int, list[Block]] = defaultdict(list)
+    sizes: dict[int, Counter[int]] = defaultdict(Counter)
     for block in blocks:
         by_leaf[~block.element.node].append(block)
-
-    leaves, features, styles, credible_texts = [], [], {}, []
-    for leaf, own in by_leaf.items():
-        ancestors, share = _ancestors(own[0].element), _credit_share(own, marks_content)
-        sizes = Counter()
-        for block in own:
-            sizes[_feature(block.text)] += len(block.text)
-        features += [(leaf, feature, chars, chars * share) for feature, chars in sizes.items()]
-        styles |= {each.node: each.children for each in ancestors}
-        path = [leaf, *(each.node for each in ancestors)]
-        leaves.append((-share * sizes.total(), len(leaves), (leaf, path, share == 1)))
-        credible_texts += list(sizes) if share == 1 else []
-
-    leaves = [leaf for *_, leaf in sorted(leaves)]
-    return (
-        [block.text for block in blocks],
-        [~block.element.node for block in blocks],
-        signed_hash(repr(leaves)),
-        signed_hash(repr((list(by_leaf), credible_texts))),
-        leaves,
-        [(node, signed_hash(repr(list(children.items())))) for node, children in styles.items()],
-        features,
-    )
+        sizes[~block.element.node][_feature(block.text)] += len(block.text)
+
+    shares = _credit_shares(by_leaf)
+    above = {leaf: _ancestors(own[0].element) for leaf, own in by_leaf.items()}
+    styles = {each.node: each.children for path in above.values() for each in path}
+    leaves = [
+        (leaf, [leaf, *(each.node for each in above[leaf])], shares[leaf] == 1)
+        for leaf in sorted(by_leaf, key=lambda leaf: -shares[leaf] * sizes[leaf].total())
+    ]
+    return {
+        "texts": [block.text for block in blocks],
+        "leaf_of_text": [~block.element.node for block in blocks],
+        "layout": signed_hash(repr(leaves)),
+        "content": signed_hash(repr([(leaf, shares[leaf] == 1 and sizes[leaf]) for leaf in sizes])),
+        "leaves": leaves,
+        "styles": [(node, signed_hash(repr(dict(children)))) for node, children in styles.items()],
+        "features": [
+            (leaf, feature, chars, chars * shares[leaf])
+            for leaf, features in sizes.items()
+            for feature, chars in features.items()
+        ],
+    }
 
 
 def _ancestors(element: Element | None) -> list[Element]:
     return [element, *_ancestors(element.parent)] if element else []
 
 
-def _credit_share(blocks: list[Block], page_marks_content: bool) -> float:
-    """How much the characters of the blocks of one container count."""
-    element = blocks[0].element
-    linked = sum(block.linked_chars for block in blocks) / sum(len(block.text) for block in blocks)
-    if element.is_furniture or linked > _MOSTLY_LINKS:
-        return _FURNITURE_CREDIT
-    return _OUTSIDE_CREDIT if page_marks_content and not element.in_content else 1.0
+def _credit_shares(by_leaf: dict[int, list[Block]]) -> dict[int, float]:
+    """How much a character of each leaf counts towards importance, by its markup alone."""
+    elements = {leaf: own[0].element for leaf, own in by_leaf.items() if not _is_mostly_links(own)}
+    plain = {leaf for leaf, element in elements.items() if not element.in_furniture}
+    # If everything lies in furniture, that is a wrapper, such as a form around the whole page.
+    plain = plain or {
+        leaf for leaf, each in elements.items() if each.children["p"] and not each.is_furniture
+    }
+    marked = {leaf for leaf in plain if elements[leaf].in_content}
+    shares = dict.fromkeys(by_leaf, _FURNITURE_CREDIT) | dict.fromkeys(plain, _OUTSIDE_CREDIT)
+    return shares | dict.fromkeys(marked or plain, 1.0)
+
+
+def _is_mostly_links(blocks: list[Block]) -> bool:
+    return sum(block.linked_chars - _MOSTLY_LINKS * len(block.text) for block in blocks) > 0
 
 
 def _feature(text: str) -> int:

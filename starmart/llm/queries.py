@@ -46,7 +46,9 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many of its words, and which items, it shares with `benchmark`."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents, benchmark = (
+        read_table(spark, data_dir, name) for name in ("documents", "benchmark")
+    )
     item_names = F.sort_array(F.col("item_ids").cast("array<string>"))
     return find_contamination(documents, benchmark).select(
         "doc_id",

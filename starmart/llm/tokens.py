@@ -116,7 +116,9 @@ def _is_plain_byte_bpe(settings: dict) -> bool:
         splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(map(model.get, extras))
-        and not any(token["rstrip"] or " " in token["content"] for token in settings["added_tokens"])
+        and not any(
+            token["rstrip"] or " " in token["content"] for token in settings["added_tokens"]
+        )
         and merged_ids == list(range(256, 256 + len(merged_ids)))
     )
 

@@ -106,7 +106,9 @@ def judge_urls(
     columns are ignored.
     """
     all_tokens = F.explode_outer(F.concat("host_tokens", "path_tokens")).alias("token")
-    weighted = lookup_join(tokens.select(*_PAGE, "host_tokens", all_tokens), model.weights, ["token"])
+    weighted = lookup_join(
+        tokens.select(*_PAGE, "host_tokens", all_tokens), model.weights, ["token"]
+    )
     odds = model.prior + F.zeroifnull(F.sum("weight"))
     probability = F.round(1 / (1 + F.exp(-odds)), 9).alias("block_probability")
     scores = store(weighted.groupBy(*_PAGE, "host_tokens").agg(probability))
@@ -181,7 +183,9 @@ def fit_url_model(
     the classes by their size, so that a rare token does not lean towards the smaller one.
     """
     labelled = labelled.where(F.col("blocked").isNotNull())
-    seen = labelled.select(F.explode(F.concat("host_tokens", "path_tokens")).alias("token"), "blocked")
+    seen = labelled.select(
+        F.explode(F.concat("host_tokens", "path_tokens")).alias("token"), "blocked"
+    )
     seeds = _as_rows(labelled, seed_words).withColumn("blocked", F.lit(True))
     by_class = [F.count_if("blocked").alias(BLOCK), F.count_if(~F.col("blocked")).alias(ALLOW)]
     counts = store(seen.union(seeds).groupBy("token").agg(*by_class))
@@ -193,7 +197,9 @@ def fit_url_model(
     def log_likelihood(name: str) -> Column:
         return F.log(F.col(name) / totals[name] + smoothing / sum(totals))
 
-    weights = counts.select("token", (log_likelihood(BLOCK) - log_likelihood(ALLOW)).alias("weight"))
+    weights = counts.select(
+        "token", (log_likelihood(BLOCK) - log_likelihood(ALLOW)).alias("weight")
+    )
     return UrlModel(weights, math.log((urls[BLOCK] + 1) / (urls[ALLOW] + 1)))
 
 

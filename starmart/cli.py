@@ -3,19 +3,24 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.estimates.price_index import like_for_like_index
 from starmart.estimates.segments import segment_dealers
-from starmart.model import DATE, LABEL, SALES_FIELDS
+from starmart.lake.compaction import TARGET_FILE_BYTES
+from starmart.model import DATE, DIMENSIONS, LABEL, MARK_FIELDS, SALES_FIELDS
 from starmart.operators.merge import union_all
 from starmart.plans.backfill import backfill
-from starmart.plans.corrections import apply_corrections
-from starmart.plans.extract import DatabaseSource, greatest_mark
+from starmart.plans.corrections import apply_corrections, retry_corrections
+from starmart.plans.extract import DatabaseMark, DatabaseSource, greatest_mark
+from starmart.plans.gold import Layout, import_star
 from starmart.plans.load import account_for_files, load_files, load_new_files
-from starmart.plans.refresh import refresh, refresh_silver, replace_silver
+from starmart.plans.refresh import compact_bronze, refresh, refresh_silver, replace_silver
 from starmart.plans.repair import repair_duplicate_members
+from starmart.plans.replay import replay
+from starmart.plans.rollback import merge_revocably, withdraw_delivery
 from starmart.plans.silver import query_silver
 from starmart.plans.warehouse import Warehouse
 from starmart.quality.extracts import backlog
@@ -24,7 +29,12 @@ from starmart.quality.rows import key_conflicts
 from starmart.quality.star import integrity, reconcile
 from starmart.reports import dealers, prices, sales
 from starmart.session import start_session
-from starmart.sources.database import SETTINGS_PREFIX, configured_database
+from starmart.sources.csv_files import HeaderRule
+from starmart.sources.database import SETTINGS_PREFIX, Database, configured_database
+from starmart.sources.datasets import Dataset
+
+_DIMENSIONS_BY_NAME = {dimension.name: dimension for dimension in DIMENSIONS}
+_MEGABYTE = 2**20
 
 SILVER_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "branch-units": sales.units_by_year_and_branch,
@@ -51,13 +61,15 @@ def _setup(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load the CSV files of a folder that are not loaded yet into the source table."""
-    rejected = warehouse.rejected_lines
+    rule = HeaderRule(dict(options.rename), options.allow_byte_order_mark)
+    rejected, ledger = warehouse.rejected_lines, warehouse.loaded_files
     if options.untracked:
-        load_files(options.path, _database_source(warehouse, options) or warehouse.source, rejected)
+        target = _database_source(warehouse, options) or warehouse.source
+        load_files(options.path, target, rejected, rule)
     elif options.database_table:
         raise SystemExit("Files that go into a database are not tracked; add --untracked")
     else:
-        load_new_files(options.path, warehouse.source, rejected, warehouse.loaded_files)
+        load_new_files(options.path, warehouse.source, rejected, ledger, rule=rule)
 
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -76,6 +88,37 @@ def _correct(warehouse: Warehouse, options: argparse.Namespace) -> None:
     apply_corrections(warehouse.star, warehouse.spark.read.parquet(options.path))
 
 
+def _retry_corrections(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Apply the corrections that were waiting for members which the star now has."""
+    retry_corrections(warehouse.star)
+
+
+def _deliver(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Merge numbered deliveries, with their new members, so that each can be withdrawn."""
+    merge_revocably(warehouse.star, warehouse.spark.read.parquet(options.path))
+
+
+def _withdraw(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Take back one delivery of `deliver`, restoring the facts that it replaced."""
+    withdraw_delivery(warehouse.star, options.batch_no)
+
+
+def _import_star(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Make a star that was built elsewhere the content of gold, with its rows and keys."""
+    snapshot = Dataset(warehouse.spark, options.path)
+    import_star(warehouse.star, snapshot.dimensions, snapshot.facts)
+
+
+def _replay(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Merge all of silver into gold again, or into one dimension. Corrections stay."""
+    replay(warehouse, _DIMENSIONS_BY_NAME.get(options.dimension))
+
+
+def _compact_bronze(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Rewrite the small files of bronze as few large ones."""
+    print(f"Replaced {compact_bronze(warehouse, options.target_mb * _MEGABYTE)} files")
+
+
 def _rebuild_silver(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Build silver anew from all of bronze."""
     replace_silver(warehouse)
@@ -119,13 +162,29 @@ def _sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return query_silver(warehouse.spark, warehouse.silver.folder, options.statement)
 
 
-def _database_source(warehouse: Warehouse, options: argparse.Namespace) -> DatabaseSource | None:
-    if not options.database_table:
-        return None
+def _database(warehouse: Warehouse) -> Database:
     database = configured_database(warehouse.spark)
     if database is None:
-        raise SystemExit(f"--database-table needs the Spark setting {SETTINGS_PREFIX}url")
-    return DatabaseSource(database, options.database_table)
+        raise SystemExit(f"A table in a database needs the Spark setting {SETTINGS_PREFIX}url")
+    return database
+
+
+def _database_source(warehouse: Warehouse, options: argparse.Namespace) -> DatabaseSource | None:
+    table = options.database_table
+    return DatabaseSource(_database(warehouse), table) if table else None
+
+
+def _keep_mark_in_database(warehouse: Warehouse, table: str) -> None:
+    database = _database(warehouse)
+    database.create_table(table, MARK_FIELDS)
+    warehouse.mark = DatabaseMark(database, table, warehouse.bronze)
+
+
+def _rename(argument: str) -> tuple[str, str]:
+    header_name, separator, column = argument.rpartition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError("expected HEADER=COLUMN")
+    return header_name, column
 
 
 def _source_rows(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -139,6 +198,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description="Run a vehicle sales warehouse.")
     parser.add_argument("warehouse", help="folder that holds all layers")
     parser.add_argument("--prefix", default="", help="put this before the catalog schema names")
+    for setting, default in asdict(Layout()).items():
+        name, purpose = f"--{setting.replace('_', '-')}", "layout of gold tables that are new"
+        parser.add_argument(name, type=int, default=default, metavar="N", help=purpose)
+    parser.set_defaults(database_mark=None)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable) -> argparse.ArgumentParser:
@@ -150,11 +213,23 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load)
     load.add_argument("path", help="a folder of CSV files, or with --untracked also one file")
     load.add_argument("--untracked", action="store_true", help="load even if loaded before")
+    load.add_argument(
+        "--rename", action="append", type=_rename, default=[], metavar="HEADER=COLUMN"
+    )
+    load.add_argument("--allow-byte-order-mark", action="store_true")
     update = command("refresh", _refresh)
     update.add_argument("--silver-only", action="store_true", help="stop before the star")
     late, pending = command("backfill", _backfill), command("backlog", _backlog)
-    command("correct", _correct).add_argument("path", help="Parquet: batch_no and a sale's columns")
-    command("rebuild-silver", _rebuild_silver)
+    for delivered in (command("correct", _correct), command("deliver", _deliver)):
+        delivered.add_argument("path", help="Parquet: batch_no and a sale's columns")
+    command("retry-corrections", _retry_corrections)
+    command("withdraw", _withdraw).add_argument("batch_no", type=int)
+    star_tables = "folder of stored_dim_<name>.parquet and stored_fact_sales.parquet"
+    command("import-star", _import_star).add_argument("path", help=star_tables)
+    command("replay", _replay).add_argument("--dimension", choices=_DIMENSIONS_BY_NAME)
+    rebuild = command("rebuild-silver", _rebuild_silver)
+    compact = command("compact-bronze", _compact_bronze)
+    compact.add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES // _MEGABYTE)
     command("repair-members", _repair_members)
     files, report, sql = command("files", _files), command("report", _report), command("sql", _sql)
     report.add_argument("name", choices=SILVER_REPORTS)
@@ -163,6 +238,8 @@ def _parser() -> argparse.ArgumentParser:
 
     for uses_source in (load, update, late, pending):
         uses_source.add_argument("--database-table", help="this table, over JDBC, is the source")
+    for uses_mark in (update, late, pending, rebuild, compact):
+        uses_mark.add_argument("--database-mark", help="this table, over JDBC, holds the mark")
     for has_result in (pending, files, report, sql, *audits):
         has_result.add_argument("--output", help="write all rows to this new Parquet folder")
         has_result.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
@@ -175,8 +252,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
 
-    warehouse = Warehouse(spark or start_session(), options.warehouse, options.prefix)
+    layout = Layout(options.labels_per_partition, options.member_partitions)
+    warehouse = Warehouse(
+        spark or start_session(), options.warehouse, options.prefix, layout=layout
+    )
     warehouse.set_up()
+    if options.database_mark:
+        _keep_mark_in_database(warehouse, options.database_mark)
     result = options.run(warehouse, options)
     if result is None:
         return

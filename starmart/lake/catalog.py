@@ -1,10 +1,12 @@
 """Registering Parquet folders in Spark's catalog, and describing what it holds."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.lake.paths import StoragePath
+from starmart.lake.paths import Location, StoragePath
 
 _FOLDER_PROPERTY = "starmart.folder"
 _VERSION_PROPERTY = "starmart.version"
@@ -22,35 +24,78 @@ def create_schema(spark: SparkSession, name: str, folder: StoragePath) -> None:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {sql_text(folder)}")
 
 
-def register_table(
-    spark: SparkSession,
-    name: str,
-    schema: StructType,
-    folder: StoragePath,
-    clauses: str,
-    version: int = 0,
-) -> int:
-    """Create an external table for a `version` of `folder` unless it exists.
+class CatalogEntry:
+    """The name under which readers find a table that is stored below `folder`.
 
-    Returns the version that the catalog's entry shows. A table of that name that was made for
-    anything else is never taken over.
+    One statement switches it from a version to the next, so a reader never sees a mix of two.
     """
-    if not spark.catalog.tableExists(name):
-        spark.sql(
-            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {clauses} TBLPROPERTIES "
-            f"('{_FOLDER_PROPERTY}' = {sql_text(folder)}, '{_VERSION_PROPERTY}' = {version})"
-        )
-        return version
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-    if properties.get(_FOLDER_PROPERTY) != str(folder):
-        raise ValueError(f"The table {name} exists, but it is not stored in {folder}")
-    spark.catalog.refreshTable(name)
-    return int(properties[_VERSION_PROPERTY])
 
+    def __init__(self, spark: SparkSession, name: str, schema: StructType, folder: StoragePath):
+        self.spark = spark
+        self.name = name
+        self.schema = schema
+        self.folder = folder
+        self.version = self._version_of(name)
+
+    def show_folder(self, version: int, location: Location) -> None:
+        """Make the name an external table of one folder."""
+        clause = f"LOCATION {sql_text(location)}"
+        if self.version is None:
+            self._create_table(self.name, clause, version)
+        else:
+            self.spark.sql(f"ALTER TABLE {self.name} SET {clause}")
+            self.spark.sql(f"ALTER TABLE {self.name} SET {self._properties(version)}")
+
+    def show_partitions(
+        self,
+        version: int,
+        columns: Sequence[str],
+        added: Mapping[tuple[int, ...], Location],
+        is_current: str,
+    ) -> None:
+        """Make the name a view of those partitions for which the SQL `is_current` holds.
+
+        They belong to a second table, to which the folders in `added` are first attached unseen.
+        The view has all of the partition `columns` but the first.
+        """
+        stored = f"{self.name}_partitions"
+        if self._version_of(stored) is None:
+            declared = ", ".join(f"{column} BIGINT" for column in columns)
+            self._create_table(
+                stored, f"PARTITIONED BY ({declared}) LOCATION {sql_text(self.folder)}"
+            )
+        if added:
+            partitions = [
+                f"PARTITION ({', '.join(map('{} = {}'.format, columns, values))}) "
+                f"LOCATION {sql_text(location)}"
+                for values, location in added.items()
+            ]
+            self.spark.sql(f"ALTER TABLE {stored} ADD IF NOT EXISTS {' '.join(partitions)}")
+
+        shown = ", ".join(f"`{name}`" for name in (*self.schema.names, *columns[1:]))
+        query = f"SELECT {shown} FROM {stored} WHERE {is_current}"
+        if self.version is None:
+            self.spark.sql(f"CREATE VIEW {self.name} {self._properties(version)} AS {query}")
+        else:
+            self.spark.sql(f"ALTER VIEW {self.name} AS {query}")
+            self.spark.sql(f"ALTER VIEW {self.name} SET {self._properties(version)}")
+
+    def _version_of(self, name: str) -> int | None:
+        """None if there is no such entry. One that was made for anything else is not taken over."""
+        if not self.spark.catalog.tableExists(name):
+            return None
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        if properties.get(_FOLDER_PROPERTY) != str(self.folder):
+            raise ValueError(f"The table {name} exists, but it is not stored in {self.folder}")
+        return int(properties[_VERSION_PROPERTY])
+
+    def _create_table(self, name: str, clauses: str, version: int = 0) -> None:
+        columns, properties = self.schema.toDDL(), self._properties(version)
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {clauses} {properties}")
 
-def record_version(spark: SparkSession, name: str, version: int) -> None:
-    """Note that a table's entry now shows this version."""
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = {version})")
+    def _properties(self, version: int) -> str:
+        folder = sql_text(self.folder)
+        return f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {folder}, '{_VERSION_PROPERTY}' = {version})"
 
 
 def describe_table(spark: SparkSession, name: str) -> DataFrame:

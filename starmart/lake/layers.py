@@ -1,63 +1,158 @@
 """The bronze and silver layers: plain Parquet folders that any Spark job can read by path."""
 
+import uuid
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from starmart.functions.dates import label_block
+from starmart.functions.dates import LABEL_BLOCKS, label_block
+from starmart.lake.markers import Marker
 from starmart.lake.paths import Location, StoragePath
-from starmart.lake.tables import empty_frame
+from starmart.lake.tables import empty_frame, partition_numbers
 from starmart.model import schema_with
 
 EXTRACT = "extract_no"
 BLOCK = "label_block"
 
+Block = tuple[int, int]
+
+
+def is_in_blocks(blocks: Collection[Block]) -> Column:
+    """True in the given folders, each a pair of extract and block number. Others are not read."""
+    numbers = [extract * LABEL_BLOCKS + block for extract, block in blocks]
+    return (F.col(EXTRACT) * LABEL_BLOCKS + F.col(BLOCK)).isin(numbers)
+
 
 class Layer:
     """Sales in folders `extract_no=N/label_block=M`, as Snappy Parquet.
 
     The first level lets a run write, retry and pass on its own rows without touching older
-    ones. The second lets a backfill rewrite a few labels of a very large extract.
+    ones. The second lets a backfill rewrite a few labels of a very large extract. Micro-batches
+    of streams are numbered -1, -2 and so on, so that they never collide with an extract.
     """
 
     def __init__(self, spark: SparkSession, path: Location, schema: StructType):
         self.spark = spark
         self.folder = StoragePath(spark, path)
         self.schema = schema
+        self._swaps = self.folder / "_swaps"
+        self._decided_swap = Marker(self.folder, "decided_swap")
+        self._finished_swap = Marker(self.folder, "finished_swap")
 
     def extracts(self) -> list[int]:
         """The numbers of the extracts that have a folder, in ascending order."""
-        names = (name.partition("=") for name in self.folder.child_names())
-        return sorted(int(number) for column, _, number in names if column == EXTRACT)
+        return [number for number in self._numbers() if number >= 0]
+
+    def micro_batches(self) -> list[int]:
+        """The negative numbers of the micro-batches, earliest first."""
+        return [number for number in reversed(self._numbers()) if number < 0]
+
+    def blocks(self) -> list[Block]:
+        """The extract and block number of every folder."""
+        return _blocks_below(self.folder)
 
     def read(self, extracts: Collection[int] | None = None) -> DataFrame:
-        """The rows of the given extracts, or of all."""
+        """The rows of the given extracts or micro-batches, or of all."""
         return self.read_with_partitions(extracts).drop(EXTRACT, BLOCK)
 
     def read_with_partitions(self, extracts: Collection[int] | None = None) -> DataFrame:
-        """Like `read`, with the two partition columns. Other extracts are not even listed."""
-        schema = schema_with(self.schema, **{EXTRACT: LongType(), BLOCK: LongType()})
-        numbers = self.extracts() if extracts is None else extracts
-        if not numbers:
-            return empty_frame(self.spark, schema)
-        folders = [str(self.folder / f"{EXTRACT}={number}") for number in numbers]
-        return self.spark.read.schema(schema).option("basePath", str(self.folder)).parquet(*folders)
+        """Like `read`, with the two partition columns. Other extracts are not even listed.
+
+        A swap that stopped halfway is read as if it had been finished.
+        """
+        rows = self._scan(self.folder, extracts)
+        if swap := self._open_swap():
+            staying = rows.where(~is_in_blocks(_blocks_below(swap / "new")))
+            return staying.unionByName(self._scan(swap / "new", extracts))
+        return rows
 
     def write_extract(self, number: int, rows: DataFrame) -> None:
         """Store one extract without a shuffle, replacing what an earlier attempt left of it."""
-        self._overwrite(rows, self.folder / f"{EXTRACT}={number}", [BLOCK], "static")
+        self.finish_swap()
+        self._write(rows, self.folder / f"{EXTRACT}={number}", [BLOCK])
+
+    def write_micro_batch(self, name: str, rows: DataFrame) -> None:
+        """Add the rows under the next free number, unless a micro-batch of this name has one."""
+        self.finish_swap()
+        claim, proof = Marker(self.folder, f"micro_batches/{name}"), f"_{name}"
+        if claim.value and (self.folder / f"{EXTRACT}={-claim.value}" / proof).exists():
+            return
+        staged = self.folder / f"_arriving-{uuid.uuid4().hex}"
+        self._write(rows, staged, [BLOCK])
+        (staged / proof).touch()
+        number = min(self.micro_batches(), default=0) - 1
+        claim.record(-number)
+        staged.move_to(self.folder / f"{EXTRACT}={number}")
+
+    def replace_blocks(self, rows: DataFrame, emptied: Collection[Block] = ()) -> None:
+        """Make `rows`, which carry their `extract_no`, the whole content of their blocks.
+
+        Blocks in `emptied` lose their rows even if they get none. The new folders are written in
+        full beside the layer before any is swapped in, and the old ones are kept there.
+        """
+        self.finish_swap()
+        number = len(self._swaps.child_names()) + 1
+        new = self._swaps / f"{number:06d}/new"
+        self._write(rows, new, [EXTRACT, BLOCK])
+        for block in emptied:
+            _folder_of(new, block).make_folder()
+        self._decided_swap.record(number)
+        self.finish_swap()
 
-    def replace_blocks(self, rows: DataFrame) -> None:
-        """Make `rows`, which carry their `extract_no`, the whole content of their blocks."""
-        self._overwrite(rows, self.folder, [EXTRACT, BLOCK], "dynamic")
+    def finish_swap(self) -> None:
+        """Complete a swap that stopped halfway. A writer does so before it reads the layer."""
+        if swap := self._open_swap():
+            for block in _blocks_below(swap / "new"):
+                new, current = _folder_of(swap / "new", block), _folder_of(self.folder, block)
+                if current.exists():
+                    current.move_to(_folder_of(swap / "old", block))
+                if new.child_names():
+                    new.move_to(current)
+            self._finished_swap.record(int(swap.name))
 
-    def _overwrite(
-        self, rows: DataFrame, folder: StoragePath, partitions: list[str], scope: str
-    ) -> None:
+    def superseded_folders(self) -> list[str]:
+        """Folders that no current row lives in, for a retention job to remove."""
+        finished = self._finished_swap.value or 0
+        return [str(self._swaps / f"{number:06d}/old") for number in range(1, finished + 1)]
+
+    def _open_swap(self) -> StoragePath | None:
+        decided = self._decided_swap.value
+        is_open = decided is not None and decided != self._finished_swap.value
+        return self._swaps / f"{decided:06d}" if is_open else None
+
+    def _numbers(self) -> list[int]:
+        swap = self._open_swap()
+        roots = [self.folder, swap / "new"] if swap else [self.folder]
+        return sorted({number for root in roots for number in partition_numbers(root, EXTRACT)})
+
+    def _scan(self, root: StoragePath, extracts: Collection[int] | None) -> DataFrame:
+        schema = schema_with(self.schema, **{EXTRACT: LongType(), BLOCK: LongType()})
+        present = set(partition_numbers(root, EXTRACT))
+        numbers = sorted(present if extracts is None else present.intersection(extracts))
+        if not numbers:
+            return empty_frame(self.spark, schema)
+        base = str(root)
+        folders = [f"{base}/{EXTRACT}={number}" for number in numbers]
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
+
+    def _write(self, rows: DataFrame, folder: StoragePath, partitions: list[str]) -> None:
         (
             rows.withColumn(BLOCK, label_block())
             .select(*self.schema.names, *partitions)
-            .write.option("partitionOverwriteMode", scope)
+            .write.option("partitionOverwriteMode", "static")
             .parquet(str(folder), mode="overwrite", partitionBy=partitions, compression="snappy")
         )
+
+
+def _blocks_below(root: StoragePath) -> list[Block]:
+    return [
+        (extract, block)
+        for extract in partition_numbers(root, EXTRACT)
+        for block in partition_numbers(root / f"{EXTRACT}={extract}", BLOCK)
+    ]
+
+
+def _folder_of(root: StoragePath, block: Block) -> StoragePath:
+    return root / f"{EXTRACT}={block[0]}/{BLOCK}={block[1]}"

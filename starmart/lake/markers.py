@@ -27,8 +27,8 @@ class Marker:
 class Progress(Marker):
     """The last of a numbered series of loads that has reached a folder."""
 
-    def __init__(self, folder: StoragePath):
-        super().__init__(folder, "progress")
+    def __init__(self, folder: StoragePath, series: str = "progress"):
+        super().__init__(folder, series)
 
     def pending(self, numbers: Iterable[int]) -> list[int]:
         """Those of the given loads that are still to come."""

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import copy
 import os
+import re
 
 from pyspark.sql import SparkSession
 
+_AUTHORITY = re.compile(r"^[^:/]+:(//[^/]*)?")
+
 
 class StoragePath:
     """A file or folder, accessed through Hadoop so that HDFS and object stores work alike."""
 
     def __init__(self, spark: SparkSession, path: Location):
-        hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._gateway = spark.sparkContext._gateway
+        hadoop_path = self._java("org.apache.hadoop.fs.Path")
         given = hadoop_path(str(path))
         self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = hadoop_path(self._files.makeQualified(given).toString())
@@ -51,7 +55,17 @@ class StoragePath:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        return self._names_of(self._files.listStatus(self._path))
+
+    def file_names(self) -> list[str]:
+        """The sorted relative paths of all files below this folder, hidden and empty ones too."""
+        iterators = self._java("org.apache.hadoop.util.functional.RemoteIterators")
+        found = iterators.toList(self._files.listFiles(self._path, True)).toArray()
+        statuses = self._gateway.new_array(
+            self._java("org.apache.hadoop.fs.FileStatus"), len(found)
+        )
+        self._java("java.lang.System").arraycopy(found, 0, statuses, 0, len(found))
+        return self._names_of(statuses)
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -60,6 +74,23 @@ class StoragePath:
         """Create an empty marker file, unless it is there already."""
         self._files.createNewFile(self._path)
 
+    def move_to(self, target: StoragePath) -> None:
+        """Rename this path to one that does not exist yet."""
+        target.parent.make_folder()
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self} to {target}")
+
+    def _names_of(self, statuses) -> list[str]:
+        """A listing crosses from the JVM as one text, not as a call for each entry."""
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = self._java("scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+        depth = self._path.depth()
+        listed = joined.split("\0") if joined else []
+        return sorted(_AUTHORITY.sub("", path).split("/", depth + 1)[-1] for path in listed)
+
+    def _java(self, class_name: str):
+        return getattr(self._gateway.jvm, class_name)
+
     def _at(self, hadoop_path) -> StoragePath:
         other = copy.copy(self)
         other._path = hadoop_path

@@ -8,15 +8,16 @@ Each table has one writer at a time.
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from starmart.lake.catalog import record_version, register_table, sql_text
+from starmart.lake.catalog import CatalogEntry
 from starmart.lake.paths import Location, StoragePath
-from starmart.sizing import is_fragmented
+from starmart.sizing import in_one_task_if_small, is_fragmented
 
 _FILES_PER_TASK = 8
 _LANES = 4
@@ -38,8 +39,14 @@ def read_folders(spark: SparkSession, schema: StructType, *folders: Location) ->
     return spark.read.schema(schema).parquet(*map(str, folders))
 
 
+def partition_numbers(folder: StoragePath, column: str) -> list[int]:
+    """The numbers of the subfolders that are named `column=number`, in ascending order."""
+    names = (name.partition("=") for name in folder.child_names())
+    return sorted(int(number) for found, _, number in names if found == column)
+
+
 class AppendTable:
-    """A table that grows by one subfolder, or part, per load."""
+    """A table that grows by one subfolder, or part, per load. Only whole parts can be seen."""
 
     def __init__(
         self, spark: SparkSession, path: Location, schema: StructType, name: str | None = None
@@ -50,20 +57,24 @@ class AppendTable:
         self.name = name
 
     def append(self, rows: DataFrame, part: str | None = None) -> None:
-        """Add rows. Writing a named part again replaces it, which makes a retry harmless.
+        """Add rows. Writing a named part again supersedes it, which makes a retry harmless.
 
         Columns beyond the table's own are stored too, and `read_files` can ask for them.
         """
         typed = {column.name: F.col(column.name).cast(column.dataType) for column in self.schema}
-        folder = self.folder / (part or f"rows-{uuid.uuid4().hex}")
-        rows.withColumns(typed).write.parquet(str(folder), mode="overwrite")
-        (folder / _COMPLETE).touch()
+        started = [_write_number(name) for name in self.folder.child_names() if name != _COMPLETE]
+        folder = self.folder / f"{max(started, default=0) + 1:09d}-{part or uuid.uuid4().hex}"
+        rows.withColumns(typed).write.parquet(str(folder))
+        self.commit(folder)
+
+    def commit(self, folder: StoragePath) -> None:
+        """Declare a written part complete. Until then, no reader sees any of it."""
+        (self.folder / _COMPLETE / folder.name).touch()
         self.register()
 
     def parts(self) -> list[str]:
         """The names of the parts that were written to their end."""
-        names = self.folder.child_names()
-        return [name for name in names if (self.folder / name / _COMPLETE).exists()]
+        return list(_newest_of_each_part(self._complete_folders()))
 
     def read(self) -> DataFrame:
         """All rows, through the catalog if the table has a name."""
@@ -72,19 +83,38 @@ class AppendTable:
         self.register()
         return self.spark.table(self.name)
 
-    def read_files(
-        self, parts: Collection[str] | None = None, schema: StructType | None = None
-    ) -> DataFrame:
-        """The rows of the given parts, or of all complete ones."""
-        folders = [self.folder / part for part in (self.parts() if parts is None else parts)]
-        return read_folders(self.spark, schema or self.schema, *folders)
+    def read_files(self, schema: StructType | None = None) -> DataFrame:
+        """All rows, with the table's own columns or with the given ones."""
+        base, names = str(self.folder), _newest_of_each_part(self._complete_folders()).values()
+        return read_folders(
+            self.spark, schema or self.schema, *[f"{base}/{name}" for name in names]
+        )
 
     def register(self) -> None:
-        """Create or refresh the catalog entry."""
-        if self.name is not None:
+        """Create the catalog entry if it is missing and add the parts that it lacks."""
+        if self.name is None:
+            return
+        entry = CatalogEntry(self.spark, self.name, self.schema, self.folder)
+        complete = self._complete_folders()
+        version = max(map(_write_number, complete), default=0)
+        if entry.version != version:
             self.folder.make_folder()
-            clauses = f"OPTIONS (recursiveFileLookup true) LOCATION {sql_text(self.folder)}"
-            register_table(self.spark, self.name, self.schema, self.folder, clauses)
+            current = set(_newest_of_each_part(complete).values())
+            new = [name for name in current if _write_number(name) > (entry.version or 0)]
+            superseded = [0, *(_write_number(name) for name in complete if name not in current)]
+            is_current = f"write_no <= {version} AND write_no NOT IN ({_listed(superseded)})"
+            added = {(_write_number(name),): self.folder / name for name in new}
+            entry.show_partitions(version, ["write_no"], added, is_current)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that no current row lives in, for a retention job to remove."""
+        current = set(_newest_of_each_part(self._complete_folders()).values())
+        newest = max(current, default="")
+        names = self.folder.child_names()
+        return [str(self.folder / name) for name in names if name < newest and name not in current]
+
+    def _complete_folders(self) -> list[str]:
+        return (self.folder / _COMPLETE).child_names()
 
 
 class VersionedTable:
@@ -118,7 +148,9 @@ class VersionedTable:
         """Make `rows`, which may be derived from this table, its whole content."""
         typed = self._typed(rows)
         # Rows that are added to the stored ones add files, so now and then they are compacted.
-        self._store((typed.hint("rebalance") if is_fragmented(self.read()) else typed).write)
+        if self.version and is_fragmented(self.read()):
+            typed = typed.hint("rebalance")
+        self.commit(self._write(typed.write))
 
     def commit(self, folder: StoragePath) -> None:
         """Declare a written version complete. Until then, readers see the one before."""
@@ -130,10 +162,11 @@ class VersionedTable:
         version = self.version
         if self.name is None or version == self._registered_version:
             return
-        known_version = self._create_entry(version)
-        if known_version < version:
-            self._point_entry_at([folder for _, folder in self._complete_versions(known_version)])
-            record_version(self.spark, self.name, version)
+        entry = CatalogEntry(self.spark, self.name, self.schema, self.folder)
+        if entry.version == version:
+            self.spark.catalog.refreshTable(self.name)
+        else:
+            self._point_entry_at(entry, version)
         self._registered_version = version
 
     def superseded_folders(self) -> list[str]:
@@ -147,11 +180,9 @@ class VersionedTable:
         for number, name in sorted(((int(match[1]), match[0]) for match in matches), reverse=True):
             yield number, self.folder / name
 
-    def _complete_versions(self, above: int = 0) -> Iterator[tuple[int, StoragePath]]:
+    def _complete_versions(self) -> Iterator[tuple[int, StoragePath]]:
         """Complete versions, newest first, back to the last one that holds the whole table."""
         for number, folder in self._versions():
-            if number <= above:
-                return
             if (folder / _COMPLETE).exists():
                 yield number, folder
                 if not folder.name.endswith(_PARTIAL):
@@ -160,31 +191,25 @@ class VersionedTable:
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 
-    def _store(self, writer: DataFrameWriter, suffix: str = "") -> None:
+    def _write(self, writer: DataFrameWriter, suffix: str = "") -> StoragePath:
         last_started = next((number for number, _ in self._versions()), 0)
         folder = self.folder / f"v{last_started + 1:06d}{suffix}"
         writer.parquet(str(folder))
-        self.commit(folder)
+        return folder
 
-    def _create_entry(self, version: int) -> int:
+    def _point_entry_at(self, entry: CatalogEntry, version: int) -> None:
         location = self.folder / f"v{version:06d}"
         if not version:
             location.make_folder()
-        clauses = f"LOCATION {sql_text(location)}"
-        return register_table(self.spark, self.name, self.schema, self.folder, clauses, version)
-
-    def _point_entry_at(self, newest_first: list[StoragePath]) -> None:
-        self._alter(f"SET LOCATION {sql_text(newest_first[0])}")
-
-    def _alter(self, change: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} {change}")
+        entry.show_folder(version, location)
 
 
 class PartitionedTable(VersionedTable):
     """A versioned table in which an update rewrites only the partitions that it touches.
 
-    `partition_of()` is a row's partition, a non-null whole number, which the catalog table shows
-    as `partition_column`. A partition lives in the newest version that holds it.
+    `partition_of()` is a row's partition, a non-null whole number, which the catalog shows as
+    `partition_column`. A partition lives in the newest version that holds it, and the table's name
+    is a view of just those folders.
     """
 
     def __init__(
@@ -208,32 +233,29 @@ class PartitionedTable(VersionedTable):
         return rows.drop(self.partition_column)
 
     def partitions(self) -> list[int]:
-        """The partitions that hold rows."""
-        self.register()
-        return sorted(int(name.partition("=")[2]) for name in self._registered_partitions())
+        """The partitions that have a folder."""
+        return sorted(self._homes())
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that `rows` belong in."""
-        return sorted(row[0] for row in rows.select(self.partition_of()).distinct().collect())
+        numbers = in_one_task_if_small(rows).select(self.partition_of()).distinct()
+        return sorted(number for (number,) in numbers.collect())
 
     def replace(self, rows: DataFrame) -> None:
-        self._store(self._writer(rows, gather=True))
+        self.commit(self._write(self._writer(rows, gather=True)))
 
     def replace_partitions(self, partitions: Collection[int], rows: DataFrame) -> None:
-        """Make `rows`, which fill exactly these partitions, their content; keep all others."""
-        gather = len(partitions) > _FILES_PER_TASK or is_fragmented(self.read(partitions))
-        self._store(self._writer(rows, gather), _PARTIAL)
+        """Make `rows`, which all belong in these partitions, their content; keep all others."""
+        gather = len(partitions) > _FILES_PER_TASK or is_fragmented(self._scan(partitions))
+        folder = self._write(self._writer(rows, gather), _PARTIAL)
+        for emptied in set(partitions).difference(partition_numbers(folder, self.partition_column)):
+            (folder / f"{self.partition_column}={emptied}").make_folder()
+        self.commit(folder)
 
     def superseded_folders(self) -> list[str]:
-        live = self._partition_folders([folder for _, folder in self._complete_versions()])
-        current = self.version
-        return [
-            str(path)
-            for number, folder in self._versions()
-            if number < current
-            for partition, path in self._partition_folders([folder]).items()
-            if str(live.get(partition)) != str(path)
-        ]
+        current, live = self.version, {path for _, path in self._homes().values()}
+        older = [folder for number, folder in self._versions() if number < current]
+        return [path for old in older for path in self._paths_in(old).values() if path not in live]
 
     def _writer(self, rows: DataFrame, gather: bool) -> DataFrameWriter:
         """With `gather`, rows are shuffled so that they end up in few files.
@@ -246,34 +268,43 @@ class PartitionedTable(VersionedTable):
             placed = laned.hint("rebalance", self.partition_column, "_lane").drop("_lane")
         return placed.write.partitionBy(self.partition_column)
 
-    def _create_entry(self, version: int) -> int:
-        schema = StructType([*self.schema, StructField(self.partition_column, LongType())])
-        clauses = f"PARTITIONED BY ({self.partition_column}) LOCATION {sql_text(self.folder)}"
-        return register_table(self.spark, self.name, schema, self.folder, clauses)
+    def _scan(self, partitions: Collection[int]) -> DataFrame:
+        paths = [path for partition, (_, path) in self._homes().items() if partition in partitions]
+        return read_folders(self.spark, self.schema, *paths)
 
-    def _registered_partitions(self) -> set[str]:
-        return {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+    def _paths_in(self, version: StoragePath) -> dict[int, str]:
+        stem = f"{version}/{self.partition_column}="
+        return {each: f"{stem}{each}" for each in partition_numbers(version, self.partition_column)}
 
-    def _partition_folders(self, newest_first: list[StoragePath]) -> dict[str, StoragePath]:
-        """The newest folder of each partition in these versions, by its `column=value` name."""
+    def _homes(self) -> dict[int, tuple[int, str]]:
+        """The version that each partition lives in, and its path there."""
         return {
-            name: version / name
-            for version in reversed(newest_first)
-            for name in version.child_names()
-            if "=" in name
+            partition: (number, path)
+            for number, folder in reversed(list(self._complete_versions()))
+            for partition, path in self._paths_in(folder).items()
         }
 
-    def _point_entry_at(self, newest_first: list[StoragePath]) -> None:
-        folders = self._partition_folders(newest_first)
-        known = self._registered_partitions()
-        added = [
-            f"PARTITION ({name}) LOCATION {sql_text(folders[name])}"
-            for name in folders.keys() - known
-        ]
-        if added:
-            self._alter(f"ADD {' '.join(added)}")
-        for name in folders.keys() & known:
-            self._alter(f"PARTITION ({name}) SET LOCATION {sql_text(folders[name])}")
-        if not newest_first[-1].name.endswith(_PARTIAL):
-            for name in known - folders.keys():
-                self._alter(f"DROP PARTITION ({name})")
+    def _point_entry_at(self, entry: CatalogEntry, version: int) -> None:
+        added, by_version = {}, defaultdict(list)
+        for partition, (number, path) in self._homes().items():
+            by_version[number].append(partition)
+            if number > (entry.version or 0):
+                added[number, partition] = path
+        is_current = " OR ".join(
+            f"version_no = {number} AND {self.partition_column} IN ({_listed(partitions)})"
+            for number, partitions in by_version.items()
+        )
+        columns = ["version_no", self.partition_column]
+        entry.show_partitions(version, columns, added, is_current or "false")
+
+
+def _write_number(folder_name: str) -> int:
+    return int(folder_name.partition("-")[0])
+
+
+def _newest_of_each_part(oldest_first: list[str]) -> dict[str, str]:
+    return {name.partition("-")[2]: name for name in oldest_first}
+
+
+def _listed(numbers: Collection[int]) -> str:
+    return ", ".join(map(str, numbers))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.lake.scratch import materialize
@@ -62,47 +62,40 @@ def next_key(stored: DataFrame, dimension: Dimension, reserved: int | None = Non
     return max(taken, default=0) + 1
 
 
+def with_fresh_keys(new: DataFrame, dimension: Dimension, first_key: int) -> DataFrame:
+    """Give new members consecutive keys in the order of their ids.
+
+    So a retry or another cluster assigns the same keys however the rows are partitioned.
+    """
+    if fits_broadcast(new):
+        place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(dimension.id))
+        numbered = new.coalesce(1).withColumn(dimension.key, place.cast("bigint"))
+    else:
+        numbered = with_row_number(new, [dimension.id], dimension.key)
+    return numbered.withColumn(dimension.key, F.col(dimension.key) + (first_key - 1))
+
+
 def assign_keys(
     incoming: DataFrame, stored: DataFrame, dimension: Dimension, reserved: int | None = None
 ) -> DataFrame:
-    """Give each incoming member its surrogate key, and tell in `is_new` whether it had none.
-
-    New members get consecutive keys in the order of their ids, so a retry or another cluster
-    assigns the same keys however the rows are partitioned.
-    """
+    """Give each incoming member its surrogate key, and tell in `is_new` whether it had none."""
     looked_up = incoming.join(keys_for(incoming, stored, dimension), dimension.id, "left")
-    flagged = looked_up.withColumn("is_new", F.col(dimension.key).isNull())
-    numbered = with_row_number(flagged, [F.desc("is_new"), dimension.id], "_place")
-    fresh_key = F.col("_place") + (next_key(stored, dimension, reserved) - 1)
-    return numbered.withColumn(dimension.key, F.coalesce(dimension.key, fresh_key)).drop("_place")
-
-
-def merge_members(
-    stored: DataFrame,
-    incoming: DataFrame,
-    dimension: Dimension,
-    *,
-    ordered_by: Sequence[str] = (),
-    reserved: int | None = None,
+    flagged = materialize(looked_up.withColumn("is_new", F.col(dimension.key).isNull()))
+    new = with_fresh_keys(flagged.where("is_new"), dimension, next_key(stored, dimension, reserved))
+    return flagged.where(~F.col("is_new")).unionByName(new)
+
+
+def changed_members(
+    stored: DataFrame, incoming: DataFrame, dimension: Dimension, ordered_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Merge members, one per id, into a stored dimension and return all its rows.
+    """The rows that incoming members, one per id, add to a stored dimension or change in it.
 
-    Every stored row of an incoming id takes the incoming attributes, new ids are added, and all
-    other rows stay. For members that arrive out of order, `ordered_by` names columns of both
-    sides that date a report; a stored report is then only replaced by a greater one. No new key
-    is at or below `reserved`.
+    Every stored row of an incoming id takes the incoming attributes and keeps its key; a new id
+    has a null key. For members that arrive out of order, `ordered_by` names columns of both sides
+    that date a report, and a stored report is then only replaced by a greater one.
     """
-    keyed = assign_keys(incoming, stored, dimension, reserved)
-    added = with_derived(keyed.where("is_new"), dimension).select(*stored.columns)
-
-    changing = [*ordered_by, *dimension.reported]
-    if not changing:
-        return stored.unionByName(added)
-
-    reports = keyed.where(~F.col("is_new")).select(dimension.id, F.struct(*changing).alias("_new"))
-    choose = F.greatest if ordered_by else F.coalesce
-    winner = choose(F.col("_new"), F.struct(*changing))
-    updated = lookup_join(stored, reports, [dimension.id]).withColumns(
-        {name: winner[name] for name in changing}
-    )
-    return updated.drop("_new").unionByName(added)
+    report = F.struct(dimension.id, *ordered_by, *dimension.reported)
+    known = stored.select(dimension.id, dimension.key, report.alias("_stored"))
+    is_news = report > F.col("_stored") if ordered_by else report != F.col("_stored")
+    changes = incoming.join(known, dimension.id, "left").where(F.isnull("_stored") | is_news)
+    return with_derived(changes, dimension).select(*stored.columns)

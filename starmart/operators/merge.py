@@ -41,6 +41,13 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
         raise ValueError(f"Several rows share a key: {repeated.asDict()}")
 
 
+def latest_versions(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Of every key, all the rows with its greatest `version`. Null ranks lowest."""
+    contenders = materialize(rows)
+    best = contenders.groupBy(*keys).agg(F.max(version).alias(version))
+    return lookup_join(contenders, best, [*keys, version], "left_semi", null_safe=True)
+
+
 def merge_latest(
     stored: DataFrame,
     incoming: DataFrame,
@@ -58,7 +65,5 @@ def merge_latest(
     rank = F.coalesce(F.col(version).cast("bigint"), F.lit(-(2**32))) * 2
     contested = with_keys_of(stored, incoming, keys).withColumn("_rank", rank)
     challengers = incoming.withColumn("_rank", rank if partial_versions else rank + 1)
-    contenders = materialize(contested.unionByName(challengers))
-    best = contenders.groupBy(*keys).agg(F.max("_rank").alias("_rank"))
-    winners = lookup_join(contenders, best, [*keys, "_rank"], "left_semi", null_safe=True)
+    winners = latest_versions(contested.unionByName(challengers), keys, "_rank")
     return without_keys_of(stored, incoming, keys).unionByName(winners.drop("_rank"))

@@ -2,23 +2,20 @@
 
 import logging
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from starmart.concurrency import map_together
-from starmart.functions.dates import LABEL_BLOCKS, label_block
-from starmart.lake.layers import BLOCK, EXTRACT, Layer
+from starmart.functions.dates import label_block
+from starmart.lake.layers import BLOCK, EXTRACT, Layer, is_in_blocks
 from starmart.lake.scratch import discarding_steps, materialize
 from starmart.lake.tables import VersionedTable
-from starmart.model import DIMENSIONS, LABEL, Dimension, schema_with
+from starmart.model import LABEL, schema_with
 from starmart.operators.joins import lookup_join, restrict_to
-from starmart.plans.corrections import merge_by_delivery
 from starmart.plans.extract import TableSource, finished_extracts, greatest_mark
-from starmart.plans.gold import Star, refresh_dimension
 from starmart.plans.refresh import refresh
+from starmart.plans.replay import replay_labels
 from starmart.plans.silver import enrich
 from starmart.plans.warehouse import Warehouse
 
@@ -43,6 +40,7 @@ def backfill(warehouse: Warehouse, sales: DataFrame | None = None) -> None:
     backfill_bronze(warehouse, sales)
 
     enriched, silver = enrich(warehouse.bronze.read()), warehouse.silver
+    silver.finish_swap()
     to_replay = warehouse.table(VersionedTable, "silver", "labels_to_replay", _LABEL_SCHEMA)
     short = _short_labels(_compare_labels(enriched, silver, silver.extracts()))
     if not short.isEmpty():
@@ -51,7 +49,7 @@ def backfill(warehouse: Warehouse, sales: DataFrame | None = None) -> None:
 
     labels = to_replay.read()
     if not labels.isEmpty():
-        _replay(warehouse.star, silver.read(), labels)
+        replay_labels(warehouse.star, silver.read(), labels)
         to_replay.replace(labels.limit(0))
 
 
@@ -61,6 +59,7 @@ def backfill_bronze(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     Returns each label's `upstream_rows` and `stored_rows` as they were beforehand. Labels above
     the mark are left to the next extract.
     """
+    warehouse.bronze.finish_swap()
     passed = sales.where(F.col(LABEL) <= F.lit(greatest_mark(warehouse.mark.read())))
     extracts = finished_extracts(warehouse.mark, warehouse.bronze)
     compared = _compare_labels(passed, warehouse.bronze, extracts)
@@ -88,30 +87,10 @@ def _copy_again(
     short: DataFrame, upstream: DataFrame, layer: Layer, extracts: Collection[int]
 ) -> None:
     """Rewrite only the blocks with short labels, keeping their other labels as they are."""
-    folder_no = F.col(EXTRACT) * LABEL_BLOCKS + F.col(BLOCK)
-    folders = short.withColumn(BLOCK, label_block()).select(folder_no).distinct()
-    touched = [number for (number,) in folders.collect()]
+    touched = short.select(EXTRACT, label_block()).distinct().collect()
     if touched:
-        stored = layer.read_with_partitions(extracts).where(folder_no.isin(touched))
+        stored = layer.read_with_partitions(extracts).where(is_in_blocks(touched))
         kept = lookup_join(stored, short.select(LABEL), [LABEL], "left_anti")
         copied = lookup_join(restrict_to(upstream, short.select(LABEL)), short, [LABEL], "inner")
         layer.replace_blocks(kept.drop(BLOCK).unionByName(copied))
         log.info("Rewrote %d blocks of %s", len(touched), layer.folder)
-
-
-def _replay(star: Star, silver: DataFrame, labels: DataFrame) -> None:
-    """Merge whole labels into the star again. Facts that a delivery has corrected stay."""
-    replayed = materialize(restrict_to(silver, labels))
-    map_together(star.spark, partial(_refresh_members, star, replayed, silver), DIMENSIONS)
-    merge_by_delivery(star, star.as_facts(replayed))
-
-
-def _refresh_members(
-    star: Star, replayed: DataFrame, silver: DataFrame, dimension: Dimension
-) -> None:
-    """Take names from a member's whole history, so that an old label brings back no old name."""
-    if dimension.reported:
-        members = materialize(replayed.select(dimension.id).distinct())
-        reports = silver.select(dimension.id, LABEL, *dimension.reported)
-        replayed = lookup_join(reports, members, [dimension.id], "left_semi")
-    refresh_dimension(star, dimension, replayed)

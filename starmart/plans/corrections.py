@@ -2,17 +2,19 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from starmart.lake.scratch import discarding_steps, materialize
-from starmart.model import DELIVERY_SCHEMA, FACT_KEYS
+from starmart.model import FACT_KEYS, FACT_SCHEMA, schema_with
 from starmart.operators.merge import merge_latest
 from starmart.operators.star import with_keys
 from starmart.plans.gold import Star
 from starmart.plans.upsert import merge_into
 
-UNAPPLIED_TABLE = "unapplied_corrections"
+# A fact table with this schema also records which corrections had to wait for their members.
+RETRIED_FACT_SCHEMA = schema_with(FACT_SCHEMA, retried=BooleanType())
 
 
 @discarding_steps()
@@ -22,15 +24,34 @@ def apply_corrections(star: Star, deliveries: DataFrame) -> None:
     A row applies if all four of its members are stored; the dimensions do not change. For each
     combination of keys, the rows of the greatest `batch_no` replace the facts. That is what
     merging the deliveries one by one would leave, but the table is rewritten once, and an old
-    delivery that is applied again undoes nothing. The rows of this call that do not apply are
-    set aside in the table `unapplied_corrections`.
+    delivery that is applied again undoes nothing.
+
+    Rows that do not apply wait in `star.waiting_corrections`. They are kept by delivery, so
+    other deliveries leave them alone and the same one again does not double them.
     """
-    keyed = materialize(with_keys(deliveries, star.read_dimensions()))
-    applies = F.least(*[F.col(key).isNotNull() for key in FACT_KEYS])
-    star.table(UNAPPLIED_TABLE, DELIVERY_SCHEMA).replace(keyed.where(~applies))
-    merge_by_delivery(star, star.complete(keyed.where(applies)))
+    _settle(star, materialize(with_keys(deliveries, star.read_dimensions())), retried=False)
+
+
+@discarding_steps()
+def retry_corrections(star: Star) -> None:
+    """Apply the waiting corrections whose members have been added meanwhile, if there are any."""
+    keyed = materialize(with_keys(star.waiting_corrections.read(), star.read_dimensions()))
+    if not keyed.where(_applies()).isEmpty():
+        _settle(star, keyed, retried=True)
 
 
 def merge_by_delivery(star: Star, facts: DataFrame) -> None:
     """Let facts replace those with the same keys, unless these come from a later delivery."""
     merge_into(star.facts, facts, partial(merge_latest, keys=FACT_KEYS, version="batch_no"))
+
+
+def _applies() -> Column:
+    return F.least(*[F.col(key).isNotNull() for key in FACT_KEYS])
+
+
+def _settle(star: Star, keyed: DataFrame, retried: bool) -> None:
+    """The facts come first, so a row stops waiting only once its merge has succeeded."""
+    applied = keyed.where(_applies()).withColumn("retried", F.lit(retried))
+    merge_by_delivery(star, star.complete(applied))
+    waiting = star.waiting_corrections
+    waiting.replace_partitions(waiting.partitions_of(keyed), keyed.where(~_applies()))

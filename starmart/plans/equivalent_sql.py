@@ -67,12 +67,42 @@ def joined(facts: str, prefix: str = "stored_dim") -> str:
     return f"{facts} {' '.join(joins)}"
 
 
-def refreshed_star(columns: str, silver: str, from_stored: bool) -> str:
-    """Columns of the joined star after the query `silver` was merged into it."""
-    dimensions = ", ".join(
+def _refreshed_dimensions(from_stored: bool) -> str:
+    return ", ".join(
         f"dim_{name} AS ({refreshed_dimension(name, 'silver', from_stored, from_stored)})"
         for name in _DIMENSIONS
     )
+
+
+def _latest_facts(columns: str, silver: str, contenders: str, where: str = "true") -> str:
+    """The stored star with the members of `silver`, in which facts of the greatest `turn` stand."""
+    return f"""
+    WITH silver AS MATERIALIZED ({silver}), {_refreshed_dimensions(True)},
+    contenders AS (
+        SELECT revenue, units_sold, {_KEYS}, batch_no, turn, status,
+               max(batch_no) OVER (PARTITION BY {_KEYS}) AS last_batch
+        FROM (
+            SELECT *, 0 AS turn, 'uncorrected' AS status FROM stored_fact_sales
+            UNION ALL BY NAME {contenders})
+    ),
+    facts AS (
+        FROM contenders WHERE {where}
+        QUALIFY 1 = rank() OVER (PARTITION BY {_KEYS} ORDER BY turn DESC, batch_no DESC)
+    )
+    SELECT {columns} FROM {joined('facts', 'dim')}
+    """
+
+
+def _has_members(*tables: str) -> str:
+    """Whether each of a row's four ids is in one of the tables, where {name} is the dimension."""
+    ids = " UNION ".join(f"SELECT {{name}}_id FROM {table}" for table in tables)
+    found = [f"{name}_id IN ({ids.format(name=name)})" for name in _DIMENSIONS]
+    return f"coalesce({' AND '.join(found)}, false)"
+
+
+def refreshed_star(columns: str, silver: str, from_stored: bool) -> str:
+    """Columns of the joined star after the query `silver` was merged into it."""
+    dimensions = _refreshed_dimensions(from_stored)
     same_keys = " AND ".join(
         f"s.{name}_dim_key IS NOT DISTINCT FROM i.{name}_dim_key" for name in _DIMENSIONS
     )
@@ -190,6 +220,39 @@ SELECT {_FACT_COLUMNS}, batch_no FROM contenders
 QUALIFY 1 = rank() OVER (PARTITION BY {_KEYS} ORDER BY batch_no DESC NULLS LAST)
 """
 
+_LOADED = f"SELECT *, 1 AS turn, 'uncorrected' AS status FROM ({keyed('silver', 'dim')})"
+_HAS_STORED_MEMBERS = _has_members("stored_dim_{name}")
+_HAS_LOADED_MEMBERS = _has_members("stored_dim_{name}", f"({PENDING_ROWS})")
+
+CORRECTED_AND_REPLAYED_STAR = _latest_facts(
+    f"{_IDS}, branch_name, dealer_name, revenue, units_sold, batch_no",
+    "FROM sales_data",
+    f"""{_LOADED} UNION ALL BY NAME
+    SELECT *, 2 AS turn FROM ({keyed('sales_increments')}) WHERE {_HAS_STORED_MEMBERS}""",
+)
+
+_FACTS_AFTER_RETRY = _latest_facts(
+    f"{_IDS}, revenue, units_sold, batch_no, status",
+    PENDING_ROWS,
+    f"""{_LOADED} UNION ALL BY NAME
+    SELECT *, 2 AS turn, if({_HAS_STORED_MEMBERS}, 'applied', 'retried') AS status
+    FROM ({keyed('sales_increments', 'dim')}) WHERE {_HAS_LOADED_MEMBERS}""",
+)
+
+CORRECTIONS_AFTER_RETRY = f"""
+FROM ({_FACTS_AFTER_RETRY})
+UNION ALL
+SELECT {_IDS}, revenue, units_sold, batch_no, 'waiting'
+FROM sales_increments WHERE NOT {_HAS_LOADED_MEMBERS}
+"""
+
+FACTS_WITHOUT_SECOND_DELIVERY = _latest_facts(
+    f"{_IDS}, revenue, units_sold, batch_no, last_batch IS NOT DISTINCT FROM 2 AS restored",
+    "FROM sales_increments",
+    f"SELECT *, 1 AS turn FROM ({keyed('silver', 'dim')})",
+    where="batch_no IS DISTINCT FROM 2",
+)
+
 _REPAIRED_KEYS = [
     f"""CASE WHEN f.{name}_dim_key IN (SELECT {name}_dim_key FROM stored_dim_{name}) THEN (
         SELECT min(twin.{name}_dim_key)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +14,11 @@ from starmart.functions.sales import revenue_per_unit
 from starmart.lake.catalog import create_schema
 from starmart.lake.markers import Marker, Progress
 from starmart.lake.paths import Location, StoragePath
-from starmart.lake.scratch import discarding_steps
+from starmart.lake.scratch import discarding_steps, materialize
 from starmart.lake.tables import PartitionedTable, VersionedTable
 from starmart.model import (
     DATE,
+    DELIVERY_SCHEMA,
     DIMENSIONS,
     FACT_KEYS,
     FACT_SCHEMA,
@@ -24,24 +26,47 @@ from starmart.model import (
     Dimension,
     schema_with,
 )
-from starmart.operators.members import latest_members, merge_members, with_derived
+from starmart.operators.members import (
+    changed_members,
+    latest_members,
+    next_key,
+    with_derived,
+    with_fresh_keys,
+)
 from starmart.operators.merge import require_unique
 from starmart.operators.star import Dimensions, with_keys, with_members
 from starmart.plans.upsert import upsert
-from starmart.sizing import estimated_bytes
+from starmart.sizing import in_one_task_if_small
 
 log = logging.getLogger(__name__)
 
-_PARTITION_BYTES = 128 * 2**20
-_MAX_LABELS_PER_PARTITION = 128
+# A run of keys is those that differ only in so many low bits.
+_RUN_BITS = 8
+_NO_DELIVERY = -(2**32)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How finely the gold tables are partitioned. A merge rewrites the partitions it touches.
+
+    Facts are partitioned by runs of `labels_per_partition` date keys. Branches and dealers, which
+    grow and are renamed, are dealt to `member_partitions` in short runs of keys, so that new
+    members land together. A table remembers the layout of its first write and keeps it.
+    """
+
+    labels_per_partition: int = 1
+    member_partitions: int = 256
+
+
+# Few, large partitions, for a warehouse that is loaded years at a time rather than daily.
+BULK_LAYOUT = Layout(labels_per_partition=128, member_partitions=8)
 
 
 class Star:
-    """The five gold tables, stored below `path` and registered in the catalog schema `schema`.
+    """The gold tables, stored below `path` and registered in the catalog schema `schema`.
 
-    Facts are partitioned by runs of date keys. New labels get consecutive keys, so a load
-    rewrites the newest partition and not the history. The first load fixes the length of a run:
-    over a hundred labels in a small warehouse, and a single one in a large warehouse.
+    Beside the `dimensions` and `facts`, there are the `waiting_corrections` whose members are
+    missing, and the `fact_history` from which a withdrawn delivery is undone.
     """
 
     def __init__(
@@ -50,13 +75,20 @@ class Star:
         path: Location,
         schema: str = "gold",
         fact_schema: StructType = FACT_SCHEMA,
+        layout: Layout = Layout(),
     ):
         self.spark = spark
         self.folder = StoragePath(spark, path)
         self.schema = schema
+        self.layout = layout
         self.dimensions = {dimension: self._dimension_table(dimension) for dimension in DIMENSIONS}
-        self.facts = self.partitioned_table("fact_sales", fact_schema, "date_block", self._block)
-        self._run_length = Marker(self.facts.folder, "labels_per_partition")
+        self.facts, self.fact_history = (
+            self.partitioned_table(name, fact_schema, "date_block", self._date_block)
+            for name in ("fact_sales", "fact_history")
+        )
+        self.waiting_corrections = self.partitioned_table(
+            "unapplied_corrections", DELIVERY_SCHEMA, "delivery", _delivery
+        )
 
     def set_up(self) -> None:
         """Create the catalog schema unless it exists. Tables appear with their first write."""
@@ -103,30 +135,34 @@ class Star:
         filled["revenue_per_unit"] = revenue_per_unit()
         return facts.withColumns(filled).select(*self.facts.schema.names)
 
-    @property
-    def labels_per_partition(self) -> int | None:
-        """How many date keys share a fact partition; None until that has been fixed."""
-        return self._run_length.value
-
-    def fix_partitions(self, labels_per_partition: int) -> None:
-        """Choose the length of the runs by hand. Once fixed, it never changes."""
-        if self.labels_per_partition is None:
-            self._run_length.record(labels_per_partition)
+    def member_partitions(self, dimension: Dimension) -> int:
+        """How many partitions a dimension has. Models and date labels are few and need one."""
+        wanted = self.layout.member_partitions if dimension.reported else 1
+        return _remembered(self.dimensions[dimension], "partitions", wanted)
 
-    def size_partitions(self, first_load: DataFrame, dates: DataFrame | None = None) -> None:
-        """Fix the length of the runs from the size of a load and its number of labels."""
-        if self.labels_per_partition is None:
-            labels = (self.dimensions[DATE].read() if dates is None else dates).count()
-            fitting = _PARTITION_BYTES * max(labels, 1) // max(estimated_bytes(first_load), 1)
-            self.fix_partitions(min(max(fitting, 1), _MAX_LABELS_PER_PARTITION))
+    def _dimension_table(self, dimension: Dimension) -> PartitionedTable:
+        def key_block() -> Column:
+            run = F.shiftright(dimension.key, _RUN_BITS)
+            return F.pmod(run, F.lit(self.member_partitions(dimension)))
 
-    def _dimension_table(self, dimension: Dimension) -> VersionedTable:
         dates = dict.fromkeys(self.reports_dated_by(dimension), StringType())
-        return self.table(f"dim_{dimension.name}", schema_with(dimension.schema, **dates))
+        schema = schema_with(dimension.schema, **dates)
+        return self.partitioned_table(f"dim_{dimension.name}", schema, "key_block", key_block)
 
-    def _block(self) -> Column:
-        self.fix_partitions(_MAX_LABELS_PER_PARTITION)
-        return F.coalesce(F.expr(f"{DATE.key} DIV {self.labels_per_partition}"), F.lit(-1))
+    def _date_block(self) -> Column:
+        labels = _remembered(self.facts, "labels_per_partition", self.layout.labels_per_partition)
+        return F.coalesce(F.expr(f"{DATE.key} DIV {labels}"), F.lit(-1))
+
+
+def _delivery() -> Column:
+    return F.coalesce(F.col("batch_no").cast("bigint"), F.lit(_NO_DELIVERY))
+
+
+def _remembered(table: VersionedTable, setting: str, wanted: int) -> int:
+    marker = Marker(table.folder, setting)
+    if marker.value is None:
+        marker.record(wanted)
+    return marker.value
 
 
 def import_dimension(star: Star, dimension: Dimension, members: DataFrame) -> None:
@@ -148,27 +184,36 @@ def import_star(star: Star, dimensions: Dimensions, facts: DataFrame) -> None:
             if key is not None:
                 star.reserved_keys(dimension).record(key)
 
-    def import_facts() -> None:
-        star.size_partitions(facts, dimensions[DATE])
-        star.facts.replace(star.complete(facts))
-
+    import_facts = partial(star.facts.replace, star.complete(facts))
     members = [partial(import_dimension, star, *stored) for stored in dimensions.items()]
     run_together(star.spark, [import_facts, reserve_keys, *members])
 
 
 @discarding_steps()
 def refresh_dimension(star: Star, dimension: Dimension, sales: DataFrame) -> None:
-    """Add the new members of `sales` and overwrite changed names; keep keys and absent members."""
-    table = star.dimensions[dimension]
-    merged = merge_members(
-        table.read(),
-        latest_members(sales, dimension),
-        dimension,
-        ordered_by=star.reports_dated_by(dimension),
-        reserved=star.reserved_keys(dimension).value,
+    """Add the new members of `sales` and overwrite changed names; keep keys and absent members.
+
+    Only the partitions with a new or changed member are written, and none if there is no change.
+    """
+    table, is_new = star.dimensions[dimension], F.col(dimension.key).isNull()
+    stored, incoming = table.read(), latest_members(sales, dimension)
+    changes = materialize(
+        changed_members(stored, incoming, dimension, star.reports_dated_by(dimension))
     )
-    table.replace(merged)
-    log.info("Stored %s", table.name)
+    counts = dict(in_one_task_if_small(changes).groupBy(table.partition_of()).count().collect())
+    n_new, touched, rows = counts.pop(None, 0), set(counts), changes.where(~is_new)
+    if n_new:
+        first = next_key(stored, dimension, star.reserved_keys(dimension).value)
+        rows = rows.unionByName(with_fresh_keys(changes.where(is_new), dimension, first))
+        partitions = star.member_partitions(dimension)
+        runs = range(first >> _RUN_BITS, ((first + n_new - 1) >> _RUN_BITS) + 1)
+        touched |= {run % partitions for run in runs[:partitions]}
+    if touched or not table.version:
+        kept = table.read(touched)
+        if counts:
+            kept = kept.join(changes, dimension.key, "left_anti")
+        table.replace_partitions(touched, kept.unionByName(rows))
+        log.info("Stored %d new and %d changed rows in %s", n_new, sum(counts.values()), table.name)
 
 
 def refresh_dimensions(star: Star, sales: DataFrame) -> None:
@@ -178,9 +223,12 @@ def refresh_dimensions(star: Star, sales: DataFrame) -> None:
 
 @discarding_steps()
 def refresh_facts(star: Star, silver: DataFrame) -> None:
-    """Let the silver rows of each combination of four ids replace its stored facts."""
-    star.size_partitions(silver)
-    upsert(star.facts, star.as_facts(silver), FACT_KEYS)
+    """Let the silver rows of each combination of four ids replace its stored facts.
+
+    Facts that a numbered delivery has corrected are newer than silver, and stay.
+    """
+    is_corrected = F.col("batch_no").isNotNull()
+    upsert(star.facts, star.as_facts(silver.drop("batch_no")), FACT_KEYS, spared=is_corrected)
     log.info("Stored %s", star.facts.name)
 
 

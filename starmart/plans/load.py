@@ -15,6 +15,7 @@ from starmart.lake.tables import AppendTable
 from starmart.model import SALES_FIELDS, SALES_SCHEMA, schema_with
 from starmart.plans.extract import DatabaseSource
 from starmart.sources import csv_files
+from starmart.sources.csv_files import HeaderRule
 
 log = logging.getLogger(__name__)
 
@@ -27,14 +28,18 @@ REJECTED_SCHEMA = schema_with(
 
 
 def load_lines(
-    lines: DataFrame, append: Callable[[DataFrame], None], set_aside: Callable[[DataFrame], None]
+    lines: DataFrame,
+    append: Callable[[DataFrame], None],
+    set_aside: Callable[[DataFrame], None],
+    rule: HeaderRule,
 ) -> DataFrame:
     """Hand the valid records of whole files to `append`, and the rejected lines to `set_aside`.
 
     Both keep their `file_name`. The lines are parsed once for each, which costs less than
     caching them would. Returns the checked headers.
     """
-    headers = csv_files.check_headers(csv_files.first_lines(lines, SALES_FIELDS), SALES_FIELDS)
+    first_lines = csv_files.first_lines(lines, SALES_FIELDS, rule)
+    headers = csv_files.check_headers(first_lines, SALES_FIELDS, rule)
     parsed = csv_files.parse_lines(lines, headers, SALES_FIELDS)
     jobs = [
         lambda: append(csv_files.valid_records(parsed, SALES_FIELDS)),
@@ -44,15 +49,23 @@ def load_lines(
     return headers
 
 
-def load_part(lines: DataFrame, target: AppendTable, rejected: AppendTable, part: str) -> DataFrame:
+def load_part(
+    lines: DataFrame, target: AppendTable, rejected: AppendTable, part: str, rule: HeaderRule
+) -> DataFrame:
     """Load lines as a named part of both tables, so that a retry replaces them."""
-    return load_lines(lines, partial(target.append, part=part), partial(rejected.append, part=part))
+    append, set_aside = (partial(table.append, part=part) for table in (target, rejected))
+    return load_lines(lines, append, set_aside, rule)
 
 
 @discarding_steps()
-def load_files(path: Location, target: AppendTable | DatabaseSource, rejected: AppendTable) -> None:
+def load_files(
+    path: Location,
+    target: AppendTable | DatabaseSource,
+    rejected: AppendTable,
+    rule: HeaderRule = HeaderRule(),
+) -> None:
     """Load one CSV file, or all below a folder. Loading a file again appends its rows again."""
-    load_lines(csv_files.read_lines(rejected.spark, path), target.append, rejected.append)
+    load_lines(csv_files.read_lines(rejected.spark, path), target.append, rejected.append, rule)
 
 
 def load_new_files(
@@ -61,27 +74,35 @@ def load_new_files(
     rejected: AppendTable,
     ledger: AppendTable,
     files_per_load: int = 10_000,
+    rule: HeaderRule = HeaderRule(),
 ) -> int:
     """Load every file below `landing` that the ledger lacks, exactly once; return how many.
 
     A load's part is named by the number of loads that the ledger holds. One that stopped before
-    its files were recorded therefore has its rows replaced by the next, not added to.
+    its files were recorded therefore has its rows replaced by the next, not added to. Empty and
+    hidden files give no rows, and are recorded as having no valid header.
     """
     files = csv_files.list_files(target.spark, landing)
 
     @discarding_steps()
     def load_next() -> int:
-        recorded = ledger.parts()
-        pending = files.join(ledger.read_files(recorded), "file_name", "left_anti")
-        chosen = materialize(pending.orderBy("file_name").limit(files_per_load))
-        names = [row.file_name for row in chosen.collect()]
-        if names:
-            part = f"files-{len(recorded) + 1:06d}"
-            lines = csv_files.read_lines(target.spark, landing, names)
-            headers = load_part(lines, target, rejected, part).select(*LEDGER_SCHEMA.names)
-            ledger.append(chosen.join(headers, "file_name", "left").fillna(False), part)
-            log.info("Loaded %d files as %s", len(names), part)
-        return len(names)
+        pending = files.join(ledger.read_files(), "file_name", "left_anti")
+        names = pending.select("file_name").distinct().orderBy("file_name").limit(files_per_load)
+        chosen = materialize(files.join(names, "file_name", "left_semi"))
+        listed = chosen.collect()
+        if listed:
+            part = f"files-{len(ledger.parts()) + 1:06d}"
+            checked = chosen.withColumn("header_ok", F.lit(False))
+            if paths := [file.path for file in listed if not file.hidden]:
+                lines = csv_files.read_lines(target.spark, landing, paths)
+                headers = load_part(lines, target, rejected, part, rule)
+                checked = chosen.join(
+                    headers.withColumnRenamed("file_name", "path"), "path", "left"
+                )
+            by_file = checked.fillna(False).groupBy("file_name")
+            ledger.append(by_file.agg(F.bool_and("header_ok").alias("header_ok")), part)
+            log.info("Loaded %s", part)
+        return len({file.file_name for file in listed})
 
     loads = [load_next()]
     while loads[-1] == files_per_load:

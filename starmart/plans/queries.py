@@ -32,7 +32,7 @@ from starmart.operators.members import assign_keys
 from starmart.operators.merge import union_all
 from starmart.operators.star import FLAT_COLUMNS, with_keys
 from starmart.plans.backfill import backfill, backfill_bronze
-from starmart.plans.corrections import apply_corrections
+from starmart.plans.corrections import RETRIED_FACT_SCHEMA, apply_corrections, retry_corrections
 from starmart.plans.dealer_totals import DealerTotals
 from starmart.plans.extract import TableSource, extract, greatest_mark
 from starmart.plans.gold import (
@@ -42,10 +42,12 @@ from starmart.plans.gold import (
     refresh_dimensions,
     refresh_star,
 )
-from starmart.plans.refresh import refresh, refresh_silver
+from starmart.plans.refresh import refresh, refresh_silver, replace_silver
 from starmart.plans.repair import REPAIRED_FACT_SCHEMA, repair_duplicate_members
+from starmart.plans.replay import replay
+from starmart.plans.rollback import RESTORED_FACT_SCHEMA, merge_revocably, withdraw_delivery
 from starmart.plans.silver import enrich, query_silver, read_silver, rebuild_silver
-from starmart.plans.warehouse import Warehouse, trial_warehouse
+from starmart.plans.warehouse import trial_warehouse
 from starmart.sources.datasets import Dataset
 
 
@@ -208,7 +210,7 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after all deliveries were merged in as one load, with their ids."""
     data, star = Dataset(spark, data_dir), trial_warehouse(spark).star
     import_star(star, data.dimensions, data.facts)
-    refresh_star(star, enrich(data.deliveries))
+    refresh_star(star, enrich(data.deliveries.drop("batch_no")))
     return star.read_joined().select(*FACT_COLUMNS, *SALE_IDS)
 
 
@@ -220,6 +222,50 @@ def fact_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.facts.read()
 
 
+def set_aside_corrections_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts and the waiting corrections after deliveries, a refresh and a retry.
+
+    `status` tells whether a row was `applied` on delivery, `retried` once the refresh had added
+    its members, is still `waiting`, or is an `uncorrected` fact.
+    """
+    data, warehouse = Dataset(spark, data_dir), trial_warehouse(spark, RETRIED_FACT_SCHEMA)
+    star = warehouse.star
+    warehouse.mark.replace(data.marks)
+    import_star(star, data.dimensions, data.facts)
+    for batch_no in data.batch_numbers():
+        apply_corrections(star, data.delivery(batch_no))
+    refresh(warehouse, TableSource(data.sales))
+    retry_corrections(warehouse.reopened().star)
+
+    columns, retried = (*SALE_IDS, *MEASURES, "batch_no"), F.col("retried")
+    status = F.when(retried, "retried").when(~retried, "applied").otherwise("uncorrected")
+    waiting = star.waiting_corrections.read().select(*columns, F.lit("waiting"))
+    return star.read_joined().select(*columns, status.alias("status")).union(waiting)
+
+
+def gold_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored star after corrections, and then a replay of all sales that leaves them intact."""
+    data, warehouse = Dataset(spark, data_dir), trial_warehouse(spark)
+    import_star(warehouse.star, data.dimensions, data.facts)
+    apply_corrections(warehouse.star, data.deliveries)
+    warehouse.bronze.write_extract(0, data.sales)
+    replace_silver(warehouse)
+    replay(warehouse.reopened())
+    names = (*BRANCH.reported, *DEALER.reported)
+    return warehouse.star.read_joined().select(*SALE_IDS, *names, *MEASURES, "batch_no")
+
+
+def delivery_rollback(spark: SparkSession, data_dir: str, faulty_batch: int = 2) -> DataFrame:
+    """The facts after all deliveries were merged and one of them was withdrawn again."""
+    data, warehouse = Dataset(spark, data_dir), trial_warehouse(spark, RESTORED_FACT_SCHEMA)
+    import_star(warehouse.star, data.dimensions, data.facts)
+    for batch_no in data.batch_numbers():
+        merge_revocably(warehouse.star, data.delivery(batch_no))
+    withdraw_delivery(warehouse.reopened().star, faulty_batch)
+    restored = F.col("restored").eqNullSafe(True).alias("restored")
+    return warehouse.star.read_joined().select(*SALE_IDS, *MEASURES, "batch_no", restored)
+
+
 def duplicate_member_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after members that were stored twice have been collapsed."""
     data, star = Dataset(spark, data_dir), trial_warehouse(spark, REPAIRED_FACT_SCHEMA).star
@@ -233,7 +279,7 @@ def dealer_totals_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     data, totals = Dataset(spark, data_dir), DealerTotals(trial_warehouse(spark).star)
     totals.start_from(data.sales)
     for batch_no in data.batch_numbers():
-        totals.apply(batch_no, data.deliveries.where(F.col("batch_no") == batch_no))
+        totals.apply(batch_no, data.delivery(batch_no))
     return totals.summary.read()
 
 
@@ -251,7 +297,7 @@ def end_to_end_successive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A star that is built from nothing and refreshed after each delivery, flattened."""
     first = trial_warehouse(spark)
     for source in growing_source(Dataset(spark, data_dir)):
-        refresh(Warehouse(spark, first.folder, first.prefix), source)
+        refresh(first.reopened(), source)
     return first.star.read_joined().select(*FLAT_COLUMNS)
 
 

@@ -5,13 +5,17 @@ there. So the same call serves a first run, a later run and a restart, its cost
 rows rather than the history, and a run without new rows writes nothing.
 """
 
+from starmart.lake.compaction import TARGET_FILE_BYTES, compact
 from starmart.lake.markers import Progress
 from starmart.lake.paths import Location
+from starmart.model import LABEL
 from starmart.plans.extract import Source, TableSource, extract, finished_extracts
 from starmart.plans.gold import refresh_star
 from starmart.plans.load import load_new_files
-from starmart.plans.silver import enrich, rebuild_silver
+from starmart.plans.replay import replay_labels
+from starmart.plans.silver import enrich
 from starmart.plans.warehouse import Warehouse
+from starmart.sources.csv_files import HeaderRule
 
 
 def update_silver(warehouse: Warehouse) -> None:
@@ -23,10 +27,28 @@ def update_silver(warehouse: Warehouse) -> None:
 
 
 def replace_silver(warehouse: Warehouse) -> None:
-    """Build silver anew from all of bronze, as is needed when a derived column changes."""
-    if warehouse.bronze.extracts():
-        rebuild_silver(warehouse.spark, warehouse.bronze.folder, warehouse.silver.folder)
-        Progress(warehouse.silver.folder).record(warehouse.mark.version)
+    """Build silver anew, as is needed when a derived column changes. `replay` then updates gold.
+
+    It gets all of bronze, and keeps the rows that streams have added to it directly.
+    """
+    bronze, silver = warehouse.bronze, warehouse.silver
+    silver.finish_swap()
+    extracts = finished_extracts(warehouse.mark, bronze)
+    streamed = silver.read_with_partitions(silver.micro_batches())
+    rows = enrich(bronze.read_with_partitions(extracts)).unionByName(enrich(streamed))
+    silver.replace_blocks(rows, emptied=silver.blocks())
+    if extracts:
+        Progress(silver.folder).record(extracts[-1])
+
+
+def compact_bronze(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Merge the small files of all finished extracts; return how many files were replaced.
+
+    Merged extracts can no longer be told apart, so silver first takes those that it lacks.
+    """
+    update_silver(warehouse)
+    extracts = finished_extracts(warehouse.mark, warehouse.bronze)
+    return compact(warehouse.bronze, target_bytes, extracts)
 
 
 def refresh_silver(warehouse: Warehouse, source: Source | None = None) -> None:
@@ -42,14 +64,32 @@ def refresh_silver(warehouse: Warehouse, source: Source | None = None) -> None:
 def refresh(warehouse: Warehouse, source: Source | None = None) -> None:
     """Bring every layer up to date: bronze, the mark, silver, the dimensions, then the facts."""
     refresh_silver(warehouse, source)
-    extracts = finished_extracts(warehouse.mark, warehouse.bronze)
-    pending = Progress(warehouse.star.facts.folder).pending(extracts)
-    if pending:
-        refresh_star(warehouse.star, warehouse.silver.read(pending), load_no=pending[-1])
+    update_gold(warehouse)
+
+
+def update_gold(warehouse: Warehouse) -> None:
+    """Merge the extracts and the micro-batches of silver that the star lacks.
+
+    An extract has all the rows of its labels. A micro-batch need not, so its labels are replayed.
+    """
+    silver, star = warehouse.silver, warehouse.star
+    unfinished = Progress(silver.folder).pending(silver.extracts())
+    lacking = Progress(star.facts.folder).pending(silver.extracts())
+    if extracts := [number for number in lacking if number not in unfinished]:
+        refresh_star(star, silver.read(extracts), load_no=extracts[-1])
+
+    streamed = Progress(star.facts.folder, "streamed")
+    if arrivals := streamed.pending(-number for number in silver.micro_batches()):
+        labels = silver.read([-arrival for arrival in arrivals]).select(LABEL).distinct()
+        replay_labels(star, silver.read(), labels)
+        streamed.record(arrivals[-1])
 
 
-def load_and_refresh(warehouse: Warehouse, landing: Location) -> None:
+def load_and_refresh(
+    warehouse: Warehouse, landing: Location, rule: HeaderRule = HeaderRule()
+) -> None:
     """Take the CSV files below `landing` that are not loaded yet all the way into the star."""
     warehouse.create_schemas()
-    load_new_files(landing, warehouse.source, warehouse.rejected_lines, warehouse.loaded_files)
+    tables = warehouse.source, warehouse.rejected_lines, warehouse.loaded_files
+    load_new_files(landing, *tables, rule=rule)
     refresh(warehouse)

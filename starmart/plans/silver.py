@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.sales import model_category, revenue_per_unit
+from starmart.lake.layers import Layer
 from starmart.lake.paths import Location, StoragePath
 from starmart.lake.tables import read_folders
 from starmart.model import SALES_COLUMNS, SALES_SCHEMA
@@ -19,6 +20,7 @@ def rebuild_silver(spark: SparkSession, bronze: Location, silver: Location) -> N
     """Replace the whole silver folder with all of the bronze folder, partitioned as bronze is."""
     if StoragePath(spark, silver).overlaps(StoragePath(spark, bronze)):
         raise ValueError(f"Silver in {silver} would overwrite or lie inside bronze in {bronze}")
+    Layer(spark, bronze, SALES_SCHEMA).finish_swap()
     rows = read_folders(spark, SALES_SCHEMA, bronze)
     partitions = [column for column in rows.columns if column not in SALES_COLUMNS]
     writer = enrich(rows).write.option("partitionOverwriteMode", "static")

@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from starmart.lake.scratch import discarding_steps, materialize
 from starmart.lake.tables import PartitionedTable
-from starmart.operators.merge import without_keys_of
+from starmart.operators.merge import replace_by_key, union_all, without_keys_of
 
 
 @discarding_steps()
@@ -26,13 +26,21 @@ def merge_into(
         table.replace_partitions(partitions, merge(table.read(partitions), incoming))
 
 
-def upsert(table: PartitionedTable, incoming: DataFrame, keys: Sequence[str]) -> None:
-    """Let all incoming rows of a key replace its stored rows; create the table if it is missing."""
+def upsert(
+    table: PartitionedTable, incoming: DataFrame, keys: Sequence[str], spared: Column | None = None
+) -> None:
+    """Let all incoming rows of a key replace its stored rows; create the table if it is missing.
+
+    A key with a stored row for which `spared` is true stays as it is.
+    """
 
     def replace(stored: DataFrame, rows: DataFrame) -> DataFrame:
         # Most rows of a load open new partitions, and their keys need not take part in the join.
-        may_match = rows.where(table.partition_of().isin(table.partitions()))
-        return without_keys_of(stored, may_match, keys).unionByName(rows)
+        may_match = table.partition_of().isin(table.partitions())
+        contenders = rows.where(may_match)
+        if spared is not None:
+            contenders = without_keys_of(contenders, materialize(stored.where(spared)), keys)
+        return union_all([replace_by_key(stored, contenders, keys), rows.where(~may_match)])
 
     if table.version:
         merge_into(table, incoming, replace)

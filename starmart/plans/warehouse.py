@@ -12,7 +12,7 @@ from starmart.lake.paths import Location, StoragePath
 from starmart.lake.scratch import ScratchFolder
 from starmart.lake.tables import AppendTable, VersionedTable
 from starmart.model import FACT_SCHEMA, MARK_SCHEMA, SALES_SCHEMA, SILVER_SCHEMA
-from starmart.plans.gold import Star
+from starmart.plans.gold import BULK_LAYOUT, Layout, Star
 from starmart.plans.load import LEDGER_SCHEMA, REJECTED_SCHEMA
 
 Table = TypeVar("Table", AppendTable, VersionedTable)
@@ -31,6 +31,7 @@ class Warehouse:
         path: Location,
         prefix: str = "",
         fact_schema: StructType = FACT_SCHEMA,
+        layout: Layout = Layout(),
     ):
         self.spark = spark
         self.folder = StoragePath(spark, path)
@@ -43,12 +44,17 @@ class Warehouse:
 
         self.bronze = Layer(spark, self.folder / "bronze/sales", SALES_SCHEMA)
         self.silver = Layer(spark, self.folder / "silver/sales", SILVER_SCHEMA)
-        self.star = Star(spark, self.folder / "gold", f"{prefix}gold", fact_schema)
+        self.star = Star(spark, self.folder / "gold", f"{prefix}gold", fact_schema, layout)
 
     def table(self, kind: type[Table], layer: str, name: str, schema: StructType) -> Table:
         """A table of the given kind in one of the three schemas."""
         return kind(self.spark, self.folder / layer / name, schema, f"{self.prefix}{layer}.{name}")
 
+    def reopened(self) -> "Warehouse":
+        """The same warehouse as a new application finds it: through its folders alone."""
+        star = self.star
+        return Warehouse(self.spark, self.folder, self.prefix, star.facts.schema, star.layout)
+
     def create_schemas(self) -> None:
         """Create the three schemas unless they exist."""
         for layer in ("source", "silver", "gold"):
@@ -61,7 +67,8 @@ class Warehouse:
         """
         self.create_schemas()
         intake = (self.rejected_lines, self.loaded_files)
-        gold = (*self.star.dimensions.values(), self.star.facts)
+        star = self.star
+        gold = (*star.dimensions.values(), star.facts, star.fact_history, star.waiting_corrections)
         stored = [table for table in intake if table.folder.exists()]
         stored += [table for table in gold if table.version]
         for table in (self.source, self.mark, *stored):
@@ -69,9 +76,12 @@ class Warehouse:
 
 
 def trial_warehouse(spark: SparkSession, fact_schema: StructType = FACT_SCHEMA) -> Warehouse:
-    """An empty warehouse in shared scratch space, with schema names that nothing else uses."""
+    """An empty warehouse in shared scratch space, with schema names that nothing else uses.
+
+    A trial loads a whole snapshot at once, so it has the bulk layout.
+    """
     prefix = f"trial_{uuid.uuid4().hex[:12]}_"
     folder = ScratchFolder(spark, "warehouse")
-    warehouse = Warehouse(spark, folder, prefix, fact_schema=fact_schema)
+    warehouse = Warehouse(spark, folder, prefix, fact_schema, BULK_LAYOUT)
     warehouse.create_schemas()
     return warehouse

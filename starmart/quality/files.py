@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from starmart.functions.delimited import without_carriage_return
 from starmart.model import SALES_FIELDS
 from starmart.operators.bags import first_equal_bags
-from starmart.sources.csv_files import check_headers, parse_lines, rejected_lines
+from starmart.sources.csv_files import HeaderRule, check_headers, parse_lines, rejected_lines
 
 
-def failing_lines(lines: DataFrame) -> DataFrame:
+def failing_lines(lines: DataFrame, rule: HeaderRule = HeaderRule()) -> DataFrame:
     """The lines that a load would reject, each with the first reason that applies."""
-    headers = check_headers(lines.where(F.col("line_no") == 1), SALES_FIELDS)
+    headers = check_headers(lines.where(F.col("line_no") == 1), SALES_FIELDS, rule)
     return rejected_lines(parse_lines(lines, headers, SALES_FIELDS))
 
 

@@ -20,6 +20,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def in_one_task_if_small(rows: DataFrame) -> DataFrame:
+    """Rows that could be broadcast need no shuffle to be grouped or sorted."""
+    return rows.coalesce(1) if fits_broadcast(rows) else rows
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return spark._jconf.numShufflePartitions()
@@ -28,4 +33,4 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def is_fragmented(scan: DataFrame) -> bool:
     """Whether a scan reads far more files than its size calls for."""
     needed = estimated_bytes(scan) // _SMALL_FILE_BYTES
-    return len(scan.inputFiles()) > needed + _TOLERATED_SMALL_FILES
+    return len(scan._jdf.inputFiles()) > needed + _TOLERATED_SMALL_FILES

@@ -2,11 +2,18 @@
 
 Files are read as splittable text, so one very large file is shared among many tasks. A small
 table of headers then tells every line where its file keeps each column.
+
+A file may also come in pieces, as a partitioned writer lays them out: `file=NAME/first_line=N/…`.
+Each piece repeats the header, and N is the line number of its first record. Rows, rejected lines
+and the ledger then show the name and the line numbers of the whole file.
 """
 
+import dataclasses
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,11 +27,65 @@ LINE_SCHEMA = "line_text STRING"
 # Only a line feed ends a line; a carriage return anywhere but before it is data.
 READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
+_BYTE_ORDER_MARK = "\ufeff"
+_PIECE = r"(?s)^(.*/|)file=([^/]*)/first_line=(\d{1,18})/[^/]*$"
+# How a partitioned writer spells an empty name, and the file with which it signs off.
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+_WRITER_MARK = re.compile(r"(^|/)_SUCCESS$")
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+_HIDDEN = r"(^|/)[_.]|\._COPYING_$"
+
+
+@dataclasses.dataclass(frozen=True)
+class HeaderRule:
+    """What line 1 may be. By default it names exactly the declared fields, unquoted, in any order.
+
+    `renames` maps the names that senders use to those of fields. With `allow_byte_order_mark`, a
+    leading U+FEFF is ignored; in a compressed file it always is.
+    """
+
+    renames: Mapping[str, str] = dataclasses.field(default_factory=dict)
+    allow_byte_order_mark: bool = False
+
+    def names(self) -> Column:
+        """The names in `line_text`, renamed."""
+        line = without_carriage_return(F.col("line_text"))
+        if self.allow_byte_order_mark:
+            line = F.regexp_replace(line, f"^{_BYTE_ORDER_MARK}", "")
+        if not self.renames:
+            return F.split(line, ",")
+        renames = F.create_map(*map(F.lit, chain.from_iterable(self.renames.items())))
+        return F.transform(F.split(line, ","), lambda name: F.coalesce(renames[name], name))
+
+    def accepts(self, fields: Sequence[Field]) -> Column:
+        """Whether `line_text` is a header for these fields."""
+        expected = sorted(field.name for field in fields)
+        spellings = [expected[0], *(old for old, new in self.renames.items() if new == expected[0])]
+        worth_splitting = F.greatest(F.lit(False), *map(F.col("line_text").contains, spellings))
+        matches = F.sort_array(self.names()) == F.lit(expected)
+        return F.when(worth_splitting, matches).otherwise(False)
+
 
 def list_files(spark: SparkSession, landing: Location) -> DataFrame:
-    """The `file_name` of every non-empty file below a folder. No content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(landing))
-    return files.select(_file_name(StoragePath(spark, landing)))
+    """The `path` and `file_name` of every file below a folder, and whether it is `hidden`.
+
+    Spark reads no file whose name, or whose folder's name, starts with `_` or `.`.
+    """
+    found = [
+        name for name in StoragePath(spark, landing).file_names() if not _WRITER_MARK.search(name)
+    ]
+    files = spark.createDataFrame(pa.table({"path": pa.array(found, pa.string())}))
+    return files.select(
+        "path", whole_file_name("path"), F.col("path").rlike(_HIDDEN).alias("hidden")
+    )
+
+
+def whole_file_name(path: str = "file_name") -> Column:
+    """The `file_name` under which the file, or the piece of one, at a path was delivered."""
+    folder, name = (F.regexp_extract(path, _PIECE, group) for group in (1, 2))
+    of_piece = F.concat(folder, F.when(name != _EMPTY_NAME, _decoded(name)).otherwise(""))
+    is_piece = F.col(path).contains("/first_line=") & F.col(path).rlike(_PIECE)
+    return F.when(is_piece, of_piece).otherwise(F.col(path)).alias("file_name")
 
 
 def read_lines(spark: SparkSession, path: Location, file_names: Sequence[str] = ()) -> DataFrame:
@@ -37,20 +98,22 @@ def read_lines(spark: SparkSession, path: Location, file_names: Sequence[str] =
     return with_position(with_origin(text, folder))
 
 
-def read_records(spark: SparkSession, path: Location, fields: Sequence[Field]) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: Location, fields: Sequence[Field], rule: HeaderRule = HeaderRule()
+) -> DataFrame:
     """The well-formed records of a file or folder, with every field still as text.
 
     A header is no record, even if it stands further down in a file.
     """
     lines = read_lines(spark, path)
-    headers = check_headers(first_lines(lines, fields), fields)
-    return valid_records(split_lines(lines.where(~_is_header(fields)), headers, fields), fields)
+    headers = check_headers(first_lines(lines, fields, rule), fields, rule)
+    return valid_records(split_lines(lines.where(~rule.accepts(fields)), headers, fields), fields)
 
 
 def with_origin(text: DataFrame, folder: StoragePath) -> DataFrame:
     """Tell for each line of a batch or stream which file, and which split of it, it comes from."""
     split_start = F.col("_metadata.file_block_start").alias("split_start")
-    return text.select(_file_name(folder), split_start, "line_text")
+    return text.select(_file_name(folder), "_metadata.file_size", split_start, "line_text")
 
 
 def with_position(lines: DataFrame) -> DataFrame:
@@ -58,28 +121,33 @@ def with_position(lines: DataFrame) -> DataFrame:
     return lines.withColumn("position", F.monotonically_increasing_id())
 
 
-def first_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """The `file_name` of each file, with the `line_text` of line 1 if that is a header.
+def first_lines(lines: DataFrame, fields: Sequence[Field], rule: HeaderRule) -> DataFrame:
+    """The `file_name` of each file, with the `line_text` of line 1 if that may be a header.
 
-    All other lines are counted as one empty candidate per file, so they need no sorting.
+    All other lines are counted as one empty candidate per file, so they need no sorting. The text
+    reader swallows a byte order mark. It shows as three bytes that no line accounts for, or two
+    if the last line has no line feed, and is put back.
     """
-    candidate = F.when(_is_header(fields), F.col("line_text")).otherwise("").alias("line_text")
+    at_start, line = F.col("split_start") == 0, F.col("line_text")
+    candidate = F.when(at_start & rule.accepts(fields), line).otherwise("").alias("line_text")
+    unaccounted = F.col("file_size") - F.sum("bytes")
+    mark = F.when(unaccounted.isin(2, 3) & ~F.col("file_name").rlike(_COMPRESSED), _BYTE_ORDER_MARK)
     return (
-        lines.where(F.col("split_start") == 0)
-        .groupBy("file_name", candidate)
-        .agg(F.min("position").alias("position"))
-        .groupBy("file_name")
-        .agg(F.min_by("line_text", "position").alias("line_text"))
+        lines.groupBy("file_name", "file_size", candidate)
+        .agg(
+            F.min(F.when(at_start, F.col("position"))).alias("position"),
+            F.sum(F.octet_length(line) + 1).alias("bytes"),
+        )
+        .groupBy("file_name", "file_size")
+        .agg(F.concat_ws("", mark, F.min_by("line_text", "position")).alias("line_text"))
     )
 
 
-def check_headers(headers: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def check_headers(headers: DataFrame, fields: Sequence[Field], rule: HeaderRule) -> DataFrame:
     """Turn each file's first line into `header_ok` and the `places` of the fields in a record."""
-    names = _header_names()
-    places = F.array(*[F.array_position(names, field.name).cast("int") - 1 for field in fields])
-    return materialize(
-        headers.select("file_name", _is_header(fields).alias("header_ok"), places.alias("places"))
-    )
+    places = [F.array_position(rule.names(), field.name).cast("int") - 1 for field in fields]
+    checked = [rule.accepts(fields).alias("header_ok"), F.array(*places).alias("places")]
+    return materialize(headers.select("file_name", *checked))
 
 
 def split_lines(lines: DataFrame, headers: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -135,7 +203,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame, fields: Sequence[Field]) -
 def valid_records(parsed: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """The `file_name` and the fields of every valid record."""
     names = [field.name for field in fields]
-    return parsed.where(F.col("outcome") == "valid").select("file_name", *names)
+    return parsed.where(F.col("outcome") == "valid").select(whole_file_name(), *names)
 
 
 def number_faulty_lines(parsed: DataFrame) -> DataFrame:
@@ -152,11 +220,15 @@ def number_faulty_lines(parsed: DataFrame) -> DataFrame:
         )
     )
     so_far = Window.partitionBy("file_name").orderBy("split_start")
+    first_record = F.regexp_extract("file_name", _PIECE, 3).try_cast("bigint")
+    earlier_pieces = F.zeroifnull(first_record - 2)
     shift = F.sum(F.sum("lines")).over(so_far) - F.max("last_position")
+    in_piece = F.col("fault.position") + F.col("shift")
+    line_no = F.when(in_piece == 1, in_piece).otherwise(in_piece + earlier_pieces)
     return (
         tallies.where(F.col("fault").isNotNull())
         .join(tallies.groupBy(*split).agg(shift.alias("shift")), split)
-        .select("file_name", "fault.*", (F.col("fault.position") + F.col("shift")).alias("line_no"))
+        .select(whole_file_name(), "fault.*", line_no.alias("line_no"))
     )
 
 
@@ -167,18 +239,6 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _header_names() -> Column:
-    return F.split(without_carriage_return(F.col("line_text")), ",")
-
-
-def _is_header(fields: Sequence[Field]) -> Column:
-    """A header names exactly the declared fields, unquoted, in any order."""
-    expected = sorted(field.name for field in fields)
-    worth_splitting = F.col("line_text").contains(expected[0])
-    matches = F.array_join(F.sort_array(_header_names()), ",") == ",".join(expected)
-    return F.when(worth_splitting, matches).otherwise(False)
-
-
 def _is_faulty() -> Column:
     return ~F.col("outcome").isin("valid", "empty")
 
@@ -186,5 +246,9 @@ def _is_faulty() -> Column:
 def _file_name(folder: StoragePath) -> Column:
     """The path of a row's file below `folder`, without percent-encoding."""
     encoded = F.substr(F.col("_metadata.file_path"), F.lit(len(folder.uri.rstrip("/")) + 2))
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name")
+    return _decoded(encoded).alias("file_name")
+
+
+def _decoded(encoded: Column) -> Column:
+    decoded = F.try_url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(encoded.contains("%"), decoded), encoded)

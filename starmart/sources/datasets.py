@@ -1,8 +1,10 @@
 """The input tables of a data folder, each stored there as `<name>.parquet`."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from starmart.model import (
@@ -19,6 +21,8 @@ from starmart.model import (
 CSV_LINES_SCHEMA = schema_with(file_name=StringType(), line_no=LongType(), line_text=StringType())
 STORED_FACT_SCHEMA = schema_with(**dict.fromkeys((*MEASURES, *FACT_KEYS), LongType()))
 
+_PAGE = 1000
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -45,9 +49,19 @@ class Dataset:
         """The source table once every delivery has been appended to it."""
         return self.sales.unionByName(self.deliveries.drop("batch_no"))
 
-    def batch_numbers(self) -> list[int]:
-        """The numbers of the deliveries, earliest first."""
-        return sorted(row[0] for row in self.deliveries.select("batch_no").distinct().collect())
+    def delivery(self, batch_no: int) -> DataFrame:
+        """The rows of one delivery."""
+        return self.deliveries.where(F.col("batch_no") == batch_no)
+
+    def batch_numbers(self) -> Iterator[int]:
+        """The numbers of the deliveries, earliest first, fetched a page at a time."""
+        remaining = numbers = self.deliveries.select("batch_no").distinct()
+        while True:
+            page = [number for (number,) in remaining.orderBy("batch_no").take(_PAGE)]
+            yield from page
+            if len(page) < _PAGE:
+                return
+            remaining = numbers.where(F.col("batch_no") > page[-1])
 
     @property
     def csv_lines(self) -> DataFrame:

@@ -3,59 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.lake.paths import Location, StoragePath
-from starmart.lake.scratch import materialize
+from starmart.lake.layers import Layer
+from starmart.lake.paths import StoragePath
 from starmart.lake.tables import AppendTable
-from starmart.model import LABEL, SALES_COLUMNS, SALES_SCHEMA
-from starmart.operators.joins import lookup_join, restrict_to
+from starmart.model import SALES_SCHEMA
 from starmart.plans.load import load_part
 from starmart.plans.silver import enrich
 from starmart.sources import csv_files
+from starmart.sources.csv_files import HeaderRule
 from starmart.streaming.feed import Feed
 
 
-def load_arriving_files(feed: Feed, target: AppendTable, rejected: AppendTable) -> StreamingQuery:
-    """Load CSV files into the typed source table as they land, and set bad lines aside."""
+def load_arriving_files(
+    feed: Feed, target: AppendTable, rejected: AppendTable, rule: HeaderRule = HeaderRule()
+) -> StreamingQuery:
+    """Load CSV files into the typed source table as they land, and set bad lines aside.
+
+    A name that starts with `_` or `.` marks a file that is still being written, and is passed over.
+    """
     reader = feed.reader(csv_files.LINE_SCHEMA).options(**csv_files.READ_OPTIONS)
     lines = csv_files.with_origin(reader.text(str(feed.path)), StoragePath(feed.spark, feed.path))
 
     def store(batch: DataFrame, batch_name: str) -> None:
-        load_part(csv_files.with_position(batch), target, rejected, batch_name)
+        load_part(csv_files.with_position(batch), target, rejected, batch_name, rule)
 
     return feed.start(lines, store)
 
 
-def append_to_silver(feed: Feed, silver: Location) -> StreamingQuery:
+def append_to_silver(feed: Feed, silver: Layer) -> StreamingQuery:
     """Enrich bronze files as they arrive, instead of rebuilding silver.
 
-    The silver folder belongs to this stream: Spark logs there which files it has committed.
+    Each micro-batch becomes a folder beside those of the extracts, and the next refresh takes it
+    into the star.
     """
-    return feed.writer(enrich(feed.rows(SALES_SCHEMA))).format("parquet").start(str(silver))
-
-
-def unseen_rows(arrived: DataFrame, held: DataFrame) -> DataFrame:
-    """One copy of each arrived sale that equals no held one; null equals null.
-
-    `held` is far larger, so it is filtered by the arrived labels and rows as it is scanned, and
-    only what really matches is kept for the comparison.
-    """
-    distinct = materialize(arrived.select(*SALES_COLUMNS).distinct())
-    same_label = restrict_to(held, distinct.select(LABEL).distinct())
-    repeats = lookup_join(same_label, distinct, SALES_COLUMNS, "left_semi", null_safe=True)
-    repeats = materialize(repeats.distinct())
-    return lookup_join(distinct, repeats, SALES_COLUMNS, "left_anti", null_safe=True)
-
-
-def filter_repeats(feed: Feed, source: DataFrame, passed: AppendTable) -> StreamingQuery:
-    """Append to `passed` the arriving sales that neither it nor the source holds yet.
-
-    The table itself is the memory of what has passed. So a repeat is recognised however late it
-    comes, and no streaming state grows with the data.
-    """
-
-    def store(batch: DataFrame, batch_name: str) -> None:
-        earlier = passed.read_files([part for part in passed.parts() if part != batch_name])
-        held = source.select(*SALES_COLUMNS).unionByName(earlier)
-        passed.append(unseen_rows(batch, held), batch_name)
-
-    return feed.start(feed.rows(SALES_SCHEMA), store)
+    enriched = enrich(feed.rows(SALES_SCHEMA))
+    return feed.start(enriched, lambda rows, name: silver.write_micro_batch(name, rows))

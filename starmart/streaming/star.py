@@ -19,7 +19,7 @@ from starmart.model import (
 )
 from starmart.operators.members import LAST_LABEL
 from starmart.operators.merge import merge_latest
-from starmart.plans.gold import Star, refresh_dimension, refresh_dimensions
+from starmart.plans.gold import Layout, Star, refresh_dimension, refresh_dimensions
 from starmart.plans.silver import enrich
 from starmart.plans.upsert import merge_into
 from starmart.streaming.feed import Feed
@@ -34,9 +34,11 @@ class StreamedStar(Star):
     them. So it needs a folder of its own; `import_star` can fill that from another star.
     """
 
-    def __init__(self, spark: SparkSession, path: Location, schema: str = "gold"):
+    def __init__(
+        self, spark: SparkSession, path: Location, schema: str = "gold", layout: Layout = Layout()
+    ):
         fact_schema = schema_with(FACT_SCHEMA, **{_ARRIVAL: StringType()})
-        super().__init__(spark, path, schema, fact_schema)
+        super().__init__(spark, path, schema, fact_schema, layout)
 
     def reports_dated_by(self, dimension: Dimension) -> list[str]:
         return [LAST_LABEL] if dimension.reported else []
@@ -67,5 +69,4 @@ def merge_deliveries(star: StreamedStar, arrived: DataFrame, batch_name: str) ->
         earlier = stored.where(~F.col(_ARRIVAL).eqNullSafe(batch_name))
         return merge_latest(earlier, incoming, FACT_KEYS, "batch_no", partial_versions=True)
 
-    star.size_partitions(silver)
     merge_into(star.facts, star.as_facts(silver), merge)

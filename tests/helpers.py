@@ -2,6 +2,7 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
@@ -13,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from starmart.model import DEALER, DIMENSIONS, FACT_KEYS, SALES_COLUMNS, SALES_SCHEMA
 from starmart.plans.gold import import_star
-from starmart.plans.warehouse import Warehouse
 from starmart.sources.datasets import STORED_FACT_SCHEMA
 
 HEADER = ",".join(SALES_COLUMNS)
@@ -86,10 +86,10 @@ def restarted(warehouse):
     """The warehouse as a new application finds it: the folders are there, the catalog is empty."""
     for layer in ("source", "silver", "gold"):
         schema = f"{warehouse.prefix}{layer}"
-        for table in warehouse.spark.sql(f"SHOW TABLES IN {schema}").collect():
-            warehouse.spark.sql(f"DROP TABLE {schema}.{table.tableName}")
-    fact_schema = warehouse.star.facts.schema
-    return Warehouse(warehouse.spark, warehouse.folder, warehouse.prefix, fact_schema)
+        for kind in ("VIEW", "TABLE"):
+            for _, name, _ in warehouse.spark.sql(f"SHOW {kind}S IN {schema}").collect():
+                warehouse.spark.sql(f"DROP {kind} {schema}.{name}")
+    return warehouse.reopened()
 
 
 class Stopped(Exception):
@@ -101,3 +101,20 @@ def stopped_at(target, method):
     """Expect the block to reach `target.method`, and stop it there."""
     with patch.object(target, method, side_effect=Stopped), pytest.raises(Stopped):
         yield
+
+
+def stops_at_call(number, owner, method, job):
+    """Run a job, stop it at its n-th call of a method of a class, and tell whether it got there."""
+    original, calls = getattr(owner, method), count(1)
+
+    def counted(*arguments, **options):
+        if next(calls) == number:
+            raise Stopped
+        return original(*arguments, **options)
+
+    with patch.object(owner, method, counted):
+        try:
+            job()
+        except Stopped:
+            return True
+    return False

@@ -106,6 +106,8 @@ def csv_files():
         "repeated column.csv": [HEADER.replace("revenue", "units_sold"), csv_line()],
         "late header.csv": ["", HEADER, csv_line()],
         "lost header.csv": [None, csv_line()],
+        "marked.csv": [f"\ufeff{HEADER}", csv_line()],
+        "_renamed 100%.csv": [HEADER.replace("units_sold", "quantity"), csv_line()],
         "no records.csv": [HEADER],
     }
 

@@ -1,8 +1,9 @@
 import pytest
 
 from starmart.cli import main
-from starmart.model import DELIVERY_SCHEMA
-from tests.helpers import HEADER, bag, csv_line, restarted, sale, write_lines, write_parquet
+from starmart.model import DEALER, DELIVERY_SCHEMA
+from starmart.sources.datasets import Dataset
+from tests.helpers import HEADER, bag, csv_line, frame, restarted, sale, write_lines, write_parquet
 
 
 @pytest.fixture
@@ -41,6 +42,47 @@ def test_files_are_loaded_refreshed_and_reported(spark, warehouse, run, tmp_path
     assert "|70 " in capsys.readouterr().out
 
 
+def test_header_names_can_be_mapped(warehouse, run, tmp_path):
+    write_lines(tmp_path / "landing/a.csv", [HEADER.replace("revenue", "Betrag"), csv_line()])
+    run("load", tmp_path / "landing", "--rename", "Betrag=revenue")
+    assert bag(warehouse.source.read(), "revenue") == {100: 1}
+
+
+def test_a_star_is_imported_and_replayed_and_a_second_run_changes_no_row(
+    spark, warehouse, run, odd_dir
+):
+    def after_two_runs(*command):
+        states = []
+        for _ in range(2):
+            run("--labels-per-partition", 100, *command)
+            star = warehouse.reopened().star
+            states.append((bag(star.facts.read()), bag(star.dimensions[DEALER].read())))
+        assert states[0] == states[1]
+        return states[0]
+
+    facts, dealers = after_two_runs("import-star", odd_dir)
+    assert facts.total() == Dataset(spark, odd_dir).facts.count()
+    warehouse.source.append(frame(spark, [sale(dealer_id="newcomer")]))
+    run("refresh", "--silver-only")
+    same_facts, more_dealers = after_two_runs("replay", "--dimension", "dealer")
+    assert (same_facts, more_dealers.total()) == (facts, dealers.total() + 1)
+    more_facts, same_dealers = after_two_runs("replay")
+    assert (more_facts.total(), same_dealers) == (facts.total() + 1, more_dealers)
+
+
+def test_a_delivery_is_merged_and_withdrawn(warehouse, run, tmp_path):
+    write_parquet(tmp_path / "fix.parquet", [sale(batch_no=3)], DELIVERY_SCHEMA)
+    for command, facts in ((["deliver", tmp_path / "fix.parquet"], 1), (["withdraw", 3], 0)):
+        run(*command)
+        assert warehouse.reopened().star.facts.read().count() == facts
+
+
+def test_upkeep_of_an_empty_warehouse_does_nothing(run, capsys):
+    for command in ("retry-corrections", "rebuild-silver", "compact-bronze"):
+        run(command)
+    assert "Replaced 0 files" in capsys.readouterr().out
+
+
 def test_a_database_source_needs_its_address(run):
     with pytest.raises(SystemExit, match="spark.starmart.jdbc.url"):
         run("refresh", "--database-table", "sales")

@@ -1,13 +1,11 @@
-from unittest.mock import patch
+from urllib.parse import unquote
 
 import pytest
 
-from starmart.model import DATE, DEALER, DELIVERY_SCHEMA, FACT_KEYS, LABEL, MODEL
-from starmart.operators.members import keys_for, latest_members, merge_members, next_key
-from starmart.plans import gold
-from starmart.plans.corrections import UNAPPLIED_TABLE, apply_corrections
+from starmart.model import DATE, DEALER, FACT_KEYS, LABEL, MODEL
+from starmart.operators.members import keys_for, latest_members, next_key
 from starmart.plans.dealer_totals import DealerTotals
-from starmart.plans.gold import Star, refresh_dimension, refresh_star
+from starmart.plans.gold import Layout, Star, import_dimension, refresh_dimension, refresh_star
 from starmart.plans.repair import repair_duplicate_members
 from tests.helpers import bag, files_in, frame, import_small_star, restarted, sale, stopped_at
 
@@ -31,14 +29,15 @@ def test_a_small_load_takes_only_its_own_keys_from_a_large_dimension(spark):
     assert bag(keys_for(sales, stored.toDF(DATE.id, DATE.key), DATE).limit(2)) == {("21", 42): 1}
 
 
-def test_a_merge_renames_adds_and_keeps_members(spark):
+@pytest.mark.parametrize("session", ["spark", "like_a_cluster"])
+def test_a_merge_renames_adds_and_keeps_members(spark, warehouse, request, session):
+    request.getfixturevalue(session)
     stored = [("A", "absent", 1), ("B", "old", 2), ("B", "older", 2**33), (None, "no id", 5)]
     incoming = [("B", None), ("D", "second"), ("C", "first")]
-    merged = merge_members(
-        frame(spark, stored, DEALER.schema),
-        frame(spark, incoming, "dealer_id string, dealer_name string"),
-        DEALER,
-    )
+    import_dimension(warehouse.star, DEALER, frame(spark, stored, DEALER.schema))
+    sales = [sale(dealer_id=dealer_id, dealer_name=name) for dealer_id, name in incoming]
+    refresh_dimension(warehouse.star, DEALER, frame(spark, sales))
+    merged = warehouse.star.dimensions[DEALER].read()
     assert sorted(bag(merged).elements(), key=lambda row: row[2]) == [
         ("A", "absent", 1),
         ("B", None, 2),
@@ -72,26 +71,36 @@ def test_strict_mode_refuses_repeated_ids_before_writing(spark, warehouse):
     assert not files_in(warehouse.folder)
 
 
-def test_a_large_first_load_gives_each_label_its_own_partition_for_good(spark, warehouse):
-    with patch.object(gold, "estimated_bytes", return_value=10**12):
-        refresh_star(warehouse.star, frame(spark, [sale(date_id="1"), sale(date_id="2")]))
+def test_even_after_a_one_row_load_a_merge_rewrites_only_its_own_label(spark, warehouse):
+    for labels in (["1"], ["2", "3"]):
+        refresh_star(warehouse.star, frame(spark, [sale(date_id=label) for label in labels]))
     star = restarted(warehouse).star
     refresh_star(star, frame(spark, [sale(date_id="2", revenue=7)]))
-    assert (star.labels_per_partition, star.facts.partitions()) == (1, [1, 2])
-    assert star.facts.superseded_folders() == [f"{star.facts.folder}/v000001/date_block=2"]
-    assert bag(star.read_joined(), LABEL, "revenue") == {("1", 100): 1, ("2", 7): 1}
-
-
-def test_an_old_delivery_applied_again_undoes_no_correction(spark, tmp_path):
-    star = Star(spark, tmp_path, "corrected_gold")
-    star.set_up()
-    import_small_star(star, [("D1", "Acme", 1)], [1, 1, None])
-    first = [sale(batch_no=1, revenue=1), sale(batch_no=1, dealer_id="unknown")]
-    second = [sale(batch_no=2, revenue=None)] * 2
-    for deliveries in (first + second, second, first):
-        apply_corrections(star, frame(spark, deliveries, DELIVERY_SCHEMA))
-        assert bag(star.facts.read(), "revenue", "batch_no") == {(None, 2): 2, (100, None): 1}
-    assert bag(spark.table(f"{star.schema}.{UNAPPLIED_TABLE}"), DEALER.id) == {"unknown": 1}
+    assert star.facts.partitions() == [1, 2, 3]
+    assert star.facts.superseded_folders() == [f"{star.facts.folder}/v000002-partial/date_block=2"]
+    assert bag(star.read_joined(), LABEL, "revenue") == {("1", 100): 1, ("2", 7): 1, ("3", 100): 1}
+
+
+def test_a_table_keeps_the_layout_of_its_first_write(spark, warehouse):
+    sales = frame(spark, [sale(date_id="1"), sale(date_id="2")])
+    for layout in (Layout(labels_per_partition=10), Layout()):
+        star = Star(spark, warehouse.star.folder, warehouse.star.schema, layout=layout)
+        refresh_star(star, sales)
+        assert (star.facts.partitions(), star.facts.read().count()) == ([0], 2)
+
+
+def test_a_dimension_refresh_writes_what_changed_and_no_more(spark, warehouse):
+    star, dealers = warehouse.star, warehouse.star.dimensions[DEALER]
+    sales = frame(spark, [sale(dealer_id=f"D{number}") for number in range(5000)])
+    refresh_dimension(star, DEALER, sales)
+    written, first_files = files_in(dealers.folder), set(dealers.read().inputFiles())
+    refresh_dimension(star, DEALER, sales)
+    assert files_in(dealers.folder) == written
+
+    refresh_dimension(star, DEALER, frame(spark, [sale(dealer_id="D7", dealer_name="Renamed")]))
+    new_files = set(dealers.read().inputFiles()) - first_files
+    assert spark.read.parquet(*map(unquote, new_files)).count() == 256
+    assert bag(dealers.read(), "dealer_name") == {"Acme": 4999, "Renamed": 1}
 
 
 def test_a_stopped_repair_leaves_no_fact_without_its_member(warehouse):

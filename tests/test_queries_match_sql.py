@@ -27,6 +27,7 @@ EQUIVALENTS = {
     estimates.approx_heavy_keys: estimates_sql.HEAVY_KEYS,
     estimates.product_demand_forecast: estimates_sql.PRODUCT_DEMAND_FORECAST,
     plans.dealer_totals_maintenance: plans_sql.DEALER_TOTALS,
+    plans.delivery_rollback: plans_sql.FACTS_WITHOUT_SECOND_DELIVERY,
     plans.dense_surrogate_keys: plans_sql.DENSE_SURROGATE_KEYS,
     plans.dim_branch_refresh: plans_sql.DIM_BRANCH_REFRESH,
     plans.dim_date_refresh: plans_sql.DIM_DATE_REFRESH,
@@ -40,12 +41,14 @@ EQUIVALENTS = {
     plans.fact_corrections_merge: plans_sql.FACT_CORRECTIONS_MERGE,
     plans.fact_incremental_merge: plans_sql.FACT_INCREMENTAL_MERGE,
     plans.fact_initial_load: plans_sql.FACT_INITIAL_LOAD,
+    plans.gold_replay: plans_sql.CORRECTED_AND_REPLAYED_STAR,
     plans.incremental_extract: plans_sql.INCREMENTAL_EXTRACT,
     plans.initial_extract: plans_sql.INITIAL_EXTRACT,
     plans.late_rows_backfill: plans_sql.LATE_ROWS_BACKFILL,
     plans.late_rows_to_star: plans_sql.LATE_ROWS_TO_STAR,
     plans.member_keys: plans_sql.MEMBER_KEYS,
     plans.pending_rows: plans_sql.PENDING_ROWS,
+    plans.set_aside_corrections_retry: plans_sql.CORRECTIONS_AFTER_RETRY,
     plans.silver_build: plans_sql.SILVER_BUILD,
     plans.silver_path_sql: plans_sql.MODEL_CATEGORIES,
     plans.star_key_lookup: plans_sql.STAR_KEY_LOOKUP,

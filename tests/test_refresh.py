@@ -3,8 +3,18 @@
 from starmart.model import DATE, DEALER, DELIVERY_SCHEMA, LABEL
 from starmart.plans.backfill import backfill
 from starmart.plans.corrections import apply_corrections
-from starmart.plans.refresh import refresh
-from tests.helpers import bag, files_in, frame, restarted, sale, stopped_at
+from starmart.plans.refresh import load_and_refresh, refresh
+from tests.helpers import (
+    HEADER,
+    bag,
+    csv_line,
+    files_in,
+    frame,
+    restarted,
+    sale,
+    stopped_at,
+    write_lines,
+)
 
 FIRST = [sale(dealer_id="M", date_id="A01"), sale(dealer_id="Z", date_id="B01")]
 
@@ -44,6 +54,23 @@ def test_stops_at_every_step_end_as_an_undisturbed_refresh_would(spark, warehous
     assert files_in(warehouse.folder) == finished
 
 
+def test_files_are_taken_all_the_way_into_the_star_once(warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    for label in ("A01", "B01"):
+        write_lines(landing / f"{label}.csv", [HEADER, csv_line(date_id=label), "broken"])
+        load_and_refresh(warehouse, landing)
+    assert star_rows(warehouse) == {("D1", 1, "Acme", "A01"): 1, ("D1", 1, "Acme", "B01"): 1}
+
+
+def test_a_refresh_between_a_half_written_load_and_its_retry_loses_nothing(spark, warehouse):
+    with stopped_at(warehouse.source, "commit"):
+        warehouse.source.append(frame(spark, FIRST[1:]), "load")
+    refresh(warehouse)
+    warehouse.source.append(frame(spark, FIRST), "load")
+    refresh(warehouse)
+    assert bag(warehouse.silver.read(), LABEL) == {"A01": 1, "B01": 1}
+
+
 def test_a_backfill_brings_late_rows_into_the_star_without_old_names(spark, warehouse):
     warehouse.source.append(frame(spark, FIRST))
     refresh(warehouse)

@@ -5,15 +5,18 @@ import os
 
 import pytest
 
-from starmart.lake.tables import AppendTable
 from starmart.model import DEALER, DELIVERY_SCHEMA, SALES_SCHEMA
+from starmart.plans.refresh import refresh, replace_silver
+from starmart.plans.silver import query_silver
 from starmart.streaming import intake, totals
 from starmart.streaming.feed import Feed
+from starmart.streaming.repeats import RepeatFilter
 from starmart.streaming.star import StreamedStar, track_deliveries, track_dimension
 from tests.helpers import (
     HEADER,
     bag,
     csv_line,
+    files_in,
     frame,
     import_small_star,
     sale,
@@ -71,29 +74,50 @@ def test_two_streams_can_feed_one_table(spark, warehouse, tmp_path):
     assert bag(warehouse.source.read(), "revenue") == {1: 1, 2: 1}
 
 
-def test_silver_is_appended_to_exactly_once(spark, feed, tmp_path):
-    silver = tmp_path / "silver"
+def test_silver_is_appended_to_exactly_once(spark, feed, warehouse):
+    silver = warehouse.silver
     follow(feed, lambda: intake.append_to_silver(feed, silver), [[sale()], [sale(), sale()]])
-    rows = spark.read.parquet(str(silver))
+    rows = spark.read.parquet(str(silver.folder))
     assert bag(rows, "model_category", "revenue_per_unit") == {("Cat", 100.0): 3}
 
 
-def test_a_file_with_an_old_timestamp_is_not_skipped(spark, feed, tmp_path):
+def test_batch_and_streamed_rows_share_one_silver_and_one_star(spark, feed, warehouse):
+    warehouse.source.append(frame(spark, [sale(revenue=1)]))
+    refresh(warehouse)
+    arrivals = [[sale(revenue=2)], [sale(revenue=3, date_id=None)]]
+    follow(feed, lambda: intake.append_to_silver(feed, warehouse.silver), arrivals)
+    warehouse.source.append(frame(spark, [sale(revenue=4, date_id="DT002")]))
+    for job in (refresh, replace_silver):
+        job(warehouse)
+        by_path = query_silver(spark, warehouse.silver.folder, "SELECT * FROM {silver}")
+        for rows in (warehouse.silver.read(), by_path, warehouse.star.facts.read()):
+            assert bag(rows, "revenue") == {1: 1, 2: 1, 3: 1, 4: 1}
+
+
+def test_a_file_with_an_old_timestamp_is_not_skipped(feed, warehouse):
     write_parquet(feed.path / "new.parquet", [sale()])
-    intake.append_to_silver(feed, tmp_path / "silver").awaitTermination()
+    intake.append_to_silver(feed, warehouse.silver).awaitTermination()
     write_parquet(feed.path / "old.parquet", [sale()])
     os.utime(feed.path / "old.parquet", (10**9, 10**9))
-    intake.append_to_silver(feed, tmp_path / "silver").awaitTermination()
-    assert spark.read.parquet(str(tmp_path / "silver")).count() == 2
+    intake.append_to_silver(feed, warehouse.silver).awaitTermination()
+    assert warehouse.silver.read().count() == 2
 
 
 def test_a_repeat_is_dropped_even_after_a_restart(spark, feed, warehouse):
-    passed = warehouse.table(AppendTable, "source", "passed", SALES_SCHEMA)
+    repeats = RepeatFilter(warehouse)
     held, new, late = (sale(revenue=revenue, date_id=None) for revenue in (None, 2, 3))
     source = frame(spark, [held])
     arrivals = [[held, new, new], [new, late, held]]
-    follow(feed, lambda: intake.filter_repeats(feed, source, passed), arrivals)
-    assert bag(passed.read(), "revenue") == {2: 1, 3: 1}
+    follow(feed, lambda: repeats.start(feed, source), arrivals)
+    assert bag(repeats.passed.read(), "revenue") == {2: 1, 3: 1}
+
+
+def test_a_null_label_makes_the_repeat_filter_read_no_other(spark, warehouse):
+    repeats = RepeatFilter(warehouse)
+    repeats.held.replace(frame(spark, [sale(date_id=label) for label in (None, "A", "B", "C")]))
+    compared = repeats.comparable_rows(frame(spark, [sale(date_id=None), sale(date_id="B")]))
+    assert bag(compared, "date_id") == {None: 1, "B": 1}
+    assert len(compared.inputFiles()) == 2
 
 
 def test_late_sales_count_in_their_own_year(feed, warehouse):
@@ -134,6 +158,14 @@ def test_a_late_row_brings_back_no_old_name_and_keys_stay(feed, star):
     assert bag(star.dimensions[DEALER].read()) == expected
 
 
+def test_a_micro_batch_without_news_writes_no_file(feed, star):
+    follow(feed, lambda: track_dimension(feed, star, DEALER), [[sale(date_id="5")]])
+    written = files_in(star.folder)
+    write_parquet(feed.path / "late.parquet", [sale(date_id="4", dealer_name="Old")])
+    track_dimension(feed, star, DEALER).awaitTermination()
+    assert files_in(star.folder) == written
+
+
 def test_the_latest_delivery_wins_although_it_is_split_or_overtaken(feed, star):
     def delivered(*pairs):
         return [sale(dealer_id=dealer_id, batch_no=batch_no) for dealer_id, batch_no in pairs]

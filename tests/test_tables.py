@@ -1,14 +1,17 @@
+from itertools import count
+
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from starmart.lake.paths import StoragePath
-from starmart.lake.scratch import discarding_steps, materialize
+from starmart.lake.scratch import discarding_steps, keeping_last_step, materialize
 from starmart.lake.tables import AppendTable
 from starmart.model import schema_with
 from starmart.plans.upsert import upsert
-from tests.helpers import bag, frame, restarted, stopped_at
+from tests.helpers import bag, frame, restarted, stopped_at, stops_at_call
 
 SCHEMA = schema_with(key=LongType(), value=LongType())
 
@@ -63,6 +66,32 @@ def test_a_catalog_that_missed_a_commit_catches_up(spark, warehouse, open_table)
     assert bag(reader.read()) == {(2, 2): 1}
 
 
+def test_a_reader_by_name_sees_all_of_a_merge_or_none_of_it(spark, warehouse):
+    def merge(value):
+        rows = [(key, value) for key in (1, 11, 21, 31)] + [(100 * value, value)] * bool(value)
+        upsert(table_by_tens(warehouse), frame(spark, rows, SCHEMA), ["key"])
+
+    merge(0)
+    name, outcomes = table_by_tens(warehouse).name, set()
+    for statement in count(1):
+        before = bag(table_by_tens(warehouse).read())
+        stopped = stops_at_call(statement, SparkSession, "sql", lambda: merge(statement))
+        seen = bag(spark.table(name), "key", "value")
+        assert seen in (before, bag(table_by_tens(warehouse).read()))
+        outcomes.add((stopped, seen == before))
+        if not stopped:
+            break
+    assert outcomes == {(True, True), (True, False), (False, False)}
+
+
+def test_a_partition_can_be_emptied(spark, warehouse):
+    table = table_by_tens(warehouse)
+    table.replace(frame(spark, [(1, 0), (11, 0)], SCHEMA))
+    table.replace_partitions([1], frame(spark, [], SCHEMA))
+    assert bag(spark.table(table.name), "key") == {1: 1}
+    assert bag(table_by_tens(restarted(warehouse)).read(), "key") == {1: 1}
+
+
 def test_a_foreign_table_of_the_same_name_is_left_alone(spark, warehouse):
     table = whole_table(warehouse)
     spark.range(3).write.saveAsTable(table.name, path=str(warehouse.folder / "elsewhere"))
@@ -113,6 +142,26 @@ def test_a_named_part_replaces_itself_and_an_unnamed_one_adds(spark, warehouse):
     assert bag(spark.table(table.name), "value") == {2: 1, 3: 2}
 
 
+def test_a_part_that_was_not_committed_is_seen_by_no_reader(spark, warehouse):
+    table = warehouse.table(AppendTable, "source", "numbers", SCHEMA)
+    table.append(frame(spark, [(0, 1)], SCHEMA), "first")
+    for part in ("first", "second"):
+        with stopped_at(table, "commit"):
+            table.append(frame(spark, [(0, 2)], SCHEMA), part)
+    table.append(frame(spark, [(0, 3)], SCHEMA), "third")
+    for rows in (spark.table(table.name), table.read(), table.read_files()):
+        assert bag(rows, "value") == {1: 1, 3: 1}
+    assert table.parts() == ["first", "third"]
+    assert len(table.superseded_folders()) == 2
+
+
+def test_only_the_last_step_outlives_its_block(spark):
+    with keeping_last_step():
+        first = materialize(spark.range(3))
+        path, last = StoragePath(spark, first.inputFiles()[0]), materialize(first)
+    assert (path.exists(), last.count()) == (False, 3)
+
+
 def test_steps_are_written_to_shared_storage_and_removed_with_their_job(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     lasting = materialize(spark.range(3))

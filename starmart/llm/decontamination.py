@@ -6,8 +6,9 @@ windows mostly share one fingerprint. Each hit is then extended from its k-gram
 around it, which are compared word for word, and overlapping windows merge into maximal spans.
 After Schleimer, Wilkerson and Aiken, "Winnowing" (SIGMOD 2003).
 
-All of it is built-in expressions and equi-joins. A frequent k-gram is never paired with the items
-that have it, so it costs one row per occurrence.
+All of it is built-in expressions and equi-joins. A fingerprint carries the few words around it, and
+a bitmap of fixed size stops nearly all in their task, so the search never shuffles the corpus. A
+frequent k-gram is not paired with the items that have it, so it costs one row per occurrence.
 """
 
 from dataclasses import dataclass
@@ -19,11 +20,11 @@ from starmart.lake.scratch import keeping_last_step
 from starmart.llm.columns import ascii_lower, bind, map_windows, matches_of, or_empty, window_at
 from starmart.llm.rows import columns_of, document_key, store, with_finding
 from starmart.operators.joins import lookup_join
-from starmart.sizing import fits_broadcast
 
 # ASCII letters and digits, and everything beyond ASCII.
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 _SHORT_SEED = 3
+_BITMAP_ROWS = 2**20
 
 
 @dataclass(frozen=True)
@@ -59,11 +60,6 @@ class Winnowing:
         hashes = map_windows(words, gram, lambda start: F.xxhash64(*window_at(words, start, gram)))
         return bind(bind(hashes, least_hashes), _runs)
 
-    def phrase(self, words: Column, start: Column, size: Column) -> Column:
-        """The `size` words from `start` on, joined by spaces."""
-        candidates = enumerate(window_at(words, start, self.window))
-        return F.concat_ws(" ", *[F.when(size > step, word) for step, word in candidates])
-
 
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, winnowing: Winnowing = Winnowing()
@@ -79,14 +75,16 @@ def find_contamination(
     result for every row of `documents`, repeated or with a null id. An empty benchmark
     contaminates nothing. Other columns are ignored.
     """
-    joined, finding = with_finding(
-        documents.select("doc_id", "text"), _findings(documents, benchmark, winnowing)
-    )
-    return joined.select(
-        "doc_id",
-        F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("bigint").alias("n_words"),
-        F.coalesce(finding.spans, F.array()).alias("spans"),
-        F.coalesce(finding.item_ids, F.array()).alias("item_ids"),
+    with keeping_last_step():
+        windows = store(_item_windows(benchmark, winnowing))
+        shared = store(_shared_windows(documents, windows, winnowing))
+        findings = store(_merged_spans(shared).join(_items_of(shared, windows), "key"))
+    n_words = F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("bigint").alias("n_words")
+    return lookup_join(documents.select(document_key(), n_words), findings, ["key"]).select(
+        "key.doc_id",
+        "n_words",
+        F.coalesce("spans", F.array()).alias("spans"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
     )
 
 
@@ -94,32 +92,22 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, winnowing: Winnowing = Winnowing()
 ) -> DataFrame:
     """The documents that share no window with the benchmark, with all their columns and repeats."""
-    joined, finding = with_finding(documents, _findings(documents, benchmark, winnowing))
+    with keeping_last_step():
+        windows = store(_item_windows(benchmark, winnowing))
+        keys = store(_shared_windows(documents, windows, winnowing).select("key").distinct())
+    joined, finding = with_finding(documents, keys)
     return joined.where(finding.isNull()).select(columns_of(documents))
 
 
-@keeping_last_step()
-def _findings(documents: DataFrame, benchmark: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """`key`, `spans` and `item_ids` of the contaminated documents."""
-    documents = documents.select("doc_id", "text")
-    windows = store(_item_windows(benchmark, winnowing))
-    hits = store(_fingerprint_hits(documents, windows, winnowing))
-    shared = store(_extended(documents, hits, winnowing).join(windows, "phrase", "left_semi"))
-    items = (
-        shared.select("key", "phrase")
-        .distinct()
-        .join(windows, "phrase")
-        .select("key", F.explode_outer("item_ids").alias("item_id"))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    )
-    return store(_merged_spans(shared).join(items, "key"))
-
-
 def _words(text: str) -> Column:
     return matches_of(ascii_lower(text), _WORD)
 
 
+def _phrase(words: Column, start: Column, end: Column) -> Column:
+    """The words from `start` to before `end`, or to the last, joined by spaces."""
+    return F.concat_ws(" ", F.transform(F.sequence(start, end - 1), lambda at: F.get(words, at)))
+
+
 def _size_of(phrase: str) -> Column:
     return F.size(F.split(phrase, " "))
 
@@ -146,65 +134,87 @@ def _item_windows(benchmark: DataFrame, winnowing: Winnowing) -> DataFrame:
 
     def phrases(words: Column) -> Column:
         def phrase(start: Column) -> Column:
-            return winnowing.phrase(words, start, F.lit(winnowing.window))
+            return _phrase(words, start, start + winnowing.window)
 
         is_short = F.size(words).between(1, winnowing.window - 1)
         full_windows = map_windows(words, winnowing.window, phrase)
-        return F.when(is_short, F.array(phrase(F.lit(0)))).otherwise(full_windows)
+        return F.when(is_short, F.array(F.concat_ws(" ", words))).otherwise(full_windows)
 
     windows = benchmark.select("item_id", F.explode(bind(_words("text"), phrases)).alias("phrase"))
     return windows.groupBy("phrase").agg(F.collect_set("item_id").alias("item_ids"))
 
 
-def _fingerprint_hits(documents: DataFrame, windows: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """For each document `key` with any, its `hits`: where windows of which `sizes` may start."""
-    sized = windows.select(F.split("phrase", " ").alias("words"), _size_of("phrase").alias("size"))
+def _shared_windows(documents: DataFrame, windows: DataFrame, winnowing: Winnowing) -> DataFrame:
+    """Each occurrence of a benchmark window: the document's `key`, the `start` and the `phrase`."""
+    sized = windows.select("phrase", _size_of("phrase").alias("size"))
     sized = sized.withColumn("seed_size", winnowing.seed_size(F.col("size")))
     # There are three seed sizes at most.
     seed_sizes = [size for (size,) in sized.select("seed_size").distinct().collect()]
     seed_sizes = seed_sizes or [winnowing.window]
 
-    def first_fingerprint(words: Column) -> Column:
+    wanted = store(_item_fingerprints(sized, seed_sizes, winnowing))
+    likely = store(_screened(_document_fingerprints(documents, seed_sizes, winnowing), wanted))
+    hits = lookup_join(likely, wanted, ["fingerprint"], "inner")
+    return _extended(hits).join(windows, "phrase", "left_semi")
+
+
+def _item_fingerprints(sized: DataFrame, seed_sizes: list[int], winnowing: Winnowing) -> DataFrame:
+    """Each `fingerprint` of the benchmark, with the `sizes` of the windows that have it."""
+
+    def of_first_seed(words: Column) -> Column:
         choices = [
             F.when(F.col("seed_size") == size, F.get(winnowing.fingerprints(words, size), 0))
             for size in seed_sizes
         ]
         return F.coalesce(*choices).fingerprint
 
-    def all_fingerprints(words: Column) -> Column:
-        return F.concat(*[winnowing.fingerprints(words, size) for size in seed_sizes])
+    fingerprint = bind(F.split("phrase", " "), of_first_seed).alias("fingerprint")
+    sizes = F.collect_set("size").alias("sizes")
+    return sized.select(fingerprint, "size").groupBy("fingerprint").agg(sizes)
+
+
+def _document_fingerprints(
+    documents: DataFrame, seed_sizes: list[int], winnowing: Winnowing
+) -> DataFrame:
+    """`key` and `fingerprint`, with the `context`: the words of its windows, from `first` on."""
+
+    def with_contexts(words: Column) -> Column:
+        def with_context(run: Column) -> Column:
+            context = _phrase(words, run["first"], run["last"] + winnowing.window)
+            return run.withField("context", context)
+
+        runs = F.concat(*[winnowing.fingerprints(words, size) for size in seed_sizes])
+        return F.transform(runs, with_context)
 
-    fingerprint = bind(F.col("words"), first_fingerprint).alias("fingerprint")
-    wanted = sized.select(fingerprint, "size").groupBy("fingerprint")
-    wanted = store(wanted.agg(F.collect_set("size").alias("sizes")))
     keyed = documents.select(document_key(), "text")
-    found = keyed.select("key", F.inline(bind(_words("text"), all_fingerprints)))
-    if not fits_broadcast(wanted):
-        found = store(found)
-    hits = lookup_join(found, wanted, ["fingerprint"], "inner")
-    return hits.groupBy("key").agg(F.collect_set(F.struct("first", "last", "sizes")).alias("hits"))
+    return keyed.select("key", F.inline(bind(_words("text"), with_contexts)))
 
 
-def _extended(documents: DataFrame, hits: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """The windows around the hits: the document's `key`, the `start` and the `phrase`."""
-    joined, finding = with_finding(documents, hits)
+def _screened(found: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose `fingerprint` is wanted, and few others, by a blocked Bloom filter.
 
-    def windows(words: Column) -> Column:
-        def of_size(hit: Column, size: Column) -> Column:
-            def window(start: Column) -> Column:
-                phrase = winnowing.phrase(words, start, size)
-                return F.struct(start.alias("start"), phrase.alias("phrase"))
+    The filter has at most `_BITMAP_ROWS` rows of 64 bits, so any benchmark's can be broadcast.
+    """
+    row = F.pmod("fingerprint", _BITMAP_ROWS)
+    bits = F.expr("shiftleft(1L, hash(fingerprint, 1)) | shiftleft(1L, hash(fingerprint, 2))")
+    bitmap = wanted.groupBy(row.alias("row")).agg(F.bit_or(bits).alias("bits"))
+    has_bits = (row == F.col("row")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return found.join(F.broadcast(bitmap), has_bits, "left_semi")
 
-            return F.transform(F.sequence(hit["first"], hit["last"]), window)
 
-        def of_hit(hit: Column) -> Column:
-            return F.flatten(F.transform(hit.sizes, lambda size: of_size(hit, size)))
+def _extended(hits: DataFrame) -> DataFrame:
+    """Extend each hit to its windows of the wanted sizes: `key`, `start` and `phrase`."""
 
-        return F.flatten(F.transform("hits", of_hit))
+    def windows(words: Column) -> Column:
+        def window(start: Column) -> Column:
+            in_context = start - F.col("first")
+            phrase = _phrase(words, in_context, in_context + F.col("size"))
+            return F.struct(start.alias("start"), phrase.alias("phrase"))
+
+        return F.transform(F.sequence("first", "last"), window)
 
-    suspects = joined.where(finding.isNotNull())
-    suspects = suspects.select(finding.key.alias("key"), finding.hits.alias("hits"), "text")
-    return suspects.select("key", F.inline(bind(_words("text"), windows)))
+    sized = hits.withColumn("size", F.explode("sizes"))
+    return sized.select("key", F.inline(bind(F.split("context", " "), windows)))
 
 
 def _merged_spans(shared: DataFrame) -> DataFrame:
@@ -221,3 +231,15 @@ def _merged_spans(shared: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.sort_array(F.collect_list("span")).alias("spans"))
     )
+
+
+def _items_of(shared: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each document's sorted `item_ids`."""
+    return (
+        shared.select("key", "phrase")
+        .distinct()
+        .join(windows, "phrase")
+        .select("key", F.explode_outer("item_ids").alias("item_id"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )

@@ -89,8 +89,9 @@ def _split_join(
     if not hot_hashes:
         return _join(rows, lookup, keys, how, null_safe)
     # Equal keys have equal hashes only if they have the same types.
-    is_hot = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    is_hot = is_hot.isin(hot_hashes)
+    types = rows.schema.toNullable()
+    key_hash = F.xxhash64(*[F.col(key).try_cast(types[key].dataType) for key in keys])
+    is_hot = key_hash.isin(hot_hashes)
     cold = _join(rows.where(~is_hot), lookup, keys, how, null_safe)
     hot = _join(rows.where(is_hot), F.broadcast(lookup.where(is_hot)), keys, how, null_safe)
     return cold.union(hot)

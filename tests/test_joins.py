@@ -71,6 +71,11 @@ def test_a_hot_key_matches_a_key_of_another_width(spark, like_a_cluster, skewed)
     assert lookup_join(skewed, narrow, ["key"], "left_semi").count() == 20_000
 
 
+def test_a_hot_key_may_be_a_struct_that_was_stored(like_a_cluster, skewed):
+    rows = skewed.select(F.struct("key", F.hash("key").alias("never_null")).alias("key"))
+    assert lookup_join(rows, materialize(rows.distinct()), ["key"], "inner").count() == 60_000
+
+
 def test_a_filter_on_a_large_join_reaches_every_scan(like_a_cluster, skewed, lookup):
     rows = materialize(skewed.withColumns({"amount": F.hash("key"), "unused": F.lit("text")}))
     joined = lookup_join(rows, lookup, ["key"]).where("amount > 5").select("found")

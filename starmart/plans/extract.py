@@ -73,7 +73,7 @@ class Mark(Protocol):
 
     @property
     def version(self) -> int:
-        """The number of the last extract whose mark was stored, or any number up to the next."""
+        """Extracts up to this number are finished, and the next one gets the number after it."""
 
     def read(self) -> DataFrame:
         """Rows of `last_load`, of which the greatest counts."""

@@ -5,6 +5,8 @@ there. So the same call serves a first run, a later run and a restart, its cost
 rows rather than the history, and a run without new rows writes nothing.
 """
 
+from pyspark.sql import functions as F
+
 from starmart.lake.compaction import TARGET_FILE_BYTES, compact
 from starmart.lake.markers import Progress
 from starmart.lake.paths import Location
@@ -70,16 +72,22 @@ def refresh(warehouse: Warehouse, source: Source | None = None) -> None:
 def update_gold(warehouse: Warehouse) -> None:
     """Merge the extracts and the micro-batches of silver that the star lacks.
 
-    An extract has all the rows of its labels. A micro-batch need not, so its labels are replayed.
+    A merge must be given all the rows of its labels. So the labels of a micro-batch are replayed,
+    and extracts take along the streamed rows that are not older than they are.
     """
     silver, star = warehouse.silver, warehouse.star
+    micro_batches = silver.micro_batches()
     unfinished = Progress(silver.folder).pending(silver.extracts())
     lacking = Progress(star.facts.folder).pending(silver.extracts())
     if extracts := [number for number in lacking if number not in unfinished]:
-        refresh_star(star, silver.read(extracts), load_no=extracts[-1])
+        rows = silver.read(extracts)
+        if micro_batches:
+            lowest = rows.agg(F.min(LABEL)).first()[0]
+            rows = rows.unionByName(silver.read(micro_batches).where(F.col(LABEL) >= F.lit(lowest)))
+        refresh_star(star, rows, load_no=extracts[-1])
 
     streamed = Progress(star.facts.folder, "streamed")
-    if arrivals := streamed.pending(-number for number in silver.micro_batches()):
+    if arrivals := streamed.pending(-number for number in micro_batches):
         labels = silver.read([-arrival for arrival in arrivals]).select(LABEL).distinct()
         replay_labels(star, silver.read(), labels)
         streamed.record(arrivals[-1])

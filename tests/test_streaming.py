@@ -94,6 +94,16 @@ def test_batch_and_streamed_rows_share_one_silver_and_one_star(spark, feed, ware
             assert bag(rows, "revenue") == {1: 1, 2: 1, 3: 1, 4: 1}
 
 
+def test_a_later_extract_keeps_the_facts_and_names_that_were_streamed(spark, feed, warehouse):
+    streamed = [sale(revenue=1), sale(revenue=2, date_id="DT002", dealer_name="New")]
+    follow(feed, lambda: intake.append_to_silver(feed, warehouse.silver), [streamed])
+    refresh(warehouse)
+    warehouse.source.append(frame(spark, [sale(revenue=3)]))
+    refresh(warehouse)
+    facts = bag(warehouse.star.read_joined(), "revenue", "dealer_name")
+    assert facts == {(1, "New"): 1, (2, "New"): 1, (3, "New"): 1}
+
+
 def test_a_file_with_an_old_timestamp_is_not_skipped(feed, warehouse):
     write_parquet(feed.path / "new.parquet", [sale()])
     intake.append_to_silver(feed, warehouse.silver).awaitTermination()

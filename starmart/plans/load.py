@@ -92,13 +92,10 @@ def load_new_files(
         listed = chosen.collect()
         if listed:
             part = f"files-{len(ledger.parts()) + 1:06d}"
-            checked = chosen.withColumn("header_ok", F.lit(False))
-            if paths := [file.path for file in listed if not file.hidden]:
-                lines = csv_files.read_lines(target.spark, landing, paths)
-                headers = load_part(lines, target, rejected, part, rule)
-                checked = chosen.join(
-                    headers.withColumnRenamed("file_name", "path"), "path", "left"
-                )
+            paths = [file.path for file in listed if not file.hidden]
+            lines = csv_files.read_lines(target.spark, landing, paths)
+            headers = load_part(lines, target, rejected, part, rule)
+            checked = chosen.join(headers.withColumnRenamed("file_name", "path"), "path", "left")
             by_file = checked.fillna(False).groupBy("file_name")
             ledger.append(by_file.agg(F.bool_and("header_ok").alias("header_ok")), part)
             log.info("Loaded %s", part)

@@ -88,10 +88,12 @@ def whole_file_name(path: str = "file_name") -> Column:
     return F.when(is_piece, of_piece).otherwise(F.col(path)).alias("file_name")
 
 
-def read_lines(spark: SparkSession, path: Location, file_names: Sequence[str] = ()) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: Location, file_names: Sequence[str] | None = None
+) -> DataFrame:
     """The lines of one file, of all files below a folder, or of the named files in it."""
     location = StoragePath(spark, path)
-    targets = [location / name for name in file_names] or [location]
+    targets = [location] if file_names is None else [location / name for name in file_names]
     literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", str(target)) for target in targets]
     text = spark.read.schema(LINE_SCHEMA).options(**READ_OPTIONS).text(literal_paths)
     folder = location.parent if location.is_file() else location

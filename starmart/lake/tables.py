@@ -224,6 +224,7 @@ class PartitionedTable(VersionedTable):
         super().__init__(spark, path, schema, name)
         self.partition_column = partition_column
         self.partition_of = partition_of
+        self._known_homes: tuple[int, dict[int, tuple[int, str]]] = 0, {}
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, or only those of the given partitions."""
@@ -277,12 +278,20 @@ class PartitionedTable(VersionedTable):
         return {each: f"{stem}{each}" for each in partition_numbers(version, self.partition_column)}
 
     def _homes(self) -> dict[int, tuple[int, str]]:
-        """The version that each partition lives in, and its path there."""
-        return {
-            partition: (number, path)
-            for number, folder in reversed(list(self._complete_versions()))
-            for partition, path in self._paths_in(folder).items()
-        }
+        """The version that each partition lives in, and its path there.
+
+        Versions never change once they are complete, so only those since the last call are listed.
+        """
+        listed, earlier = self._known_homes
+        newest, homes = 0, {}
+        for number, folder in self._complete_versions():
+            newest = max(newest, number)
+            if number == listed:
+                homes = earlier | homes
+                break
+            homes = {each: (number, path) for each, path in self._paths_in(folder).items()} | homes
+        self._known_homes = newest, homes
+        return homes
 
     def _point_entry_at(self, entry: CatalogEntry, version: int) -> None:
         added, by_version = {}, defaultdict(list)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from starmart.lake.scratch import discarding_steps
 from starmart.llm.columns import or_empty
-from starmart.llm.learning import stratified_sample
-from starmart.llm.rows import per_row, store
+from starmart.llm.learning import sample_texts
+from starmart.llm.rows import per_row
 
 UNDETERMINED = "und"
 
@@ -96,15 +96,14 @@ def output_code(n_languages: int) -> np.ndarray:
 def fit_language_model(
     documents: DataFrame, *, max_rows_per_language: int = 5000, min_gap: float = 0.05
 ) -> LanguageModel:
-    """Learn from the `text` and `lang` of at most `max_rows_per_language` documents of each.
+    """Learn from the `text` and `lang` of a sample that is bounded by `max_rows_per_language`.
 
-    `doc_id` only draws that sample. Rows without a language or without a letter teach nothing.
+    `doc_id` only draws that sample. Rows without an id, a language or a letter teach nothing.
     The executors count the n-grams, and the fit holds one megabyte per language.
     """
-    labelled = documents.select("doc_id", "text", F.col("lang").alias("label"))
-    drawn = stratified_sample(labelled, max_rows_per_language)
+    labels = documents.select("doc_id", F.col("lang").alias("label"))
+    drawn = sample_texts(documents, labels, max_rows_per_language)
     sample = drawn.where(F.col("text").rlike(r"\p{L}")).select("label", "text")
-    sample = store(sample.hint("rebalance"))
     languages, counts = _gram_counts(sample)
     code = output_code(len(languages))
     model = LanguageModel(languages, code, _bit_weights(counts, code), np.ones_like(code), min_gap)

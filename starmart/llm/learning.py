@@ -3,9 +3,10 @@
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.columns import or_empty
 from starmart.llm.rows import store
 from starmart.operators.joins import lookup_join
 
@@ -15,21 +16,25 @@ _STALLED = 1e-9
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
-def stratified_sample(labelled: DataFrame, max_rows_per_label: int) -> DataFrame:
-    """Draw at most so many rows of each non-null `label`.
+def sample_texts(documents: DataFrame, labels: DataFrame, max_rows_per_label: int) -> DataFrame:
+    """A stored sample of `label`, `weight` and whole `text`, from the `label` of each `doc_id`.
 
-    A hash of `doc_id` decides, so the same rows give the same sample however they are
-    partitioned. The added `weight` is the number of labelled rows that a drawn one stands for.
+    A frequent label is thinned to about `max_rows_per_label` rows, and the sample never has more
+    than that times the number of labels. A hash of the id decides, so the same rows give the same
+    sample however they are partitioned. `weight` is how many labelled rows one stands for.
+    Null ids and labels are left out, and copies of a text count once for each of their labels.
     """
-    labelled = labelled.where(F.col("label").isNotNull())
+    labels = labels.select("doc_id", "label").dropna()
     weight = F.greatest(F.lit(1.0), F.count("*") / max_rows_per_label).alias("weight")
-    weighted = lookup_join(labelled, store(labelled.groupBy("label").agg(weight)), ["label"])
-    lot = F.pmod(F.xxhash64("doc_id"), _LOTS)
-    # The filter leaves about the wanted number, so the window that enforces it sees few rows.
-    drawn = weighted.where(lot * F.col("weight") < _LOTS)
-    in_order = Window.partitionBy("label").orderBy(lot, F.xxhash64(*labelled.columns))
-    placed = drawn.withColumn("place", F.row_number().over(in_order))
-    return placed.where(F.col("place") <= max_rows_per_label).drop("place")
+    weights = store(labels.groupBy("label").agg(weight))
+    lot = F.pmod(F.xxhash64("doc_id"), _LOTS) * F.col("weight")
+    drawn = lookup_join(labels, weights, ["label"]).where(lot < _LOTS).distinct()
+    # The sample's bound is also that of the broadcast, which spares the corpus a shuffle.
+    bounded = drawn.orderBy(lot, "doc_id", "label").limit(max_rows_per_label * weights.count())
+    texts = documents.select("doc_id", or_empty("text").alias("text"))
+    labelled = texts.join(F.broadcast(bounded), "doc_id")
+    one_per_id = labelled.groupBy("doc_id", "label", "weight").agg(F.max("text").alias("text"))
+    return store(one_per_id.drop("doc_id").distinct())
 
 
 def minimise(

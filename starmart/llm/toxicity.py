@@ -1,7 +1,7 @@
 """Severity of toxic language, by cumulative-link ordinal regression on the words of a text.
 
-A text's score is the sum of the weights of its distinct words. All grades share those weights and
-differ only in their ordered thresholds: P(grade above the k-th) = sigmoid(score - threshold k).
+A text's score is the sum of the weights of its distinct words and word stems. All grades share the
+weights and differ only in ordered thresholds: P(grade above k-th) = sigmoid(score - threshold k).
 After McCullagh, "Regression models for ordinal data" (1980).
 """
 
@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 
 from starmart.lake.scratch import discarding_steps
 from starmart.llm.columns import or_empty
-from starmart.llm.learning import Objective, minimise, stratified_sample
-from starmart.llm.rows import per_row, store
+from starmart.llm.learning import Objective, minimise, sample_texts
+from starmart.llm.rows import per_row
 
 _WORD = re.compile(r"\w+")
+_STEM_LENGTHS = (3, 5, 7)
+_LENGTH_STEPS = tuple(f"{2**power} or more words" for power in range(20))
+# The G statistic that chance exceeds once in a thousand times.
+_LEAST_EVIDENCE = 10.8
 _FITTING_STEPS = 400
 _PREDICTION = "struct<expected_severity double, grade int, probabilities array<double>>"
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Ascending `grades`, a threshold between each two of them, and the non-zero word weights."""
+    """Ascending `grades`, a threshold between each two of them, and the weights of the features."""
 
     grades: tuple[int, ...]
     thresholds: tuple[float, ...]
@@ -35,7 +39,7 @@ class SeverityModel:
         return per_row(self._predict, _PREDICTION, or_empty(text))
 
     def _predict(self, text: str) -> tuple:
-        score = sum(self.weights[word] for word in sorted(_words(text) & self.weights.keys()))
+        score = sum(self.weights[each] for each in sorted(_features(text) & self.weights.keys()))
         above = _sigmoid(score - np.array(self.thresholds))
         probabilities = -np.diff([1.0, *above, 0.0])
         return probabilities @ self.grades, self.grades[np.sum(above > 0.5)], probabilities
@@ -47,48 +51,45 @@ def fit_severity_model(
     grades: DataFrame,
     *,
     max_rows_per_grade: int = 10_000,
-    max_words: int = 1024,
-    sparsity: float = 0.5,
+    max_features: int = 1024,
+    ridge: float = 0.35,
 ) -> SeverityModel:
     """Learn from the documents whose `doc_id` has a `grade`, an integer on a short scale.
 
-    The model is fitted on the whole texts of at most `max_rows_per_grade` rows of each grade,
-    weighted back to the grades' true shares. Its features are the `max_words` words that
-    correlate most with the grade, so the fit holds at most rows times words numbers. `sparsity`
-    is the strength of the L1 penalty.
+    The model is fitted on the whole texts of a sample bounded by `max_rows_per_grade`,
+    weighted back to the grades' true shares; copies of a text count once. Its features are the
+    `max_features` with the most evidence of a tie to the grade, so the fit holds at most rows
+    times features numbers. `ridge` is the L2 penalty at the least evidence, and falls with more.
 
     Null ids and grades are ignored, a null text is empty, and an id counts once for each of its
     grades. With a single grade the model always predicts that one, and with none it predicts 0.
     """
     labels = grades.select("doc_id", F.col("grade").cast("int").alias("label"))
-    # The sample's bound is also that of the broadcast, which spares the corpus a shuffle.
-    drawn = F.broadcast(stratified_sample(labels, max_rows_per_grade))
-    graded = documents.select("doc_id", "text").join(drawn, "doc_id")
-    sample = store(graded.groupBy("doc_id", "label", "weight").agg(F.max("text").alias("text")))
+    sample = sample_texts(documents, labels, max_rows_per_grade)
     sizes = dict(sorted(sample.groupBy("label").count().collect()))
     if len(sizes) < 2:
         return SeverityModel(tuple(sizes) or (0,), (), {})
 
-    vocabulary = _telling_words(sample, sizes, max_words)
-    numbers = {word: number for number, word in enumerate(vocabulary)}
+    evidence = _evidence(sample, sizes, max_features)
+    numbers = {feature: number for number, feature in enumerate(evidence)}
 
     def features(text: str) -> list[int]:
-        return sorted(numbers[word] for word in _words(text) & numbers.keys())
+        return sorted(numbers[feature] for feature in _features(text) & numbers.keys())
 
     present = per_row(features, "array<int>", or_empty("text")).alias("features")
-    table = sample.select("label", "weight", present).toArrow()
+    table = sample.select("label", "weight", F.xxhash64("text").alias("order"), present).toArrow()
+    table = table.sort_by([("label", "ascending"), ("order", "ascending")])
     lists = table["features"].combine_chunks()
     row_weights = table["weight"].to_numpy()
     weights, thresholds = fit_cumulative_link(
         rows=lists.value_parent_indices().to_numpy(),
         features=lists.flatten().to_numpy(),
-        n_features=len(vocabulary),
         ranks=np.searchsorted(list(sizes), table["label"].to_numpy()),
         row_weights=row_weights / row_weights.mean(),
-        sparsity=sparsity,
+        ridges=ridge * (_LEAST_EVIDENCE / np.array(list(evidence.values()))) ** 2,
     )
-    used = {word: weight for word, weight in zip(vocabulary, weights.tolist()) if weight}
-    return SeverityModel(tuple(sizes), tuple(thresholds.tolist()), used)
+    by_feature = dict(zip(evidence, weights.tolist(), strict=True))
+    return SeverityModel(tuple(sizes), tuple(thresholds.tolist()), by_feature)
 
 
 def score_toxicity(documents: DataFrame, model: SeverityModel, toxic_from: int = 1) -> DataFrame:
@@ -107,24 +108,25 @@ def score_toxicity(documents: DataFrame, model: SeverityModel, toxic_from: int =
 def fit_cumulative_link(
     rows: np.ndarray,
     features: np.ndarray,
-    n_features: int,
     ranks: np.ndarray,
     row_weights: np.ndarray,
-    sparsity: float,
+    ridges: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The feature weights and ascending thresholds with the greatest penalised likelihood.
 
     Row `rows[i]` has feature `features[i]`. `ranks` number the rows' grades from 0 without gaps.
+    `ridges` has the strength of the L2 penalty on each feature.
     """
+    n_features = len(ridges)
     at_most = np.cumsum(np.bincount(ranks, row_weights))[:-1] / row_weights.sum()
     first_guess = np.log(at_most / (1 - at_most))
     start = np.concatenate([np.zeros(n_features), first_guess[:1], np.log(np.diff(first_guess))])
     support = np.bincount(features, row_weights[rows], n_features) + 1
     curvature = np.concatenate([support, np.full(len(first_guess), row_weights.sum())]) / 4
-    penalty = sparsity * (np.arange(len(start)) < n_features)
+    penalty = np.append(ridges, np.zeros(len(first_guess)))
 
     def shrink(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        return np.sign(values) * np.maximum(np.abs(values) - sizes * penalty, 0)
+        return values / (1 + sizes * penalty)
 
     objective = _negative_log_likelihood(rows, features, n_features, ranks, row_weights)
     best = minimise(objective, start, curvature, shrink, _FITTING_STEPS)
@@ -160,25 +162,31 @@ def _thresholds(spacing: np.ndarray) -> np.ndarray:
     return np.cumsum(np.append(spacing[0], np.exp(spacing[1:])))
 
 
-def _telling_words(sample: DataFrame, sizes: dict[int, int], max_words: int) -> list[str]:
-    """The words of two or more rows whose presence correlates most with the grade."""
+def _evidence(sample: DataFrame, sizes: dict[int, int], max_features: int) -> dict[str, float]:
+    """The features whose grades differ most from the sample's, each with its G statistic."""
     total = sum(sizes.values())
-    mean = sum(grade * size for grade, size in sizes.items()) / total
-    words = per_row(lambda text: list(_words(text)), "array<string>", or_empty("text"))
-    found = F.col("found")
-    strength = F.abs(F.col("grade_sum") - found * mean) / F.sqrt(found * (total - found))
+
+    def surprise(grade: int) -> Column:
+        found, expected = F.count_if(F.col("label") == grade), F.count("*") * sizes[grade] / total
+        return F.zeroifnull(found * F.log(found / expected))
+
+    features = per_row(lambda text: list(_features(text)), "array<string>", or_empty("text"))
     strongest = (
-        sample.select("label", F.explode(words).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("found"), F.sum("label").alias("grade_sum"))
-        .where(found.between(2, total - 1))
-        .orderBy(strength.desc(), "word")
+        sample.select("label", F.explode(features).alias("feature"))
+        .groupBy("feature")
+        .agg((2 * sum(map(surprise, sizes))).alias("evidence"))
+        .where(F.col("evidence") >= _LEAST_EVIDENCE)
+        .orderBy(F.desc("evidence"), "feature")
     )
-    return [row.word for row in strongest.take(max_words)]
+    # Length alone says nothing, but it offsets what a long text has of any feature by chance.
+    return dict.fromkeys(_LENGTH_STEPS, 2 * _LEAST_EVIDENCE) | dict(strongest.take(max_features))
 
 
-def _words(text: str) -> set[str]:
-    return set(_WORD.findall(text.lower()))
+def _features(text: str) -> set[str]:
+    """The lower-cased words, their number, and their stems, so that unseen inflections count."""
+    words = set(_WORD.findall(text.lower()))
+    stems = {f"{word[:n]}-" for n in _STEM_LENGTHS for word in words if len(word) > n}
+    return words.union(stems, _LENGTH_STEPS[: len(words).bit_length()])
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

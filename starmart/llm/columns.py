@@ -11,8 +11,8 @@ SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
 
 def or_empty(text: Column | str) -> Column:
-    """The text, or the empty text in place of null."""
-    return F.coalesce(text, F.lit(""))
+    """The text, or the empty text in place of null. Bytes that are not UTF-8 become U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
 def ascii_lower(text: Column | str) -> Column:

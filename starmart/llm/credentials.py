@@ -120,8 +120,9 @@ def redact_secrets(
     """
     findings = _findings(_scanned(documents, kinds), kinds, reach)
     joined, finding = with_finding(documents, findings)
-    redacted = per_row(partial(_masked, mask=mask), "string", "text", finding.spans)
-    return joined.withColumn("text", redacted).select(columns_of(documents))
+    leaking = F.when(finding.isNotNull(), or_empty("text"))
+    redacted = per_row(partial(_masked, mask=mask), "string", leaking, finding.spans)
+    return joined.withColumn("text", F.coalesce(redacted, "text")).select(columns_of(documents))
 
 
 def _scanned(documents: DataFrame, kinds: Sequence[Kind]) -> DataFrame:

@@ -40,6 +40,8 @@ _MARKUP = re.compile(
     r"|[!?][^<>]*+>)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
+# Far beyond any code point, and too long for Python to read as a number.
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDING = re.compile(r"\shidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -106,7 +108,7 @@ class _OpenPage:
         self._in_link = False
 
     def add_text(self, raw: str) -> None:
-        self._pieces.append(unescape(raw))
+        self._pieces.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)))
         if self._in_link:
             self._linked_chars += len(self._pieces[-1].strip())
 

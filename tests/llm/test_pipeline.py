@@ -1,6 +1,7 @@
 """The corpus, and the password in it, are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starmart.llm.rows import store
@@ -61,6 +62,17 @@ def test_each_stage_takes_odd_rows(spark, folder, name, n_rows):
     assert len(one_per_row.collect()) == n_rows
 
 
+def test_a_row_that_is_a_third_of_all_and_a_text_that_is_not_utf8_pass(
+    spark, folder, like_a_cluster
+):
+    rows = [(n, prose(n, 3)) for n in range(10, 1010)] + [(5, TEXTS[5])] * 500
+    docs = documents(spark, as_documents(rows), SCHEMA)
+    # The broken byte is made up for the test.
+    docs = store(docs.withColumn("text", F.expr("if(doc_id = 10, string(X'61FF62'), text)")))
+    sizes = [store(stage(spark, docs, folder)).count() for _, stage in corpus_pipeline.STAGES]
+    assert sizes == [1500, 1001, 1500, 1500, 1500]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     folder = data_folder(tmp_path, documents=([], SCHEMA), benchmark=([], BENCHMARK))
     assert corpus_pipeline.run(spark, folder).count() == 0

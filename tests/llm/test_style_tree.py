@@ -33,8 +33,9 @@ def extracted(spark, htmls, url="https://site.example/"):
         ("a<svg/>b<script>never closed", ["ab"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
         ("<a " * 20_000, [" ".join(["<a"] * 20_000)]),
+        (f"&#{'9' * 5000};", ["\ufffd"]),
     ],
-    ids=["inline", "unread", "stray", "unclosed", "endless script", "deep", "no tag"],
+    ids=["inline", "unread", "stray", "unclosed", "endless script", "deep", "no tag", "reference"],
 )
 def test_broken_markup_still_gives_its_blocks(html, texts):
     assert [block.text for block in read_blocks(html, "site", max_depth=40)] == texts

@@ -38,6 +38,7 @@ _NAME = r"\p{L}{1,63}"
 _LONGEST_WORD = 24
 _SEED_SHARE = 1e-4
 _UNKNOWN_LETTER_COST = math.log(10)
+_SHORTEST_UNKNOWN = 3
 _PAGE = ["host", "path"]
 
 
@@ -204,12 +205,19 @@ def fit_url_model(
 
 
 def likeliest_words(name: str, costs: dict[str, float], unknown_cost: float) -> list[str]:
-    """Viterbi: the split of least total cost. An unknown word costs more with every letter."""
+    """Viterbi: the split of least total cost.
+
+    An unknown word costs more with every letter, but never less than one of three letters, or
+    stray letters would be shaved off to expose a short known word.
+    """
+
+    def cost(word: str) -> float:
+        letters = max(len(word), _SHORTEST_UNKNOWN)
+        return costs.get(word, unknown_cost + _UNKNOWN_LETTER_COST * letters)
+
     best = [(0.0, 0)]
     for end in range(1, len(name) + 1):
-        unknown = (unknown_cost + _UNKNOWN_LETTER_COST * (end - start) for start in range(end))
-        steps = (costs.get(name[start:end], cost) for start, cost in enumerate(unknown))
-        best.append(min((best[start][0] + step, start) for start, step in enumerate(steps)))
+        best.append(min((best[start][0] + cost(name[start:end]), start) for start in range(end)))
 
     words, end = [], len(name)
     while end:

@@ -30,7 +30,7 @@ def test_viterbi_finds_the_cheapest_of_all_splits():
     costs = {"a": 3.0, "ab": 4.1, "ba": 3.3, "bab": 7.0, "abba": 7.2}
 
     def cost(words):
-        return sum(costs.get(word, 5 + math.log(10) * len(word)) for word in words)
+        return sum(costs.get(word, 5 + math.log(10) * max(len(word), 3)) for word in words)
 
     def splits(name):
         return [
@@ -43,6 +43,10 @@ def test_viterbi_finds_the_cheapest_of_all_splits():
         assert cost(words) == pytest.approx(min(map(cost, splits(name))))
 
 
+def test_an_unknown_word_is_not_shaved_down_to_a_known_one():
+    assert likeliest_words("win", {"in": 3.0}, unknown_cost=10) == ["win"]
+
+
 def test_the_longest_fitting_rule_decides(spark, tmp_path):
     rows = [(None, url, None) for url in RULED] * 2
     result = url_filter(spark, data_folder(tmp_path, pages=(rows, PAGES)))

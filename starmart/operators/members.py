@@ -96,6 +96,9 @@ def changed_members(
     """
     report = F.struct(dimension.id, *ordered_by, *dimension.reported)
     known = stored.select(dimension.id, dimension.key, report.alias("_stored"))
+    if fits_broadcast(incoming) and not fits_broadcast(known):
+        # For a small load, a large dimension is filtered as it is scanned, not shuffled.
+        known = lookup_join(known, incoming.select(dimension.id), [dimension.id], "left_semi")
     is_news = report > F.col("_stored") if ordered_by else report != F.col("_stored")
     changes = incoming.join(known, dimension.id, "left").where(F.isnull("_stored") | is_news)
     return with_derived(changes, dimension).select(*stored.columns)

@@ -3,11 +3,20 @@ from urllib.parse import unquote
 import pytest
 
 from starmart.model import DATE, DEALER, FACT_KEYS, LABEL, MODEL
-from starmart.operators.members import keys_for, latest_members, next_key
+from starmart.operators.members import changed_members, keys_for, latest_members, next_key
 from starmart.plans.dealer_totals import DealerTotals
 from starmart.plans.gold import Layout, Star, import_dimension, refresh_dimension, refresh_star
 from starmart.plans.repair import repair_duplicate_members
-from tests.helpers import bag, files_in, frame, import_small_star, restarted, sale, stopped_at
+from tests.helpers import (
+    bag,
+    files_in,
+    frame,
+    import_small_star,
+    plan_of,
+    restarted,
+    sale,
+    stopped_at,
+)
 
 
 @pytest.mark.parametrize(("keys", "first_free"), [([], 1), ([1, 9], 10), ([-4], -3)])
@@ -29,6 +38,16 @@ def test_a_small_load_takes_only_its_own_keys_from_a_large_dimension(spark):
     assert bag(keys_for(sales, stored.toDF(DATE.id, DATE.key), DATE).limit(2)) == {("21", 42): 1}
 
 
+def test_a_small_load_finds_its_changes_without_shuffling_a_large_dimension(spark):
+    stored = spark.range(2_000_000).selectExpr("CAST(id AS STRING)", "'Acme'", "id")
+    sales = frame(spark, [sale(dealer_id="1"), sale(dealer_id="2", dealer_name="New"), sale()])
+    changes = changed_members(
+        stored.toDF(*DEALER.schema.names), latest_members(sales, DEALER), DEALER
+    )
+    assert "LeftSemi, BuildRight" in plan_of(changes)
+    assert bag(changes) == {("2", "New", 2): 1, ("D1", "Acme", None): 1}
+
+
 @pytest.mark.parametrize("session", ["spark", "like_a_cluster"])
 def test_a_merge_renames_adds_and_keeps_members(spark, warehouse, request, session):
     request.getfixturevalue(session)

@@ -18,8 +18,8 @@ from starmart.llm.learning import minimise
 
 Pattern = tuple[int, ...]
 
-_ROUNDS = 12
-_STEPS_PER_ROUND = 150
+_PASSES = 12
+_STEPS_PER_PASS = 150
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Counter[Pattern]:
@@ -36,13 +36,13 @@ def fit_repeats(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, as rows of three lengths padded with 0, and their fitted, positive repeats.
 
     `counts[length]` is the histogram, up to the capacity. There are about capacity^2 / 12
-    patterns, and the optimum needs few. So each round goes through all of them, adds for each
+    patterns, and the optimum needs few. So each pass goes through all of them, adds for each
     length the one that lowers the error fastest, and refits those in use. A misfit weighs more
     the longer the piece is, since short pieces are easy to place later.
     """
     weights = (np.arange(len(counts)) / (len(counts) - 1)) ** 2
     patterns, repeats = np.zeros((0, 3), int), np.zeros(0)
-    for _ in range(_ROUNDS):
+    for _ in range(_PASSES):
         shortfall = weights * (counts - _uses(patterns, repeats, len(counts)))
         offered = np.vstack([patterns, _steepest_patterns(shortfall, weights, counts > 0)])
         patterns, firsts = np.unique(offered, axis=0, return_index=True)
@@ -109,7 +109,7 @@ def _least_squares(
 
     sharing = _uses(patterns, np.ones(len(patterns)), len(counts))
     curvature = (weights * sharing)[by_place].sum(axis=0)
-    return minimise(objective, start, curvature, lambda x, _: np.maximum(x, 0), _STEPS_PER_ROUND)
+    return minimise(objective, start, curvature, lambda x, _: np.maximum(x, 0), _STEPS_PER_PASS)
 
 
 def _rounded(

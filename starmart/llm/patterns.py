@@ -28,8 +28,15 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Counter[Patte
         raise ValueError(f"Every length must be from 1 to {capacity}")
     counts = np.zeros(capacity + 1, np.int64)
     counts[list(histogram)] = list(histogram.values())
-    plan, left = _rounded(*fit_repeats(counts), Counter(histogram))
-    return plan + best_fit(left, capacity)
+    patterns, repeats = fit_repeats(counts)
+
+    def completed(chosen: np.ndarray) -> Counter[Pattern]:
+        plan, left = _rounded(patterns[chosen], repeats[chosen], Counter(histogram))
+        return plan + best_fit(left, capacity)
+
+    # Where short pieces are scarce, they are better spent on the gaps that long ones leave.
+    choices = repeats > 0, 2 * patterns[:, 0] > capacity, patterns[:, 2] == 0
+    return min(map(completed, choices), key=Counter.total)
 
 
 def fit_repeats(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -69,6 +69,10 @@ def test_patterns_find_what_best_fit_alone_misses():
     assert plan_sequences(histogram, 100) == {(40, 30, 30): 1000}
 
 
+def test_scarce_short_pieces_are_kept_for_the_gaps_of_long_ones():
+    assert plan_sequences({59: 300, 40: 100, 30: 200}, 100).total() == 300
+
+
 def test_pieces_are_those_of_the_tokenizer_and_fill_nearly_every_sequence(
     spark, sample_dir, tmp_path
 ):

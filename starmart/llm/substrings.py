@@ -1,7 +1,8 @@
 """Removal of long passages that earlier documents have, through a compacted De Bruijn graph.
 
 1. Every window of k words is an edge of the graph, from its first k - 1 words to its last k - 1.
-   A window can only repeat if its minimizer does, so the others never leave their task.
+   A window can only repeat if its minimizer does, so the others never leave their task, and the
+   copies of a whole text are one walk.
 2. Edges found in two or more documents are repeated. A self-join glues an edge to its successor
    if every walk through one goes through the other, which leaves the nonbranching paths.
 3. A path has source coordinates: the first document that walks it, and where. Its words are read
@@ -28,7 +29,10 @@ from starmart.operators.joins import lookup_join
 _WORD_WITH_GAP = re.compile(rb"\S+\s*")
 _MINIMIZER_SHARE = 0.4
 
-_RUNS = "struct<minimizer array<bigint>, start array<int>, end array<int>>"
+_OUTLINE = (
+    "struct<digest binary, n_words int,"
+    " runs struct<minimizer array<bigint>, start array<int>, end array<int>>>"
+)
 _WALK = (
     "struct<position array<int>, edge array<bigint>, successor array<bigint>,"
     " is_first array<boolean>>"
@@ -45,9 +49,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
 
     A text that is null or shorter than a window stays as it is, and a long one counts whole.
     Repeats within a document, or between rows that tie in their id, are not removed. A row with
-    a null id neither loses words nor causes a loss. Of different texts under one id only the
-    greatest is searched, and the others lose what they share with it in the same place. There is
-    one result for every input row. Other columns are ignored.
+    a null id neither loses words nor causes a loss. Different texts under one id may keep
+    repeats, since only one of them enters the graph, but lose nothing else. There is one result
+    for every input row. Other columns are ignored.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
@@ -108,20 +112,31 @@ def walk_edges(candidates: DataFrame, window: int) -> DataFrame:
 @keeping_last_step()
 def _later_walks(documents: DataFrame, window: int) -> DataFrame:
     """Per `doc_id`, the `walks` of paths that an earlier document is the source of."""
-    candidates = _candidates(documents.where(F.col("doc_id").isNotNull()), window)
+    outline = per_row(partial(_outline, window=window), _OUTLINE, utf8("text")).alias("outline")
+    outlines = store(documents.select("doc_id", outline).dropna().select("doc_id", "outline.*"))
+    copies = store(_later_copies(outlines.drop("runs")))
+    originals = outlines.join(copies, ["doc_id", "digest"], "left_anti")
+    candidates = _candidates(documents, _one_row_each(originals, F.col("runs")))
+
     walked = store(walk_edges(candidates, window))
     paths = store(_with_digests(compact_paths(walked), candidates, window))
     starts = lookup_join(walked.select("doc_id", "position", "edge"), paths, ["edge"], "inner")
-    later = starts.where(F.col("doc_id") > F.col("source_id"))
+    later = starts.where(F.col("doc_id") > F.col("source_id")).select(copies.columns)
     walks = F.collect_list(F.struct("position", "n_words", "digest")).alias("walks")
-    return store(later.groupBy("doc_id").agg(walks))
+    return store(later.union(copies).groupBy("doc_id").agg(walks))
+
+
+def _later_copies(outlines: DataFrame) -> DataFrame:
+    """The texts whose words an earlier document has in full, each as one walk from its start."""
+    owners = outlines.groupBy("digest").agg(F.min("doc_id").alias("source_id"))
+    copies = lookup_join(outlines, owners, ["digest"]).where(F.col("doc_id") > F.col("source_id"))
+    return copies.select("doc_id", F.lit(0).alias("position"), "n_words", "digest").distinct()
 
 
 @keeping_last_step()
-def _candidates(documents: DataFrame, window: int) -> DataFrame:
-    """The documents with `runs` of windows whose minimizer another document has."""
-    found = per_row(partial(_minimizer_runs, window=window), _RUNS, utf8("text"))
-    runs = store(_one_row_each(documents, found))
+def _candidates(documents: DataFrame, runs: DataFrame) -> DataFrame:
+    """The documents with those of their `runs` of windows whose minimizer another one has."""
+    runs = store(runs)
     owners = runs.groupBy("minimizer").agg((F.min("doc_id") < F.max("doc_id")).alias("several"))
     shared = store(owners.where("several").drop("several"))
     suspect = lookup_join(runs, shared, ["minimizer"], "left_semi").groupBy("doc_id")
@@ -163,8 +178,11 @@ def _gram_hashes(words: list[bytes], size: int) -> np.ndarray:
     return np.convolve(hashes, powers, "valid").view(np.int64)
 
 
-def _minimizer_runs(text: bytes, window: int) -> tuple | None:
-    """The runs of consecutive windows that have the same least hash of a shorter gram."""
+def _outline(text: bytes, window: int) -> tuple | None:
+    """The digest of all words, their number, and the runs of windows that share a minimizer.
+
+    A window's minimizer is the least hash of the shorter grams in it.
+    """
     words = text.split()
     if len(words) < window:
         return None
@@ -173,7 +191,7 @@ def _minimizer_runs(text: bytes, window: int) -> tuple | None:
     least = sliding_window_view(_gram_hashes(words, size), n_windows).min(axis=0)
     bounds = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1], [True]]))
     bounds = bounds.astype(np.int32)
-    return least[bounds[:-1]], bounds[:-1], bounds[1:]
+    return _digest(words, 0, len(words)), len(words), (least[bounds[:-1]], bounds[:-1], bounds[1:])
 
 
 def _walk(text: bytes, runs: list[list[int]], window: int) -> tuple | None:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starmart.lake.scratch import keeping_last_step
-from starmart.llm.rows import columns_of, document_key, per_row, store, utf8, with_finding
+from starmart.llm.rows import columns_of, document_key, per_row, store, utf8
 from starmart.operators.components import connected_components
 from starmart.operators.joins import lookup_join
 
@@ -73,9 +73,11 @@ def drop_near_duplicates(documents: DataFrame, simhash: SimHash = SimHash()) ->
     Of rows that tie in their id the text decides, and of rows that tie in both any one stays.
     """
     _, leaders = _fingerprints_and_leaders(documents, simhash)
-    joined, kept = with_finding(documents, leaders.select(F.col("leader").alias("key")).distinct())
-    rows = joined.where(kept.isNotNull()).select(kept.key, F.struct(columns_of(documents)))
-    return rows.toDF("key", "row").dropDuplicates(["key"]).select("row.*")
+    # As text, the key lets the join and the removal of repeats share one shuffle of the corpus.
+    leading = leaders.select(F.col("leader").cast("string").alias("key")).distinct()
+    row = F.struct(columns_of(documents)).alias("row")
+    keyed = documents.select(document_key().cast("string").alias("key"), row)
+    return lookup_join(keyed, leading, ["key"], "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def link_fingerprints(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
@@ -121,7 +123,9 @@ def _fingerprints_and_leaders(
 def _tiles(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     """`band`, `shard`, `tile` and `members`. A crowded population count fills several tiles."""
     n_bands = simhash.radius + 1
-    masks = [_signed(sum(1 << bit for bit in range(band, _BITS, n_bands))) for band in range(n_bands)]
+    masks = [
+        _signed(sum(1 << bit for bit in range(band, _BITS, n_bands))) for band in range(n_bands)
+    ]
     n_shards = max(1, math.ceil(fingerprints.count() / simhash.shard_size))
     fingerprint = F.col("fingerprint")
     placed = fingerprints.select(
@@ -133,7 +137,9 @@ def _tiles(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
         }
     )
     n_tiles = F.ceil(F.count("*") / simhash.tile_size).alias("n_tiles")
-    sized = lookup_join(placed, store(placed.groupBy(*_SHARD, "ones").agg(n_tiles)), [*_SHARD, "ones"])
+    sized = lookup_join(
+        placed, store(placed.groupBy(*_SHARD, "ones").agg(n_tiles)), [*_SHARD, "ones"]
+    )
     tile = F.struct("ones", F.pmod(F.xxhash64(fingerprint), "n_tiles").alias("number"))
     members = F.collect_list(fingerprint).alias("members")
     return sized.withColumn("tile", tile).groupBy(*_SHARD, "tile").agg(members)

@@ -4,7 +4,7 @@ import pytest
 
 from starmart.llm.queries import simhash_dedup
 from starmart.llm.simhash import SimHash, drop_near_duplicates, link_fingerprints
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, plan_of
 from tests.llm import brute_force
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -56,6 +56,7 @@ def test_one_row_of_each_group_stays_even_of_a_third_of_all_rows(spark, like_a_c
     given = documents(spark, rows)
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
+    assert "Exchange" not in plan_of(kept).partition("Join")[0]
     assert bag(kept, "doc_id") == dict.fromkeys(
         [*(n for n in range(900) if n % 3), 3, 901, 903, None], 1
     )

@@ -12,7 +12,8 @@ from starmart.lake.scratch import keeping_last_step
 from starmart.llm.credentials import redact_secrets
 from starmart.llm.decontamination import drop_contaminated
 from starmart.llm.language import drop_unidentified, fit_language_model
-from starmart.llm.queries import packing_manifest, read_table
+from starmart.llm.packing import pack_pieces
+from starmart.llm.queries import SEQUENCE_LENGTH, checked_pieces, read_table
 from starmart.llm.rows import store
 from starmart.llm.simhash import drop_near_duplicates
 
@@ -43,8 +44,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence. A null text is one end mark."""
-    return packing_manifest(docs)
+    """The token `ids` of every piece of every row, with the piece's place in a sequence.
+
+    A null text is one end mark. `assemble_sequences` turns the result into one row per sequence.
+    """
+    packed = pack_pieces(checked_pieces(docs), SEQUENCE_LENGTH)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [

@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.lake.scratch import keeping_last_step
 from starmart.llm.patterns import Pattern, plan_sequences
 from starmart.llm.rows import store
 from starmart.operators.ordering import with_preceding
@@ -26,27 +25,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     the order, with null first; repeated rows each get a place of their own. All columns are kept,
     but for earlier ones named like the two new ones. No rows give no sequences.
     """
-    rows = pieces.drop("sequence_id", "offset")
-    with keeping_last_step():
-        rows = store(rows.select(F.col("length").cast("bigint"), F.struct("*").alias("row")))
-        # The histogram has at most `capacity` rows; one more is enough to show a wrong length.
-        histogram = dict(rows.groupBy(F.zeroifnull("length")).count().take(capacity + 1))
-        plan = plan_sequences(histogram, capacity)
-        order = ["row.doc_id", "row.piece"]
-        ranked = with_preceding(rows, order, group_by=["length"], sums={"rank": F.lit(1)})
-
-    # The plan has a few patterns per length, so the capacity bounds what is broadcast.
-    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan)))
-    is_own = (F.col("first_rank") <= F.col("rank")) & (F.col("rank") < F.col("end_rank"))
-    return (
-        ranked.join(slots, "length")
-        .where(is_own)
-        .selectExpr(
-            "row.*",
-            "first_sequence + (rank - first_rank) DIV together AS sequence_id",
-            "first_offset + (rank - first_rank) % together * length AS offset",
-        )
-    )
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    rows = store(pieces.drop("sequence_id", "offset").select(row_no, F.struct("*").alias("row")))
+    # Places are worked out without the other columns, so those are shuffled only once.
+    lengths = rows.select("row_no", "row.doc_id", "row.piece", "row.length")
+    return rows.join(_places(lengths, capacity), "row_no").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -68,6 +51,25 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _places(lengths: DataFrame, capacity: int) -> DataFrame:
+    """The `sequence_id` and `offset` of each `row_no`."""
+    # The histogram has at most `capacity` rows; one more is enough to show a wrong length.
+    histogram = dict(lengths.groupBy(F.zeroifnull("length")).count().take(capacity + 1))
+    slots = lengths.sparkSession.createDataFrame(_slots(plan_sequences(histogram, capacity)))
+    order = ["doc_id", "piece", "row_no"]
+    ranked = with_preceding(lengths, order, group_by=["length"], sums={"rank": F.lit(1)})
+    # The plan has a few patterns per length, so the capacity bounds what is broadcast.
+    return (
+        ranked.join(F.broadcast(slots), "length")
+        .where("first_rank <= rank AND rank < end_rank")
+        .selectExpr(
+            "row_no",
+            "first_sequence + (rank - first_rank) DIV together AS sequence_id",
+            "first_offset + (rank - first_rank) % together * length AS offset",
+        )
+    )
+
+
 def _slots(plan: Counter[Pattern]) -> pa.Table:
     """A row for each length of each pattern; `together` such pieces are neighbours there."""
     slots, placed, first_sequence = [], Counter(), 0

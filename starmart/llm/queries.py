@@ -78,14 +78,15 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of every document lies in the training sequences."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    """Where each piece of every document lies, with a checksum in place of its ids."""
+    pieces = checked_pieces(read_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_LENGTH)
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """The packed pieces, with a checksum in place of their ids, which thus are never shuffled."""
+def checked_pieces(documents: DataFrame) -> DataFrame:
+    """The pieces of the documents, with their `ids` and a checksum of those in `ids_crc32`."""
     pieces = tokenize_into_pieces(documents, SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

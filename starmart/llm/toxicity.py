@@ -82,8 +82,8 @@ def fit_severity_model(
     lists = table["features"].combine_chunks()
     row_weights = table["weight"].to_numpy()
     weights, thresholds = fit_cumulative_link(
-        rows=lists.value_parent_indices().to_numpy(),
-        features=lists.flatten().to_numpy(),
+        rows=lists.value_parent_indices().to_numpy().astype(np.intp),
+        features=lists.flatten().to_numpy().astype(np.intp),
         ranks=np.searchsorted(list(sizes), table["label"].to_numpy()),
         row_weights=row_weights / row_weights.mean(),
         ridges=ridge * (_LEAST_EVIDENCE / np.array(list(evidence.values()))) ** 2,

@@ -3,7 +3,7 @@
 1. Every window of k words is an edge of the graph, from its first k - 1 words to its last k - 1.
    A window can only repeat if its minimizer does, so the others never leave their task, and the
    copies of a whole text are one walk.
-2. Edges found in two or more documents are repeated. A self-join glues an edge to its successor
+2. Edges found in two or more texts are repeated. A self-join glues an edge to its successor
    if every walk through one goes through the other, which leaves the nonbranching paths.
 3. A path has source coordinates: the first document that walks it, and where. Its words are read
    there, and each later walk is removed only if its own words have the same SHA-256.
@@ -25,9 +25,12 @@ from xxhash import xxh3_64_intdigest
 from starmart.lake.scratch import keeping_last_step
 from starmart.llm.rows import per_row, store, utf8
 from starmart.operators.joins import lookup_join
+from starmart.operators.ordering import with_row_number
 
 _WORD_WITH_GAP = re.compile(rb"\S+\s*")
 _MINIMIZER_SHARE = 0.4
+# Tells texts apart even if they share an id. Repeated rows share it.
+_KEY = ["doc_id", "text_hash"]
 
 _OUTLINE = (
     "struct<digest binary, n_words int,"
@@ -49,14 +52,13 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
 
     A text that is null or shorter than a window stays as it is, and a long one counts whole.
     Repeats within a document, or between rows that tie in their id, are not removed. A row with
-    a null id neither loses words nor causes a loss. Different texts under one id may keep
-    repeats, since only one of them enters the graph, but lose nothing else. There is one result
-    for every input row. Other columns are ignored.
+    a null id neither loses words nor causes a loss. Different texts under one id are each judged
+    on their own. There is one result for every input row. Other columns are ignored.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
-    documents = documents.select("doc_id", "text")
-    joined = lookup_join(documents, _later_walks(documents, window), ["doc_id"])
+    documents = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    joined = lookup_join(documents, _later_walks(documents, window), _KEY)
     cleaned = per_row(_without_walks, _CLEANED, utf8("text"), "walks").alias("cleaned")
     return joined.select("doc_id", "text", cleaned).select(
         "doc_id",
@@ -67,21 +69,22 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
 
 
 def compact_paths(walked: DataFrame) -> DataFrame:
-    """The repeated nonbranching paths: first `edge`, `source_id`, `source_start` and `n_edges`.
+    """The repeated nonbranching paths: first `edge`, `source_no`, `source_start` and `n_edges`.
 
-    `walked` has a row for each `position` of a `doc_id`, with its `edge`, the `successor` at the
-    next position, and whether this `is_first` of the edge's positions in that document.
+    `walked` has a row for each `position` of a `text_no`, with its `edge`, the `successor` at the
+    next position, and whether this `is_first` of the edge's positions in that text. A path's
+    source is the text with the least number.
     """
     only_successor = F.when(F.min("successor") == F.max("successor"), F.min("successor"))
     edges = walked.groupBy("edge").agg(
         F.count("*").alias("walks"),
         # An edge that branches gets a successor that does not exist, and that no other edge shares.
         F.coalesce(only_successor, F.bitwise_not("edge")).alias("successor"),
-        F.min("doc_id").alias("source_id"),
-        F.min_by("position", F.when(F.col("is_first"), F.col("doc_id"))).alias("position"),
-        F.max("doc_id").alias("last_id"),
+        F.min("text_no").alias("source_no"),
+        F.min_by("position", F.when(F.col("is_first"), F.col("text_no"))).alias("position"),
+        F.max("text_no").alias("last_no"),
     )
-    repeated = store(edges.where(F.col("last_id") > F.col("source_id")).drop("last_id"))
+    repeated = store(edges.where(F.col("last_no") > F.col("source_no")).drop("last_no"))
 
     before, after = repeated.alias("before"), repeated.alias("after")
     glued = [F.col("before.successor") == F.col("after.edge"), F.expr("before.walks = after.walks")]
@@ -92,12 +95,12 @@ def compact_paths(walked: DataFrame) -> DataFrame:
         .select(
             "after.edge",
             opens.alias("opens"),
-            F.coalesce("after.source_id", "before.source_id").alias("source_id"),
+            F.coalesce("after.source_no", "before.source_no").alias("source_no"),
             F.coalesce("after.position", "before.position").alias("source_start"),
         )
     )
     # Glued edges are neighbours in their source, so a path ends at the next end that follows there.
-    in_source = Window.partitionBy("source_id").orderBy("source_start", F.desc("opens"))
+    in_source = Window.partitionBy("source_no").orderBy("source_start", F.desc("opens"))
     n_edges = F.lead("source_start").over(in_source) - F.col("source_start") + 1
     paths = ends.withColumn("n_edges", F.coalesce(n_edges, F.lit(1)))
     return paths.where("opens").drop("opens")
@@ -106,44 +109,47 @@ def compact_paths(walked: DataFrame) -> DataFrame:
 def walk_edges(candidates: DataFrame, window: int) -> DataFrame:
     """The rows that `compact_paths` takes, for the windows that start in a text's `runs`."""
     walk = per_row(partial(_walk, window=window), _WALK, utf8("text"), "runs")
-    return _one_row_each(candidates, walk)
+    return _one_row_each(candidates, ["text_no"], walk)
 
 
 @keeping_last_step()
 def _later_walks(documents: DataFrame, window: int) -> DataFrame:
-    """Per `doc_id`, the `walks` of paths that an earlier document is the source of."""
+    """Per key of a text, the `walks` of paths that an earlier document is the source of."""
     outline = per_row(partial(_outline, window=window), _OUTLINE, utf8("text")).alias("outline")
-    outlines = store(documents.select("doc_id", outline).dropna().select("doc_id", "outline.*"))
+    outlines = store(documents.select(*_KEY, outline).dropna().select(*_KEY, "outline.*"))
     copies = store(_later_copies(outlines.drop("runs")))
-    originals = outlines.join(copies, ["doc_id", "digest"], "left_anti")
-    candidates = _candidates(documents, _one_row_each(originals, F.col("runs")))
+    originals = lookup_join(outlines, copies.select(_KEY), _KEY, "left_anti")
+    candidates = _candidates(documents, _one_row_each(originals, _KEY, F.col("runs")))
 
     walked = store(walk_edges(candidates, window))
     paths = store(_with_digests(compact_paths(walked), candidates, window))
-    starts = lookup_join(walked.select("doc_id", "position", "edge"), paths, ["edge"], "inner")
-    later = starts.where(F.col("doc_id") > F.col("source_id")).select(copies.columns)
+    starts = lookup_join(walked.select("text_no", "position", "edge"), paths, ["edge"], "inner")
+    keyed = starts.join(candidates.select("text_no", *_KEY), "text_no")
+    later = keyed.where(F.col("doc_id") > F.col("source_id")).select(copies.columns)
     walks = F.collect_list(F.struct("position", "n_words", "digest")).alias("walks")
-    return store(later.union(copies).groupBy("doc_id").agg(walks))
+    return store(later.union(copies).groupBy(_KEY).agg(walks))
 
 
 def _later_copies(outlines: DataFrame) -> DataFrame:
     """The texts whose words an earlier document has in full, each as one walk from its start."""
     owners = outlines.groupBy("digest").agg(F.min("doc_id").alias("source_id"))
     copies = lookup_join(outlines, owners, ["digest"]).where(F.col("doc_id") > F.col("source_id"))
-    return copies.select("doc_id", F.lit(0).alias("position"), "n_words", "digest").distinct()
+    return copies.select(*_KEY, F.lit(0).alias("position"), "n_words", "digest").distinct()
 
 
 @keeping_last_step()
 def _candidates(documents: DataFrame, runs: DataFrame) -> DataFrame:
-    """The documents with those of their `runs` of windows whose minimizer another one has."""
+    """The texts with those of their `runs` of windows whose minimizer another document has.
+
+    Each comes once, with a `text_no` that rises with its id and stands for it in the graph.
+    """
     runs = store(runs)
     owners = runs.groupBy("minimizer").agg((F.min("doc_id") < F.max("doc_id")).alias("several"))
     shared = store(owners.where("several").drop("several"))
-    suspect = lookup_join(runs, shared, ["minimizer"], "left_semi").groupBy("doc_id")
+    suspect = lookup_join(runs, shared, ["minimizer"], "left_semi").groupBy(_KEY)
     suspect = store(suspect.agg(F.collect_set(F.array("start", "end")).alias("runs")))
-    joined = lookup_join(documents, suspect, ["doc_id"], "inner")
-    one_per_id = [F.max("text").alias("text"), F.first("runs").alias("runs")]
-    return store(joined.groupBy("doc_id").agg(*one_per_id))
+    numbered = with_row_number(suspect, _KEY, "text_no")
+    return store(lookup_join(documents, numbered, _KEY, "inner").dropDuplicates(_KEY))
 
 
 def _with_digests(paths: DataFrame, candidates: DataFrame, window: int) -> DataFrame:
@@ -155,20 +161,20 @@ def _with_digests(paths: DataFrame, candidates: DataFrame, window: int) -> DataF
         return [(path["edge"], n, _digest(words, path["source_start"], n)) for path, n in sized]
 
     own = F.collect_list(F.struct("edge", "source_start", "n_edges")).alias("paths")
-    sources = candidates.select(F.col("doc_id").alias("source_id"), "text")
+    sources = candidates.selectExpr("text_no AS source_no", "doc_id AS source_id", "text")
     result = "array<struct<edge bigint, n_words int, digest binary>>"
     return (
-        paths.groupBy("source_id")
+        paths.groupBy("source_no")
         .agg(own)
-        .join(sources, "source_id")
+        .join(sources, "source_no")
         .select("source_id", F.inline(per_row(read, result, utf8("text"), "paths")))
     )
 
 
-def _one_row_each(documents: DataFrame, arrays: Column) -> DataFrame:
-    """Turn a struct of equally long arrays into rows, each with its `doc_id`."""
-    wide = documents.select("doc_id", arrays.alias("arrays")).select("doc_id", "arrays.*")
-    return wide.select("doc_id", F.inline(F.arrays_zip(*wide.columns[1:])))
+def _one_row_each(texts: DataFrame, key: list[str], arrays: Column) -> DataFrame:
+    """Turn a struct of equally long arrays into rows, each with the `key` columns of its text."""
+    wide = texts.select(*key, arrays.alias("arrays")).select(*key, "arrays.*")
+    return wide.select(*key, F.inline(F.arrays_zip(*wide.columns[len(key) :])))
 
 
 def _gram_hashes(words: list[bytes], size: int) -> np.ndarray:

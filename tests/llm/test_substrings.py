@@ -44,11 +44,20 @@ def test_a_graph_full_of_branches_and_cycles_equals_brute_force(
     ]
 
 
+def test_different_texts_under_one_id_equal_brute_force(spark, like_a_cluster):
+    rows = [(n % 7 if n % 3 else 3, prose(n % 100, 30, vocabulary=6)) for n in range(150)]
+    cleaned = remove_repeated_passages(documents(spark, rows), window=5).collect()
+    expected = brute_force.repeated_passages(rows, 5)
+    assert sorted((row.doc_id, brute_force.digest(row.text.split(), " ")) for row in cleaned) == (
+        sorted((doc_id, kept) for doc_id, *_, kept in expected)
+    )
+
+
 def test_a_path_ends_where_a_walk_joins_or_leaves_it(spark):
     texts = ["x a b c d e f", "a b c d e f y", "z c d e z"]
-    rows = [(doc_id, text, [[0, 9]]) for doc_id, text in enumerate(texts)]
-    walked = walk_edges(frame(spark, rows, f"{DOCUMENTS}, runs array<array<int>>"), window=2)
-    paths = bag(compact_paths(walked), "source_id", "source_start", "n_edges")
+    rows = [(text_no, text, [[0, 9]]) for text_no, text in enumerate(texts)]
+    candidates = frame(spark, rows, "text_no bigint, text string, runs array<array<int>>")
+    paths = bag(compact_paths(walk_edges(candidates, 2)), "source_no", "source_start", "n_edges")
     assert paths == {(0, 1, 2): 1, (0, 3, 2): 1, (0, 5, 1): 1}
 
 

@@ -76,9 +76,11 @@ def find_contamination(
     contaminates nothing. Other columns are ignored.
     """
     with keeping_last_step():
-        windows = store(_item_windows(benchmark, winnowing))
+        owners = store(_item_windows(benchmark, winnowing))
+        windows = store(_distinct_windows(owners))
         shared = store(_shared_windows(documents, windows, winnowing))
-        findings = store(_merged_spans(shared).join(_items_of(shared, windows), "key"))
+        members = lookup_join(owners, windows, ["phrase"]).select("item_set", "item_id")
+        findings = store(_merged_spans(shared).join(_items_of(shared, members), "key"))
     n_words = F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("bigint").alias("n_words")
     return lookup_join(documents.select(document_key(), n_words), findings, ["key"]).select(
         "key.doc_id",
@@ -93,7 +95,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents that share no window with the benchmark, with all their columns and repeats."""
     with keeping_last_step():
-        windows = store(_item_windows(benchmark, winnowing))
+        windows = store(_distinct_windows(_item_windows(benchmark, winnowing)))
         keys = store(_shared_windows(documents, windows, winnowing).select("key").distinct())
     joined, finding = with_finding(documents, keys)
     return joined.where(finding.isNull()).select(columns_of(documents))
@@ -130,7 +132,7 @@ def _runs(values: Column) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """Each distinct window as a `phrase`, with the `item_ids` that have it."""
+    """Each distinct pair of an `item_id` and one of its windows, as a `phrase`."""
 
     def phrases(words: Column) -> Column:
         def phrase(start: Column) -> Column:
@@ -141,11 +143,20 @@ def _item_windows(benchmark: DataFrame, winnowing: Winnowing) -> DataFrame:
         return F.when(is_short, F.array(F.concat_ws(" ", words))).otherwise(full_windows)
 
     windows = benchmark.select("item_id", F.explode(bind(_words("text"), phrases)).alias("phrase"))
-    return windows.groupBy("phrase").agg(F.collect_set("item_id").alias("item_ids"))
+    return windows.distinct()
+
+
+def _distinct_windows(owners: DataFrame) -> DataFrame:
+    """Each `phrase` with its `item_set`: 128 bits that stand for all the items that have it.
+
+    So a prompt that a whole benchmark shares is as small a row as any other window.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "item_id")) for seed in range(2)]
+    return owners.groupBy("phrase").agg(F.array(*halves).alias("item_set"))
 
 
 def _shared_windows(documents: DataFrame, windows: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """Each occurrence of a benchmark window: the document's `key`, the `start` and the `phrase`."""
+    """Each occurrence of a benchmark window: the document's `key`, `start`, `end`, `item_set`."""
     sized = windows.select("phrase", _size_of("phrase").alias("size"))
     sized = sized.withColumn("seed_size", winnowing.seed_size(F.col("size")))
     # There are three seed sizes at most.
@@ -154,8 +165,10 @@ def _shared_windows(documents: DataFrame, windows: DataFrame, winnowing: Winnowi
 
     wanted = store(_item_fingerprints(sized, seed_sizes, winnowing))
     likely = store(_screened(_document_fingerprints(documents, seed_sizes, winnowing), wanted))
-    hits = lookup_join(likely, wanted, ["fingerprint"], "inner")
-    return _extended(hits).join(windows, "phrase", "left_semi")
+    hits = store(lookup_join(likely, wanted, ["fingerprint"], "inner"))
+    shared = lookup_join(_extended(hits), windows, ["phrase"], "inner")
+    end = F.col("start") + _size_of("phrase")
+    return shared.select("key", "start", end.alias("end"), "item_set")
 
 
 def _item_fingerprints(sized: DataFrame, seed_sizes: list[int], winnowing: Winnowing) -> DataFrame:
@@ -219,11 +232,11 @@ def _extended(hits: DataFrame) -> DataFrame:
 
 def _merged_spans(shared: DataFrame) -> DataFrame:
     """Merge each document's windows that overlap or touch into its sorted `spans`."""
-    ended = shared.select("key", "start", (F.col("start") + _size_of("phrase")).alias("end"))
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        ended.distinct()
+        shared.select("key", "start", "end")
+        .distinct()
         .withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
         .withColumn("span_no", F.count_if("opens").over(in_order))
         .groupBy("key", "span_no")
@@ -233,12 +246,17 @@ def _merged_spans(shared: DataFrame) -> DataFrame:
     )
 
 
-def _items_of(shared: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each document's sorted `item_ids`."""
+def _items_of(shared: DataFrame, members: DataFrame) -> DataFrame:
+    """Each document's sorted `item_ids`, from the pairs of `item_set` and `item_id` in `members`.
+
+    The windows of a passage share their set, so a document meets its items once and not once for
+    each window. A set is listed only if some document's result has to hold it.
+    """
+    found = store(shared.select("key", "item_set").distinct())
+    needed = lookup_join(members, found.select("item_set").distinct(), ["item_set"], "left_semi")
+    listed = store(needed.groupBy("item_set").agg(F.collect_set("item_id").alias("item_ids")))
     return (
-        shared.select("key", "phrase")
-        .distinct()
-        .join(windows, "phrase")
+        lookup_join(found, listed, ["item_set"])
         .select("key", F.explode_outer("item_ids").alias("item_id"))
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))

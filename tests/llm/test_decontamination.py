@@ -67,6 +67,16 @@ def test_every_span_of_a_window_s_length_is_found_and_no_shorter_one(spark, winn
     }
 
 
+def test_a_prompt_that_many_items_and_documents_share_equals_brute_force(
+    spark, tmp_path, like_a_cluster
+):
+    prompt, unused = prose("prompt", 11), prose("unused", 10)
+    items = [(n, f"{prompt if n % 2 else unused} {prose(n, 2)}") for n in range(600)]
+    rows = [(n, prose(-n, 12) if n % 3 else f"x {items[n % 600][1]}") for n in range(1, 3000)]
+    folder = data_folder(tmp_path, documents=(rows, DOCUMENTS), benchmark=(items, BENCHMARK))
+    assert_leads_with(decontamination(spark, folder), brute_force.contamination(rows, items))
+
+
 def test_winnowing_keeps_a_fraction_of_the_grams(spark):
     words = frame(spark, [(prose(0, 3000).split(),)], "words array<string>")
     kept = words.select(Winnowing().fingerprints(words.words, 10)).first()[0]

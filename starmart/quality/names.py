@@ -1,6 +1,6 @@
 """The names that branches and dealers report: variants, misspellings, history and overlaps."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import comparable_name
@@ -26,15 +26,21 @@ def name_variants(sales: DataFrame, dimension: Dimension) -> DataFrame:
     return counted.select(F.lit(dimension.name).alias("dimension"), "*")
 
 
-def misspellings(sales: DataFrame, dimension: Dimension) -> DataFrame:
-    """All pairs of names one edit apart, with their rows, and whether one member used both."""
+def misspellings(
+    sales: DataFrame, dimension: Dimension, members_per_lane: int = 100_000
+) -> DataFrame:
+    """All pairs of names one edit apart, with their rows, and whether one member used both.
+
+    The members of a common name are dealt to lanes of about `members_per_lane`, so no task gets
+    them all. That number never changes the result.
+    """
     (name,) = dimension.reported
     uses = materialize(
         sales.where(F.col(name).isNotNull())
         .groupBy(F.col(name).alias("name"), F.col(dimension.id).alias("member"))
         .count()
     )
-    names = uses.groupBy("name").agg(F.sum("count"), F.count("member"))
+    names = uses.groupBy("name").agg(F.sum("count"), F.count("member").alias("members"))
     lookups = {
         f"name_{side}": names.toDF(f"name_{side}", f"rows_{side}", f"members_{side}")
         for side in "ab"
@@ -42,15 +48,22 @@ def misspellings(sales: DataFrame, dimension: Dimension) -> DataFrame:
     pair = list(lookups)
     pairs = materialize(join_lookups(one_edit_pairs(names, "name").toDF(*pair), lookups))
 
+    def last_lane(members: Column) -> Column:
+        return F.floor(members / members_per_lane)
+
+    lane = F.pmod(F.xxhash64("member"), last_lane(F.col("members")) + 1).alias("lane")
+    laned = lookup_join(uses, names, ["name"]).select("name", "member", lane)
+
     # Start from the name with fewer members, so a name that thousands share is only probed.
     a_is_rarer = F.col("members_a") <= F.col("members_b")
     probes = pairs.select(
         *pair,
         F.when(a_is_rarer, F.col("name_a")).otherwise(F.col("name_b")).alias("name"),
         F.when(a_is_rarer, F.col("name_b")).otherwise(F.col("name_a")).alias("other"),
+        F.explode(F.sequence(F.lit(0), last_lane(F.least("members_a", "members_b")))).alias("lane"),
     )
     shared = (
-        probes.join(uses, "name")
+        probes.join(laned, ["name", "lane"])
         .join(uses.withColumnRenamed("name", "other"), ["other", "member"], "left_semi")
         .select(*pair, F.lit(True).alias("is_shared"))
         .distinct()

@@ -4,7 +4,7 @@ from datetime import date
 
 from starmart.model import DATE, DEALER, DIMENSIONS, FACT_KEYS
 from starmart.quality.change_sets import fact_changes
-from starmart.quality.names import name_history
+from starmart.quality.names import misspellings, name_history
 from starmart.quality.star import integrity, reconcile
 from starmart.reports.dealers import rolling_revenue
 from starmart.reports.sales import monthly_trend
@@ -54,9 +54,8 @@ def test_a_reconciliation_gives_every_label_its_status(spark):
     dates = frame(spark, [("equal", 1), ("short", 2), ("purged", 3)], DATE.schema)
     facts = frame(spark, [fact(date_dim_key=key) for key in (1, 2, 3)], STORED_FACT_SCHEMA)
     sales = frame(spark, [sale(date_id=label) for label in ("equal", "short", "short", "pending")])
-    assert set(
-        bag(reconcile(sales, facts, dates), "date_id", "source_revenue", "fact_revenue", "status")
-    ) == {
+    compared = reconcile(sales, facts, dates)
+    assert set(bag(compared, "date_id", "source_revenue", "fact_revenue", "status")) == {
         ("equal", 100, 100, "equal"),
         ("short", 200, 100, "different"),
         ("purged", 0, 100, "fact_only"),
@@ -91,6 +90,15 @@ def test_the_year_to_date_restarts_and_growth_needs_the_same_month(spark):
     }
 
 
+def test_one_member_is_found_among_all_who_use_two_common_names(spark, like_a_cluster):
+    users = {"Acme": range(40), "Acne": range(39, 100), "Acmes": range(100, 130)}
+    sales = [sale(dealer_id=f"D{n}", dealer_name=name) for name in users for n in users[name]]
+    assert bag(misspellings(frame(spark, sales), DEALER, members_per_lane=3)) == {
+        ("Acme", "Acmes", 40, 30, False): 1,
+        ("Acme", "Acne", 40, 61, True): 1,
+    }
+
+
 def test_a_sale_leaves_the_rolling_window_on_its_29th_day(spark):
     days = [(1, 1), (28, 10), (28, 20), (29, 100), (32, 1000)]
     sales = frame(spark, [sale(sale_day=day, revenue=amount) for day, amount in days])

@@ -64,8 +64,20 @@ def load_files(
     rejected: AppendTable,
     rule: HeaderRule = HeaderRule(),
 ) -> None:
-    """Load one CSV file, or all below a folder. Loading a file again appends its rows again."""
-    load_lines(csv_files.read_lines(rejected.spark, path), target.append, rejected.append, rule)
+    """Load one CSV file, or all below a folder. Loading a file again appends its rows again.
+
+    There is no ledger, so a file that gives no line is recorded in `rejected`: as one row without
+    a line, whose reason is "hidden file" or "empty file".
+    """
+    # Listed first, so that a file which lands meanwhile is not taken for an empty one.
+    files = csv_files.list_files(rejected.spark, path)
+    lines = csv_files.read_lines(rejected.spark, path)
+    headers = load_lines(lines, target.append, rejected.append, rule)
+    unread = files.join(headers.withColumnRenamed("file_name", "path"), "path", "left_anti")
+    if not unread.isEmpty():
+        reason = F.when(F.col("hidden"), "hidden file").otherwise("empty file")
+        refused = unread.select("file_name", F.lit(None), F.lit(None), reason)
+        rejected.append(refused.toDF(*REJECTED_SCHEMA.names))
 
 
 def load_new_files(

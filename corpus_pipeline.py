@@ -3,19 +3,28 @@
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and
 works on all that the stage before it kept. All but the last return the columns of `docs`, extra
 ones included. An empty table passes through every stage and gives no sequences.
+
+As a job: `spark-submit corpus_pipeline.py DATA_DIR OUTPUT`.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.lake.scratch import keeping_last_step
+from starmart.lake.markers import Marker
+from starmart.lake.paths import StoragePath
+from starmart.lake.scratch import discarding_steps, keeping_last_step
 from starmart.llm.credentials import redact_secrets
 from starmart.llm.decontamination import drop_contaminated
 from starmart.llm.language import drop_unidentified, fit_language_model
-from starmart.llm.packing import pack_pieces
+from starmart.llm.packing import assemble_sequences, pack_pieces
 from starmart.llm.queries import SEQUENCE_LENGTH, checked_pieces, read_table
 from starmart.llm.rows import store
 from starmart.llm.simhash import drop_near_duplicates
+from starmart.session import start_session
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +82,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with keeping_last_step():
                 docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Keep the result of every stage below an output folder, and last the training sequences.
+
+    A job that died is finished by starting it again: the stages that are complete are read, not
+    run. Other input therefore needs another output folder.
+    """
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder that every executor can reach")
+    options = parser.parse_args(arguments)
+    spark = spark or start_session("corpus pipeline")
+
+    def stored(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        folder = _written_once(StoragePath(spark, options.output) / name, compute)
+        rows = spark.read.parquet(str(folder))
+        print(f"{name}: {rows.count()} rows in {folder}")
+        return rows
+
+    docs = read_table(spark, options.data_dir, "documents")
+    for name, stage in STAGES:
+        docs = stored(name, partial(stage, spark, docs, options.data_dir))
+    stored("sequences", partial(assemble_sequences, docs))
+
+
+@discarding_steps()
+def _written_once(folder: StoragePath, compute: Callable[[], DataFrame]) -> StoragePath:
+    """The subfolder with a step's complete rows. Each attempt has its own, so none overwrites."""
+    complete = Marker(folder, "complete")
+    if complete.value is None:
+        attempt = len(folder.child_names()) + 1
+        compute().write.parquet(str(folder / f"attempt-{attempt}"), compression="zstd")
+        complete.record(attempt)
+    return folder / f"attempt-{complete.value}"
+
+
+if __name__ == "__main__":
+    main()

@@ -61,9 +61,8 @@ def test_every_span_of_a_window_s_length_is_found_and_no_shorter_one(spark, winn
         documents(spark, rows), documents(spark, [(7, " ".join(ITEM))], BENCHMARK), winnowing
     )
     assert {row.doc_id: (row.spans, row.item_ids) for row in found.collect()} == {
-        n: (
-            [(1, 1 + length)], [7]
-        ) if length >= size else ([], []) for n, (_, length) in enumerate(spans)
+        n: ([(1, 1 + length)], [7]) if length >= size else ([], [])
+        for n, (_, length) in enumerate(spans)
     }
 
 

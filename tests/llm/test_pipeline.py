@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from starmart.lake.markers import Marker
 from starmart.llm.rows import store
-from tests.helpers import bag
+from tests.helpers import bag, files_in, stops_at_call
 from tests.llm.corpus import BENCHMARK, DOCUMENTS, ODD_DOCUMENTS, data_folder, documents, prose
 
 SCHEMA = f"{DOCUMENTS}, lang string, source string, n_chars bigint"
@@ -73,6 +74,22 @@ def test_a_row_that_is_a_third_of_all_and_a_text_that_is_not_utf8_pass(
     assert sizes == [1500, 1001, 1500, 1500, 1500]
 
 
+def test_a_stopped_job_takes_up_after_its_last_complete_stage(spark, folder, tmp_path):
+    output = tmp_path / "output"
+
+    def job():
+        corpus_pipeline.main([folder, str(output)], spark)
+
+    assert stops_at_call(2, Marker, "record", job)
+    first_stage = files_in(output / "language_id")
+    job()
+    assert files_in(output / "language_id") == first_stage
+    unique = spark.read.parquet(str(output / "simhash_dedup/attempt-2"))
+    assert bag(unique, "doc_id") == {1: 1, 4: 1, 5: 1, 6: 1}
+    sequences = spark.read.parquet(str(output / "sequences/attempt-1"))
+    assert set(bag(sequences, F.explode("doc_ids"))) == {1, 5, 6}
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     folder = data_folder(tmp_path, documents=([], SCHEMA), benchmark=([], BENCHMARK))
     assert corpus_pipeline.run(spark, folder).count() == 0

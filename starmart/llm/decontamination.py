@@ -20,6 +20,7 @@ from starmart.lake.scratch import keeping_last_step
 from starmart.llm.columns import ascii_lower, bind, map_windows, matches_of, or_empty, window_at
 from starmart.llm.rows import columns_of, document_key, store, with_finding
 from starmart.operators.joins import lookup_join
+from starmart.sizing import in_one_task_if_small
 
 # ASCII letters and digits, and everything beyond ASCII.
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
@@ -76,7 +77,7 @@ def find_contamination(
     contaminates nothing. Other columns are ignored.
     """
     with keeping_last_step():
-        owners = store(_item_windows(benchmark, winnowing))
+        owners = in_one_task_if_small(store(_item_windows(benchmark, winnowing)))
         windows = store(_distinct_windows(owners))
         shared = store(_shared_windows(documents, windows, winnowing))
         members = lookup_join(owners, windows, ["phrase"]).select("item_set", "item_id")
@@ -142,7 +143,9 @@ def _item_windows(benchmark: DataFrame, winnowing: Winnowing) -> DataFrame:
         full_windows = map_windows(words, winnowing.window, phrase)
         return F.when(is_short, F.array(F.concat_ws(" ", words))).otherwise(full_windows)
 
-    windows = benchmark.select("item_id", F.explode(bind(_words("text"), phrases)).alias("phrase"))
+    # Shuffled, a small benchmark would leave a tiny file for each of the corpus's partitions.
+    items = in_one_task_if_small(benchmark)
+    windows = items.select("item_id", F.explode(bind(_words("text"), phrases)).alias("phrase"))
     return windows.distinct()
 
 
@@ -157,7 +160,7 @@ def _distinct_windows(owners: DataFrame) -> DataFrame:
 
 def _shared_windows(documents: DataFrame, windows: DataFrame, winnowing: Winnowing) -> DataFrame:
     """Each occurrence of a benchmark window: the document's `key`, `start`, `end`, `item_set`."""
-    sized = windows.select("phrase", _size_of("phrase").alias("size"))
+    sized = in_one_task_if_small(windows).select("phrase", _size_of("phrase").alias("size"))
     sized = sized.withColumn("seed_size", winnowing.seed_size(F.col("size")))
     # There are three seed sizes at most.
     seed_sizes = [size for (size,) in sized.select("seed_size").distinct().collect()]
@@ -252,11 +255,11 @@ def _items_of(shared: DataFrame, members: DataFrame) -> DataFrame:
     The windows of a passage share their set, so a document meets its items once and not once for
     each window. A set is listed only if some document's result has to hold it.
     """
-    found = store(shared.select("key", "item_set").distinct())
-    needed = lookup_join(members, found.select("item_set").distinct(), ["item_set"], "left_semi")
+    needed = lookup_join(members, shared.select("item_set").distinct(), ["item_set"], "left_semi")
     listed = store(needed.groupBy("item_set").agg(F.collect_set("item_id").alias("item_ids")))
+    found = shared.select("key", "item_set").distinct()
     return (
-        lookup_join(found, listed, ["item_set"])
+        lookup_join(found, listed, ["item_set"], keys_from=shared)
         .select("key", F.explode_outer("item_ids").alias("item_id"))
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))

@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 
 from starmart.lake.scratch import keeping_last_step
 from starmart.llm.columns import ascii_lower, bind, map_windows, matches_of, or_empty, window_at
-from starmart.llm.rows import columns_of, document_key, store, with_finding
+from starmart.llm.rows import columns_of, document_key, screen, store, with_finding
 from starmart.operators.joins import lookup_join
 from starmart.sizing import in_one_task_if_small
 
 # ASCII letters and digits, and everything beyond ASCII.
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 _SHORT_SEED = 3
-_BITMAP_ROWS = 2**20
 
 
 @dataclass(frozen=True)
@@ -167,8 +166,9 @@ def _shared_windows(documents: DataFrame, windows: DataFrame, winnowing: Winnowi
     seed_sizes = seed_sizes or [winnowing.window]
 
     wanted = store(_item_fingerprints(sized, seed_sizes, winnowing))
-    likely = store(_screened(_document_fingerprints(documents, seed_sizes, winnowing), wanted))
-    hits = store(lookup_join(likely, wanted, ["fingerprint"], "inner"))
+    found = _document_fingerprints(documents, seed_sizes, winnowing)
+    likely, _ = screen(found, wanted, F.col("fingerprint"))
+    hits = store(lookup_join(store(likely), wanted, ["fingerprint"], "inner"))
     shared = lookup_join(_extended(hits), windows, ["phrase"], "inner")
     end = F.col("start") + _size_of("phrase")
     return shared.select("key", "start", end.alias("end"), "item_set")
@@ -206,18 +206,6 @@ def _document_fingerprints(
     return keyed.select("key", F.inline(bind(_words("text"), with_contexts)))
 
 
-def _screened(found: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All rows whose `fingerprint` is wanted, and few others, by a blocked Bloom filter.
-
-    The filter has at most `_BITMAP_ROWS` rows of 64 bits, so any benchmark's can be broadcast.
-    """
-    row = F.pmod("fingerprint", _BITMAP_ROWS)
-    bits = F.expr("shiftleft(1L, hash(fingerprint, 1)) | shiftleft(1L, hash(fingerprint, 2))")
-    bitmap = wanted.groupBy(row.alias("row")).agg(F.bit_or(bits).alias("bits"))
-    has_bits = (row == F.col("row")) & (F.col("bits").bitwiseAND(bits) == bits)
-    return found.join(F.broadcast(bitmap), has_bits, "left_semi")
-
-
 def _extended(hits: DataFrame) -> DataFrame:
     """Extend each hit to its windows of the wanted sizes: `key`, `start` and `phrase`."""
 

@@ -94,15 +94,20 @@ def output_code(n_languages: int) -> np.ndarray:
 
 @discarding_steps()
 def fit_language_model(
-    documents: DataFrame, *, max_rows_per_language: int = 5000, min_gap: float = 0.05
+    documents: DataFrame,
+    *,
+    max_rows_per_language: int = 5000,
+    max_languages: int = 256,
+    min_gap: float = 0.05,
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of a sample that is bounded by `max_rows_per_language`.
 
     `doc_id` only draws that sample. Rows without an id, a language or a letter teach nothing.
-    The executors count the n-grams, and the fit holds one megabyte per language.
+    The executors count the n-grams, and the fit holds one megabyte per language, so more than
+    `max_languages` values of `lang` raise a ValueError before any text is read.
     """
     labels = documents.select("doc_id", F.col("lang").alias("label"))
-    drawn = sample_texts(documents, labels, max_rows_per_language)
+    drawn = sample_texts(documents, labels, max_rows_per_language, max_languages)
     sample = drawn.where(F.col("text").rlike(r"\p{L}")).select("label", "text")
     languages, counts = _gram_counts(sample)
     code = output_code(len(languages))

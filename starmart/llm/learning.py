@@ -16,21 +16,27 @@ _STALLED = 1e-9
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
-def sample_texts(documents: DataFrame, labels: DataFrame, max_rows_per_label: int) -> DataFrame:
+def sample_texts(
+    documents: DataFrame, labels: DataFrame, max_rows_per_label: int, max_labels: int
+) -> DataFrame:
     """A stored sample of `label`, `weight` and whole `text`, from the `label` of each `doc_id`.
 
     A frequent label is thinned to about `max_rows_per_label` rows, and the sample never has more
     than that times the number of labels. A hash of the id decides, so the same rows give the same
     sample however they are partitioned. `weight` is how many labelled rows one stands for.
     Null ids and labels are left out, and copies of a text count once for each of their labels.
+    More than `max_labels` different labels, as in a column of free text, raise a ValueError.
     """
     labels = labels.select("doc_id", "label").dropna()
     weight = F.greatest(F.lit(1.0), F.count("*") / max_rows_per_label).alias("weight")
     weights = store(labels.groupBy("label").agg(weight))
+    n_labels = weights.count()
+    if n_labels > max_labels:
+        raise ValueError(f"There are {n_labels} different labels; at most {max_labels} are allowed")
     lot = F.pmod(F.xxhash64("doc_id"), _LOTS) * F.col("weight")
     drawn = lookup_join(labels, weights, ["label"]).where(lot < _LOTS).distinct()
     # The sample's bound is also that of the broadcast, which spares the corpus a shuffle.
-    bounded = drawn.orderBy(lot, "doc_id", "label").limit(max_rows_per_label * weights.count())
+    bounded = drawn.orderBy(lot, "doc_id", "label").limit(max_rows_per_label * n_labels)
     texts = documents.select("doc_id", or_empty("text").alias("text"))
     labelled = texts.join(F.broadcast(bounded), "doc_id")
     one_per_id = labelled.groupBy("doc_id", "label", "weight").agg(F.max("text").alias("text"))

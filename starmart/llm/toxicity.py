@@ -51,6 +51,7 @@ def fit_severity_model(
     grades: DataFrame,
     *,
     max_rows_per_grade: int = 10_000,
+    max_grades: int = 32,
     max_features: int = 1024,
     ridge: float = 0.35,
 ) -> SeverityModel:
@@ -63,9 +64,10 @@ def fit_severity_model(
 
     Null ids and grades are ignored, a null text is empty, and an id counts once for each of its
     grades. With a single grade the model always predicts that one, and with none it predicts 0.
+    More than `max_grades` different grades raise a ValueError before any text is read.
     """
     labels = grades.select("doc_id", F.col("grade").cast("int").alias("label"))
-    sample = sample_texts(documents, labels, max_rows_per_grade)
+    sample = sample_texts(documents, labels, max_rows_per_grade, max_grades)
     sizes = dict(sorted(sample.groupBy("label").count().collect()))
     if len(sizes) < 2:
         return SeverityModel(tuple(sizes) or (0,), (), {})

@@ -88,7 +88,7 @@ def test_a_tie_is_not_toxic(spark):
 def test_a_sample_keeps_its_bound_and_rare_labels_however_it_is_partitioned(spark):
     columns = "if(id < 1000, NULL, id) AS doc_id", "id >= 2990 AS label", "string(id) AS text"
     rows = spark.range(3000).selectExpr(*columns)
-    sample = sample_texts(rows, rows, 50)
-    assert bag(sample) == bag(sample_texts(rows, rows.repartition(5), 50))
+    sample = sample_texts(rows, rows, 50, max_labels=10)
+    assert bag(sample) == bag(sample_texts(rows, rows.repartition(5), 50, max_labels=10))
     sizes = bag(sample, "label")
     assert 30 < sizes[False] < 70 and sizes[True] == 10

@@ -6,16 +6,18 @@ After McCullagh, "Regression models for ordinal data" (1980).
 """
 
 import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.lake.scratch import discarding_steps
 from starmart.llm.columns import or_empty
 from starmart.llm.learning import Objective, minimise, sample_texts
-from starmart.llm.rows import per_row
+from starmart.llm.rows import per_row, store
 
 _WORD = re.compile(r"\w+")
 _STEM_LENGTHS = (3, 5, 7)
@@ -23,6 +25,8 @@ _LENGTH_STEPS = tuple(f"{2**power} or more words" for power in range(20))
 # The G statistic that chance exceeds once in a thousand times.
 _LEAST_EVIDENCE = 10.8
 _FITTING_STEPS = 400
+# A fit in one process takes about 32 bytes for each feature that a text has.
+_ENTRIES_IN_MEMORY = 10_000_000
 _PREDICTION = "struct<expected_severity double, grade int, probabilities array<double>>"
 
 
@@ -52,15 +56,15 @@ def fit_severity_model(
     *,
     max_rows_per_grade: int = 10_000,
     max_grades: int = 32,
-    max_features: int = 1024,
     ridge: float = 0.35,
 ) -> SeverityModel:
     """Learn from the documents whose `doc_id` has a `grade`, an integer on a short scale.
 
     The model is fitted on the whole texts of a sample bounded by `max_rows_per_grade`,
-    weighted back to the grades' true shares; copies of a text count once. Its features are the
-    `max_features` with the most evidence of a tie to the grade, so the fit holds at most rows
-    times features numbers. `ridge` is the L2 penalty at the least evidence, and falls with more.
+    weighted back to the grades' true shares; copies of a text count once. Every feature with
+    evidence of a tie to the grade gets a weight. If the texts have too many of these for one
+    process, the executors sum each step of the same fit, which is slower. `ridge` is the L2
+    penalty at the least evidence, and falls with more.
 
     Null ids and grades are ignored, a null text is empty, and an id counts once for each of its
     grades. With a single grade the model always predicts that one, and with none it predicts 0.
@@ -72,24 +76,22 @@ def fit_severity_model(
     if len(sizes) < 2:
         return SeverityModel(tuple(sizes) or (0,), (), {})
 
-    evidence = _evidence(sample, sizes, max_features)
+    evidence = _evidence(sample, sizes)
     numbers = {feature: number for number, feature in enumerate(evidence)}
 
     def features(text: str) -> list[int]:
         return sorted(numbers[feature] for feature in _features(text) & numbers.keys())
 
     present = per_row(features, "array<int>", or_empty("text")).alias("features")
-    table = sample.select("label", "weight", F.xxhash64("text").alias("order"), present).toArrow()
-    table = table.sort_by([("label", "ascending"), ("order", "ascending")])
-    lists = table["features"].combine_chunks()
-    row_weights = table["weight"].to_numpy()
-    weights, thresholds = fit_cumulative_link(
-        rows=lists.value_parent_indices().to_numpy().astype(np.intp),
-        features=lists.flatten().to_numpy().astype(np.intp),
-        ranks=np.searchsorted(list(sizes), table["label"].to_numpy()),
-        row_weights=row_weights / row_weights.mean(),
-        ridges=ridge * (_LEAST_EVIDENCE / np.array(list(evidence.values()))) ** 2,
-    )
+    rank = (F.array_position(F.lit(list(sizes)), F.col("label")) - 1).alias("rank")
+    examples = store(sample.select(rank, "weight", F.xxhash64("text").alias("order"), present))
+    n_entries, mean_weight = examples.agg(F.sum(F.size("features")), F.avg("weight")).first()
+    ridges = ridge * (_LEAST_EVIDENCE / np.array(list(evidence.values()))) ** 2
+    if n_entries <= _ENTRIES_IN_MEMORY:
+        weights, thresholds = _fit_in_memory(examples, ridges)
+    else:
+        examples = examples.withColumn("weight", F.col("weight") / mean_weight)
+        weights, thresholds = _fit_on_executors(examples, len(sizes), ridges)
     by_feature = dict(zip(evidence, weights.tolist(), strict=True))
     return SeverityModel(tuple(sizes), tuple(thresholds.tolist()), by_feature)
 
@@ -119,18 +121,78 @@ def fit_cumulative_link(
     Row `rows[i]` has feature `features[i]`. `ranks` number the rows' grades from 0 without gaps.
     `ridges` has the strength of the L2 penalty on each feature.
     """
+    objective = _negative_log_likelihood(rows, features, len(ridges), ranks, row_weights)
+    support = np.bincount(features, row_weights[rows], len(ridges))
+    return _fit(objective, np.bincount(ranks, row_weights), support, ridges)
+
+
+def _fit_in_memory(examples: DataFrame, ridges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    table = examples.toArrow().sort_by([("rank", "ascending"), ("order", "ascending")])
+    (batch,) = table.combine_chunks().to_batches()
+    rows, features, ranks, row_weights = _as_arrays(batch)
+    return fit_cumulative_link(rows, features, ranks, row_weights / row_weights.mean(), ridges)
+
+
+def _fit_on_executors(
+    examples: DataFrame, n_grades: int, ridges: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like `fit_cumulative_link`, but no process holds more than a batch of the examples."""
+    n_features = len(ridges)
+
+    def totals(batch: pa.RecordBatch) -> np.ndarray:
+        rows, features, ranks, row_weights = _as_arrays(batch)
+        support = np.bincount(features, row_weights[rows], n_features)
+        return np.append(np.bincount(ranks, row_weights, n_grades), support)
+
+    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        def share(batch: pa.RecordBatch) -> np.ndarray:
+            rows, features, ranks, row_weights = _as_arrays(batch)
+            of_batch = _negative_log_likelihood(rows, features, n_features, ranks, row_weights)
+            return np.append(*of_batch(parameters))
+
+        total = _sum_batches(examples, share)
+        return total[0], total[1:]
+
+    return _fit(objective, *np.split(_sum_batches(examples, totals), [n_grades]), ridges)
+
+
+def _sum_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The sum of the vectors that `function` gives for the batches. Each task returns only one."""
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(function, batches))
+        if isinstance(total, np.ndarray):
+            yield pa.record_batch({"total": [total.astype(float)]})
+
+    totals = rows.mapInArrow(of_partition, "total array<double>").toArrow()
+    return sum(total.values.to_numpy() for total in totals["total"])
+
+
+def _as_arrays(examples: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The rows, features, ranks and row weights, as `fit_cumulative_link` takes them."""
+    lists = examples["features"]
+    return (
+        lists.value_parent_indices().to_numpy().astype(np.intp),
+        lists.flatten().to_numpy().astype(np.intp),
+        examples["rank"].to_numpy(),
+        examples["weight"].to_numpy(),
+    )
+
+
+def _fit(
+    objective: Objective, by_rank: np.ndarray, support: np.ndarray, ridges: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """`by_rank` and `support` hold the total weight of the rows of each grade and each feature."""
     n_features = len(ridges)
-    at_most = np.cumsum(np.bincount(ranks, row_weights))[:-1] / row_weights.sum()
+    at_most = np.cumsum(by_rank)[:-1] / by_rank.sum()
     first_guess = np.log(at_most / (1 - at_most))
     start = np.concatenate([np.zeros(n_features), first_guess[:1], np.log(np.diff(first_guess))])
-    support = np.bincount(features, row_weights[rows], n_features) + 1
-    curvature = np.concatenate([support, np.full(len(first_guess), row_weights.sum())]) / 4
+    curvature = np.concatenate([support + 1, np.full(len(first_guess), by_rank.sum())]) / 4
     penalty = np.append(ridges, np.zeros(len(first_guess)))
 
     def shrink(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         return values / (1 + sizes * penalty)
 
-    objective = _negative_log_likelihood(rows, features, n_features, ranks, row_weights)
     best = minimise(objective, start, curvature, shrink, _FITTING_STEPS)
     return best[:n_features], _thresholds(best[n_features:])
 
@@ -152,7 +214,8 @@ def _negative_log_likelihood(
         by_lower = row_weights * below * (1 - below) / likelihood
         by_upper = -row_weights * up_to * (1 - up_to) / likelihood
         by_weight = np.bincount(features, -(by_lower + by_upper)[rows], n_features)
-        by_threshold = np.bincount(ranks, by_lower)[1:] + np.bincount(ranks, by_upper)[:-1]
+        lower, upper = (np.bincount(ranks, by, len(spacing) + 1) for by in (by_lower, by_upper))
+        by_threshold = lower[1:] + upper[:-1]
         by_spacing = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(spacing[1:]))
         return -np.sum(row_weights * np.log(likelihood)), np.concatenate([by_weight, by_spacing])
 
@@ -164,8 +227,8 @@ def _thresholds(spacing: np.ndarray) -> np.ndarray:
     return np.cumsum(np.append(spacing[0], np.exp(spacing[1:])))
 
 
-def _evidence(sample: DataFrame, sizes: dict[int, int], max_features: int) -> dict[str, float]:
-    """The features whose grades differ most from the sample's, each with its G statistic."""
+def _evidence(sample: DataFrame, sizes: dict[int, int]) -> dict[str, float]:
+    """All features whose grades differ from the sample's beyond chance, with their G statistic."""
     total = sum(sizes.values())
 
     def surprise(grade: int) -> Column:
@@ -173,15 +236,14 @@ def _evidence(sample: DataFrame, sizes: dict[int, int], max_features: int) -> di
         return F.zeroifnull(found * F.log(found / expected))
 
     features = per_row(lambda text: list(_features(text)), "array<string>", or_empty("text"))
-    strongest = (
+    telling = (
         sample.select("label", F.explode(features).alias("feature"))
         .groupBy("feature")
         .agg((2 * sum(map(surprise, sizes))).alias("evidence"))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
-        .orderBy(F.desc("evidence"), "feature")
     )
     # Length alone says nothing, but it offsets what a long text has of any feature by chance.
-    return dict.fromkeys(_LENGTH_STEPS, 2 * _LEAST_EVIDENCE) | dict(strongest.take(max_features))
+    return dict.fromkeys(_LENGTH_STEPS, 2 * _LEAST_EVIDENCE) | dict(sorted(telling.collect()))
 
 
 def _features(text: str) -> set[str]:

@@ -14,8 +14,9 @@ from starmart.llm.toxicity import (
     fit_severity_model,
     score_toxicity,
 )
+from tests.conftest import spark_settings
 from tests.helpers import bag, frame, plan_of
-from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
+from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, read_rows
 
 GRADES = "doc_id bigint, grade int"
 
@@ -59,6 +60,55 @@ def test_held_out_documents_are_graded_right(spark, largest_sample_dir):
     assert outcomes[0, False] > 200 * outcomes[0, True]
 
 
+def test_many_near_copies_do_not_push_out_the_insults_of_any_language(spark, largest_sample_dir):
+    grade_of = dict(read_rows(largest_sample_dir, "labels", "doc_id", "toxic"))
+    known = [
+        (doc_id, text, lang, grade_of[doc_id])
+        for doc_id, text, lang in read_rows(
+            largest_sample_dir, "documents", "doc_id", "text", "lang"
+        )
+        if doc_id in grade_of
+    ]
+    toxic = [text for doc_id, text, lang, grade in known if doc_id % 4 and grade and lang == "en"]
+    original = min((text for text in toxic if len(text.split()) >= 1000), key=len)
+    # The near copies are made up for the test.
+    copies = [(-4 * n - 1, f"{original} copy{n}", "en", 1) for n in range(300)]
+    rows = frame(spark, known + copies, "doc_id bigint, text string, lang string, grade int")
+    held_out = F.expr("doc_id % 4 = 0")
+
+    model = fit_severity_model(rows, rows.where(~held_out))
+    scored = score_toxicity(rows.where(held_out), model).select("doc_id", "toxic")
+    outcomes = bag(scored.join(rows, "doc_id"), "lang", "grade", "toxic")
+    for lang in ("en", "de", "fr", "es"):
+        assert outcomes[lang, 1, True] > 1.5 * outcomes[lang, 1, False], lang
+        assert outcomes[lang, 0, False] > 50 * outcomes[lang, 0, True], lang
+
+
+def test_every_feature_with_evidence_gets_a_weight(spark):
+    insults = [f"insult{number}" for number in range(3000)]
+    rows = [(n, f"text{n} {' '.join(insults) * (n % 2)}", n % 2) for n in range(40)]
+    rows = frame(spark, rows, "doc_id bigint, text string, grade int")
+    weights = fit_severity_model(rows, rows).weights
+    assert all(weights.get(insult, 0) > 0 for insult in insults)
+
+
+def test_the_executors_take_the_same_steps_as_a_fit_in_memory(spark, monkeypatch):
+    insults = {0: "", 1: "dullard", 3: "dullard wretch"}
+    grades = random.Random(0).choices(list(insults), [4, 2, 1], k=300)
+    rows = [(n, f"{prose(n, 20, 50)} {insults[grade]}", grade) for n, grade in enumerate(grades)]
+    rows = frame(spark, rows, "doc_id bigint, text string, grade int")
+    monkeypatch.setattr("starmart.llm.toxicity._FITTING_STEPS", 8)
+    in_memory = fit_severity_model(rows, rows, max_rows_per_grade=80)
+
+    monkeypatch.setattr("starmart.llm.toxicity._ENTRIES_IN_MEMORY", 0)
+    monkeypatch.delattr("starmart.llm.toxicity._fit_in_memory")
+    # Batches this small often lack a grade.
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        spread = fit_severity_model(rows, rows, max_rows_per_grade=80)
+    assert spread.weights == pytest.approx(in_memory.weights)
+    assert spread.thresholds == pytest.approx(in_memory.thresholds)
+
+
 def test_every_document_is_scored(spark, sample_dir):
     assert toxicity(spark, sample_dir).count() == read_table(spark, sample_dir, "documents").count()
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.columns import ascii_lower, matches_of, or_empty
+from starmart.llm.markup import read_blocks
 from starmart.llm.rows import per_row, store
 from starmart.operators.joins import lookup_join
 
@@ -85,11 +86,14 @@ def filter_urls(
 ) -> DataFrame:
     """Judge the pages of a crawl that has no labels; the result is that of `judge_urls`.
 
-    Words are learned from the titles in `html`. Hosts with one of the `seed_words` serve as
-    examples to block, so the model also learns the words that tend to come with those.
+    Words are learned from the title and the whole text of every page's `html`, without its tags,
+    scripts and comments. Hosts with one of the `seed_words` serve as examples to block, so the
+    model also learns the words that tend to come with those.
     """
     titles = F.regexp_extract(or_empty("html"), r"(?i)<title[^<>]*>([^<]*)", 1)
-    tokens = url_tokens(pages, fit_unigrams(pages.select(titles.alias("text")), seed_words))
+    bodies = per_row(_body_text, "string", or_empty("html"))
+    texts = pages.select(F.concat_ws(" ", titles, bodies).alias("text"))
+    tokens = url_tokens(pages, fit_unigrams(texts, seed_words))
     has_seed = F.exists("host_tokens", lambda token: token.isin(sorted(seed_words)))
     model = fit_url_model(tokens.withColumn("blocked", has_seed), seed_words)
     return judge_urls(pages, tokens, model, rules)
@@ -227,6 +231,11 @@ def likeliest_words(name: str, costs: dict[str, float], unknown_cost: float) ->
     return words[::-1]
 
 
+def _body_text(html: str) -> str:
+    # The blocks have the same text at any depth, so no tree of containers is built.
+    return " ".join(block.text for block in read_blocks(html, site="", max_depth=0))
+
+
 def _segment(name: str, known: list[dict], unknown_cost: float) -> list[str]:
     return likeliest_words(name, {each["word"]: each["cost"] for each in known}, unknown_cost)
 

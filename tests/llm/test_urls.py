@@ -67,6 +67,21 @@ def test_words_are_found_inside_names_and_their_companions_are_learned(spark, li
     }
 
 
+def test_words_are_learned_from_the_whole_text_of_every_page(spark):
+    unread = "<script>quiet lake</script><!-- quiet lake --><p class='quiet lake'>"
+    rows = [
+        (1, "https://bestcasinoonline/", f"<title>news</title><p>{'filler ' * 500}<b>be</b>st"),
+        (2, "https://quietlake/", f"{unread}&#111;nline<p>town"),
+        (3, "https://townnews/", None),
+    ]
+    judged = filter_urls(documents(spark, rows, PAGES)).orderBy("page_id").collect()
+    assert [(row.host_tokens, row.verdict) for row in judged] == [
+        (["best", "casino", "online"], BLOCK),
+        (["quietlake"], ALLOW),
+        (["town", "news"], ALLOW),
+    ]
+
+
 def test_weights_are_the_log_odds_of_the_token_counts(spark):
     rows = [(["a", "a"], ["b"], True), (["b"], [], False), (["a"], [], None)]
     labelled = frame(

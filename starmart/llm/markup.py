@@ -75,10 +75,11 @@ def signed_hash(text: str) -> int:
     return xxh3_64_intdigest(text.encode(errors="replace")) - 2**63
 
 
-def read_blocks(html: str, site: str, max_depth: int) -> list[Block]:
+def read_blocks(html: str, site: str, max_depth: int | None = None) -> list[Block]:
     """The non-empty blocks of a page in order, with references decoded and white space collapsed.
 
-    Containers below `max_depth` count as part of their ancestor there; their text is kept.
+    Every container is an element of its own, however deep. A caller that needs only the text can
+    give a `max_depth`: containers below it count as part of their ancestor there.
     """
     page = _OpenPage(Element(signed_hash(site)), max_depth)
     read_up_to = 0
@@ -98,7 +99,7 @@ def read_blocks(html: str, site: str, max_depth: int) -> list[Block]:
 class _OpenPage:
     """The state while a page is read: the open containers and the unfinished block."""
 
-    def __init__(self, root: Element, max_depth: int):
+    def __init__(self, root: Element, max_depth: int | None):
         self.blocks: list[Block] = []
         self._max_depth = max_depth
         self._open = [("", root)]

@@ -10,9 +10,11 @@ site with one page. So a text counts less towards importance if it is link text,
 calls it furniture or marks the content as lying elsewhere.
 
 The tree is a table of nodes that is built by aggregation, so no task ever holds a whole site.
+A page lists each node once, with its parent, so its cost follows its size at any depth.
 """
 
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,17 +28,18 @@ from starmart.llm.rows import per_row, store
 from starmart.llm.urls import host_of
 from starmart.operators.joins import lookup_join
 
-_MAX_DEPTH = 40
 _FURNITURE_CREDIT = 0.001
 _OUTSIDE_CREDIT = 0.01
 _MOSTLY_LINKS = 0.6
 
 _PAGE = """struct<
     texts array<string>, leaf_of_text array<bigint>, layout bigint, content bigint,
-    leaves array<struct<leaf bigint, path array<bigint>, is_credible boolean>>,
+    leaves array<struct<leaf bigint, chars bigint, credit double>>, credible array<bigint>,
+    nodes array<bigint>, parents array<bigint>,
     styles array<struct<node bigint, style bigint>>,
     features array<struct<leaf bigint, feature bigint, chars bigint, credit double>>
 >"""
+_BRANCH_TOTALS = "array<struct<node bigint, information double, chars bigint>>"
 
 
 @dataclass(frozen=True)
@@ -80,10 +83,9 @@ def node_importance(described: DataFrame, content_share: float) -> DataFrame:
     Both entropies are taken to the base of the number of pages that have the node, so that they
     are 0 if all those pages agree and 1 if they all differ, or if there is only one.
     """
-    described = described.select("content", "leaves", "styles", "features")
     # Pages with the same layout and content may still differ in furniture, so one is chosen.
-    chosen = F.min(F.struct("features", "styles", "leaves")).alias("page")
-    distinct = store(described.groupBy("content").agg(chosen).select("page.*"))
+    chosen = F.min(F.struct("features", "styles", "leaves", "nodes", "parents")).alias("page")
+    distinct = store(described.groupBy("content").agg(chosen).select("content", "page.*"))
 
     def entropy(weighted_log_count: Column, pages: Column) -> Column:
         return 1 - F.zeroifnull(F.try_divide(weighted_log_count, F.log(pages)))
@@ -93,16 +95,25 @@ def node_importance(described: DataFrame, content_share: float) -> DataFrame:
     variety = entropy(mean_log_count, F.sum("count")).alias("variety")
     presentation = styles.groupBy("node").agg(variety)
 
-    totals = [F.sum(name).alias(name) for name in ("chars", "credit")]
     features = distinct.select(F.inline("features")).groupBy("leaf", "feature")
-    features = features.agg(F.count("*").alias("count"), *totals)
+    features = features.agg(F.count("*").alias("count"), F.sum("chars").alias("chars"))
     repetition = (F.sum(F.col("chars") * F.log("count")) / F.sum("chars")).alias("repetition")
-    places = distinct.select(F.inline("leaves")).groupBy("leaf", "path").count()
-    leaves = features.groupBy("leaf").agg(repetition, *totals).join(places, "leaf")
+    leaves = distinct.select("content", F.inline("leaves"))
+    entropies = store(
+        features.groupBy("leaf")
+        .agg(repetition)
+        .join(leaves.groupBy("leaf").count(), "leaf")
+        .select("leaf", entropy(F.col("repetition"), F.col("count")).alias("entropy"))
+    )
 
-    information = F.col("credit") * entropy(F.col("repetition"), F.col("count"))
+    information = (F.col("credit") * F.col("entropy")).alias("information")
+    weighed = F.collect_list(F.struct("leaf", information, "chars")).alias("weighed")
     content = (
-        leaves.select(F.explode("path").alias("node"), information.alias("information"), "chars")
+        lookup_join(leaves, entropies, ["leaf"])
+        .groupBy("content")
+        .agg(weighed)
+        .join(distinct.select("content", "nodes", "parents"), "content")
+        .select(F.inline(per_row(_branch_totals, _BRANCH_TOTALS, "nodes", "parents", "weighed")))
         .groupBy("node")
         .agg((F.sum("information") / F.sum("chars")).alias("content"))
     )
@@ -113,30 +124,53 @@ def node_importance(described: DataFrame, content_share: float) -> DataFrame:
 
 def _kept_leaves(described: DataFrame, noisy: DataFrame) -> DataFrame:
     """For each `layout`, the leaves below no noisy node other than those above its main text."""
-    leaves = described.select("layout", F.posexplode("leaves").alias("place", "of_layout"))
-    steps = leaves.distinct().select(
-        "layout", "place", "of_layout.*", F.explode("of_layout.path").alias("node")
-    )
-    marked = lookup_join(steps, noisy.withColumn("noisy_node", F.col("node")), ["node"])
-    by_leaf = marked.groupBy("layout", "place", "leaf", "is_credible").agg(
-        F.collect_list("noisy_node").alias("noisy_nodes")
-    )
-    is_noisy = F.array_contains("noisy_nodes", F.col("leaf"))
-    main = F.min(F.when(F.col("is_credible"), F.struct(is_noisy, "place", "noisy_nodes")))
-    by_layout = by_leaf.groupBy("layout").agg(
-        F.coalesce(main.noisy_nodes, F.array()).alias("spared"),
-        F.collect_list(F.struct("leaf", "noisy_nodes")).alias("leaves"),
-    )
-    kept = F.filter("leaves", lambda leaf: F.size(F.array_except(leaf.noisy_nodes, "spared")) == 0)
-    return by_layout.select("layout", kept.leaf.alias("kept_leaves"))
+    tree = ["nodes", "parents", "leaves", "credible"]
+    layouts = described.withColumn("leaves", F.col("leaves.leaf")).select("layout", *tree)
+    layouts = store(layouts.distinct())
+    nodes = layouts.select("layout", F.explode("nodes").alias("node"))
+    found = lookup_join(nodes, noisy, ["node"], "inner")
+    by_layout = found.groupBy("layout").agg(F.collect_list("node").alias("noisy"))
+    kept = per_row(_prune, "array<bigint>", *tree, "noisy").alias("kept_leaves")
+    return layouts.join(by_layout, "layout", "left").select("layout", kept)
+
+
+def _branch_totals(nodes: list[int], parents: list[int | None], leaves: list[dict]) -> list[tuple]:
+    """Each node of a page, with the information and the characters of all leaves below it."""
+    information = defaultdict(float, {each["leaf"]: each["information"] for each in leaves})
+    chars = defaultdict(int, {each["leaf"]: each["chars"] for each in leaves})
+    for node, parent in zip(reversed(nodes), reversed(parents), strict=True):
+        information[parent] += information[node]
+        chars[parent] += chars[node]
+    return [(node, information[node], chars[node]) for node in nodes]
+
+
+def _prune(
+    nodes: list[int],
+    parents: list[int | None],
+    leaves: list[int],
+    credible: list[int],
+    noisy: list[int] | None,
+) -> list[int]:
+    """The leaves that stay. The main text is the first credible one, if possible not noisy."""
+    parent_of = dict(zip(nodes, parents, strict=True))
+    removed = set(noisy or ())
+    spared = min(credible, key=lambda leaf: leaf in removed, default=None)
+    while spared is not None:
+        removed.discard(spared)
+        spared = parent_of[spared]
+    for node, parent in parent_of.items():
+        if parent in removed:
+            removed.add(node)
+    return [leaf for leaf in leaves if leaf not in removed]
 
 
 def _describe(html: str, host: str) -> dict:
     """A page as the tree needs it. A leaf stands for the text directly inside a container.
 
     Pages with the same `layout` have the same leaves, in the order of their credit, most first.
+    `nodes` has the containers and the leaves, each after its parent.
     """
-    blocks = read_blocks(html, host or html, _MAX_DEPTH)
+    blocks = read_blocks(html, host or html)
     by_leaf: dict[int, list[Block]] = defaultdict(list)
     sizes: dict[int, Counter[int]] = defaultdict(Counter)
     for block in blocks:
@@ -144,19 +178,23 @@ def _describe(html: str, host: str) -> dict:
         sizes[~block.element.node][_feature(block.text)] += len(block.text)
 
     shares = _credit_shares(by_leaf)
-    above = {leaf: _ancestors(own[0].element) for leaf, own in by_leaf.items()}
-    styles = {each.node: each.children for path in above.values() for each in path}
-    leaves = [
-        (leaf, [leaf, *(each.node for each in above[leaf])], shares[leaf] == 1)
-        for leaf in sorted(by_leaf, key=lambda leaf: -shares[leaf] * sizes[leaf].total())
-    ]
+    leaves = sorted(by_leaf, key=lambda leaf: -shares[leaf] * sizes[leaf].total())
+    credible = [leaf for leaf in leaves if shares[leaf] == 1]
+    containers = _with_ancestors(by_leaf[leaf][0].element for leaf in leaves)
+    parent_of = {each.node: each.parent and each.parent.node for each in containers}
+    parent_of |= {leaf: ~leaf for leaf in leaves}
     return {
         "texts": [block.text for block in blocks],
         "leaf_of_text": [~block.element.node for block in blocks],
-        "layout": signed_hash(repr(leaves)),
+        "layout": signed_hash(repr((leaves, credible))),
         "content": signed_hash(repr([(leaf, shares[leaf] == 1 and sizes[leaf]) for leaf in sizes])),
-        "leaves": leaves,
-        "styles": [(node, signed_hash(repr(dict(children)))) for node, children in styles.items()],
+        "leaves": [
+            (leaf, sizes[leaf].total(), sizes[leaf].total() * shares[leaf]) for leaf in leaves
+        ],
+        "credible": credible,
+        "nodes": list(parent_of),
+        "parents": list(parent_of.values()),
+        "styles": [(each.node, signed_hash(repr(dict(each.children)))) for each in containers],
         "features": [
             (leaf, feature, chars, chars * shares[leaf])
             for leaf, features in sizes.items()
@@ -165,8 +203,16 @@ def _describe(html: str, host: str) -> dict:
     }
 
 
-def _ancestors(element: Element | None) -> list[Element]:
-    return [element, *_ancestors(element.parent)] if element else []
+def _with_ancestors(elements: Iterable[Element]) -> list[Element]:
+    """The elements and all above them, each once and after its parent."""
+    found: dict[int, Element] = {}
+    for element in elements:
+        new = []
+        while element and element.node not in found:
+            new.append(element)
+            element = element.parent
+        found.update((each.node, each) for each in reversed(new))
+    return list(found.values())
 
 
 def _credit_shares(by_leaf: dict[int, list[Block]]) -> dict[int, float]:

@@ -79,6 +79,21 @@ def test_furniture_goes_even_if_it_differs_on_every_page(spark, n_pages, wrapper
     ]
 
 
+def test_deep_pages_are_pruned_like_others(spark):
+    def named(n):
+        return f"""<nav><a href="/a">{sentence((n, 1), 200 * n)}</a></nav>
+        <div class="ad">{sentence((n, 2))}</div><article><p>{sentence(n)}</p>
+        <div hidden>{sentence((n, 3))}</div></article><footer>{sentence((n, 4))}</footer>"""
+
+    def unnamed(n):
+        return f"""<div><div>{sentence("motto", 30)}</div><div>{sentence((n, 1), 1)}</div></div>
+        <div><p>{sentence(n)}</p></div><div>{sentence("small print", 200)}</div>"""
+
+    htmls = ["<div>" * 40 + named(0), "<div>" * 60 + named(1), "<div>step" * 5000 + named(2)]
+    htmls += ["<section>" * 50 + unnamed(n) for n in range(3, 10)]
+    assert extracted(spark, htmls) == [sentence(n) for n in range(10)]
+
+
 def test_a_form_around_the_whole_page_is_only_a_wrapper(spark):
     html = f"<form><div class='menu'><p>menu</div><div><p>{sentence(0)}</div></form>"
     assert extracted(spark, [html]) == [sentence(0)]

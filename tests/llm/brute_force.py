@@ -54,7 +54,7 @@ def strong_secrets(documents):
     ]
     for doc_id, text in documents:
         spans = sorted(
-            (found.start(group), number, f"{name}:{found.start(group)}:{found.end(group)}")
+            (found.start(), number, f"{name}:{found.start()}:{found.end()}")
             for number, (name, pattern, group, least) in enumerate(kinds)
             for found in re.finditer(pattern, text or "")
             if len(found[group]) >= least

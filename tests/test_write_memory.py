@@ -3,11 +3,12 @@
 import pytest
 
 from starmart.model import LABEL
+from starmart.plans.extract import TableSource, extract
 from starmart.session import writing_unsorted
 from starmart.streaming.feed import Feed
 from starmart.streaming.intake import append_to_silver
 from tests.costs import measured
-from tests.helpers import bag, sale, write_parquet
+from tests.helpers import bag, frame, sale, stopped_at, write_parquet
 
 LABELS = [f"DT{block:02d}01" for block in range(20)]
 SALES = [sale(date_id=label) for label in LABELS * 2]
@@ -39,3 +40,13 @@ def test_more_blocks_than_open_files_lose_no_row(spark, warehouse, tmp_path):
     write_parquet(feed.path / "1.parquet", [sale(date_id=label) for label in labels * 2])
     append_to_silver(feed, warehouse.silver).awaitTermination()
     assert bag(warehouse.silver.read(), LABEL) == dict.fromkeys(labels, 2)
+
+
+def test_a_restarted_extract_sorts_nothing(spark, warehouse):
+    source = TableSource(frame(spark, SALES).coalesce(1))
+    with measured(spark) as cost:
+        with stopped_at(warehouse.mark, "replace"):
+            extract(source, warehouse.mark, warehouse.bronze)
+        extract(source, warehouse.mark, warehouse.bronze)
+    assert cost.writer_memory == 0
+    assert bag(warehouse.bronze.read(), LABEL) == dict.fromkeys(LABELS, 2)

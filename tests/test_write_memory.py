@@ -50,3 +50,11 @@ def test_a_restarted_extract_sorts_nothing(spark, warehouse):
         extract(source, warehouse.mark, warehouse.bronze)
     assert cost.writer_memory == 0
     assert bag(warehouse.bronze.read(), LABEL) == dict.fromkeys(LABELS, 2)
+
+
+def test_an_extract_above_a_mark_sorts_nothing(spark, warehouse):
+    warehouse.mark.replace(frame(spark, [(LABELS[1],)], "last_load string"))
+    with measured(spark) as cost:
+        extract(TableSource(frame(spark, SALES).coalesce(1)), warehouse.mark, warehouse.bronze)
+    assert cost.writer_memory == 0
+    assert bag(warehouse.bronze.read(), LABEL) == dict.fromkeys(LABELS[2:], 2)

@@ -58,3 +58,10 @@ def test_an_extract_above_a_mark_sorts_nothing(spark, warehouse):
         extract(TableSource(frame(spark, SALES).coalesce(1)), warehouse.mark, warehouse.bronze)
     assert cost.writer_memory == 0
     assert bag(warehouse.bronze.read(), LABEL) == dict.fromkeys(LABELS[2:], 2)
+
+
+def test_a_first_extract_sorts_nothing_and_writes_one_file_per_block(spark, warehouse):
+    with measured(spark) as cost:
+        extract(TableSource(frame(spark, SALES).coalesce(1)), warehouse.mark, warehouse.bronze)
+    assert cost.writer_memory == 0
+    assert len(warehouse.bronze.read().inputFiles()) == len(warehouse.bronze.blocks())

@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.lake.scratch import materialize
 from starmart.lake.tables import PartitionedTable
 from starmart.model import LABEL, SALES_COLUMNS, SALES_SCHEMA
-from starmart.operators.joins import lookup_join
+from starmart.operators.joins import lookup_join, screen
 from starmart.plans.upsert import merge_into
 from starmart.plans.warehouse import Warehouse
+from starmart.sizing import fits_broadcast
 from starmart.streaming.feed import Feed
 
 
@@ -17,8 +18,15 @@ def unseen_rows(distinct: DataFrame, held: DataFrame) -> DataFrame:
     """Those of the `distinct` sales that equal no held one; null equals null.
 
     `held` is far larger, so it is filtered as it is scanned, and only what really matches is kept
-    for the comparison.
+    for the comparison. If the sales are too many to broadcast, Bloom filters of their labels and
+    of their whole rows keep the held rows that cannot match out of the shuffle.
     """
+    if not fits_broadcast(distinct):
+        for columns in ([LABEL], SALES_COLUMNS):
+            # Equal values have equal hashes only if they have the same types.
+            typed = [F.col(name).try_cast(SALES_SCHEMA[name].dataType) for name in columns]
+            held, _ = screen(held, distinct, F.xxhash64(*typed))
+        held = materialize(held)
     repeats = lookup_join(held, distinct, SALES_COLUMNS, "left_semi", null_safe=True)
     repeats = materialize(repeats.distinct())
     return lookup_join(distinct, repeats, SALES_COLUMNS, "left_anti", null_safe=True)

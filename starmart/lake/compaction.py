@@ -4,12 +4,13 @@ import math
 from collections import defaultdict
 from collections.abc import Collection
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import LABEL_BLOCKS
-from starmart.lake.layers import BLOCK, EXTRACT, Layer, is_in_blocks
+from starmart.lake.layers import BLOCK, EXTRACT, Block, Layer, is_in_blocks
 from starmart.lake.markers import Marker
+from starmart.operators.merge import union_all
+from starmart.session import overriding
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -33,25 +34,33 @@ def compact(
     for folder in _folder_sizes(layer, numbers):
         if folder.bytes < folder.files * target_bytes / 2:
             small[folder[BLOCK]].append(folder)
-    lanes, chosen = [0] * LABEL_BLOCKS, []
-    for block, folders in small.items():
+    merged, chosen = [], []
+    rows = layer.read_with_partitions(numbers)
+    for folders in small.values():
         needed = math.ceil(sum(folder.bytes for folder in folders) / target_bytes)
         if sum(folder.files for folder in folders) > needed:
-            lanes[block] = needed
+            merged.append(_in_tasks(rows.where(is_in_blocks(_blocks_of(folders))), needed))
             chosen += folders
 
     if chosen:
-        blocks = [(folder[EXTRACT], folder[BLOCK]) for folder in chosen]
-        # A row's place in its file spreads even exact copies, and is the same in every attempt.
-        ticket = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        lane = F.pmod(ticket, F.get(F.lit(lanes), F.col(BLOCK).cast("int")))
-        rows = layer.read_with_partitions(numbers).where(is_in_blocks(blocks))
-        gathered = rows.withColumn("lane", lane).repartition(sum(lanes), BLOCK, "lane")
-        layer.replace_blocks(gathered.withColumn(EXTRACT, F.lit(max(numbers))), emptied=blocks)
+        gathered = union_all(merged).withColumn(EXTRACT, F.lit(max(numbers)))
+        # Spark would otherwise run a union of single tasks as one task.
+        with overriding(layer.spark, "spark.sql.unionOutputPartitioning", "false"):
+            layer.replace_blocks(gathered, emptied=_blocks_of(chosen))
     compacted.record(max(numbers))
     return sum(folder.files for folder in chosen)
 
 
+def _in_tasks(scan: DataFrame, tasks: int) -> DataFrame:
+    """Each task reads its share of the files; only too few splits call for a shuffle."""
+    can_share = tasks == 1 or scan.rdd.getNumPartitions() >= tasks
+    return scan.coalesce(tasks) if can_share else scan.repartition(tasks)
+
+
+def _blocks_of(folders: list[Row]) -> list[Block]:
+    return [(folder[EXTRACT], folder[BLOCK]) for folder in folders]
+
+
 def _folder_sizes(layer: Layer, extracts: Collection[int]) -> list[Row]:
     """The number of `files` and their `bytes`, one row per folder. No file is opened."""
     files = layer.spark.read.format("binaryFile").load(str(layer.folder))

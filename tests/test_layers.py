@@ -9,6 +9,7 @@ from starmart.model import LABEL, SALES_SCHEMA
 from starmart.plans.backfill import backfill_bronze
 from starmart.plans.extract import TableSource, extract
 from starmart.plans.refresh import compact_bronze, refresh
+from tests.costs import measured
 from tests.helpers import bag, files_in, frame, sale, stops_at_call
 
 LABELS = ["A01", "A02", "B01", "B02"]
@@ -67,3 +68,13 @@ def test_the_number_of_files_follows_the_target_size(spark, warehouse):
     assert compact(warehouse.bronze, target_bytes=total // 6) == 24
     assert 2 <= len(warehouse.bronze.read().inputFiles()) <= 6
     assert warehouse.bronze.read().count() == 240
+
+
+def test_a_compaction_shuffles_no_row_and_gives_each_block_its_own_task(spark, warehouse):
+    for number, label in enumerate(LABELS):
+        warehouse.bronze.write_extract(number, frame(spark, [sale(date_id=label)] * 500))
+    with measured(spark) as cost:
+        replaced = compact(warehouse.bronze)
+    assert cost.shuffled_rows <= replaced
+    assert (cost.writing_tasks, cost.writer_memory) == (2, 0)
+    assert bag(warehouse.bronze.read(), LABEL) == dict.fromkeys(LABELS, 500)

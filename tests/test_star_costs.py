@@ -1,15 +1,18 @@
 """Facts are not shuffled or sorted where a cheaper way gives the same rows."""
 
+from itertools import combinations
+
 from pyspark.sql import functions as F
 
 from starmart.lake.scratch import materialize
-from starmart.model import DATE, FACT_KEYS
+from starmart.model import DATE, DEALER, FACT_KEYS
 from starmart.operators.joins import join_lookups
+from starmart.operators.members import LAST_LABEL, latest_members
 from starmart.plans.upsert import upsert
 from starmart.sizing import estimated_bytes
 from tests.conftest import spark_settings
 from tests.costs import measured
-from tests.helpers import bag, import_small_star, plan_of
+from tests.helpers import bag, frame, import_small_star, plan_of
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -45,3 +48,25 @@ def test_a_bulk_load_is_merged_without_gathering_its_rows(spark, warehouse):
         upsert(star.facts, load, FACT_KEYS)
     assert cost.shuffled_rows < 100
     assert bag(star.facts.read(), DATE.key) == {1: 1} | dict.fromkeys(range(2, 14), 2000)
+
+
+def test_the_memory_for_finding_names_follows_the_members_and_not_their_sales(spark):
+    def memory(sales):
+        columns = ("STRING(id % 10)", "CONCAT('DT', 100 + id % 900)", "'Acme'")
+        rows = spark.range(0, sales, numPartitions=2).selectExpr(*columns)
+        with measured(spark) as cost:
+            members = bag(latest_members(rows.toDF(DEALER.id, "date_id", "dealer_name"), DEALER))
+        assert members == {(str(n), f"DT{990 + n}", "Acme"): 1 for n in range(10)}
+        return cost.task_memory
+
+    assert memory(900_000) == memory(9000)
+
+
+def test_labels_of_any_length_and_script_are_ordered_by_code_point(spark):
+    labels = ["", "\0", "\0\0", "9", "10", "DT31098", "DT31098 ", "DT310980", "DT31099", "dt31098"]
+    labels += ["é", "\uffff", "𝒳", "𝒳𝒳", "𝒳𝒴", "𝒴𝒳", "A" * 200, "A" * 199 + "B", "B" + "A" * 199]
+    pairs = dict(enumerate(combinations(labels, 2)))
+    reports = [(str(n), label, "Acme") for n, pair in pairs.items() for label in (*pair, None)]
+    sales = frame(spark, reports, "dealer_id string, date_id string, dealer_name string")
+    latest = bag(latest_members(sales, DEALER), DEALER.id, LAST_LABEL)
+    assert latest == {(str(n), max(pair)): 1 for n, pair in pairs.items()}

@@ -7,8 +7,11 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType
 from starmart.concurrency import run_together
 from starmart.functions.dates import sale_date
 from starmart.functions.text import is_blank
+from starmart.lake.scratch import materialize
 from starmart.lake.tables import VersionedTable
 from starmart.model import MEASURES, SALE_IDS, SALES_COLUMNS, SALES_SCHEMA, schema_with
+from starmart.operators.joins import screen
+from starmart.sizing import fits_broadcast
 
 FAULTS = ("missing_id", "missing_measure", "zero_units", "bad_date")
 QUARANTINE_SCHEMA = schema_with(SALES_SCHEMA, **dict.fromkeys(FAULTS, BooleanType()))
@@ -42,10 +45,24 @@ def separate_valid_rows(
 
 
 def without_repeats(deliveries: DataFrame) -> DataFrame:
-    """One copy of each sale, with its number of `copies` and the `first_batch` that held one."""
-    return deliveries.groupBy(*SALES_COLUMNS).agg(
-        F.count("*").alias("copies"), F.min("batch_no").alias("first_batch")
-    )
+    """One copy of each sale, with its number of `copies` and the `first_batch` that held one.
+
+    Of many rows, only a hash of each is shuffled at first. Rows whose hash may be repeated are then
+    grouped by all their values, and the others stay where they lie. So `deliveries` are scanned
+    three times, and must be the same each time.
+    """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SALES_COLUMNS).agg(
+            F.count("*").alias("copies"), F.min("batch_no").alias("first_batch")
+        )
+
+    if fits_broadcast(deliveries):
+        return counted(deliveries)
+    hashed = deliveries.withColumn("row_hash", F.xxhash64(*SALES_COLUMNS))
+    repeated = materialize(hashed.groupBy("row_hash").count().where(F.col("count") > 1))
+    likely, single = screen(hashed, repeated, F.col("row_hash"))
+    return counted(likely).union(single.select(*SALES_COLUMNS, F.lit(1), "batch_no"))
 
 
 def key_conflicts(sales: DataFrame) -> DataFrame:

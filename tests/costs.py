@@ -12,6 +12,7 @@ class Cost:
     """`task_memory` is the most bytes that a task held to sort, group or join its rows."""
 
     shuffled_rows: int = 0
+    shuffled_bytes: int = 0
     task_memory: int = 0
     writing_tasks: int = 0
     writer_memory: int = 0
@@ -19,6 +20,7 @@ class Cost:
     def add(self, task):
         memory = task["Peak Execution Memory"]
         self.shuffled_rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        self.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         self.task_memory = max(self.task_memory, memory)
         if task["Output Metrics"]["Records Written"]:
             self.writing_tasks += 1

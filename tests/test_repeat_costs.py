@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from starmart.lake.scratch import materialize
+from starmart.model import DELIVERY_SCHEMA
+from starmart.quality.rows import without_repeats
 from starmart.streaming.repeats import unseen_rows
 from tests.costs import measured
 from tests.helpers import bag, frame, sale
@@ -25,3 +27,14 @@ def test_held_rows_that_did_not_arrive_again_are_not_shuffled(spark, like_a_clus
         unseen = bag(unseen_rows(arrived, held))
     assert unseen == bag(frame(spark, new))
     assert cost.shuffled_rows < 200
+
+
+def test_of_a_sale_without_a_copy_only_a_hash_is_shuffled(spark, like_a_cluster):
+    columns = {"batch_no": F.lit(0), "dealer_name": F.sha2(F.col("revenue").cast("string"), 256)}
+    sent = [(ALIKE[0], 1), (ALIKE[1], 2), (ALL_NULL, 5), (ALL_NULL, 3), (ALL_NULL, None)]
+    later = frame(spark, [row | {"batch_no": batch_no} for row, batch_no in sent], DELIVERY_SCHEMA)
+    deliveries = different_sales(spark, 20_000).withColumns(columns).unionByName(later)
+    with measured(spark) as cost:
+        counts = bag(without_repeats(deliveries), "copies", "first_batch")
+    assert counts == {(1, 0): 20_000, (1, 1): 1, (1, 2): 1, (3, 3): 1}
+    assert cost.shuffled_bytes < 20_000 * 30

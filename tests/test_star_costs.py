@@ -70,3 +70,12 @@ def test_labels_of_any_length_and_script_are_ordered_by_code_point(spark):
     sales = frame(spark, reports, "dealer_id string, date_id string, dealer_name string")
     latest = bag(latest_members(sales, DEALER), DEALER.id, LAST_LABEL)
     assert latest == {(str(n), max(pair)): 1 for n, pair in pairs.items()}
+
+
+def test_the_first_facts_are_written_without_a_sort(spark, warehouse):
+    star = warehouse.star
+    values = dict.fromkeys(("revenue", "units_sold", *FACT_KEYS), F.col("id") % 12)
+    with measured(spark) as cost:
+        upsert(star.facts, star.complete(spark.range(120).withColumns(values)), FACT_KEYS)
+    assert cost.writer_memory == 0
+    assert bag(star.facts.read(), DATE.key) == dict.fromkeys(range(12), 10)

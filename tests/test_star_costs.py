@@ -5,14 +5,15 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from starmart.lake.scratch import materialize
-from starmart.model import DATE, DEALER, FACT_KEYS
+from starmart.model import DATE, DEALER, DIMENSIONS, FACT_KEYS
 from starmart.operators.joins import join_lookups
 from starmart.operators.members import LAST_LABEL, latest_members
+from starmart.operators.star import with_members
 from starmart.plans.upsert import upsert
 from starmart.sizing import estimated_bytes
 from tests.conftest import spark_settings
 from tests.costs import measured
-from tests.helpers import bag, frame, import_small_star, plan_of
+from tests.helpers import bag, frame, import_small_star, plan_of, sale
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -79,3 +80,19 @@ def test_the_first_facts_are_written_without_a_sort(spark, warehouse):
         upsert(star.facts, star.complete(spark.range(120).withColumns(values)), FACT_KEYS)
     assert cost.writer_memory == 0
     assert bag(star.facts.read(), DATE.key) == dict.fromkeys(range(12), 10)
+
+
+def dimensions_with_many_dealers(spark):
+    member = sale() | dict.fromkeys(FACT_KEYS, 1)
+    dimensions = {each: frame(spark, [member], each.schema) for each in DIMENSIONS}
+    dealers = spark.range(1000).selectExpr("STRING(id)", "'Acme'", "id")
+    return dimensions | {DEALER: dealers.toDF(*DEALER.schema.names)}
+
+
+def test_facts_are_shuffled_before_small_dimensions_widen_them(spark):
+    facts = spark.range(3).select(*[F.col("id").alias(key) for key in FACT_KEYS])
+    with spark_settings(spark, {BROADCAST_LIMIT: "10k"}):
+        joined = with_members(facts, dimensions_with_many_dealers(spark))
+        plan = plan_of(joined)
+    assert plan.rindex("BroadcastHashJoin") < plan.index("ShuffledHashJoin")
+    assert (1, 1, 1, 1, "Cat-M1", "Cat", "B1", "North", "1", "Acme", "DT001") in bag(joined)

@@ -1,8 +1,10 @@
 """Rows pass through the tasks that write bronze and silver without being held there."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from starmart.model import LABEL
+from starmart.model import LABEL, SALES_SCHEMA
+from starmart.plans.backfill import backfill_bronze
 from starmart.plans.extract import TableSource, extract
 from starmart.session import writing_unsorted
 from starmart.streaming.feed import Feed
@@ -65,3 +67,16 @@ def test_a_first_extract_sorts_nothing_and_writes_one_file_per_block(spark, ware
         extract(TableSource(frame(spark, SALES).coalesce(1)), warehouse.mark, warehouse.bronze)
     assert cost.writer_memory == 0
     assert len(warehouse.bronze.read().inputFiles()) == len(warehouse.bronze.blocks())
+
+
+def test_a_backfill_holds_no_more_for_many_late_rows_than_for_few(spark, warehouse):
+    def memory(copies):
+        values = [F.lit(value).cast(SALES_SCHEMA[name].dataType) for name, value in sale().items()]
+        sales = spark.range(0, copies, numPartitions=1).select(values).toDF(*sale())
+        with measured(spark) as cost:
+            backfill_bronze(warehouse, sales)
+        assert warehouse.bronze.read().count() == copies
+        return cost.writer_memory
+
+    extract(TableSource(frame(spark, [sale()])), warehouse.mark, warehouse.bronze)
+    assert memory(10) == memory(300_000)

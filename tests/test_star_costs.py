@@ -8,7 +8,7 @@ from starmart.lake.scratch import materialize
 from starmart.model import DATE, DEALER, DIMENSIONS, FACT_KEYS
 from starmart.operators.joins import join_lookups
 from starmart.operators.members import LAST_LABEL, latest_members
-from starmart.operators.star import with_members
+from starmart.operators.star import with_keys, with_members
 from starmart.plans.upsert import upsert
 from starmart.sizing import estimated_bytes
 from tests.conftest import spark_settings
@@ -96,3 +96,13 @@ def test_facts_are_shuffled_before_small_dimensions_widen_them(spark):
         plan = plan_of(joined)
     assert plan.rindex("BroadcastHashJoin") < plan.index("ShuffledHashJoin")
     assert (1, 1, 1, 1, "Cat-M1", "Cat", "B1", "North", "1", "Acme", "DT001") in bag(joined)
+
+
+def test_a_large_delivery_finds_its_keys_without_being_shuffled(spark):
+    values = {name: F.lit(value) for name, value in sale().items()}
+    values[DEALER.id] = (F.col("id") % 2000).cast("string")
+    with spark_settings(spark, {BROADCAST_LIMIT: "10k"}), measured(spark) as cost:
+        delivery = spark.range(40_000).withColumns(values)
+        keys = bag(with_keys(delivery, dimensions_with_many_dealers(spark)), DEALER.key)
+    assert keys == dict.fromkeys(range(1000), 20) | {None: 20_000}
+    assert cost.shuffled_rows < 2000

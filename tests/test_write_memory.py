@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmart.model import LABEL, SALES_SCHEMA
 from starmart.plans.backfill import backfill_bronze
 from starmart.plans.extract import TableSource, extract
+from starmart.plans.refresh import refresh_silver
 from starmart.session import writing_unsorted
 from starmart.streaming.feed import Feed
 from starmart.streaming.intake import append_to_silver
@@ -80,3 +81,10 @@ def test_a_backfill_holds_no_more_for_many_late_rows_than_for_few(spark, warehou
 
     extract(TableSource(frame(spark, [sale()])), warehouse.mark, warehouse.bronze)
     assert memory(10) == memory(300_000)
+
+
+def test_the_scheduled_job_sorts_neither_bronze_nor_silver(spark, warehouse):
+    with measured(spark) as cost:
+        refresh_silver(warehouse, TableSource(frame(spark, SALES).coalesce(1)))
+    assert cost.writer_memory == 0
+    assert bag(warehouse.silver.read(), LABEL) == dict.fromkeys(LABELS, 2)

@@ -16,6 +16,8 @@ class Cost:
     task_memory: int = 0
     writing_tasks: int = 0
     writer_memory: int = 0
+    # Unlike `writer_memory`, this counts the sort of a task that has run out of open files.
+    writer_heap: int = 0
 
     def add(self, task):
         memory = task["Peak Execution Memory"]
@@ -25,6 +27,7 @@ class Cost:
         if task["Output Metrics"]["Records Written"]:
             self.writing_tasks += 1
             self.writer_memory = max(self.writer_memory, memory)
+            self.writer_heap = max(self.writer_heap, task["Peak On Heap Execution Memory"])
 
 
 @contextmanager

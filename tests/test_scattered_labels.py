@@ -10,7 +10,7 @@ from starmart.model import LABEL, NAME_LENGTH, SALES_SCHEMA
 from starmart.plans.extract import TableSource, extract
 from starmart.plans.warehouse import trial_warehouse
 from tests.costs import measured
-from tests.helpers import arrow_table, bag, sale, stopped_at
+from tests.helpers import arrow_table, bag, frame, sale, stopped_at
 
 LABELS = [f"DT{block:02d}01" for block in range(60)]
 
@@ -61,3 +61,12 @@ def test_the_memory_of_a_restarted_extract_does_not_follow_its_source(memory_gro
         return warehouse.bronze
 
     assert memory_growth(restart) < 1.3
+
+
+def test_the_memory_of_an_extract_above_a_mark_does_not_follow_its_source(spark, memory_growth):
+    def above_a_mark(warehouse, source):
+        warehouse.mark.replace(frame(spark, [(LABELS[1],)], "last_load string"))
+        extract(source, warehouse.mark, warehouse.bronze)
+        return warehouse.bronze
+
+    assert memory_growth(above_a_mark, LABELS[2:]) < 1.3

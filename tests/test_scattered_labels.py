@@ -70,3 +70,13 @@ def test_the_memory_of_an_extract_above_a_mark_does_not_follow_its_source(spark,
         return warehouse.bronze
 
     assert memory_growth(above_a_mark, LABELS[2:]) < 1.3
+
+
+def test_a_first_extract_has_bounded_memory_and_leaves_the_split_size_alone(spark, memory_growth):
+    def first(warehouse, source):
+        extract(source, warehouse.mark, warehouse.bronze)
+        return warehouse.bronze
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    assert memory_growth(first) < 1.3
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before

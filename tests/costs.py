@@ -14,6 +14,7 @@ class Cost:
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     task_memory: int = 0
+    written_rows: int = 0
     writing_tasks: int = 0
     writer_memory: int = 0
     # Unlike `writer_memory`, this counts the sort of a task that has run out of open files.
@@ -25,6 +26,7 @@ class Cost:
         self.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         self.task_memory = max(self.task_memory, memory)
         if task["Output Metrics"]["Records Written"]:
+            self.written_rows += task["Output Metrics"]["Records Written"]
             self.writing_tasks += 1
             self.writer_memory = max(self.writer_memory, memory)
             self.writer_heap = max(self.writer_heap, task["Peak On Heap Execution Memory"])

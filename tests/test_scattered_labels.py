@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmart.model import LABEL, NAME_LENGTH, SALES_SCHEMA
+from starmart.plans.backfill import backfill_bronze
 from starmart.plans.extract import TableSource, extract
 from starmart.plans.warehouse import trial_warehouse
 from tests.costs import measured
@@ -80,3 +81,12 @@ def test_a_first_extract_has_bounded_memory_and_leaves_the_split_size_alone(spar
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     assert memory_growth(first) < 1.3
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_the_memory_of_a_backfill_does_not_follow_the_rows_that_it_copies(spark, memory_growth):
+    def backfill(warehouse, source):
+        warehouse.mark.replace(frame(spark, [(LABELS[-1],)], "last_load string"))
+        backfill_bronze(warehouse, source.sales)
+        return warehouse.bronze
+
+    assert memory_growth(backfill) < 1.3

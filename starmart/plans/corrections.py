@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from starmart.lake.scratch import discarding_steps, materialize
-from starmart.model import FACT_KEYS, FACT_SCHEMA, schema_with
+from starmart.model import DATE, FACT_KEYS, FACT_SCHEMA, MODEL, NAMED_DIMENSIONS, schema_with
 from starmart.operators.merge import merge_latest
 from starmart.operators.star import with_keys
 from starmart.plans.gold import Star
 from starmart.plans.upsert import merge_into
+from starmart.sizing import fits_broadcast
 
 # A fact table with this schema also records which corrections had to wait for their members.
 RETRIED_FACT_SCHEMA = schema_with(FACT_SCHEMA, retried=BooleanType())
@@ -29,13 +30,13 @@ def apply_corrections(star: Star, deliveries: DataFrame) -> None:
     Rows that do not apply wait in `star.waiting_corrections`. They are kept by delivery, so
     other deliveries leave them alone and the same one again does not double them.
     """
-    _settle(star, materialize(with_keys(deliveries, star.read_dimensions())), retried=False)
+    _settle(star, _keyed(star, deliveries), retried=False)
 
 
 @discarding_steps()
 def retry_corrections(star: Star) -> None:
     """Apply the waiting corrections whose members have been added meanwhile, if there are any."""
-    keyed = materialize(with_keys(star.waiting_corrections.read(), star.read_dimensions()))
+    keyed = _keyed(star, star.waiting_corrections.read())
     if not keyed.where(_applies()).isEmpty():
         _settle(star, keyed, retried=True)
 
@@ -45,6 +46,21 @@ def merge_by_delivery(star: Star, facts: DataFrame) -> None:
     merge_into(star.facts, facts, partial(merge_latest, keys=FACT_KEYS, version="batch_no"))
 
 
+def _keyed(star: Star, corrections: DataFrame) -> DataFrame:
+    """The corrections with their keys, of which a row that has to wait lacks at least one.
+
+    Models and dates are few. A row that lacks either is not shuffled to look up its other members.
+    """
+    stored = star.read_dimensions()
+    growing = {dimension: stored[dimension] for dimension in NAMED_DIMENSIONS}
+    if all(map(fits_broadcast, growing.values())):
+        return materialize(with_keys(corrections, stored))
+    partly = materialize(with_keys(corrections, {MODEL: stored[MODEL], DATE: stored[DATE]}))
+    may_apply = F.col(MODEL.key).isNotNull() & F.col(DATE.key).isNotNull()
+    fully = materialize(with_keys(partly.where(may_apply), growing))
+    return fully.unionByName(partly.where(~may_apply), allowMissingColumns=True)
+
+
 def _applies() -> Column:
     return F.least(*[F.col(key).isNotNull() for key in FACT_KEYS])
 

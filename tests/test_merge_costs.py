@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from starmart.model import DATE, DEALER, DIMENSIONS, FACT_KEYS, LABEL
+from starmart.operators.merge import with_keys_of, without_keys_of
 from starmart.plans.corrections import apply_corrections
 from starmart.plans.gold import import_star, refresh_dimensions, refresh_facts
 from tests.conftest import spark_settings
@@ -51,3 +52,32 @@ def test_many_facts_in_few_partitions_are_imported_without_a_shuffle(spark, ware
         import_star(warehouse.star, dimensions, facts)
     assert bag(warehouse.star.facts.read(), DATE.key) == dict.fromkeys(range(12), 2000)
     assert cost.shuffled_rows < 100
+
+
+def test_only_the_stored_rows_that_may_be_replaced_are_shuffled(spark, like_a_cluster):
+    stored = spark.range(50_000).selectExpr("NULLIF(id DIV 2, 0) AS key", "id AS value")
+    incoming = frame(spark, [(None,), (7,), (7,), (-1,)], "key int")
+    with measured(spark) as cost:
+        matched = bag(with_keys_of(stored, incoming, ["key"]), "value")
+        others = bag(without_keys_of(stored, incoming, ["key"]), "value")
+    assert matched == dict.fromkeys([0, 1, 14, 15], 1)
+    assert others == dict.fromkeys(set(range(50_000)) - set(matched), 1)
+    assert cost.shuffled_rows < 5000
+
+
+def test_corrections_without_a_stored_date_wait_unshuffled(spark, warehouse, like_a_cluster):
+    star = warehouse.star
+    import_small_star(star, [("D1", "Acme", 1)], [1])
+    delivery = many_sales(
+        spark,
+        20_000,
+        branch_id="CONCAT('B', id)",
+        date_id="IF(id < 3, 'DT001', 'DT002')",
+        revenue="7",
+        batch_no="1",
+    )
+    with measured(spark) as cost:
+        apply_corrections(star, delivery)
+    assert bag(star.facts.read(), "revenue", "batch_no") == {(7, 1): 1}
+    assert bag(star.waiting_corrections.read(), LABEL) == {"DT001": 2, "DT002": 19_997}
+    assert cost.shuffled_rows < 2000

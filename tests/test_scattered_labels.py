@@ -5,10 +5,12 @@ import uuid
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.model import LABEL, NAME_LENGTH, SALES_SCHEMA
 from starmart.plans.backfill import backfill_bronze
 from starmart.plans.extract import TableSource, extract
+from starmart.plans.refresh import refresh_silver
 from starmart.plans.warehouse import trial_warehouse
 from tests.costs import measured
 from tests.helpers import arrow_table, bag, frame, sale, stopped_at
@@ -90,3 +92,11 @@ def test_the_memory_of_a_backfill_does_not_follow_the_rows_that_it_copies(spark,
         return warehouse.bronze
 
     assert memory_growth(backfill) < 1.3
+
+
+def test_one_large_bronze_file_reaches_silver_through_several_tasks(spark, warehouse, sources):
+    sales = spark.read.parquet(sources[480]).withColumn(LABEL, F.lit(LABELS[0]))
+    refresh_silver(warehouse, TableSource(sales.coalesce(1)))
+    assert len(warehouse.bronze.read().inputFiles()) == 1
+    assert len(warehouse.silver.read().inputFiles()) >= 3
+    assert bag(warehouse.silver.read(), LABEL) == {LABELS[0]: 480 * len(LABELS)}

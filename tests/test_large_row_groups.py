@@ -11,7 +11,7 @@ from starmart.plans.extract import TableSource, extract, greatest_mark
 from starmart.streaming.feed import Feed
 from starmart.streaming.intake import append_to_silver
 from tests.costs import measured
-from tests.helpers import arrow_table, sale
+from tests.helpers import arrow_table, frame, sale
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -71,3 +71,13 @@ def test_a_large_row_group_is_streamed_to_silver_without_a_sort(spark, warehouse
         append_to_silver(feed, warehouse.silver).awaitTermination()
     assert cost.writer_heap == 0
     assert rows_per_label(warehouse.silver) == dict.fromkeys([None, *LABELS], PER_LABEL)
+
+
+def test_an_extract_above_a_mark_does_not_sort_a_large_row_group(spark, warehouse, sales):
+    warehouse.mark.replace(frame(spark, [(LABELS[1],)], "last_load string"))
+    with measured(spark) as cost:
+        numbers = [extract(TableSource(sales), warehouse.mark, warehouse.bronze) for _ in range(2)]
+    assert cost.writer_heap == 0
+    assert numbers == [2, None]
+    assert rows_per_label(warehouse.bronze) == dict.fromkeys(LABELS[2:], PER_LABEL)
+    assert greatest_mark(warehouse.mark.read()) == LABELS[-1]

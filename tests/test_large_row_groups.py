@@ -81,3 +81,22 @@ def test_an_extract_above_a_mark_does_not_sort_a_large_row_group(spark, warehous
     assert numbers == [2, None]
     assert rows_per_label(warehouse.bronze) == dict.fromkeys(LABELS[2:], PER_LABEL)
     assert greatest_mark(warehouse.mark.read()) == LABELS[-1]
+
+
+def test_an_extract_does_not_sort_the_many_rows_of_a_small_file(spark, warehouse, tmp_path):
+    path = tmp_path / "sales.parquet"
+    sales = arrow_table([sale(date_id=label) for label in LABELS], SALES_SCHEMA)
+    rows = pa.concat_tables([sales] * PER_LABEL).combine_chunks()
+    revenue = pa.array(range(len(rows)))
+    rows = rows.set_column(SALES_SCHEMA.names.index("revenue"), "revenue", revenue)
+    pq.write_table(rows, path, row_group_size=len(rows), compression="zstd")
+    assert path.stat().st_size < 2**20
+
+    source = TableSource(spark.read.parquet(str(path)))
+    warehouse.mark.replace(frame(spark, [(LABELS[1],)], "last_load string"))
+    with measured(spark) as cost:
+        numbers = [extract(source, warehouse.mark, warehouse.bronze) for _ in range(2)]
+    assert cost.writer_heap == 0
+    assert numbers == [2, None]
+    assert rows_per_label(warehouse.bronze) == dict.fromkeys(LABELS[2:], PER_LABEL)
+    assert greatest_mark(warehouse.mark.read()) == LABELS[-1]
